@@ -40,6 +40,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.listStatus(location)]
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards."""
+    files, location = locate(spark, pattern)
+    return [entry.getPath().toString() for entry in files.globStatus(location)]
+
+
 def numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """The numbers, ascending, of the entries of a folder that are named `prefix` plus a number."""
     return sorted(int(name.removeprefix(prefix)) for name in list_names(spark, path) if name.startswith(prefix))
@@ -94,11 +100,16 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     commit_once(spark, path, write)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Load a small JSON document."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     files, location = locate(spark, path)
     stream = files.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Load a small JSON document."""
+    return json.loads(read_bytes(spark, path))

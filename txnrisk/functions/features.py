@@ -24,6 +24,9 @@ MODEL_INPUTS = (
 # Added to the opening balance so that an empty account gives a huge ratio instead of none.
 BALANCE_EPSILON = 1e-6
 
+# Stands in for infinity in training, where its midpoint with any other value would be useless as a threshold.
+_LARGEST_INPUT = 1e300
+
 
 def encode_type(type_codes: Mapping[str, int] = TYPE_CODES) -> Column:
     """The code of `type`, matched exactly; null for any other text."""
@@ -93,6 +96,11 @@ def impute_features(inputs: Mapping[str, Column]) -> dict[str, Column]:
     return {name: F.coalesce(F.nanvl(value, zero), zero) for name, value in inputs.items()}
 
 
+def bounded(value: Column) -> Column:
+    """A filled input with the infinities replaced by the largest usable numbers."""
+    return F.greatest(F.least(value, F.lit(_LARGEST_INPUT)), F.lit(-_LARGEST_INPUT))
+
+
 def model_inputs(
     names: Sequence[str] = MODEL_INPUTS, type_codes: Mapping[str, int] = TYPE_CODES
 ) -> dict[str, Column]:

@@ -39,6 +39,11 @@ def ratio_or_zero(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return or_zero(F.try_divide(part, whole))
 
 
+def signed_log(value: ColumnOrName) -> Column:
+    """sign(x) * ln(1 + |x|): the order of magnitude, for either sign. It never falls as the value rises."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def floor_to(value: ColumnOrName, width: int) -> Column:
     """The greatest multiple of `width` that does not exceed an integer, negative ones included."""
     return as_column(value) - F.pmod(value, F.lit(width))

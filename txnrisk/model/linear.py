@@ -1,29 +1,36 @@
 """A logistic regression: the transparent baseline that a forest has to beat."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk import folders
-from txnrisk.functions.features import TYPE_CODES, model_inputs
-from txnrisk.model.training import bounded, training_set
+from txnrisk.functions.features import TYPE_CODES, bounded, model_inputs
+from txnrisk.functions.numbers import signed_log
+from txnrisk.model.sampling import balanced_class_weights
+from txnrisk.session import cached
 from txnrisk.sinks.snapshots import Snapshots
 
 RIDGE_PENALTY = 0.005
 
+# The fit ends with the step that promises to lower the loss by less than this.
+_LEAST_GAIN = 1e-12
+_MOST_PASSES = 200
+
 
 def linear_terms() -> dict[str, Column]:
     """An indicator for each type but the first, and the signed logarithm of every other input."""
     inputs = model_inputs()
     type_code = inputs.pop("type_enc")
     indicators = {f"is_{name.lower()}": (type_code == code).cast("double") for name, code in TYPE_CODES.items() if code}
-    logarithms = {f"log_{name}": F.signum(value) * F.log1p(F.abs(bounded(value))) for name, value in inputs.items()}
-    return indicators | logarithms
+    return indicators | {f"log_{name}": signed_log(bounded(value)) for name, value in inputs.items()}
 
 
 @dataclass(frozen=True)
@@ -48,12 +55,52 @@ class LinearModel:
         return cls(**folders.read_json(spark, f"{Snapshots(spark, path).current()}/linear.json"))
 
 
-def train_linear(rows: DataFrame, id_column: str, penalty: float = RIDGE_PENALTY) -> LinearModel:
-    """Minimize the class-balanced log loss plus `penalty` times the sum of the squared coefficients."""
+def _partial_sums(batches: Iterator[pa.RecordBatch], parameters: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One task's share of the weight, the log loss, its gradient and its Hessian, as numbered cells."""
+    sums = np.zeros(2 + len(parameters) + len(parameters) ** 2)
+    for batch in batches:
+        label, weight, *terms = (column.to_numpy() for column in batch.columns)
+        design = np.stack([np.ones(len(label)), *terms])
+        margin = np.einsum("i,ir->r", parameters, design)
+        softplus = np.logaddexp(0, margin)
+        chance = np.exp(margin - softplus)
+        sums += np.r_[
+            weight.sum(),
+            (weight * (softplus - label * margin)).sum(),
+            np.einsum("ir,r->i", design, weight * (chance - label)),
+            np.einsum("ir,jr->ij", design * weight * chance * (1 - chance), design).ravel(),
+        ]
+    yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
+
+
+def _mean_loss(examples: DataFrame, parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The weighted mean log loss with its gradient and Hessian, from one pass over the examples."""
+    shares = examples.mapInArrow(partial(_partial_sums, parameters=parameters), "cell long, value double")
+    weight, *sums = (value for _, value in sorted(shares.groupBy("cell").sum("value").collect()))
+    loss, gradient, hessian = np.split(np.array(sums) / weight, [1, 1 + len(parameters)])
+    return loss[0], gradient, hessian.reshape(len(parameters), -1)
+
+
+def train_linear(rows: DataFrame, penalty: float = RIDGE_PENALTY) -> LinearModel:
+    """Minimize the class-balanced log loss plus `penalty` times the sum of the squared coefficients.
+
+    The terms are few and strongly correlated. Newton's method settles them in about ten passes over the rows,
+    where a method that sees only gradients needs many times as many.
+    """
     terms = linear_terms()
-    examples = training_set(rows, id_column).withColumn("features", array_to_vector(F.array(*terms.values())))
-    # MLlib halves the squared norm, hence the doubled penalty.
-    fitted = LogisticRegression(
-        labelCol="isfraud", weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=1000
-    ).fit(examples)
-    return LinearModel(fitted.intercept, dict(zip(terms, fitted.coefficients.toArray().tolist())))
+    ridge = np.r_[0, np.full(len(terms), penalty)]
+    best, best_loss, step = np.zeros(len(ridge)), math.inf, np.zeros(len(ridge))
+    named = (term.alias(name) for name, term in terms.items())
+    with cached(balanced_class_weights(rows).select("isfraud", "weight", *named)) as examples:
+        for _ in range(_MOST_PASSES):
+            tried = best + step
+            loss, gradient, hessian = _mean_loss(examples, tried)
+            loss, gradient = loss + ridge @ tried**2, gradient + 2 * ridge * tried
+            if loss > best_loss + _LEAST_GAIN:
+                step /= 2
+                continue
+            best, best_loss, step = tried, loss, -np.linalg.solve(hessian + np.diag(2 * ridge), gradient)
+            if -gradient @ step < _LEAST_GAIN:
+                intercept, *coefficients = (best + step).tolist()
+                return LinearModel(intercept, dict(zip(terms, coefficients)))
+    raise RuntimeError(f"the regression did not settle in {_MOST_PASSES} passes")

@@ -140,8 +140,12 @@ def score_transactions(transfers: DataFrame, model: Model, threshold: float = AL
 
 
 def score_first_deliveries(
-    events: DataFrame, model: Model, threshold: float = ALERT_THRESHOLD, keep: Sequence[str] = ("msg_offset",)
+    events: DataFrame,
+    model: Model,
+    threshold: float = ALERT_THRESHOLD,
+    keep: Sequence[str] = ("msg_offset",),
+    forget_after: str | None = None,
 ) -> DataFrame:
-    """The scored record, plus the `keep` columns, of each event's first delivery. Late events are kept."""
-    unique = with_event_time(first_deliveries(events, *SCORING_FIELDS, *keep))
+    """The scored record, plus the `keep` columns, of each of the `first_deliveries`. Late events are kept."""
+    unique = with_event_time(first_deliveries(events, *SCORING_FIELDS, *keep, forget_after=forget_after))
     return scored_records(score_transactions(unique, model, threshold), *keep)

@@ -9,21 +9,19 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk import folders
-from txnrisk.functions.features import MODEL_INPUTS, TYPE_CODES, model_inputs
-from txnrisk.functions.numbers import or_zero
+from txnrisk.functions.features import MODEL_INPUTS, TYPE_CODES, bounded, model_inputs
+from txnrisk.functions.numbers import finite, or_zero
 from txnrisk.model.sampling import balanced_class_weights, class_sizes
 from txnrisk.model.scoring import ForestModel
-from txnrisk.schemas import FOREST_NODE
+from txnrisk.schemas import FOREST_NODE, MONEY_COLUMNS
 from txnrisk.session import cached, core_count
 from txnrisk.settings import ForestSettings
 from txnrisk.sinks.snapshots import Snapshots
 
-# Stands in for infinity, whose midpoint with any other value would be useless as a threshold.
-_LARGEST_INPUT = 1e300
 _SMALL_TASK_ROWS = 2_000
 _LARGE_TASK_ROWS = 500_000
 _FITS_AT_ONCE = 3
@@ -32,21 +30,16 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def bounded(value: Column) -> Column:
-    """An input with the infinities replaced by the largest usable numbers."""
-    return F.greatest(F.least(value, F.lit(_LARGEST_INPUT)), F.lit(-_LARGEST_INPUT))
-
-
 def _with_vector(rows: DataFrame, inputs: Sequence[str], type_codes: Mapping[str, int]) -> DataFrame:
     values = map(bounded, model_inputs(inputs, type_codes).values())
     return rows.withColumn("features", array_to_vector(F.array(*values)))
 
 
-def training_set(rows: DataFrame, id_column: str) -> DataFrame:
+def _training_set(rows: DataFrame, id_column: str) -> DataFrame:
     """Labelled rows with a balancing `weight`, spread over the cluster in a repeatable order.
 
     MLlib draws its bootstrap samples by position, so a partition that is rebuilt after the loss of an executor
-    must come back in the same order.
+    must come back in the same order. Similar transfers lie together, because they update the same tree nodes.
     """
     sizes = class_sizes(rows)
     total = sum(sizes)
@@ -54,7 +47,9 @@ def training_set(rows: DataFrame, id_column: str) -> DataFrame:
         raise ValueError("there are no labelled rows to train on")
     to_fill_cores = min(core_count(rows.sparkSession), math.ceil(total / _SMALL_TASK_ROWS))
     tasks = max(to_fill_cores, math.ceil(total / _LARGE_TASK_ROWS))
-    return balanced_class_weights(rows, sizes).repartition(tasks, id_column).sortWithinPartitions(id_column)
+    magnitudes = (F.ceil(F.log1p(finite(name)) / width) for width in (100, 2) for name in MONEY_COLUMNS)
+    spread = balanced_class_weights(rows, sizes).repartition(tasks, id_column)
+    return spread.sortWithinPartitions("type", *magnitudes, id_column)
 
 
 @dataclass(frozen=True)
@@ -92,7 +87,7 @@ def train_forest(
         featureSubsetStrategy="sqrt",
         cacheNodeIds=True,
     )
-    vectors = _with_vector(training_set(rows, id_column), inputs, type_codes)
+    vectors = _with_vector(_training_set(rows, id_column), inputs, type_codes)
     with cached(vectors.select("features", "isfraud", "weight")) as examples:
         model = classifier.fit(examples)
     # Each output column would cost another walk through every tree.
@@ -118,7 +113,6 @@ def save_model(spark: SparkSession, fitted: FittedForest, path: str) -> None:
 
     def write(folder: str) -> None:
         fitted.mllib_model.write().session(spark).save(f"{folder}/mllib")
-        _node_table(spark.read.parquet(f"{folder}/mllib/data")).write.parquet(f"{folder}/nodes")
         description = {"inputs": list(fitted.inputs), "type_codes": dict(fitted.type_codes)}
         folders.write_json(spark, f"{folder}/inputs.json", description)
 
@@ -128,7 +122,7 @@ def save_model(spark: SparkSession, fitted: FittedForest, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> ForestModel:
     """Load the current model at `path`, with the inputs and type codes that were saved with it."""
     folder = Snapshots(spark, path).current()
-    nodes = spark.read.schema(FOREST_NODE).parquet(f"{folder}/nodes")
+    nodes = _node_table(spark.read.parquet(f"{folder}/mllib/data"))
     return ForestModel.from_nodes(nodes, **folders.read_json(spark, f"{folder}/inputs.json"))
 
 

@@ -35,14 +35,6 @@ def account_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def combine_account_totals(parts: DataFrame) -> DataFrame:
-    """One row per account from the `account_totals` of disjoint sets of events."""
-    sums = (F.sum(name).alias(name) for name in ("sent_count", "sent_amount", "received_count", "received_amount"))
-    return parts.groupBy("account").agg(
-        *sums, F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-    )
-
-
 def _ledger_entries(events: DataFrame) -> DataFrame:
     """The sender's (`side_no` 0) and the receiver's view of each event, where the balances are reported."""
 

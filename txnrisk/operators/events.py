@@ -1,7 +1,10 @@
 """Identity and time of events: giving them out, and removing redeliveries."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, TimestampType
 
 from txnrisk.schemas import LABELLED_TRANSFER
 
@@ -33,25 +36,38 @@ def to_events(
     )
 
 
-def _other_columns(rows: DataFrame, columns: tuple[str, ...]) -> Column:
-    return F.struct(*(name for name in columns or rows.columns if name != "event_id"))
+def _fields(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    return [name for name in columns or rows.columns if name != "event_id"]
+
+
+def _chosen_copy(rows: DataFrame, fields: Sequence[str], choose: Callable[..., Column], position: str) -> Column:
+    """Aggregate: the `fields` of the row that `F.min_by` or `F.max_by` picks by `position`, as a struct."""
+    if all(isinstance(rows.schema[name].dataType, (NumericType, TimestampType)) for name in fields):
+        # Chosen one by one, fields of fixed width fit Spark's hash aggregation, which spares it two sorts.
+        return F.struct(*(choose(name, position).alias(name) for name in fields))
+    return choose(F.struct(*fields), position)
 
 
-def first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
+def first_deliveries(events: DataFrame, *columns: str, forget_after: str | None = None) -> DataFrame:
     """`event_id` and `columns` (default: all) of each event's lowest `msg_offset`; rows without an id go.
 
     This is an aggregation, so the copies of a much-repeated id collapse before the shuffle. On a stream, run
     it in update mode: an event comes out once, in the batch that first delivers it, however late that is.
-    `dropDuplicates` would keep an arbitrary copy instead.
+
+    A stream remembers every id, unless `forget_after` (like '7 days') bounds its state. No event is lost then
+    either, but a copy that comes later than that passes again, and of the copies in one batch any may be kept.
     """
-    copies = events.where(is_filled("event_id"))
-    first = F.min_by(_other_columns(events, columns), "msg_offset").alias("first")
+    copies, fields = events.where(is_filled("event_id")), _fields(events, columns)
+    first = _chosen_copy(events, fields, F.min_by, "msg_offset").alias("first")
     if not events.isStreaming:
         return copies.groupBy("event_id").agg(first).select("event_id", "first.*")
+    # In a stream the current time is fixed per batch and restored for a retry, so it names the batch.
+    copies = copies.withColumn("_batch", F.current_timestamp())
+    if forget_after:
+        recent = copies.withWatermark("_batch", forget_after)
+        return recent.dropDuplicatesWithinWatermark(["event_id"]).select("event_id", *fields)
     return (
-        # In a stream the current time is fixed per batch and restored for a retry, so it names the batch.
-        copies.withColumn("_batch", F.current_timestamp())
-        .groupBy("event_id")
+        copies.groupBy("event_id")
         .agg(first, (F.min("_batch") == F.max("_batch")).alias("is_new"))
         .where("is_new")
         .select("event_id", "first.*")
@@ -60,9 +76,10 @@ def first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
 
 def latest_scores(store: DataFrame, *columns: str) -> DataFrame:
     """`event_id` and `columns` (default: all) of each event's last write, and its number of `copies`."""
+    last = _chosen_copy(store, _fields(store, columns), F.max_by, "store_id")
     return (
         store.where(is_filled("event_id"))
         .groupBy("event_id")
-        .agg(F.max_by(_other_columns(store, columns), "store_id").alias("last"), F.count("*").alias("copies"))
+        .agg(last.alias("last"), F.count("*").alias("copies"))
         .select("event_id", "last.*", "copies")
     )

@@ -16,7 +16,7 @@ from txnrisk.functions.features import (
     raw_inputs,
 )
 from txnrisk.functions.numbers import finite
-from txnrisk.operators.percentiles import approx_percentiles, median, rank_percentile, rank_values
+from txnrisk.operators.percentiles import approx_percentiles, median, middle_positions, rank_percentile, rank_values_near
 
 
 def labelled(transfers: DataFrame) -> DataFrame:
@@ -52,7 +52,8 @@ def statistics_by_label(transfers: DataFrame) -> DataFrame:
     """Per model input and label: how many values are finite, missing or 0, and exact statistics of the finite."""
     group = ["input_no", "isfraud"]
     values = _input_values(labelled(transfers), F.array(*map(finite, raw_inputs().values())), "isfraud")
-    medians = rank_values(values, group, "value").groupBy(*group).agg(median("value").alias("median_value"))
+    middle = rank_values_near(values, group, "value", middle_positions())
+    medians = middle.groupBy(*group).agg(median("value").alias("median_value"))
     moments = values.groupBy(*group).agg(
         F.count("value").alias("finite_count"),
         F.count_if(F.col("value").isNull()).alias("missing_count"),

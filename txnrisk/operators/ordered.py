@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -19,10 +19,12 @@ from txnrisk.functions.numbers import ColumnOrName, or_zero
 from txnrisk.session import core_count
 
 SLICE = "_slice"
+# The session setting that says how few rows a slice may have.
+SLICE_ROWS_SETTING = "spark.txnrisk.minSliceRows"
 
 _FEWEST_SLICES = 4
 _MOST_SLICES = 50_000
-_SMALL_SLICE_ROWS = 10_000
+_SMALL_SLICE_ROWS = 20_000
 _LARGE_SLICE_ROWS = 2_000_000
 _SAMPLES_PER_SLICE = 20
 
@@ -35,9 +37,18 @@ class Slices(NamedTuple):
     in_cut_group: Column | None
 
 
-def _slice_count(row_count: int, cores: int) -> int:
-    to_fill_cores = min(4 * cores, row_count // _SMALL_SLICE_ROWS)
-    return min(_MOST_SLICES, max(_FEWEST_SLICES, to_fill_cores, math.ceil(row_count / _LARGE_SLICE_ROWS)))
+def _slice_count(spark: SparkSession, row_count: int) -> int:
+    fewest_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(_SMALL_SLICE_ROWS)))
+    to_fill_cores = min(4 * core_count(spark), row_count // fewest_rows)
+    return min(_MOST_SLICES, max(1, to_fill_cores, math.ceil(row_count / _LARGE_SLICE_ROWS)))
+
+
+def _cuts_in_large_groups(keys: DataFrame, row_count: int, count: int) -> list[dict[str, float]]:
+    """Quantiles of a sample of the keys, for those groups that hold more than one of them."""
+    sample = sorted(keys.sample(min(1.0, count * _SAMPLES_PER_SLICE / row_count), seed=0).collect())
+    quantiles = [sample[len(sample) * step // count] for step in range(1, count)] if sample else []
+    hits = Counter(cut["_group"] for cut in quantiles)
+    return [cut.asDict() for cut in quantiles if hits[cut["_group"]] > 1]
 
 
 def _cuts_at_or_below(cuts: Column, cut_count: int, key: Column) -> Column:
@@ -60,15 +71,11 @@ def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
     key = F.struct(group.alias("_group"), *order)
     keys = rows.select(group.alias("_group"), *order)
     row_count = rows.count()
-    count = _slice_count(row_count, core_count(rows.sparkSession))
-    share = min(1.0, count * _SAMPLES_PER_SLICE / max(row_count, 1))
-    sample = sorted(keys.sample(share, seed=0).collect())
-    quantiles = [sample[len(sample) * step // count] for step in range(1, count)] if sample else []
-    large = {hashed for hashed, hits in Counter(cut[0] for cut in quantiles).items() if hits > 1}
-    cuts = [cut.asDict() for cut in quantiles if cut[0] in large]
+    count = _slice_count(rows.sparkSession, row_count)
+    cuts = _cuts_in_large_groups(keys, row_count, count) if count >= _FEWEST_SLICES else []
     if not cuts:
         return Slices(rows.withColumn(SLICE, F.lit(0)), count, None)
-    in_cut_group = group.isin(sorted(large))
+    in_cut_group = group.isin(sorted({cut["_group"] for cut in cuts}))
     position = _cuts_at_or_below(F.from_json(F.lit(json.dumps(cuts)), ArrayType(keys.schema)), len(cuts), key)
     return Slices(rows.withColumn(SLICE, F.when(in_cut_group, position).otherwise(0)), count, in_cut_group)
 

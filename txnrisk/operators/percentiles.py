@@ -2,16 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.numbers import or_zero, whole_quotient
+from txnrisk.functions.numbers import or_zero, signed_log, whole_quotient
+from txnrisk.operators.joins import broadcast_if_small
 from txnrisk.operators.ordered import before, overall, running
 from txnrisk.scratch import materialize
 
 # A sketch of this accuracy is off by at most one 2,000th of the ranks.
 SKETCH_ACCURACY = 2000
 
+# Bands about 3% wide. All doubles together fill fewer than 46,000 of them.
+_BANDS_PER_LOG_UNIT = 32
+
 
 def rank_values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null value: its `copies`, the values `below` it and the group's `n`."""
@@ -27,6 +31,34 @@ def holds_position(position: Column) -> Column:
     return (F.col("below") <= position) & (position < F.col("below") + F.col("copies"))
 
 
+def rank_values_near(rows: DataFrame, by: Sequence[str], value: str, positions: Column) -> DataFrame:
+    """The rows of `rank_values` around an array of `positions`, which may depend on the group's `n`.
+
+    A histogram of bounded size shows which bands of values hold the positions. Only the rows in those bands are
+    shuffled and ranked, at the price of scanning `rows` twice.
+    """
+    banded = rows.where(F.col(value).isNotNull()).withColumn("band", F.rint(signed_log(value) * _BANDS_PER_LOG_UNIT))
+    group, place = Window.partitionBy(*by), F.struct(*by, "band")
+    wanted = materialize(
+        banded.groupBy(*by, "band")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("below", F.sum("copies").over(group.orderBy("band")) - F.col("copies"))
+        .withColumn("n", F.sum("copies").over(group))
+        .where(F.exists(positions, holds_position))
+        .select(place, "below", "n")
+        .toDF("place", "below_band", "group_n")
+    )
+    near = banded.join(broadcast_if_small(wanted), place == F.col("place"))
+    return rank_values(near, [*by, "below_band", "group_n"], value).select(
+        *by, value, "copies", (F.col("below_band") + F.col("below")).alias("below"), F.col("group_n").alias("n")
+    )
+
+
+def middle_positions() -> Column:
+    """On `rank_values`: the two positions that make the median, which coincide for an odd `n`."""
+    return F.array(*(whole_quotient(F.col("n") - offset, 2) for offset in (1, 0)))
+
+
 def percentile_position(pct: Column | int) -> Column:
     """On `rank_values`: floor(n * pct / 100), and the last position for 100."""
     return F.least(whole_quotient(F.col("n") * pct, 100), F.col("n") - 1)
@@ -39,7 +71,7 @@ def value_at(value: str, position: Column) -> Column:
 
 def median(value: str) -> Column:
     """Aggregate over a group of `rank_values`: the middle value, or the mean of the middle two."""
-    lower, upper = (value_at(value, whole_quotient(F.col("n") - offset, 2)) for offset in (1, 0))
+    lower, upper = (value_at(value, middle_positions()[no]) for no in (0, 1))
     return lower / 2 + upper / 2
 
 
@@ -48,8 +80,10 @@ def rank_percentile(rows: DataFrame, by: Sequence[str], value: str, pcts: Sequen
 
     Nothing is interpolated. On 1 to 100 the 95th is 96, one place above SQL's `percentile_disc`.
     """
-    held = F.filter(F.lit(list(pcts)), lambda pct: holds_position(percentile_position(pct)))
-    return rank_values(rows, by, value).select(*by, F.explode(held).alias("pct"), "n", value)
+    wanted = F.lit(list(pcts))
+    held = F.filter(wanted, lambda pct: holds_position(percentile_position(pct)))
+    ranked = rank_values_near(rows, by, value, F.transform(wanted, percentile_position))
+    return ranked.select(*by, F.explode(held).alias("pct"), "n", value)
 
 
 def approx_percentiles(rows: DataFrame, by: Sequence[str], value: str, pcts: Sequence[int]) -> DataFrame:

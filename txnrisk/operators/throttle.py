@@ -22,16 +22,18 @@ def _walk(batches: Iterator[pa.RecordBatch], wait_us: int) -> Iterator[pa.Record
     """Go through messages sorted by sender and arrival, remembering only the current wait."""
     waiting_sender, ready_us, notified_offset = None, 0, 0
     for batch in batches:
-        decided = []
+        notified, deciding = [], []
         for sender, arrived_us, offset in zip(*(batch[name].to_pylist() for name in ("nameorig", *_ORDER))):
-            if sender != waiting_sender or arrived_us >= ready_us:
+            notified.append(sender != waiting_sender or arrived_us >= ready_us)
+            if notified[-1]:
                 waiting_sender, ready_us, notified_offset = sender, arrived_us + wait_us, offset
-            decided.append(notified_offset)
-        yield batch.append_column("notified_offset", pa.array(decided, pa.int64()))
+            deciding.append(notified_offset)
+        flagged = batch.append_column("notified", pa.array(notified, pa.bool_()))
+        yield flagged.append_column("notified_offset", pa.array(deciding, pa.int64()))
 
 
 def _decide(messages: DataFrame, wait_us: int) -> DataFrame:
-    schema = StructType(list(messages.schema)).add("notified_offset", "long")
+    schema = StructType(list(messages.schema)).add("notified", "boolean").add("notified_offset", "long")
     in_order = messages.repartition("nameorig").sortWithinPartitions("nameorig", *_ORDER)
     return in_order.mapInArrow(partial(_walk, wait_us=wait_us), schema)
 
@@ -39,7 +41,7 @@ def _decide(messages: DataFrame, wait_us: int) -> DataFrame:
 def last_notified(decided: DataFrame) -> DataFrame:
     """Each sender's latest notified message: all that is needed to go on throttling later."""
     return (
-        decided.where(F.col("msg_offset") == F.col("notified_offset"))
+        decided.where("notified")
         .groupBy("nameorig")
         .agg(F.max("arrived_us").alias("arrived_us"), F.max_by("msg_offset", "arrived_us").alias("msg_offset"))
     )
@@ -48,7 +50,7 @@ def last_notified(decided: DataFrame) -> DataFrame:
 def throttle(
     messages: DataFrame, scratch: Scratch, wait_s: int = NOTIFY_EVERY_S, rows_per_pass: int = ROWS_PER_PASS
 ) -> DataFrame:
-    """Add `notified_offset`: a message's own `msg_offset` if it is notified, else that of its suppressor.
+    """Add `notified` and `notified_offset`: a notified message's own `msg_offset`, else that of its suppressor.
 
     A sender's first message is notified, and then the first whose `arrived_us` is `wait_s` later, and so on.
     Each decision depends on the last, so no task takes more than `rows_per_pass` messages of one sender. What
@@ -64,6 +66,6 @@ def throttle(
         waits = scratch.save(last_notified(decided).toDF("nameorig", "notified_us", "notified_offset"))
         rest = numbered.where(~is_next).join(broadcast_if_small(waits), "nameorig")
         is_suppressed = F.col("arrived_us") < F.col("notified_us") + wait_us
-        settled += [decided, rest.where(is_suppressed).select(*decided.columns)]
+        settled += [decided, rest.where(is_suppressed).withColumn("notified", F.lit(False)).select(*decided.columns)]
         pending = scratch.save(rest.where(~is_suppressed).select(*messages.columns))
     return reduce(DataFrame.unionByName, settled, _decide(pending, wait_us))

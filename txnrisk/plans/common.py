@@ -11,7 +11,7 @@ from txnrisk.operators.events import first_deliveries, latest_scores
 from txnrisk.scratch import new_folder
 from txnrisk.sinks.history import HistoryStore
 from txnrisk.sources.replay import LogReplay
-from txnrisk.sources.tables import read_spread, read_table
+from txnrisk.sources.tables import read_log, read_spread, read_table
 from txnrisk.streaming.job import StreamJob
 
 LIVE, CHALLENGER = "live", "challenger"
@@ -48,14 +48,14 @@ def stored_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 
 def event_log(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """`batch_no` and `columns` of `txn_events`, so that a replay stages no more than its job reads."""
-    return read_table(spark, data_dir, "txn_events").select("batch_no", *columns)
+    return read_log(spark, data_dir, "txn_events").select("batch_no", *columns)
 
 
 def replay_through(log: DataFrame, folder: str, start: Callable[[StreamJob, DataFrame], Outputs]) -> Outputs:
     """Let `start` set up a job on the stream of a stored log, and feed it the log batch by batch."""
     spark = log.sparkSession
     replay = LogReplay(log, f"{folder}/replay")
-    with StreamJob(spark, folder) as job:
+    with StreamJob(spark, folder, input_bytes=replay.size_in_bytes) as job:
         outputs = start(job, replay.read_stream(spark))
         replay.play(job.catch_up)
     return outputs

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.operators.messages import parse_transactions
 from txnrisk.plans.common import job_folder, replay_through
 from txnrisk.sinks.webhook import Sender, send_nowhere
-from txnrisk.sources.tables import read_spread, read_table, stream_table
+from txnrisk.sources.tables import read_log, read_spread, stream_table
 from txnrisk.streaming.alerts import start_alert_archive, start_notifier, start_throttle
 from txnrisk.streaming.intake import start_deduplication, start_validation, verdict_counts
 from txnrisk.streaming.job import StreamJob
@@ -27,7 +27,7 @@ def validate_message_stream(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def dedupe_event_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass on each event of the at-least-once stream exactly once, however late it or its copies come."""
-    log = read_table(spark, data_dir, "txn_events").select(
+    log = read_log(spark, data_dir, "txn_events").select(
         "event_id", "msg_offset", "batch_no", "nameorig", "namedest", "type", "amount", "timestamp_ms"
     )
     unique, _ = replay_through(log, job_folder(spark, out_dir, "dedupe"), start_deduplication)
@@ -46,12 +46,12 @@ def notify_alerts(
 
 def archive_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a typed table of the alert stream with one row per alerted event."""
-    log = read_table(spark, data_dir, "alert_messages")
+    log = read_log(spark, data_dir, "alert_messages")
     archive, _ = replay_through(log, job_folder(spark, out_dir, "alert-archive"), start_alert_archive)
     return archive.read()
 
 
 def throttle_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decide which alerts are notified, so that no sender is announced more than once a minute."""
-    log = read_table(spark, data_dir, "alert_messages")
-    return replay_through(log, job_folder(spark, out_dir, "throttle"), start_throttle).read()
+    log = read_log(spark, data_dir, "alert_messages")
+    return replay_through(log, job_folder(spark, out_dir, "throttle"), start_throttle).read().drop("payload")

@@ -72,7 +72,7 @@ def train_logistic_baseline(spark: SparkSession, data_dir: str, out_dir: str | N
     history = _labelled_history(spark, data_dir)
     score = F.lit(None).cast("double")
     if all(class_sizes(history)):
-        model = train_linear(history, "row_id")
+        model = train_linear(history)
         model.save(spark, f"{job_folder(spark, out_dir, 'baseline')}/model")
         score = model.fraud_score()
     return history.select("row_id", "isfraud", score.alias("fraud_score"))

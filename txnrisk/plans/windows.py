@@ -9,10 +9,10 @@ from txnrisk.operators import windows
 from txnrisk.operators.events import with_event_time
 from txnrisk.plans.common import event_log, job_folder, replay_through, unique_events
 from txnrisk.scratch import materialize
-from txnrisk.sinks.snapshots import Snapshots, replace_partitions
+from txnrisk.sinks.snapshots import Snapshots
 from txnrisk.sinks.tables import KeyedTable
 from txnrisk.sources.replay import LogReplay
-from txnrisk.sources.tables import read_table
+from txnrisk.sources.tables import read_log, read_table
 from txnrisk.streaming.activity import active_accounts, start_activity_with_late_events, start_minute_totals
 from txnrisk.streaming.job import StreamJob
 
@@ -31,7 +31,7 @@ def sliding_account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_activity_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each sender's minute totals up to date from the raw message stream; closed windows stay as they are."""
-    log = read_table(spark, data_dir, "txn_messages").select("batch_no", "payload")
+    log = read_log(spark, data_dir, "txn_messages").select("batch_no", "payload")
     return replay_through(log, job_folder(spark, out_dir, "activity"), start_minute_totals).read()
 
 
@@ -56,7 +56,7 @@ def closed_activity_windows(spark: SparkSession, data_dir: str, out_dir: str | N
         return minutes.withColumn("closed_after_batch", F.lit(batch_no))
 
     for batch_no in replay.deliveries():
-        with StreamJob(spark, folder) as run:
+        with StreamJob(spark, folder, input_bytes=replay.size_in_bytes) as run:
             run.append("closed_windows", closed_by(batch_no), mode="append")
             run.catch_up()
     return StreamJob(spark, folder).table("closed_windows", closed_by(0).schema).read()
@@ -65,7 +65,7 @@ def closed_activity_windows(spark: SparkSession, data_dir: str, out_dir: str | N
 def capture_late_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the events that come too late for their minute window in a side output of the windows job."""
     _, late = replay_through(
-        read_table(spark, data_dir, "txn_events").select("msg_offset", "batch_no", "event_id", *_TRAFFIC),
+        read_log(spark, data_dir, "txn_events").select("msg_offset", "batch_no", "event_id", *_TRAFFIC),
         job_folder(spark, out_dir, "late-events"),
         lambda job, events: start_activity_with_late_events(job, with_event_time(events)),
     )
@@ -85,8 +85,8 @@ def backfill_account_windows(spark: SparkSession, data_dir: str, out_dir: str |
     """Rebuild both kinds of window from the archive, late events in and redeliveries out, by kind and date."""
     rebuilt = windows.both_window_kinds(unique_events(spark, data_dir, *_TRAFFIC))
     dated = rebuilt.withColumn("window_date", utc_date("window_start"))
-    path = f"{job_folder(spark, out_dir, 'backfill')}/account_windows"
-    return replace_partitions(dated, path, "window_kind", "window_date").drop("window_date")
+    table = Snapshots(spark, f"{job_folder(spark, out_dir, 'backfill')}/account_windows")
+    return table.replace_partitions(dated, "window_kind", "window_date").drop("window_date")
 
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ def build_session(
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Recording the Python call site of every column expression slows down each micro-batch.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # These two let the outputs of a streaming job share generated code and keep it from batch to batch.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()

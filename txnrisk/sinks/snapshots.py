@@ -3,10 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from txnrisk import folders
 
-_PREFIX = "version-"
+_PREFIX = "version="
 
 
 class Snapshots:
@@ -48,12 +49,21 @@ class Snapshots:
         """The current version of a table."""
         return self._spark.read.parquet(self.current())
 
-
-def replace_partitions(rows: DataFrame, path: str, *folder_columns: str) -> DataFrame:
-    """Rewrite just those subfolders of a table for which `rows` has data, and return the whole table.
-
-    Rebalancing gives each subfolder few files, yet lets several tasks write a large one.
-    """
-    writer = rows.hint("rebalance", *folder_columns).write.partitionBy(*folder_columns)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    def replace_partitions(self, rows: DataFrame, *folder_columns: str) -> DataFrame:
+        """Publish new versions of just those subfolders for which `rows` has data, and return the whole table.
+
+        Rebalancing gives each subfolder few files, yet lets several tasks write a large one.
+        """
+        self.publish(rows.hint("rebalance", *folder_columns).write.partitionBy(*folder_columns).parquet)
+        return self.read_partitions(rows.schema, *folder_columns)
+
+    def read_partitions(self, schema: StructType, *folder_columns: str) -> DataFrame:
+        """A table that `replace_partitions` maintains: of every subfolder, the highest version that has it."""
+        subfolders = "/".join(f"{name}=*" for name in folder_columns)
+        newest = {
+            tuple(path.split("/")[-len(folder_columns) :]): path
+            for version in folders.numbered(self._spark, self._path, _PREFIX)
+            for path in folders.matching(self._spark, f"{self._path}/{_PREFIX}{version}/{subfolders}")
+        }
+        reader = self._spark.read.schema(schema).option("basePath", self._path)
+        return reader.parquet(*newest.values()).select(*schema.names)

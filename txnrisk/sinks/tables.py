@@ -4,9 +4,9 @@ Each batch becomes one folder, which appears whole or not at all. A batch that S
 finds its folder and adds nothing. A table therefore belongs to the one checkpoint that numbers its batches.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +14,7 @@ from txnrisk import folders
 
 REMOVED = "_removed"
 
-_BATCH, _BASE = "batch-", "base-"
+_BATCH = "batch-"
 
 
 class _StreamTable:
@@ -26,30 +26,17 @@ class _StreamTable:
             folders.write_json(spark, f"{path}/_schema.json", schema.jsonValue())
         self.spark, self.path, self.schema = spark, path, schema
 
-    def _numbers(self, prefix: str, before: int | None) -> list[int]:
-        return [no for no in folders.numbered(self.spark, self.path, prefix) if before is None or no < before]
-
-    def _scan(self, names: Iterable[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
-
-    def _commit(self, name: str, rows: DataFrame) -> bool:
-        return folders.commit_once(self.spark, f"{self.path}/{name}", rows.write.parquet)
-
 
 class BatchTable(_StreamTable):
     """An append-only table."""
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Add a batch. Returns False, without computing `rows`, if it was added before."""
-        return self._commit(f"{_BATCH}{batch_id}", rows)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before a given one."""
-        return self._scan((f"{_BATCH}{no}" for no in self._numbers(_BATCH, before)), self.schema)
+        return folders.commit_once(self.spark, f"{self.path}/{_BATCH}{batch_id}", rows.write.parquet)
 
-    def read_last(self, before: int | None = None) -> DataFrame:
-        """The rows of the latest batch, or of the latest before a given one."""
-        return self._scan((f"{_BATCH}{no}" for no in self._numbers(_BATCH, before)[-1:]), self.schema)
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def read_stream(self) -> DataFrame:
         """The rows as a stream, so that another output can follow the table."""
@@ -59,51 +46,72 @@ class BatchTable(_StreamTable):
 class KeyedTable(_StreamTable):
     """A table with one row per key, null being a key like any other.
 
-    A batch stores only the rows that it changes, and a reader takes each key's latest row. Every `compact_every`
-    batches the table is also stored in full, so a reader never opens more folders than that.
+    A batch stores only the rows that it changes, and a reader takes each key's latest row. Every `fan_in` batches
+    are also rolled up into one folder, as are every `fan_in` roll-ups. So the folders that a reader opens, and the
+    times that a row is rewritten, grow only with the logarithm of the number of batches.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        schema: StructType | None = None,
-        compact_every: int = 30,
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None, fan_in: int = 10
     ) -> None:
         super().__init__(spark, path, schema)
-        self.keys, self._compact_every = list(keys), compact_every
+        self.keys, self._fan_in = list(keys), fan_in
+
+    def _folder(self, first: int, batches: int) -> str:
+        return f"{self.path}/{_BATCH}{first}" if batches == 1 else f"{self.path}/rollup-{first}-{first + batches - 1}"
+
+    def _covering(self, first: int, end: int) -> list[str]:
+        """The fewest folders that hold the batches from `first` up to but excluding `end`."""
+        if folders.exists(self.spark, whole := self._folder(first, end - first)):
+            return [whole]
+        if end - first <= 1:
+            return []
+        step = 1
+        while step * self._fan_in < end - first:
+            step *= self._fan_in
+        return [path for start in range(first, end, step) for path in self._covering(start, min(start + step, end))]
+
+    def _versions(self, paths: Sequence[str]) -> DataFrame:
+        stored = StructType(list(self.schema)).add("_batch", "long").add(REMOVED, "boolean")
+        return self.spark.read.schema(stored).parquet(*paths)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        values = (F.max_by(name, "_batch").alias(name) for name in versions.columns if name not in self.keys)
+        return versions.groupBy(*self.keys).agg(*values)
 
-    def _live_folders(self, before: int | None) -> list[str]:
-        base = self._numbers(_BASE, before)[-1:]
-        changes = [no for no in self._numbers(_BATCH, before) if not base or no > base[0]]
-        return [f"{_BASE}{no}" for no in base] + [f"{_BATCH}{no}" for no in changes]
+    def _roll_up(self, end: int) -> None:
+        batches = self._fan_in
+        while batches <= end:
+            first = (end // batches - 1) * batches
+            if len(parts := self._covering(first, first + batches)) > 1:
+                rolled_up = self._latest(self._versions(parts))
+                folders.commit_once(self.spark, self._folder(first, batches), rolled_up.write.parquet)
+            batches *= self._fan_in
 
     def merge(self, changes: DataFrame, batch_id: int) -> bool:
         """Insert or replace rows by key, and delete the keys whose optional `REMOVED` column is true.
 
         Returns False, without computing `changes`, if the batch was merged before.
         """
-        stamp = F.lit(batch_id).cast("long")
-        is_new = self._commit(f"{_BATCH}{batch_id}", changes.withColumn("_batch", stamp))
-        if len(self._live_folders(batch_id + 1)) >= self._compact_every:
-            self._commit(f"{_BASE}{batch_id}", self.read(before=batch_id + 1).withColumn("_batch", stamp))
+        stamped = changes.withColumn("_batch", F.lit(batch_id).cast("long"))
+        is_new = folders.commit_once(self.spark, self._folder(batch_id, 1), stamped.write.parquet)
+        self._roll_up(batch_id + 1)
         return is_new
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The table, or its state before a given batch.
 
-        With `matching`, whose columns are some of the keys, only rows with those values are kept.
+        With `matching`, whose columns are some of the keys, only rows with those values are kept. `where` reaches
+        the scan, so that old files are skipped; once it holds for a row it must hold for that key's later rows.
         """
-        stored = StructType(list(self.schema)).add("_batch", "long").add(REMOVED, "boolean")
-        versions = self._scan(self._live_folders(before), stored)
+        if before is None:
+            before = max(folders.numbered(self.spark, self.path, _BATCH), default=-1) + 1
+        versions = self._versions(self._covering(0, before))
+        if where is not None:
+            versions = versions.where(where)
         if matching is not None:
             wanted = matching.distinct().select(F.struct("*").alias("_wanted"))
             versions = versions.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
-        values = [name for name in self.schema.names if name not in self.keys]
-        return (
-            versions.groupBy(*self.keys)
-            .agg(*(F.max_by(name, "_batch").alias(name) for name in (*values, REMOVED)))
-            .where(~F.col(REMOVED).eqNullSafe(True))
-            .select(*self.schema.names)
-        )
+        return self._latest(versions).where(~F.col(REMOVED).eqNullSafe(True)).select(*self.schema.names)

@@ -23,6 +23,7 @@ class LogReplay:
         by_batch = log.withColumn("fetch", F.col("batch_no")).write.partitionBy("fetch")
         folders.commit_once(self._spark, self._staged, by_batch.parquet)
         folders.make_folder(self._spark, self._delivered)
+        self.size_in_bytes = folders.size_in_bytes(self._spark, folder)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The delivered rows."""

@@ -9,6 +9,7 @@ from txnrisk.schemas import TABLES
 from txnrisk.session import core_count
 
 _SMALL_TASK_BYTES = 256 << 10
+_LOG_TASK_BYTES = 4 << 20
 _LARGE_TASK_BYTES = 128 << 20
 
 
@@ -21,15 +22,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(_table_path(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table for costly per-row work: if its files are too few and small to fill the cores, deal it out."""
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The stored size of a table."""
+    return folders.size_in_bytes(spark, _table_path(data_dir, name))
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str, task_bytes: int = _SMALL_TASK_BYTES) -> DataFrame:
+    """Scan a table for costly per-row work: if its files are too few and small to fill the cores, deal it out.
+
+    It is dealt into no more tasks than it takes to give each `task_bytes`.
+    """
     table, cores = read_table(spark, data_dir, name), core_count(spark)
-    files = len(table.inputFiles())
-    if files >= cores:
-        return table
-    size = folders.size_in_bytes(spark, _table_path(data_dir, name))
-    tasks = min(cores, math.ceil(size / _SMALL_TASK_BYTES))
-    return table.repartition(tasks) if files < tasks and size < cores * _LARGE_TASK_BYTES else table
+    size = table_bytes(spark, data_dir, name)
+    tasks = min(cores, math.ceil(size / task_bytes))
+    is_narrow = size < cores * _LARGE_TASK_BYTES and len(table.inputFiles()) < tasks
+    return table.repartition(tasks) if is_narrow else table
+
+
+def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a message log for a replay, in which every task stages one file per batch."""
+    return read_spread(spark, data_dir, name, _LOG_TASK_BYTES)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

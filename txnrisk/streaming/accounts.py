@@ -1,8 +1,9 @@
 """Per-account patterns on a stream of events.
 
-A stateful Python function would hand all of an account's rows to one task. These jobs keep their state in tables
-instead: each batch reads the state of the accounts that it touches, runs the same operator as a batch job would,
-and writes back only what changed. A batch sees only state from before itself, so a retry decides alike.
+A stateful Python function would hand all of an account's rows to one task. So what no streaming aggregation can
+express keeps its state in a table: each batch reads the state of the accounts that it touches, runs the same
+operator as a batch job would, and writes back only what changed. A batch sees only state from before itself, so a
+retry decides alike.
 """
 
 from pyspark.sql import DataFrame
@@ -14,14 +15,13 @@ from txnrisk.operators.accounts import (
     CASH_OUT_WITHIN_MS,
     account_totals,
     amount_spikes,
-    combine_account_totals,
     money_legs,
     quick_cash_outs,
     spending_entries,
     spending_records,
 )
 from txnrisk.operators.events import first_deliveries
-from txnrisk.operators.spans import SESSION_GAP_MS, merge_sessions, session_fragments
+from txnrisk.operators.spans import SESSION_GAP_MS, merge_sessions, session_fragments, with_sender_and_time
 from txnrisk.session import cached
 from txnrisk.sinks.tables import REMOVED, BatchTable, KeyedTable
 from txnrisk.streaming.job import StreamJob
@@ -37,17 +37,17 @@ _CASH_OUT = (
 
 
 def start_account_totals(job: StreamJob, events: DataFrame) -> KeyedTable:
-    """Merge what each account sent and received in every batch into `account_totals`. Redeliveries do not count."""
-    unique = first_deliveries(events, "nameorig", "namedest", "amount", "timestamp_ms")
-    totals = job.keyed_table("account_totals", ["account"], account_totals(unique).schema)
+    """Merge what each account sent and received in every batch into `account_totals`. Redeliveries do not count.
+
+    Spark allows one updating aggregation per query, so the totals follow a table of the `unique_events`.
+    """
+    unique = job.append("unique_events", first_deliveries(events, "nameorig", "namedest", "amount", "timestamp_ms"))
+    return job.upsert("account_totals", account_totals(unique.read_stream()), ["account"])
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        added = account_totals(batch)
-        stored = totals.read(before=batch_id, matching=added.select("account"))
-        totals.merge(combine_account_totals(added.unionByName(stored)), batch_id)
 
-    job.process("account_totals", unique, merge_batch)
-    return totals
+def _time_range(batch: DataFrame, margin_ms: int) -> tuple[int, int]:
+    first_ms, last_ms = batch.select(F.min("timestamp_ms"), F.max("timestamp_ms")).first()
+    return first_ms - margin_ms, last_ms + margin_ms
 
 
 def start_sessions(job: StreamJob, events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> KeyedTable:
@@ -60,7 +60,9 @@ def start_sessions(job: StreamJob, events: DataFrame, gap_ms: int = SESSION_GAP_
     origins = {"is_changed": F.max(stored_start.isNull()), "absorbed": F.collect_list(stored_start)}
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = sessions.read(before=batch_id, matching=batch.select("nameorig"))
+        from_ms, to_ms = _time_range(batch, gap_ms)
+        in_reach = (F.col("end_ms") >= from_ms) & (F.col("start_ms") <= to_ms)
+        stored = sessions.read(before=batch_id, matching=batch.select("nameorig"), where=in_reach)
         pieces = session_fragments(batch, gap_ms).unionByName(
             stored.withColumn("stored_start_ms", F.col("start_ms")), allowMissingColumns=True
         )
@@ -72,7 +74,8 @@ def start_sessions(job: StreamJob, events: DataFrame, gap_ms: int = SESSION_GAP_
         )
         sessions.merge(changes.select(*sessions.schema.names, REMOVED), batch_id)
 
-    job.process("sessions", events.select("nameorig", "timestamp_ms", "amount", "newbalanceorig"), merge_batch)
+    timeline = with_sender_and_time(events).select("nameorig", "timestamp_ms", "amount", "newbalanceorig")
+    job.process("sessions", timeline, merge_batch)
     return sessions
 
 
@@ -92,34 +95,25 @@ def start_spike_watch(job: StreamJob, events: DataFrame) -> BatchTable:
     return spikes
 
 
-def _legs_near(stored: DataFrame, new: DataFrame, within_ms: int) -> DataFrame:
-    """The stored legs of the same accounts in the same or an adjoining period of `within_ms`."""
-    first_ms, last_ms = new.select(F.min("timestamp_ms"), F.max("timestamp_ms")).first()
-    period = floor_to("timestamp_ms", within_ms)
-    adjoining = F.explode(F.array(period - within_ms, period, period + within_ms))
-    return (
-        # The time range lets Parquet skip the files of older batches.
-        stored.where(F.col("timestamp_ms").between(first_ms - within_ms, last_ms + within_ms))
-        .withColumn("period", period)
-        .join(new.select("account", adjoining.alias("period")).distinct(), ["account", "period"], "left_semi")
-        .drop("period")
-    )
-
-
 def start_cash_out_watch(job: StreamJob, events: DataFrame, within_ms: int = CASH_OUT_WITHIN_MS) -> KeyedTable:
     """Keep in `cash_outs` each cash-out that follows a transfer into its account, whichever arrives first.
 
-    A transfer that arrives later but lies closer to a cash-out replaces its earlier match.
+    A transfer that arrives later but lies closer to a cash-out replaces its earlier match. A batch meets only the
+    stored legs of its own accounts in the same or an adjoining period of `within_ms`.
     """
-    legs = money_legs(first_deliveries(events, "type", "nameorig", "namedest", "amount", "timestamp_ms", "msg_offset"))
-    history = job.table("legs", legs.schema)
+    unique = first_deliveries(events, "type", "nameorig", "namedest", "amount", "timestamp_ms", "msg_offset")
+    legs = money_legs(unique).withColumn("period", floor_to("timestamp_ms", within_ms))
+    history = job.keyed_table("legs", ["account", "period", "event_id"], legs.schema)
     matches = job.keyed_table("cash_outs", ["cash_out_id"], StructType.fromDDL(_CASH_OUT))
+    period = F.col("period")
+    adjoining = F.explode(F.array(period - within_ms, period, period + within_ms)).alias("period")
 
     def match_batch(batch: DataFrame, batch_id: int) -> None:
-        nearby = _legs_near(history.read(before=batch_id), batch, within_ms).withColumn("is_new", F.lit(False))
-        with cached(batch.withColumn("is_new", F.lit(True)).unionByName(nearby)) as known:
-            matches.merge(quick_cash_outs(known, within_ms, involving=F.col("is_new")), batch_id)
-        history.append(batch, batch_id)
+        in_reach = F.col("timestamp_ms").between(*_time_range(batch, within_ms))
+        nearby = history.read(before=batch_id, matching=batch.select("account", adjoining), where=in_reach)
+        with cached(batch.withColumn("is_new", F.lit(True)).unionByName(nearby, allowMissingColumns=True)) as known:
+            matches.merge(quick_cash_outs(known, within_ms, involving=F.col("is_new").isNotNull()), batch_id)
+        history.merge(batch, batch_id)
 
     job.process("cash_outs", legs, match_batch)
     return matches

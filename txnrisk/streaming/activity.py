@@ -2,8 +2,8 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from txnrisk import folders
 from txnrisk.functions.numbers import sum_finite
 from txnrisk.functions.times import MINUTE_MS, SECOND_MS, period_start
 from txnrisk.operators.alerts import is_flagged
@@ -51,19 +51,22 @@ def start_activity_with_late_events(
     """Keep the tumbling windows in `activity`, and every event that they drop in `late_events`.
 
     What is late depends on where batches end, so windows and raw events travel through one query. Spark does not
-    show its watermark to a sink; the `clock` table follows it with one row per batch.
+    show its watermark to a sink, so the newest event time after each batch is noted in the folder `clock`.
     """
     updates = tumbling_account_activity(with_watermark(events, windows), windows)
     activity = job.keyed_table("activity", WINDOW_KEY, updates.schema)
     late = job.table("late_events", _too_late(events, None, windows).schema)
-    clock = job.table("clock", StructType().add("clock_ms", "long"))
+
+    def clock_file(batch_id: int) -> str:
+        return f"{job.folder}/clock/batch-{batch_id}.json"
 
     def write_both(batch: DataFrame, batch_id: int) -> None:
-        (clock_ms,) = clock.read_last(before=batch_id).first() or (None,)
+        earlier = (path for path in map(clock_file, reversed(range(batch_id))) if folders.exists(job.spark, path))
+        clock_ms = next((folders.read_json(job.spark, path) for path in earlier), None)
         activity.merge(batch.where(F.col("update").isNotNull()).select("update.*"), batch_id)
         late.append(_too_late(batch.select("event.*"), clock_ms, windows), batch_id)
-        newest = F.greatest(F.max("event.timestamp_ms"), F.lit(clock_ms))
-        clock.append(batch.select(newest.alias("clock_ms")), batch_id)
+        (newest_ms,) = batch.select(F.greatest(F.max("event.timestamp_ms"), F.lit(clock_ms))).first()
+        folders.write_json(job.spark, clock_file(batch_id), newest_ms)
 
     both = updates.select(F.struct("*").alias("update")).unionByName(
         events.select(F.struct("*").alias("event")), allowMissingColumns=True

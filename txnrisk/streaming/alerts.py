@@ -16,7 +16,7 @@ from txnrisk.sinks.webhook import Sender, send_alerts
 from txnrisk.streaming.intake import quarantine_unidentified
 from txnrisk.streaming.job import StreamJob
 
-_DECISION = "msg_offset long, event_id string, nameorig string, notified boolean, notified_offset long"
+_DECISION = "msg_offset long, event_id string, nameorig string, notified boolean, notified_offset long, payload string"
 _LAST_NOTIFIED = "nameorig string, arrived_us long, msg_offset long"
 
 
@@ -60,12 +60,13 @@ def start_alert_archive(job: StreamJob, messages: DataFrame) -> tuple[KeyedTable
 def start_throttle(job: StreamJob, messages: DataFrame, wait_s: int = NOTIFY_EVERY_S) -> BatchTable:
     """Append to `decisions` whether each alert is `notified` or falls into its sender's waiting time.
 
-    A sender's state is its last notified message, which goes in front of its new ones.
+    A sender's state is its last notified message, which goes in front of its new ones. The decisions keep their
+    payload, so a notifier can follow the table and take the notified rows as its messages.
     """
     alerts = (
         parse_alerts(messages, ["event_id", "nameorig"])
         .where(F.col("nameorig").isNotNull())
-        .select("msg_offset", "event_id", "nameorig", F.unix_micros("arrived_at").alias("arrived_us"))
+        .select("msg_offset", "event_id", "nameorig", "payload", F.unix_micros("arrived_at").alias("arrived_us"))
     )
     decisions = job.table("decisions", StructType.fromDDL(_DECISION))
     waits = job.keyed_table("last_notified", ["nameorig"], StructType.fromDDL(_LAST_NOTIFIED))
@@ -74,7 +75,7 @@ def start_throttle(job: StreamJob, messages: DataFrame, wait_s: int = NOTIFY_EVE
         earlier = waits.read(before=batch_id, matching=batch.select("nameorig"))
         known = batch.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
         with Scratch(job.spark) as scratch, cached(known), cached(throttle(known, scratch, wait_s)) as decided:
-            new = decided.where("is_new").withColumn("notified", F.col("msg_offset") == F.col("notified_offset"))
+            new = decided.where("is_new")
             decisions.append(new.select(*decisions.schema.names), batch_id)
             waits.merge(last_notified(new), batch_id)
 

@@ -1,5 +1,6 @@
 """A streaming job: several outputs that start, stop and fail together, each with its own checkpoint."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import Self
 
@@ -16,6 +17,8 @@ from txnrisk.sources.topics import Topic
 Sink = Callable[[DataFrame, int], bool]
 
 _UNLIMITED_TASKS = 2**31 - 1
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SMALL_PARTITION_BYTES = 2 << 20
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
 # State lives on disk rather than on the heap, and each batch uploads only what it changed.
@@ -23,9 +26,11 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# On a local disk the default manager starts several shell processes for every file that it renames.
+# On a local disk the default manager starts several shell processes for every file that it renames, and Hadoop
+# already keeps a checksum beside every file.
 _LOCAL_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -35,17 +40,27 @@ class StreamJob:
     Use it as a context manager, so that all outputs stop when the block ends.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, trigger_interval: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, trigger_interval: str | None = None, input_bytes: int | None = None
+    ) -> None:
+        """`input_bytes` is the size of an input that is known in full, such as a stored log."""
         self.spark, self.folder = spark, folder.rstrip("/")
         self.queries: dict[str, StreamingQuery] = {}
-        self._trigger_interval = trigger_interval
+        self._trigger_interval, self._input_bytes = trigger_interval, input_bytes
         self._identity = folders.fingerprint(self.folder)
 
+    def _state_partitions(self) -> int:
+        """Spark never coalesces state partitions, and each commits files in every batch, so a small input gets few."""
+        configured = int(self.spark.conf.get(_PARTITIONS, None) or core_count(self.spark))
+        if self._input_bytes is None:
+            return configured
+        return min(configured, max(1, math.ceil(self._input_bytes / _SMALL_PARTITION_BYTES)))
+
     def _query_options(self, mode: str) -> dict[str, str]:
-        defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(core_count(self.spark))}
-        if folders.is_on_local_disk(self.spark, self.folder):
-            defaults |= _LOCAL_DISK_DEFAULTS
+        on_local_disk = folders.is_on_local_disk(self.spark, self.folder)
+        defaults = _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})
         return {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()} | {
+            _PARTITIONS: str(self._state_partitions()),
             # With one stateful step per output, Spark judges lateness by the watermark of all earlier batches.
             # Otherwise it lags a batch behind, and what is dropped would depend on when empty batches ran.
             "spark.sql.streaming.statefulOperator.allowMultiple": "false",

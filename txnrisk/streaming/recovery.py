@@ -1,7 +1,7 @@
 """A drill that crashes a job at the worst moment, to show that a restart loses and repeats nothing."""
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.streaming.job import Sink, StreamJob
@@ -14,9 +14,7 @@ class DrillCrash(Exception):
 class CrashingJob(StreamJob):
     """A job whose outputs, once armed, write their next batch and then fail before recording that progress."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.is_armed = False
+    is_armed = False
 
     def write(self, name: str, stream: DataFrame, sink: Sink, mode: str = "update") -> None:
         """Send every batch to `sink`, and crash after it if the job is armed."""
