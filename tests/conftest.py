@@ -6,25 +6,39 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from txnrisk.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
+from txnrisk.operators.ordered import SLICE_ROWS_SETTING
+from txnrisk.scratch import SHARED_FOLDER_SETTING
+from txnrisk.session import build_session, session_options
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     options = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs end sooner without the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # Off UTC by a half hour, so that any result that depends on the session's zone fails.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
     session = build_session("txnrisk-tests", "local[*]", options)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get(SHARED_FOLDER_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
 
+@pytest.fixture
+def thin_slices(spark) -> Iterator[None]:
+    """Cut even a few rows into slices, as a hot key would be cut in a large table."""
+    with session_options(spark, {SLICE_ROWS_SETTING: "5"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -33,3 +47,13 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_data_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_data_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), forest_nodes=odd_tables(seed=1)["forest_nodes"])

@@ -7,6 +7,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark runs, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _in_utc(result: DataFrame | pa.Table) -> pa.Table:
     table = result if isinstance(result, pa.Table) else result.toArrow()
     kinds = (pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
@@ -66,7 +72,8 @@ def records(result: DataFrame | pa.Table) -> list[dict[str, Any]]:
 
 def _sort_key(row: Sequence) -> tuple:
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
-    return exact, [(math.isnan(value), float(f"{value:.7g}") if value == value else 0) for value in row if isinstance(value, float)]
+    doubles = (value for value in row if isinstance(value, float))
+    return exact, [(True, 0) if math.isnan(value) else (False, float(f"{value:.7g}")) for value in doubles]
 
 
 def _same(left: Any, right: Any, tolerance: float) -> bool:
@@ -90,3 +97,9 @@ def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     result, expected = _in_utc(result), _in_utc(expected)
     assert result.schema == expected.schema, (result.schema, expected.schema)
     assert_rows(result, (tuple(row.values()) for row in expected.to_pylist()))
+
+
+def pairwise_auc(rows: Sequence[Mapping]) -> float:
+    """The area under the ROC curve, by comparing the score of every fraud with that of every legitimate row."""
+    legit, frauds = ([row["fraud_score"] for row in rows if row["isfraud"] == label] for label in (0, 1))
+    return (np.sign(np.subtract.outer(frauds, legit)).mean() + 1) / 2

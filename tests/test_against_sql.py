@@ -1,11 +1,14 @@
-"""Every job whose result SQL can state gives the same rows as DuckDB."""
+"""Every job whose result SQL can state gives the same rows as DuckDB, on sample, odd and empty tables."""
 
 import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, physical_plan, run_sql
 from txnrisk.cli import table_jobs
+from txnrisk.operators.ordered import SLICE_ROWS_SETTING
 
 JOBS = table_jobs()
 STATEMENTS = {
@@ -13,10 +16,31 @@ STATEMENTS = {
     for name, job in JOBS.items()
     if (statement := getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
+FOLDERS = ("data_dir", "odd_data_dir", "empty_data_dir")
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, run a few at a time because a job this small leaves most cores idle."""
+    paths = {folder: request.getfixturevalue(folder) for folder in FOLDERS}
+
+    def compare(folder: str, name: str) -> None:
+        session = spark.newSession()
+        if folder == "odd_data_dir":
+            session.conf.set(SLICE_ROWS_SETTING, "5")
+        result, expected = JOBS[name](session, paths[folder]), run_sql(STATEMENTS[name], paths[folder])
+        assert expected.num_rows > 0 or folder == "empty_data_dir"
+        assert_same(result, expected)
+        assert not any(step in physical_plan(result) for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["folder"], params["name"]) for params in selected]
+    with ThreadPoolExecutor(5) as pool:
+        yield {case: pool.submit(compare, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, data_dir, name):
-    expected = run_sql(STATEMENTS[name], data_dir)
-    assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, data_dir), expected)
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_job_equals_its_sql(comparisons, folder, name):
+    comparisons[folder, name].result()

@@ -1,27 +1,30 @@
 """The command line: `python -m txnrisk COMMAND`, or `spark-submit txnrisk/__main__.py COMMAND` on a cluster."""
 
 import argparse
+import importlib
 import inspect
 import logging
 import os
+import pkgutil
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.functions.features import TYPE_CODES
+from txnrisk import plans
 from txnrisk.model.holdout import train_and_report
+from txnrisk.model.scoring import Model, PythonModel
 from txnrisk.model.training import load_model
 from txnrisk.model.type_codes import codes_for_model, learn_type_codes
 from txnrisk.operators.history import profile_files
-from txnrisk.plans import accounts, features, history, latency, live, messages, quality, scoring, store, training, windows
+from txnrisk.operators.messages import parse_alerts
 from txnrisk.session import build_session
 from txnrisk.settings import Settings, load_settings
 from txnrisk.sinks.history import HistoryStore
 from txnrisk.sinks.webhook import WebhookSender, send_nowhere
 from txnrisk.sources.csv_files import read_csv_lines
 from txnrisk.sources.topics import Topic, open_topic
-from txnrisk.streaming.alerts import start_notifier
+from txnrisk.streaming.alerts import start_notifier, start_throttle
 from txnrisk.streaming.job import StreamJob
 from txnrisk.streaming.monitoring import ProgressLog
 from txnrisk.streaming.publishing import publish_transactions
@@ -34,7 +37,8 @@ _SHOWN_ROWS = 100
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs of `txnrisk.plans` by name."""
-    modules = (live, messages, history, training, scoring, features, quality, windows, accounts, store, latency)
+    found = (module.name for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
+    modules = (importlib.import_module(name) for name in found if not name.endswith((".common", "_sql")))
     return {
         name: job
         for module in modules
@@ -47,6 +51,12 @@ def _topic(address: str, settings: Settings) -> Topic:
     return open_topic(address, settings.starting_offsets, settings.batch_limit)
 
 
+def _model(spark: SparkSession, settings: Settings) -> Model:
+    if settings.model.endswith((".pkl", ".pickle")):
+        return PythonModel.load(spark, settings.model, settings.type_codes)
+    return load_model(spark, settings.model)
+
+
 def _valid_records(spark: SparkSession, csv: str, folder: str) -> DataFrame:
     loaded = HistoryStore(spark, folder)
     loaded.load(read_csv_lines(spark, csv))
@@ -69,7 +79,7 @@ def _profile(spark: SparkSession, settings: Settings, args: argparse.Namespace)
 def _train(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Add CSV files to the history, train a forest on all of it, save it and show its hold-out report."""
     records = _valid_records(spark, args.csv, f"{settings.output}/history")
-    codes = codes_for_model(learn_type_codes(records)) if args.learn_type_codes else TYPE_CODES
+    codes = codes_for_model(learn_type_codes(records)) if args.learn_type_codes else settings.type_codes
     run = train_and_report(records, "line_id", settings.model, f"{settings.output}/report", settings.forest, codes)
     run.report.show(truncate=False)
 
@@ -85,7 +95,7 @@ def _score(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
     """Run the live job: score the transaction topic, store the scores and publish alerts."""
     source, alerts = _topic(settings.transactions, settings), _topic(settings.alerts, settings)
     with StreamJob(spark, f"{settings.output}/scoring", settings.trigger_interval) as job:
-        start_live_scoring(job, source, load_model(spark, settings.model), alerts, settings)
+        start_live_scoring(job, source, _model(spark, settings), alerts, settings)
         _serve(job, args.once)
 
 
@@ -93,7 +103,11 @@ def _notify(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     """Run the notifier: log each alert and post it to the webhook in TXNRISK_WEBHOOK_URL, if there is one."""
     sender = WebhookSender(url) if (url := os.environ.get(WEBHOOK_VARIABLE)) else send_nowhere
     with StreamJob(spark, f"{settings.output}/notifier", settings.trigger_interval) as job:
-        start_notifier(job, _topic(settings.alerts, settings).read_stream(spark), sender)
+        messages = _topic(settings.alerts, settings).read_stream(spark)
+        if settings.notify_every_s:
+            decisions = start_throttle(job, messages, settings.notify_every_s)
+            messages = decisions.read_stream().where("notified").select("msg_offset", "payload")
+        start_notifier(job, parse_alerts(messages), sender)
         _serve(job, args.once)
 
 

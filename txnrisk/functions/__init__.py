@@ -1 +1 @@
-"""Column expressions. All of them are built-in Spark SQL and run inside the JVM."""
+"""Column expressions. All but the formatting of numbers for alerts are built-in Spark SQL."""

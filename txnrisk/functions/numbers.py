@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,16 +55,31 @@ def whole_quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def round_exact(value: ColumnOrName, places: int) -> Column:
+    """Round a double to 1 to 9 `places` from its exact binary value, with ties to even.
+
+    `round` and `bround` start from the shortest decimal form instead, and so turn 2.675, which is stored as
+    2.67499..., into 2.68. Here, what the scaling of the fraction lost settles a seeming tie.
+    """
+    number, scale = as_column(value), 10**places
+    fraction = number % 1
+    scaled, leading_bits = fraction * scale, fraction.cast("float").cast("double")
+    lost = leading_bits * scale - scaled + (fraction - leading_bits) * scale
+    digits = F.rint(F.when(F.abs(scaled % 1) == 0.5, scaled + F.signum(lost) / 4).otherwise(scaled))
+    rounded = number.try_cast("long") + (digits / scale).try_cast(f"decimal({places + 1}, {places})")
+    return F.coalesce(rounded.cast("double"), number)
+
+
 def fixed_point(value: ColumnOrName, places: int, grouped: bool = False) -> Column:
-    """A double as text with `places` decimals, rounded from its exact binary value with ties to even.
+    """A double as text with `places` decimals, rounded like `round_exact`.
 
-    `round`, `bround` and `format_string` start from the shortest decimal form instead, and so turn 2.675,
-    which is stored as 2.67499..., into 2.68.
+    Spark's `format_number` gets the cents of large amounts wrong, so this runs in Python. It is meant for the few
+    rows that people read, such as alerts.
     """
-    text = F.format_number(value, places)
-    return text if grouped else F.replace(text, F.lit(","))
+    layout = f"{',' if grouped else ''}.{places}f"
 
+    @F.arrow_udf("string")
+    def as_text(numbers: pa.Array) -> pa.Array:
+        return pa.array([None if n is None else format(n, layout) for n in numbers.to_pylist()], pa.string())
 
-def round_exact(value: ColumnOrName, places: int) -> Column:
-    """The double nearest to the `fixed_point` text of a value."""
-    return fixed_point(value, places).try_cast("double")
+    return as_text(value)

@@ -55,12 +55,13 @@ def _input_name(model: ForestModel) -> Column:
 
 def explain_alerts(events: DataFrame, model: ForestModel) -> DataFrame:
     """Per alert and input: its `contribution`. With `base_score`, an alert's contributions add up to its score."""
+    base_score = F.lit(model.base_score).alias("base_score")
     return (
         score_transactions(events, model)
         .where(is_flagged())
         .select("event_id", "fraud_score", model.contributions().alias("contributions"))
         .select("*", F.posexplode("contributions").alias("input_no", "contribution"))
-        .select("event_id", _input_name(model), "contribution", F.lit(model.base_score).alias("base_score"), "fraud_score")
+        .select("event_id", _input_name(model), "contribution", base_score, "fraud_score")
     )
 
 

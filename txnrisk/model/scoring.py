@@ -11,11 +11,12 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk import folders
 from txnrisk.functions.features import MODEL_INPUTS, TYPE_CODES, feature_vector, model_inputs
 from txnrisk.model.forest import Forest, compile_forest, path_credits, reached_leaves
 from txnrisk.operators.alerts import flag_fraud, scored_records
 from txnrisk.operators.events import first_deliveries, with_event_time
-from txnrisk.schemas import FOREST_NODE, SCORING_FIELDS
+from txnrisk.schemas import FOREST_NODE, SCORING_FIELDS, wire_name
 from txnrisk.settings import ALERT_THRESHOLD
 
 # 200 complete trees of depth 12 have 1.6 million nodes, however much data they were trained on.
@@ -102,26 +103,48 @@ class Estimator(Protocol):
         """Two probabilities for each row of named inputs: legitimate, then fraud."""
 
 
+def _check_model_size(size: int) -> None:
+    if size > MAX_MODEL_BYTES:
+        raise ValueError(f"the model takes {size} bytes; at most {MAX_MODEL_BYTES} are broadcast")
+
+
+@dataclass(frozen=True)
 class PythonModel:
-    """Serves any `Estimator`. It is shipped once and unpickled once per task."""
+    """Serves any `Estimator`, which is shipped once and unpickled once per task.
+
+    `column_names` is how the estimator spells the nine inputs.
+    """
+
+    pickled: Broadcast
+    type_codes: Mapping[str, int]
+    column_names: Sequence[str]
 
-    def __init__(
-        self,
+    @classmethod
+    def of(
+        cls,
         spark: SparkSession,
         estimator: Estimator,
         type_codes: Mapping[str, int] = TYPE_CODES,
         column_names: Sequence[str] = MODEL_INPUTS,
-    ) -> None:
-        """`column_names` is how the estimator spells the nine inputs."""
+    ) -> Self:
+        """Serve a model object."""
         pickled = cloudpickle.dumps(estimator)
-        if len(pickled) > MAX_MODEL_BYTES:
-            raise ValueError(f"the model takes {len(pickled)} bytes; at most {MAX_MODEL_BYTES} are broadcast")
-        self._pickled = spark.sparkContext.broadcast(pickled)
-        self._type_codes, self._column_names = type_codes, column_names
+        _check_model_size(len(pickled))
+        return cls(spark.sparkContext.broadcast(pickled), type_codes, column_names)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, type_codes: Mapping[str, int] = TYPE_CODES) -> Self:
+        """Serve a pickled model that was trained on CSV history, and so spells its inputs as the headers do.
+
+        Unpickling runs code from the file on the executors, so load only files that you trust.
+        """
+        _check_model_size(folders.size_in_bytes(spark, path))
+        pickled = spark.sparkContext.broadcast(folders.read_bytes(spark, path))
+        return cls(pickled, type_codes, [wire_name(name) for name in MODEL_INPUTS])
 
     def fraud_score(self) -> Column:
         """The estimator's second probability for the zero-filled inputs."""
-        pickled = self._pickled
+        pickled = self.pickled
 
         @F.pandas_udf("double")
         def estimator_score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
@@ -129,8 +152,8 @@ class PythonModel:
             for inputs in batches:
                 yield pd.Series(np.asarray(estimator.predict_proba(inputs), float)[:, 1])
 
-        values = model_inputs(type_codes=self._type_codes).values()
-        named = (value.alias(name) for name, value in zip(self._column_names, values, strict=True))
+        values = model_inputs(type_codes=self.type_codes).values()
+        named = (value.alias(name) for name, value in zip(self.column_names, values, strict=True))
         return _evaluated_once(estimator_score)(F.struct(*named))
 
 

@@ -16,7 +16,13 @@ from txnrisk.functions.features import (
     raw_inputs,
 )
 from txnrisk.functions.numbers import finite
-from txnrisk.operators.percentiles import approx_percentiles, median, middle_positions, rank_percentile, rank_values_near
+from txnrisk.operators.percentiles import (
+    approx_percentiles,
+    median,
+    middle_positions,
+    rank_percentile,
+    rank_values_near,
+)
 
 
 def labelled(transfers: DataFrame) -> DataFrame:

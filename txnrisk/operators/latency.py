@@ -42,7 +42,8 @@ def latency_summary(latencies: DataFrame) -> DataFrame:
     return (
         rank_values(latencies, ["rate"], "latency_ms")
         .groupBy("rate")
-        .agg(F.max("n").alias("n"), *(round_exact(figure, 1).alias(name) for name, figure in figures.items()))
+        .agg(F.max("n").alias("n"), *(figure.alias(name) for name, figure in figures.items()))
+        .withColumns({name: round_exact(name, 1) for name in figures})
         .orderBy("rate")
     )
 

@@ -1,5 +1,6 @@
 """JSON messages to typed rows and back, for tables and streams alike."""
 
+import secrets
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -14,7 +15,8 @@ from txnrisk.operators.events import is_filled, with_event_time
 from txnrisk.schemas import ALERT, MONEY_COLUMNS, PUBLISHED_TRANSACTION, TRANSACTION, wire_name
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
-_END_MARK = "end_of_payload"
+# Random, so that no payload can forge it.
+_END_MARK = f"end_{secrets.token_hex(6)}"
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _ALERT_JSON = {
     "ignoreNullFields": "true",

@@ -93,9 +93,3 @@ WHERE timestamp_ms IS NOT NULL AND account IS NOT NULL AND isfinite(opening) AND
 WINDOW ledger AS (PARTITION BY account ORDER BY timestamp_ms, msg_offset, side DESC)
 QUALIFY abs(opening - previous_closing) > 0.015
 """
-
-EXACT_ACCOUNT_SHARES = """
-SELECT side, account, count(*) AS account_rows, (sum(count(*)) OVER (PARTITION BY side))::BIGINT AS side_rows
-FROM (SELECT unnest(['sender', 'receiver']) AS side, unnest([nameorig, namedest]) AS account FROM txn_events)
-WHERE account IS NOT NULL GROUP BY side, account
-"""

@@ -39,7 +39,8 @@ FEATURE_STATISTICS_BY_LABEL = f"""
 SELECT input_name, isfraud, count(v) AS finite_count, count(*) - count(v) AS missing_count,
     count(*) FILTER (v = 0) AS zero_count, min(v) AS min_value, max(v) AS max_value, avg(v) AS mean_value,
     median(v) AS median_value, stddev_samp(v) AS stddev_value
-FROM (SELECT isfraud, unnest({INPUT_NAMES}) AS input_name, unnest([if(isfinite(x), x, NULL) FOR x IN {raw_inputs()}]) AS v
+FROM (SELECT isfraud, unnest({INPUT_NAMES}) AS input_name,
+        unnest([if(isfinite(x), x, NULL) FOR x IN {raw_inputs()}]) AS v
     FROM {LABELLED_HISTORY})
 GROUP BY input_name, isfraud
 """
@@ -63,7 +64,7 @@ def _bin_shares(table: str) -> str:
 FEATURE_DRIFT = f"""
 WITH deciles AS MATERIALIZED (
     SELECT input_name, list_distinct([sorted_values[k * len(sorted_values) // 10 + 1] FOR k IN range(1, 10)]) AS cuts
-    FROM ({SORTED_INPUT_VALUES}))
+    FROM (SELECT unnest({INPUT_NAMES}) AS input_name) LEFT JOIN ({SORTED_INPUT_VALUES}) USING (input_name))
 SELECT list_position({INPUT_NAMES}, input_name) - 1 AS input_no, input_name, count(*)::INT AS bins,
     sum((live.share - history.share) * ln(live.share / history.share)) AS psi
 FROM {_bin_shares("txn_history")} history JOIN {_bin_shares("txn_events")} live USING (input_name, bin)

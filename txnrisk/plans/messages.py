@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.operators.messages import parse_transactions
+from txnrisk.operators.messages import parse_alerts, parse_transactions
 from txnrisk.plans.common import job_folder, replay_through
 from txnrisk.sinks.webhook import Sender, send_nowhere
 from txnrisk.sources.tables import read_log, read_spread, stream_table
@@ -39,7 +39,7 @@ def notify_alerts(
 ) -> DataFrame:
     """Log each alert of the alert stream and hand its chat message to `sender`; return what was said."""
     with StreamJob(spark, job_folder(spark, out_dir, "notifier")) as job:
-        notifications, _ = start_notifier(job, stream_table(spark, data_dir, "alert_messages"), sender)
+        notifications, _ = start_notifier(job, parse_alerts(stream_table(spark, data_dir, "alert_messages")), sender)
         job.catch_up()
     return notifications.read().select("msg_offset", "log_line", "webhook_text")
 

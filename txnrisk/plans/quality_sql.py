@@ -12,13 +12,15 @@ WITH classes AS (
         count(*) FILTER (isfraud = class AND predicted = class) AS correct,
         coalesce(correct / nullif(count(*) FILTER (predicted = class), 0), 0) AS p,
         coalesce(correct / nullif(support, 0), 0) AS r, coalesce(2 * p * r / nullif(p + r, 0), 0) AS f
-    FROM (SELECT isfraud, (fraud_score > 0.5)::INT AS predicted, unnest([0, 1]) AS class FROM ({LABELLED_SCORES}))
+    FROM range(2) c(class)
+    LEFT JOIN (SELECT isfraud, (fraud_score > 0.5)::INT AS predicted FROM ({LABELLED_SCORES})) ON true
     GROUP BY class)
 SELECT class::VARCHAR AS report_row, p AS "precision", r AS recall, f AS f1, support FROM classes
-UNION ALL SELECT 'accuracy', NULL, NULL, sum(correct) / sum(support), sum(support)::BIGINT FROM classes
+UNION ALL SELECT 'accuracy', NULL, NULL, coalesce(sum(correct) / nullif(sum(support), 0), 0), sum(support)::BIGINT
+    FROM classes
 UNION ALL SELECT 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM classes
-UNION ALL SELECT 'weighted avg', weighted_avg(p, support), weighted_avg(r, support), weighted_avg(f, support),
-    sum(support)::BIGINT FROM classes
+UNION ALL SELECT 'weighted avg', sum(p * share), sum(r * share), sum(f * share), sum(support)::BIGINT
+    FROM (SELECT *, coalesce(support / nullif(sum(support) OVER (), 0), 0) AS share FROM classes)
 """
 
 
@@ -68,7 +70,7 @@ SELECT threshold_pct, count(*) FILTER (flagged AND isfraud = 1) AS true_pos,
     coalesce(sum({FINITE_AMOUNT}) FILTER (flagged AND isfraud = 1), 0) AS caught_amount,
     coalesce(sum({FINITE_AMOUNT}) FILTER (NOT flagged AND isfraud = 1), 0) AS missed_amount
 FROM (SELECT *, fraud_score > threshold_pct / 100 AS flagged
-    FROM (SELECT *, unnest(range(101))::INT AS threshold_pct FROM ({LABELLED_SCORES})))
+    FROM (SELECT unnest(range(101))::INT AS threshold_pct) LEFT JOIN ({LABELLED_SCORES}) ON true)
 GROUP BY threshold_pct
 """
 

@@ -34,7 +34,7 @@ def score_with_external_model(
     spark: SparkSession, data_dir: str, estimator: Estimator = AccountDrainScorecard()
 ) -> DataFrame:
     """Score every delivered transfer with a model object from elsewhere; by default a simple scorecard."""
-    scored = score_transactions(read_table(spark, data_dir, "txn_events"), PythonModel(spark, estimator))
+    scored = score_transactions(read_table(spark, data_dir, "txn_events"), PythonModel.of(spark, estimator))
     return scored.select("msg_offset", "event_id", "amount", "fraud_score", "is_fraud_pred")
 
 

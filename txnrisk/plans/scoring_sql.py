@@ -74,9 +74,9 @@ WITH numbered AS MATERIALIZED (
     FROM {LABELLED_HISTORY}),
 scores AS MATERIALIZED (
     SELECT id // 10 AS position, id % 10 AS swapped, fraud_score FROM {vector_scores(_PERMUTED_VECTORS)})
-SELECT (permuted.swapped - 1)::INT AS input_no, {INPUT_NAMES}[permuted.swapped] AS input_name,
+SELECT input_no::INT AS input_no, {INPUT_NAMES}[input_no + 1] AS input_name,
     avg((base.fraud_score - isfraud) ** 2) AS base_error, avg((permuted.fraud_score - isfraud) ** 2) AS permuted_error,
     count(*) FILTER ((base.fraud_score > 0.5) <> (permuted.fraud_score > 0.5)) AS changed_decisions
 FROM numbered JOIN scores base USING (position) JOIN scores permuted USING (position)
-WHERE base.swapped = 0 AND permuted.swapped > 0 GROUP BY permuted.swapped
+RIGHT JOIN range(9) i(input_no) ON base.swapped = 0 AND permuted.swapped = input_no + 1 GROUP BY i.input_no
 """

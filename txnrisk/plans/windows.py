@@ -7,17 +7,21 @@ from txnrisk.functions.times import utc_date
 from txnrisk.model.anomalies import learn_habits, rank_unusual_windows, window_traits
 from txnrisk.operators import windows
 from txnrisk.operators.events import with_event_time
+from txnrisk.operators.messages import parse_transactions
 from txnrisk.plans.common import event_log, job_folder, replay_through, unique_events
+from txnrisk.schemas import TRAFFIC_FIELDS
 from txnrisk.scratch import materialize
 from txnrisk.sinks.snapshots import Snapshots
-from txnrisk.sinks.tables import KeyedTable
 from txnrisk.sources.replay import LogReplay
 from txnrisk.sources.tables import read_log, read_table
-from txnrisk.streaming.activity import active_accounts, start_activity_with_late_events, start_minute_totals
+from txnrisk.streaming.activity import (
+    active_accounts,
+    start_activity_with_late_events,
+    start_minute_totals,
+    start_velocity,
+)
 from txnrisk.streaming.job import StreamJob
 
-_TRAFFIC = ("nameorig", "amount", "timestamp_ms")
-
 
 def tumbling_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's count, total and largest amount per minute, over every archived delivery however late."""
@@ -31,24 +35,26 @@ def sliding_account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_activity_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each sender's minute totals up to date from the raw message stream; closed windows stay as they are."""
-    log = read_log(spark, data_dir, "txn_messages").select("batch_no", "payload")
-    return replay_through(log, job_folder(spark, out_dir, "activity"), start_minute_totals).read()
+    return replay_through(
+        read_log(spark, data_dir, "txn_messages").select("batch_no", "payload"),
+        job_folder(spark, out_dir, "activity"),
+        lambda job, messages: start_minute_totals(job, parse_transactions(messages, TRAFFIC_FIELDS)),
+    ).read()
 
 
 def account_velocity_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each sender's sliding windows up to date from the event stream; closed windows stay as they are."""
-
-    def start(job: StreamJob, events: DataFrame) -> KeyedTable:
-        velocity = windows.sliding_account_velocity(windows.with_watermark(with_event_time(events)))
-        return job.upsert("velocity", velocity, windows.WINDOW_KEY)
-
-    return replay_through(event_log(spark, data_dir, *_TRAFFIC), job_folder(spark, out_dir, "velocity"), start).read()
+    return replay_through(
+        event_log(spark, data_dir, *TRAFFIC_FIELDS),
+        job_folder(spark, out_dir, "velocity"),
+        lambda job, events: start_velocity(job, with_event_time(events)),
+    ).read()
 
 
 def closed_activity_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append minute totals once they are final, in one scheduled run per batch, each resuming the last."""
     folder = job_folder(spark, out_dir, "closed-windows")
-    replay = LogReplay(event_log(spark, data_dir, *_TRAFFIC), f"{folder}/replay")
+    replay = LogReplay(event_log(spark, data_dir, *TRAFFIC_FIELDS), f"{folder}/replay")
     events = windows.with_watermark(with_event_time(replay.read_stream(spark)))
     minutes = windows.tumbling_account_activity(events).drop("window_end")
 
@@ -65,7 +71,7 @@ def closed_activity_windows(spark: SparkSession, data_dir: str, out_dir: str | N
 def capture_late_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the events that come too late for their minute window in a side output of the windows job."""
     _, late = replay_through(
-        read_log(spark, data_dir, "txn_events").select("msg_offset", "batch_no", "event_id", *_TRAFFIC),
+        read_log(spark, data_dir, "txn_events").select("msg_offset", "batch_no", "event_id", *TRAFFIC_FIELDS),
         job_folder(spark, out_dir, "late-events"),
         lambda job, events: start_activity_with_late_events(job, with_event_time(events)),
     )
@@ -83,7 +89,7 @@ def approx_active_accounts_stream(spark: SparkSession, data_dir: str, out_dir: s
 
 def backfill_account_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild both kinds of window from the archive, late events in and redeliveries out, by kind and date."""
-    rebuilt = windows.both_window_kinds(unique_events(spark, data_dir, *_TRAFFIC))
+    rebuilt = windows.both_window_kinds(unique_events(spark, data_dir, *TRAFFIC_FIELDS))
     dated = rebuilt.withColumn("window_date", utc_date("window_start"))
     table = Snapshots(spark, f"{job_folder(spark, out_dir, 'backfill')}/account_windows")
     return table.replace_partitions(dated, "window_kind", "window_date").drop("window_date")
@@ -96,6 +102,7 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_account_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn each sender's habits without labels, save them, and rank all windows by how far they exceed them."""
-    traits = materialize(window_traits(unique_events(spark, data_dir, *_TRAFFIC, "oldbalanceorg", "newbalanceorig")))
+    events = unique_events(spark, data_dir, *TRAFFIC_FIELDS, "oldbalanceorg", "newbalanceorig")
+    traits = materialize(window_traits(events))
     habits = Snapshots(spark, f"{job_folder(spark, out_dir, 'unusual-windows')}/habits").replace(learn_habits(traits))
     return rank_unusual_windows(traits, habits)

@@ -66,12 +66,13 @@ SELECT 'sliding', {_REBUILT} FROM {sliding(UNIQUE_EVENTS)} GROUP BY ALL
 """
 
 WATERMARK_DELAY_TRADEOFF = f"""
-SELECT delay_s, count(*) AS timed_rows, count(*) FILTER (dropped) AS dropped_rows,
+SELECT delay_s, count(end_ms) AS timed_rows, count(*) FILTER (dropped) AS dropped_rows,
     coalesce(sum({FINITE_AMOUNT}) FILTER (dropped), 0) AS dropped_amount,
     count(*) FILTER (dropped AND isfraud = 1) AS dropped_frauds,
     count(DISTINCT (end_ms, nameorig)) FILTER (dropped) AS affected_windows
 FROM (SELECT *, end_ms <= clock_ms - delay_s * 1000 AS dropped
-    FROM (SELECT *, unnest([0, 5, 30, 60, 300, 900, 3600]) AS delay_s FROM {tumbling(_with_clock("txn_events"))}))
+    FROM (SELECT unnest([0, 5, 30, 60, 300, 900, 3600]) AS delay_s)
+    LEFT JOIN {tumbling(_with_clock("txn_events"))} ON true)
 GROUP BY delay_s
 """
 

@@ -63,6 +63,8 @@ MONEY_COLUMNS = ("amount", "oldbalanceorg", "newbalanceorig", "oldbalancedest",
 # The fields that a model's inputs derive from, and those plus the rest of what a scored record needs.
 MODEL_FIELDS = ("type", *MONEY_COLUMNS)
 SCORING_FIELDS = ("nameorig", "namedest", *MODEL_FIELDS, "timestamp_ms")
+# All that the windows of a sender need.
+TRAFFIC_FIELDS = ("nameorig", "amount", "timestamp_ms")
 
 LABELLED_TRANSFER = _schema(**_TRANSFER, isfraud=_INT)
 PUBLISHED_TRANSACTION = _schema(event_id=_TEXT, **_TRANSFER, isfraud=_INT, timestamp_ms=_LONG)

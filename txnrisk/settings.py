@@ -1,7 +1,10 @@
 """Settings of the jobs and their defaults. Credentials are never settings; they come from the environment."""
 
 import tomllib
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from txnrisk.functions.features import TYPE_CODES
 
 ALERT_THRESHOLD = 0.5
 REPLAY_ROWS_PER_SECOND = 500
@@ -36,7 +39,10 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Settings:
-    """One deployment. A topic is written `kafka://host:port/name`; any other text is a folder."""
+    """One deployment; the README explains each setting.
+
+    A topic is written `kafka://host:port/name`; any other text is a folder.
+    """
 
     transactions: str = "kafka://localhost:9092/transactions"
     alerts: str = "kafka://localhost:9092/alerts"
@@ -46,15 +52,19 @@ class Settings:
     starting_offsets: str = "latest"
     batch_limit: int | None = None
     trigger_interval: str | None = None
+    remember_ids_for: str | None = None
+    keep_velocity: bool = False
     print_windows: bool = False
+    notify_every_s: int | None = None
     database_url: str | None = None
     database_table: str = "fraud_events"
+    type_codes: Mapping[str, int] = field(default_factory=TYPE_CODES.copy)
     windows: WindowSettings = WindowSettings()
     forest: ForestSettings = ForestSettings()
 
 
 def load_settings(path: str) -> Settings:
-    """Read settings from a TOML file with optional `[windows]` and `[forest]` tables. Unknown keys fail."""
+    """Read settings from a TOML file with optional tables `[type_codes]`, `[windows]` and `[forest]`."""
     with open(path, "rb") as file:
         values = tomllib.load(file)
     windows = WindowSettings(**values.pop("windows", {}))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk import folders
+from txnrisk.operators.messages import parse_alerts, parse_transactions
 
 KAFKA_PREFIX = "kafka://"
 
@@ -133,3 +134,13 @@ def open_topic(address: str, starting_offsets: str = "latest", batch_limit: int
     if not brokers or not name:
         raise ValueError(f"expected {KAFKA_PREFIX}host:port/topic, got {address!r}")
     return KafkaTopic(brokers, name, starting_offsets, batch_limit)
+
+
+def read_transaction_stream(spark: SparkSession, source: MessageSource) -> DataFrame:
+    """Subscribe to transaction messages and decode them with the fixed schema."""
+    return parse_transactions(source.read_stream(spark))
+
+
+def read_alert_stream(spark: SparkSession, source: MessageSource) -> DataFrame:
+    """Subscribe to alert messages and decode them with the fixed schema."""
+    return parse_alerts(source.read_stream(spark))

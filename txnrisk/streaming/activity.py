@@ -7,8 +7,13 @@ from txnrisk import folders
 from txnrisk.functions.numbers import sum_finite
 from txnrisk.functions.times import MINUTE_MS, SECOND_MS, period_start
 from txnrisk.operators.alerts import is_flagged
-from txnrisk.operators.messages import parse_transactions
-from txnrisk.operators.windows import WINDOW_KEY, tumbling_account_activity, tumbling_end_ms, with_watermark
+from txnrisk.operators.windows import (
+    WINDOW_KEY,
+    sliding_account_velocity,
+    tumbling_account_activity,
+    tumbling_end_ms,
+    with_watermark,
+)
 from txnrisk.settings import WindowSettings
 from txnrisk.sinks.tables import BatchTable, KeyedTable
 from txnrisk.streaming.job import StreamJob
@@ -18,20 +23,24 @@ ACTIVE_ACCOUNTS_PERIOD_MS = 10 * MINUTE_MS
 _SKETCH_BITS = 14
 
 
-def minute_totals(messages: DataFrame, windows: WindowSettings = WindowSettings()) -> DataFrame:
-    """The senders' tumbling windows over raw messages, of which only three fields are decoded."""
-    events = parse_transactions(messages, ["nameorig", "amount", "timestamp_ms"])
-    return tumbling_account_activity(with_watermark(events, windows), windows)
+def start_minute_totals(job: StreamJob, events: DataFrame, windows: WindowSettings = WindowSettings()) -> KeyedTable:
+    """After each batch, merge the tumbling windows that changed into `activity`. Closed windows leave the state."""
+    return job.upsert("activity", tumbling_account_activity(with_watermark(events, windows), windows), WINDOW_KEY)
 
 
-def start_minute_totals(job: StreamJob, messages: DataFrame, windows: WindowSettings = WindowSettings()) -> KeyedTable:
-    """After each batch, merge the windows that changed into `activity`. Closed windows leave the state."""
-    return job.upsert("activity", minute_totals(messages, windows), WINDOW_KEY)
+def start_velocity(job: StreamJob, events: DataFrame, windows: WindowSettings = WindowSettings()) -> KeyedTable:
+    """After each batch, merge the sliding windows that changed into `velocity`. Closed windows leave the state."""
+    return job.upsert("velocity", sliding_account_velocity(with_watermark(events, windows), windows), WINDOW_KEY)
 
 
-def write_window_updates(job: StreamJob, windows: DataFrame) -> None:
-    """After each batch, print the first windows that changed, values uncut. Meant for watching a job."""
-    job.start("console", windows.writeStream.format("console").option("truncate", False))
+def write_window_updates(job: StreamJob, events: DataFrame, windows: WindowSettings = WindowSettings()) -> None:
+    """After each batch, print the busiest tumbling windows that changed, values uncut. Meant for watching a job.
+
+    Spark's console sink would first bring every changed window to one machine.
+    """
+    updates = tumbling_account_activity(with_watermark(events, windows), windows)
+    busiest_first = F.desc(f"txn_count_{windows.tumbling_s}s")
+    job.process("console", updates, lambda batch, _: batch.orderBy(busiest_first).show(truncate=False))
 
 
 def _too_late(events: DataFrame, clock_ms: int | None, windows: WindowSettings) -> DataFrame:

@@ -20,21 +20,21 @@ _DECISION = "msg_offset long, event_id string, nameorig string, notified boolean
 _LAST_NOTIFIED = "nameorig string, arrived_us long, msg_offset long"
 
 
-def start_notifier(job: StreamJob, messages: DataFrame, sender: Sender) -> tuple[BatchTable, BatchTable]:
-    """Log and send every alert and record it in `notifications`; alerts that cannot be worded go to `quarantine`.
+def start_notifier(job: StreamJob, alerts: DataFrame, sender: Sender) -> tuple[BatchTable, BatchTable]:
+    """Log, send and record each decoded alert in `notifications`; those that cannot be worded go to `quarantine`.
 
     A batch that is already recorded is not sent again after a restart.
     """
     kept = ["msg_offset", "event_id", "fraud_score"]
 
-    def notify(alerts: DataFrame) -> DataFrame:
+    def notify(batch: DataFrame) -> DataFrame:
         worded = [alert_log_line().alias("log_line"), alert_chat_text().alias("webhook_text")]
-        return send_alerts(alerts.where(is_reportable()).select(*kept, *worded), sender)
+        return send_alerts(batch.where(is_reportable()).select(*kept, *worded), sender)
 
-    def set_aside(alerts: DataFrame) -> DataFrame:
-        return alerts.where(~is_reportable()).select(*kept, "payload")
+    def set_aside(batch: DataFrame) -> DataFrame:
+        return batch.where(~is_reportable()).select(*kept, "payload")
 
-    tables = job.route("notifier", parse_alerts(messages), {"notifications": notify, "quarantine": set_aside})
+    tables = job.route("notifier", alerts, {"notifications": notify, "quarantine": set_aside})
     return tables["notifications"], tables["quarantine"]
 
 
