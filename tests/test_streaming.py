@@ -128,7 +128,7 @@ def test_the_monitor_accounts_for_every_message(spark, odd_data_dir):
     assert [(row["input_rows"], row["backlog_rows"]) for row in batches] == [(100, left) for left in (300, 200, 100, 0)]
     for row in batches:
         assert row["rows_per_second"] == pytest.approx(100_000 / row["delay_ms"])
-        assert row["meets_delay"] == (row["delay_ms"] < 1000)
+        assert row["meets_delay"] == (row["alert_delay_ms"] < 1000) and row["alert_delay_ms"] > row["delay_ms"]
 
 
 def test_the_notifier_tries_each_alert_once_and_survives_failures(spark, odd_data_dir, tmp_path):

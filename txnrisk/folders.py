@@ -6,7 +6,16 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Ids, names and money hardly repeat, and trying a dictionary on them nearly doubles the time that a write takes.
+# No marker file is needed where a folder is renamed once it is complete.
+_PARQUET_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.enable.dictionary#type": "true",
+    "parquet.enable.dictionary#file_name": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -86,6 +95,16 @@ def commit_once(spark: SparkSession, target: str, write: Callable[[str], None])
     return True
 
 
+def write_table(rows: DataFrame, path: str, *folder_columns: str) -> None:
+    """Write `rows` as Parquet to a new folder, in subfolders by `folder_columns`."""
+    rows.write.options(**_PARQUET_OPTIONS).partitionBy(*folder_columns).parquet(path)
+
+
+def commit_table(rows: DataFrame, target: str, *folder_columns: str) -> bool:
+    """Like `write_table`, but whole or not at all. Returns False, without computing `rows`, if `target` exists."""
+    return commit_once(rows.sparkSession, target, lambda draft: write_table(rows, draft, *folder_columns))
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small JSON document on one line, unless the file exists."""
 

@@ -11,20 +11,18 @@ from pyspark.sql import functions as F
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
-_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
-
-
-def _unquote(cell: Column) -> Column:
-    inner = cell.substr(F.lit(2), F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+_NUMBER = r"[+-]?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 
 def split_cells(line: Column) -> Column:
-    """The unquoted, untrimmed cells of a line; null if its quoting is broken."""
+    """The cells of a line, still in their quotes; null if its quoting is broken."""
     quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_LINE), F.transform(quoted_cells, _unquote)
-    )
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted_cells)
+
+
+def unquote(cell: Column) -> Column:
+    """The text of a cell, untrimmed."""
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"\z|"(")', "$1")).otherwise(cell)
 
 
 def is_integer(cell: Column) -> Column:
@@ -32,6 +30,7 @@ def is_integer(cell: Column) -> Column:
     return cell.rlike(_INTEGER)
 
 
-def is_number(cell: Column) -> Column:
-    """Whether a cell is an integer with an optional fraction and exponent."""
-    return cell.rlike(_NUMBER)
+def are_numbers_or_empty(*cells: Column) -> Column:
+    """Whether each cell is empty, or an integer with an optional fraction and exponent. One match tests all."""
+    pattern = ",".join([f"(?:{_NUMBER})?+"] * len(cells))
+    return F.concat_ws(",", *cells).rlike(rf"\A{pattern}\z")

@@ -36,8 +36,8 @@ def _busiest_splits(tree: np.ndarray, weight: np.ndarray, is_split: np.ndarray)
 
 def compile_forest(nodes: pa.Table, input_count: int) -> Forest:
     """Arrange the rows of a node table for `reached_leaves`."""
-    nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-    column = {name: nodes[name].to_numpy() for name in nodes.column_names}
+    in_order = np.lexsort([nodes[name].to_numpy() for name in ("node_no", "tree_no")])
+    column = {name: nodes[name].to_numpy()[in_order] for name in nodes.column_names}
     tree = np.unique(column["tree_no"], return_inverse=True)[1]
     input_no, threshold = column["input_no"], column["threshold"]
     if input_no.max() >= input_count:

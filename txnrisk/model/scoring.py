@@ -24,7 +24,7 @@ MAX_FOREST_NODES = 4_000_000
 MAX_MODEL_BYTES = 512 << 20
 
 # Small enough for the rows-by-trees arrays to stay in the processor's cache.
-_BLOCK_ROWS = 512
+_BLOCK_ROWS = 256
 
 
 class Model(Protocol):

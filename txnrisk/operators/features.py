@@ -1,5 +1,6 @@
 """Features of transfers as tables, and what their distributions say."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,10 +13,9 @@ from txnrisk.functions.features import (
     feature_vector,
     impute_features,
     is_missing,
-    model_inputs,
     raw_inputs,
 )
-from txnrisk.functions.numbers import finite
+from txnrisk.functions.numbers import finite, or_zero
 from txnrisk.operators.percentiles import (
     approx_percentiles,
     median,
@@ -24,6 +24,8 @@ from txnrisk.operators.percentiles import (
     rank_values_near,
 )
 
+_DECILES = range(10, 100, 10)
+
 
 def labelled(transfers: DataFrame) -> DataFrame:
     """The transfers whose label is 0 or 1."""
@@ -94,7 +96,7 @@ def input_quantiles(transfers: DataFrame) -> DataFrame:
 def _decile_cuts(history: DataFrame) -> list[list[float]]:
     """Each input's distinct exact deciles: at most nine numbers per input."""
     values = _input_values(history, feature_vector())
-    deciles = rank_percentile(values, ["input_no"], "value", range(10, 100, 10)).collect()
+    deciles = rank_percentile(values, ["input_no"], "value", _DECILES).collect()
     return [sorted({row.value for row in deciles if row.input_no == no}) for no in range(len(MODEL_INPUTS))]
 
 
@@ -104,25 +106,24 @@ def population_drift(history: DataFrame, live: DataFrame) -> DataFrame:
     Each bin is given one extra row on both sides, which keeps the index finite where a bin is empty.
     """
     cuts = _decile_cuts(history)
-    bins = F.array(
-        *(
-            sum(((value > cut).cast("int") for cut in input_cuts), F.lit(0))
-            for value, input_cuts in zip(model_inputs().values(), cuts)
-        )
-    )
+    own_cuts = F.from_json(F.lit(json.dumps(cuts)), "array<array<double>>")[F.col("input_no")]
+    bin_no = sum(or_zero((F.get(own_cuts, no) < F.col("value")).cast("int")) for no in range(len(_DECILES)))
 
     def sides(in_history: int, in_live: int) -> list[Column]:
         return [F.lit(in_history).alias("history"), F.lit(in_live).alias("live")]
 
-    last_bins = F.lit([len(input_cuts) for input_cuts in cuts])
-    extra_rows = _input_values(history.sparkSession.range(1, numPartitions=1), last_bins, *sides(1, 1))
+    def binned(transfers: DataFrame, *counts: int) -> DataFrame:
+        return _input_values(transfers, feature_vector()).select("input_no", bin_no.alias("bin_no"), *sides(*counts))
+
+    inputs = history.sparkSession.range(len(cuts), numPartitions=1).select(F.col("id").cast("int").alias("input_no"))
+    every_bin = F.explode(F.sequence(F.lit(0), F.size(own_cuts))).alias("bin_no")
     per_input = Window.partitionBy("input_no")
     then, now = F.col("history"), F.col("live")
     return (
-        extra_rows.withColumn("value", F.explode(F.sequence(F.lit(0), "value")))
-        .unionByName(_input_values(history, bins, *sides(1, 0)))
-        .unionByName(_input_values(live, bins, *sides(0, 1)))
-        .groupBy("input_no", "value")
+        inputs.select("input_no", every_bin, *sides(1, 1))
+        .union(binned(history, 1, 0))
+        .union(binned(live, 0, 1))
+        .groupBy("input_no", "bin_no")
         .agg(F.sum(then).alias("history"), F.sum(now).alias("live"))
         .withColumns({"history": then / F.sum(then).over(per_input), "live": now / F.sum(now).over(per_input)})
         .groupBy("input_no")

@@ -3,13 +3,11 @@
 Lines are rows of `line_id`, `file_name`, `line_no` and `line_text`. Line 1 of each file is its header.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from txnrisk.functions.csv_cells import is_integer, is_number, split_cells
+from txnrisk.functions.csv_cells import are_numbers_or_empty, is_integer, split_cells, unquote
 from txnrisk.functions.numbers import or_zero
 from txnrisk.operators.joins import broadcast_if_small
 from txnrisk.schemas import LABELLED_TRANSFER, MONEY_COLUMNS, wire_name
@@ -20,12 +18,12 @@ LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
 def _headers(lines: DataFrame) -> DataFrame:
     header = F.col("line_text")
     return lines.where(F.col("line_no") == 1).select(
-        "file_name", header.alias("header"), split_cells(header).alias("column_names")
+        "file_name", header.alias("header"), F.transform(split_cells(header), unquote).alias("column_names")
     )
 
 
 def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Lines that are neither empty nor a header, with their `cells` and whether they are `complete`."""
+    """Lines that are neither empty nor a header, with their quoted `cells` and whether they are `complete`."""
     text = F.col("line_text")
     return (
         lines.join(broadcast_if_small(headers), "file_name")
@@ -38,13 +36,12 @@ def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def _status() -> Column:
     step = F.col("step")
-    bad_money = (F.col(name).isNotNull() & ~is_number(F.col(name)) for name in MONEY_COLUMNS)
     return (
         F.when(F.array_contains("places", 0), "missing_column")
         .when(~F.col("complete"), "cell_count")
         .when(F.when(is_integer(step), step.try_cast("int")).isNull(), "bad_step")
-        .when(F.col("isfraud").isNull() | ~F.col("isfraud").isin("0", "1"), "bad_label")
-        .when(reduce(or_, bad_money), "bad_number")
+        .when(~F.col("isfraud").isin("0", "1"), "bad_label")
+        .when(~are_numbers_or_empty(*map(F.col, MONEY_COLUMNS)), "bad_number")
         .otherwise("ok")
     )
 
@@ -57,20 +54,18 @@ def parse_history(lines: DataFrame) -> DataFrame:
     """
     names = LABELLED_TRANSFER.names
     places = F.array(*(F.array_position("column_names", wire_name(name)).cast("int") for name in names))
-    cells = {
-        name: F.nullif(F.get("cells", F.col("places")[index] - 1), F.lit(""))
-        for index, name in enumerate(names)
-    }
+    cells = {name: unquote(F.get("cells", F.col("places")[index] - 1)) for index, name in enumerate(names)}
     is_ok = F.col("status") == "ok"
+
+    def typed(field: StructField) -> Column:
+        cell = F.col(field.name)
+        return F.when(is_ok & (cell != ""), cell.try_cast(field.dataType)).alias(field.name)
+
     return (
         _records(lines, _headers(lines).withColumn("places", places))
         .withColumns(cells)
         .withColumn("status", F.explode(F.array(_status())))
-        .select(
-            *LINE_COLUMNS,
-            "status",
-            *(F.when(is_ok, F.col(f.name).try_cast(f.dataType)).alias(f.name) for f in LABELLED_TRANSFER),
-        )
+        .select(*LINE_COLUMNS, "status", *map(typed, LABELLED_TRANSFER))
     )
 
 
@@ -87,11 +82,12 @@ def profile_files(lines: DataFrame) -> DataFrame:
     """
     headers, cell = _headers(lines), F.col("cell")
     types = F.lit(["integer", "double", "string"])
-    narrowest_type = F.when(is_integer(cell), 0).when((cell == "") | is_number(cell), 1).otherwise(2)
+    narrowest_type = F.when(is_integer(cell), 0).when(are_numbers_or_empty(cell), 1).otherwise(2)
     counts = (
         _records(lines, headers)
         .where("complete")
         .select("file_name", F.posexplode("cells").alias("column_no", "cell"))
+        .withColumn("cell", unquote(cell))
         .groupBy("file_name", "column_no")
         .agg(
             F.count("*").alias("row_count"),

@@ -51,14 +51,18 @@ def _cuts_in_large_groups(keys: DataFrame, row_count: int, count: int) -> list[d
     return [cut.asDict() for cut in quantiles if hits[cut["_group"]] > 1]
 
 
-def _cuts_at_or_below(cuts: Column, cut_count: int, key: Column) -> Column:
-    """Binary search in a sorted array."""
-    strides = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
+def _with_slice(rows: DataFrame, key: Column, cuts: Column, cut_count: int) -> DataFrame:
+    """Add as `SLICE` the number of sorted `cuts` at or below `key`, or 0 for a null key.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search with one projection per step, because Spark generates no code for a lambda.
+    """
+    passed = F.col(SLICE)
+    searched = rows.withColumns({"_key": key, SLICE: F.lit(0)})
+    for bit in reversed(range(cut_count.bit_length())):
+        further = passed + (1 << bit)
+        is_passed = F.try_element_at(cuts, further) <= F.col("_key")
+        searched = searched.withColumn(SLICE, F.when(is_passed, further).otherwise(passed))
+    return searched.drop("_key")
 
 
 def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Slices:
@@ -76,8 +80,8 @@ def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
     if not cuts:
         return Slices(rows.withColumn(SLICE, F.lit(0)), count, None)
     in_cut_group = group.isin(sorted({cut["_group"] for cut in cuts}))
-    position = _cuts_at_or_below(F.from_json(F.lit(json.dumps(cuts)), ArrayType(keys.schema)), len(cuts), key)
-    return Slices(rows.withColumn(SLICE, F.when(in_cut_group, position).otherwise(0)), count, in_cut_group)
+    cut_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(keys.schema))
+    return Slices(_with_slice(rows, F.when(in_cut_group, key), cut_array, len(cuts)), count, in_cut_group)
 
 
 Aggregate = Callable[[ColumnOrName], Column]

@@ -161,7 +161,8 @@ def alert_context(alerts: DataFrame, events: DataFrame, windows: WindowSettings
     """Each alert with its sender's totals in its tumbling window and the busiest sliding window around it.
 
     Events are reduced to one row per sender and tumbling window before the join, so a busy sender costs no
-    more there than a quiet one. The figures are null for an alert without a sender or time.
+    more there than a quiet one, and Spark can split a flood of alerts in one window. The figures are null for an
+    alert without a sender or time.
     """
     step_ms, period_ms = windows.slide_s * SECOND_MS, windows.tumbling_s * SECOND_MS
     width, steps = windows.sliding_s // windows.slide_s, windows.tumbling_s // windows.slide_s
@@ -190,14 +191,10 @@ def alert_context(alerts: DataFrame, events: DataFrame, windows: WindowSettings
         "peak_velocity": F.array_max(F.slice("velocities", step_no + 1, width)),
     }
     is_placed = F.col("nameorig").isNotNull() & time.isNotNull()
-    return (
-        alerts.select("event_id", "nameorig", "fraud_score", F.unix_millis("event_time").alias("timestamp_ms"))
-        .withColumn("period_ms", floor_to(time, period_ms))
-        .join(activity, ["nameorig", "period_ms"], "left")
-        .select(
-            "event_id",
-            "nameorig",
-            "fraud_score",
-            *(F.when(is_placed, or_zero(figure)).alias(name) for name, figure in figures.items()),
-        )
+    kept, window = ["event_id", "nameorig", "fraud_score"], ["nameorig", "period_ms"]
+    timed = alerts.select(*kept, F.unix_millis("event_time").alias("timestamp_ms"))
+    placed = materialize(timed.withColumn("period_ms", floor_to(time, period_ms)))
+    alerted = materialize(activity.join(placed.select(*window).distinct(), window, "left_semi"))
+    return placed.join(alerted, window, "left").select(
+        *kept, *(F.when(is_placed, or_zero(figure)).alias(name) for name, figure in figures.items())
     )

@@ -10,6 +10,7 @@ from txnrisk.model.scoring import ForestModel
 from txnrisk.operators.events import first_deliveries, latest_scores
 from txnrisk.scratch import new_folder
 from txnrisk.sinks.history import HistoryStore
+from txnrisk.sources.csv_files import read_csv_lines
 from txnrisk.sources.replay import LogReplay
 from txnrisk.sources.tables import read_log, read_spread, read_table
 from txnrisk.streaming.job import StreamJob
@@ -29,10 +30,10 @@ def saved_forest(spark: SparkSession, data_dir: str, name: str = LIVE) -> Forest
     return ForestModel.from_nodes(read_table(spark, data_dir, "forest_nodes").where(F.col("model_name") == name))
 
 
-def loaded_history(spark: SparkSession, data_dir: str, folder: str) -> HistoryStore:
-    """Load the CSV files of `history_lines` into `history` under a job's folder."""
+def loaded_history(spark: SparkSession, data_dir: str, folder: str, csv: str | None = None) -> HistoryStore:
+    """Load the CSV files at the path `csv`, or else those in `history_lines`, into `history` under a job's folder."""
     store = HistoryStore(spark, f"{folder}/history")
-    store.load(read_spread(spark, data_dir, "history_lines"))
+    store.load(read_csv_lines(spark, csv) if csv else read_spread(spark, data_dir, "history_lines"))
     return store
 
 

@@ -31,21 +31,25 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, target: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Publish every valid CSV record as a JSON message with a new id, and return the messages read back.
 
-    `target` is a Kafka address or a folder. Running again with the same `out_dir` is a retry.
+    `csv` names files to publish in place of `history_lines`, and `target` is a Kafka address or a folder. Running
+    again with the same `out_dir` is a retry.
     """
     folder = job_folder(spark, out_dir, "publish")
     topic = open_topic(target or f"{folder}/transactions")
-    publish_transactions(loaded_history(spark, data_dir, folder).valid(), topic, folders.fingerprint(folder))
+    publish_transactions(loaded_history(spark, data_dir, folder, csv).valid(), topic, folders.fingerprint(folder))
     return decode_payloads(topic.read(spark), PUBLISHED_TRANSACTION).select(*PUBLISHED_TRANSACTION.names)
 
 
-def replay_history_bounded(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the typed history in bounded batches, with repeatable ids and evenly spaced event times."""
+def replay_history_bounded(spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace: int) -> DataFrame:
+    """Stream the typed history in bounded batches, with repeatable ids and evenly spaced event times.
+
+    `pace` takes the `rows_per_second`, `start_ms` and `batch_rows` of `replay_transactions`.
+    """
     fields = ["type", "amount", "nameorig", "namedest", "isfraud"]
     rows = read_table(spark, data_dir, "txn_history").select("row_id", *fields)
-    events, _ = replay_transactions(rows, job_folder(spark, out_dir, "replay"))
+    events, _ = replay_transactions(rows, job_folder(spark, out_dir, "replay"), **pace)
     return events.read().select("row_id", "event_id", "timestamp_ms", *fields)

@@ -33,10 +33,15 @@ def _labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(read_table(spark, data_dir, "txn_history"))
 
 
-def train_fraud_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and save a forest from the CSV history, write its hold-out report, and score every record with it."""
+def train_fraud_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv: str | None = None
+) -> DataFrame:
+    """Train and save a forest from the CSV history, write its hold-out report, and score every record with it.
+
+    `csv` names files to train on in place of `history_lines`.
+    """
     folder = job_folder(spark, out_dir, "training")
-    records = loaded_history(spark, data_dir, folder).valid()
+    records = loaded_history(spark, data_dir, folder, csv).valid()
     run = train_and_report(records, "line_id", f"{folder}/model", f"{folder}/report")
     return score_transactions(run.rows, run.model).select("line_id", "isfraud", "split", *_VERDICT)
 

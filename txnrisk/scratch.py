@@ -53,7 +53,7 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now and return a scan of the result."""
         path = self.new_path()
-        rows.write.parquet(path)
+        folders.write_table(rows, path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def close(self) -> None:

@@ -52,5 +52,4 @@ class HistoryStore:
                 "line_text": F.when(~is_valid, F.col("line_text")),
             }
         )
-        target = f"{self._path}/{_PREFIX}{max(loads, default=0) + 1}"
-        folders.commit_once(self._spark, target, records.write.partitionBy("outcome").parquet)
+        folders.commit_table(records, f"{self._path}/{_PREFIX}{max(loads, default=0) + 1}", "outcome")

@@ -42,7 +42,7 @@ class Snapshots:
 
     def replace(self, rows: DataFrame, *folder_columns: str) -> DataFrame:
         """Publish `rows` as Parquet, in subfolders by `folder_columns`, and return them read back."""
-        folder = self.publish(rows.write.partitionBy(*folder_columns).parquet)
+        folder = self.publish(lambda draft: folders.write_table(rows, draft, *folder_columns))
         return self._spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
     def read(self) -> DataFrame:
@@ -54,7 +54,7 @@ class Snapshots:
 
         Rebalancing gives each subfolder few files, yet lets several tasks write a large one.
         """
-        self.publish(rows.hint("rebalance", *folder_columns).write.partitionBy(*folder_columns).parquet)
+        self.replace(rows.hint("rebalance", *folder_columns), *folder_columns)
         return self.read_partitions(rows.schema, *folder_columns)
 
     def read_partitions(self, schema: StructType, *folder_columns: str) -> DataFrame:

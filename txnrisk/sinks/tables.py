@@ -32,7 +32,7 @@ class BatchTable(_StreamTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Add a batch. Returns False, without computing `rows`, if it was added before."""
-        return folders.commit_once(self.spark, f"{self.path}/{_BATCH}{batch_id}", rows.write.parquet)
+        return folders.commit_table(rows, f"{self.path}/{_BATCH}{batch_id}")
 
     def read(self) -> DataFrame:
         """All rows so far."""
@@ -84,8 +84,7 @@ class KeyedTable(_StreamTable):
         while batches <= end:
             first = (end // batches - 1) * batches
             if len(parts := self._covering(first, first + batches)) > 1:
-                rolled_up = self._latest(self._versions(parts))
-                folders.commit_once(self.spark, self._folder(first, batches), rolled_up.write.parquet)
+                folders.commit_table(self._latest(self._versions(parts)), self._folder(first, batches))
             batches *= self._fan_in
 
     def merge(self, changes: DataFrame, batch_id: int) -> bool:
@@ -94,7 +93,7 @@ class KeyedTable(_StreamTable):
         Returns False, without computing `changes`, if the batch was merged before.
         """
         stamped = changes.withColumn("_batch", F.lit(batch_id).cast("long"))
-        is_new = folders.commit_once(self.spark, self._folder(batch_id, 1), stamped.write.parquet)
+        is_new = folders.commit_table(stamped, self._folder(batch_id, 1))
         self._roll_up(batch_id + 1)
         return is_new
 

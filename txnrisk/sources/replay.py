@@ -20,8 +20,7 @@ class LogReplay:
     def __init__(self, log: DataFrame, folder: str) -> None:
         self._spark, self._schema = log.sparkSession, log.schema
         self._staged, self._delivered = f"{folder}/staged", f"{folder}/delivered"
-        by_batch = log.withColumn("fetch", F.col("batch_no")).write.partitionBy("fetch")
-        folders.commit_once(self._spark, self._staged, by_batch.parquet)
+        folders.commit_table(log.withColumn("fetch", F.col("batch_no")), self._staged, "fetch")
         folders.make_folder(self._spark, self._delivered)
         self.size_in_bytes = folders.size_in_bytes(self._spark, folder)
 

@@ -120,7 +120,7 @@ class FolderTopic:
         """Append messages under a name, unless that name is taken. Offsets are unique within a publication."""
         position = {"timestamp": F.current_timestamp(), "offset": F.monotonically_increasing_id()}
         records = messages.select("key", "value").withColumns(position)
-        return folders.commit_once(messages.sparkSession, f"{self.path}/sent-{publication}", records.write.parquet)
+        return folders.commit_table(records, f"{self.path}/sent-{publication}")
 
 
 def open_topic(address: str, starting_offsets: str = "latest", batch_limit: int | None = None) -> Topic:
