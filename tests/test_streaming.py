@@ -160,7 +160,7 @@ def test_probes_match_whichever_stream_delivers_first(spark, tmp_path, first):
     )
     replays = [LogReplay(log, f"{tmp_path}/replay-{no}") for no, log in enumerate(logs)]
     with StreamJob(spark, str(tmp_path), input_bytes=1) as job:
-        table = start_probe_watch(job, *(replay.read_stream(spark) for replay in replays), forget_after="10 minutes")
+        table = start_probe_watch(job, *(replay.read_stream(spark) for replay in replays))
         replays[first].play(job.catch_up)
         replays[1 - first].play(job.catch_up)
     expected = [("quick", 200.0), ("just in time", 5000.0), ("too slow", None), ("lost", None)]

@@ -1,12 +1,14 @@
 """Splitting, fitting, saving and judging models."""
 
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, assert_same, frame, pairwise_auc, records, run_sql
+from tests.odd_tables import transfer
+from tests.support import assert_rows, assert_same, frame, pairwise_auc, records, run_sql, write_tables
 from txnrisk.functions.features import MODEL_INPUTS
 from txnrisk.model.evaluation import classification_report, roc_auc
 from txnrisk.model.holdout import train_and_report
@@ -56,6 +58,22 @@ def test_the_split_is_written_as_two_folders(spark, odd_data_dir, odd_history, t
     assert sorted(path.name for path in tmp_path.glob("split/*/split=*")) == ["split=test", "split=train"]
 
 
+def test_leakage_counts_test_rows_with_a_copy_among_the_training_rows(spark, tmp_path):
+    rng = Random(0)
+    originals = [transfer(rng) for _ in range(80)]
+    sources = [rng.choice([0, rng.randrange(80), rng.randrange(80)]) for _ in range(300)]
+    rows = [originals[source] | {"row_id": no, "isfraud": int(rng.random() < 0.3)} for no, source in enumerate(sources)]
+    data_dir = write_tables(tmp_path, txn_history=rows)
+    split = records(features.stratified_split(spark, data_dir))
+    trained = {(sources[row["row_id"]], row["isfraud"]) for row in split if row["split"] == "train"}
+    expected = []
+    for label in (0, 1):
+        tested = [sources[row["row_id"]] for row in split if (row["split"], row["isfraud"]) == ("test", label)]
+        seen = (sum((source, seen_as) in trained for source in tested) for seen_as in (label, 1 - label))
+        expected.append((label, len(tested), *seen))
+    assert_rows(features.split_leakage_audit(spark, data_dir), expected)
+
+
 def test_folds_differ_by_at_most_one_row_per_class(spark):
     sizes = stratified_folds(classes(spark, 10_001, 2), "id", 3).groupBy("isfraud", "fold").count()
     assert sorted(row["count"] for row in sizes.collect()) == [1, 1, 3333, 3334, 3334]

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.schemas import LABELLED_TRANSFER
 from txnrisk.settings import SEED
 
 TEST_SHARE = 0.2
@@ -82,6 +83,38 @@ def stratified_folds(rows: DataFrame, id_column: str, folds: int, seed: int = SE
     )
 
 
+def split_leakage(split: DataFrame) -> DataFrame:
+    """Per label of a `stratified_split`: its `test_rows`, and those of which a copy lies among the training rows.
+
+    A copy equals the transfer in every field but the label. One with the same label (`leaked_rows`) flatters the
+    hold-out report, and one with the other label (`contradicted_rows`) shows that a label is wrong.
+    """
+    is_test, fields = F.col("split") == "test", [name for name in LABELLED_TRANSFER.names if name != "isfraud"]
+
+    def copies(label: int) -> Column:
+        has_label = F.col("isfraud") == label
+        return F.struct(
+            F.lit(label).alias("isfraud"),
+            F.count_if(is_test & has_label).alias("tested"),
+            F.bool_or(~is_test & has_label).cast("int").alias("leaked"),
+            F.bool_or(~is_test & ~has_label).cast("int").alias("contradicted"),
+        )
+
+    tested = F.col("tested")
+    return (
+        split.groupBy(*fields)
+        .agg(F.array(copies(0), copies(1)).alias("by_label"))
+        .select(F.inline("by_label"))
+        .where(tested > 0)
+        .groupBy("isfraud")
+        .agg(
+            F.sum(tested).alias("test_rows"),
+            F.sum(tested * F.col("leaked")).alias("leaked_rows"),
+            F.sum(tested * F.col("contradicted")).alias("contradicted_rows"),
+        )
+    )
+
+
 def class_sizes(rows: DataFrame) -> tuple[int, int]:
     """The numbers of legitimate and of fraudulent rows."""
     legit, fraud = rows.select(*(F.count_if(F.col("isfraud") == label) for label in (0, 1))).first()

@@ -19,6 +19,12 @@ def with_event_time(events: DataFrame) -> DataFrame:
     return events.withColumn("event_time", F.timestamp_millis("timestamp_ms"))
 
 
+def time_range(events: DataFrame, time: Column | str, margin: int) -> tuple[float, float]:
+    """The earliest and the latest time of some timed events, each moved outwards by `margin`."""
+    first, last = events.select(F.min(time), F.max(time)).first()
+    return first - margin, last + margin
+
+
 def stable_uuid(namespace: str, record: Column) -> Column:
     """A name-based UUID for a record. A retried task gives the same id again, so readers can drop repeats."""
     digest = F.md5(F.concat_ws(":", F.lit(namespace), record.cast("string")))

@@ -1,4 +1,4 @@
-"""End-to-end alert latency from load tests.
+"""End-to-end alert latency, in load tests and in production.
 
 `sends` has one row per probe (`event_id`, `run_id`, target `rate`, `sent_ms`); `receipts` has a row
 (`event_id`, `received_ms`) for every alert that the listener heard.
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import round_exact
 from txnrisk.functions.times import SECOND_MS
-from txnrisk.operators.events import is_filled
+from txnrisk.operators.events import first_deliveries, is_filled
 from txnrisk.operators.percentiles import median, percentile_position, rank_values, value_at
 
 TARGET_LATENCY_MS = 1000
@@ -31,8 +31,18 @@ def alert_latency(sends: DataFrame, receipts: DataFrame) -> DataFrame:
     return answered.select("event_id", "run_id", "rate", "latency_ms", "receipts")
 
 
-def latency_summary(latencies: DataFrame) -> DataFrame:
-    """Per sending `rate`, ascending: the sample size and exact median, p95, p99 and maximum, to 0.1 ms."""
+def topic_latency(alerts: DataFrame) -> DataFrame:
+    """Each event in decoded alert messages with its `event_time` and the `latency_ms` to its first message.
+
+    Unlike a load test this needs no probes, but it trusts the senders' clocks, so a latency may be negative.
+    """
+    delay_us = F.unix_micros("arrived_at") - F.unix_micros("event_time")
+    first = first_deliveries(alerts, "event_time", "arrived_at").where(F.col("event_time").isNotNull())
+    return first.select("event_id", "event_time", (delay_us / 1000).alias("latency_ms"))
+
+
+def latency_summary(latencies: DataFrame, by: str = "rate") -> DataFrame:
+    """Per value of `by`, ascending: the sample size and exact median, p95, p99 and maximum, to 0.1 ms."""
     figures = {
         "p50_ms": median("latency_ms"),
         "p95_ms": value_at("latency_ms", percentile_position(95)),
@@ -40,11 +50,11 @@ def latency_summary(latencies: DataFrame) -> DataFrame:
         "max_ms": F.max("latency_ms"),
     }
     return (
-        rank_values(latencies, ["rate"], "latency_ms")
-        .groupBy("rate")
+        rank_values(latencies, [by], "latency_ms")
+        .groupBy(by)
         .agg(F.max("n").alias("n"), *(figure.alias(name) for name, figure in figures.items()))
         .withColumns({name: round_exact(name, 1) for name in figures})
-        .orderBy("rate")
+        .orderBy(by)
     )
 
 

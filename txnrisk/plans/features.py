@@ -42,6 +42,12 @@ def stratified_split(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return table.replace(split, "split").select("row_id", "isfraud", "split")
 
 
+def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the test rows that the model has already seen as repeated transfers, which flatter its report."""
+    history = features.labelled(read_table(spark, data_dir, "txn_history"))
+    return sampling.split_leakage(sampling.stratified_split(history, "row_id"))
+
+
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the labelled history so that frauds and legitimate transfers count equally."""
     history = read_table(spark, data_dir, "txn_history").select("row_id", "isfraud")

@@ -1,12 +1,14 @@
-"""Analysing load tests: how long alerts took to come back at each rate."""
+"""How long alerts take: at each rate of a load test, and in each hour of production."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.times import HOUR_MS, period_start
 from txnrisk.operators import latency
+from txnrisk.operators.messages import parse_alerts
 from txnrisk.operators.percentiles import approx_percentiles
 from txnrisk.plans.common import job_folder
-from txnrisk.sources.tables import read_table, stream_table, table_bytes
+from txnrisk.sources.tables import read_spread, read_table, stream_table, table_bytes
 from txnrisk.streaming.job import StreamJob
 from txnrisk.streaming.probes import start_probe_watch
 
@@ -27,6 +29,13 @@ def latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.latency_summary(alert_latency(spark, data_dir))
 
 
+def hourly_alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact latency of real alerts per UTC hour of event time, from the transfer to the alert topic."""
+    alerts = parse_alerts(read_spread(spark, data_dir, "alert_messages"), ["event_id", "event_time"])
+    samples = latency.topic_latency(alerts).withColumn("hour_start", period_start("event_time", HOUR_MS))
+    return latency.latency_summary(samples, "hour_start")
+
+
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate latency percentiles at each load level without ordering the samples."""
     return approx_percentiles(alert_latency(spark, data_dir), ["rate"], "latency_ms", LATENCY_PERCENTILES)

@@ -1,5 +1,7 @@
 """The results of `latency` in DuckDB SQL."""
 
+from txnrisk.plans.common_sql import DECODED_ALERTS
+
 ALERT_LATENCY = """
 SELECT event_id, run_id, rate, min(received_ms - sent_ms) AS latency_ms, count(*) AS receipts
 FROM probe_sends JOIN probe_receipts USING (event_id) GROUP BY ALL
@@ -29,3 +31,14 @@ SELECT s.event_id, run_id, rate, count(received_ms) > 0 AS answered, min(receive
 FROM probe_sends s LEFT JOIN probe_receipts r ON r.event_id = s.event_id AND received_ms - sent_ms BETWEEN 0 AND 5000
 GROUP BY 1, 2, 3
 """
+
+HOURLY_ALERT_LATENCY = f"""
+SELECT hour_start, n, printf('%.1f', list_median(samples))::DOUBLE AS p50_ms,
+    printf('%.1f', samples[n * 95 // 100 + 1])::DOUBLE AS p95_ms,
+    printf('%.1f', samples[n * 99 // 100 + 1])::DOUBLE AS p99_ms, printf('%.1f', samples[n])::DOUBLE AS max_ms
+FROM (SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS n,
+        list_sort(list((epoch_us(arrived_at) - epoch_us(event_time)) / 1000)) AS samples
+    FROM (SELECT * FROM {DECODED_ALERTS} WHERE event_id <> ''
+        QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY msg_offset) = 1)
+    WHERE event_time IS NOT NULL GROUP BY 1)
+"""

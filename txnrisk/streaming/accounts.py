@@ -20,7 +20,7 @@ from txnrisk.operators.accounts import (
     spending_entries,
     spending_records,
 )
-from txnrisk.operators.events import first_deliveries
+from txnrisk.operators.events import first_deliveries, time_range
 from txnrisk.operators.spans import SESSION_GAP_MS, merge_sessions, session_fragments, with_sender_and_time
 from txnrisk.session import cached
 from txnrisk.sinks.tables import REMOVED, BatchTable, KeyedTable
@@ -45,11 +45,6 @@ def start_account_totals(job: StreamJob, events: DataFrame) -> KeyedTable:
     return job.upsert("account_totals", account_totals(unique.read_stream()), ["account"])
 
 
-def _time_range(batch: DataFrame, margin_ms: int) -> tuple[int, int]:
-    first_ms, last_ms = batch.select(F.min("timestamp_ms"), F.max("timestamp_ms")).first()
-    return first_ms - margin_ms, last_ms + margin_ms
-
-
 def start_sessions(job: StreamJob, events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> KeyedTable:
     """Keep each sender's `sessions` up to date. No event is too late: it may extend a session or unite two.
 
@@ -60,7 +55,7 @@ def start_sessions(job: StreamJob, events: DataFrame, gap_ms: int = SESSION_GAP_
     origins = {"is_changed": F.max(stored_start.isNull()), "absorbed": F.collect_list(stored_start)}
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        from_ms, to_ms = _time_range(batch, gap_ms)
+        from_ms, to_ms = time_range(batch, "timestamp_ms", gap_ms)
         in_reach = (F.col("end_ms") >= from_ms) & (F.col("start_ms") <= to_ms)
         stored = sessions.read(before=batch_id, matching=batch.select("nameorig"), where=in_reach)
         pieces = session_fragments(batch, gap_ms).unionByName(
@@ -109,7 +104,7 @@ def start_cash_out_watch(job: StreamJob, events: DataFrame, within_ms: int = CAS
     adjoining = F.explode(F.array(period - within_ms, period, period + within_ms)).alias("period")
 
     def match_batch(batch: DataFrame, batch_id: int) -> None:
-        in_reach = F.col("timestamp_ms").between(*_time_range(batch, within_ms))
+        in_reach = F.col("timestamp_ms").between(*time_range(batch, "timestamp_ms", within_ms))
         nearby = history.read(before=batch_id, matching=batch.select("account", adjoining), where=in_reach)
         with cached(batch.withColumn("is_new", F.lit(True)).unionByName(nearby, allowMissingColumns=True)) as known:
             matches.merge(quick_cash_outs(known, within_ms, involving=F.col("is_new").isNotNull()), batch_id)

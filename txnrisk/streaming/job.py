@@ -86,9 +86,7 @@ class StreamJob:
 
         self.start(name, stream.writeStream.foreachBatch(write_batch), mode)
 
-    def process(
-        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "update"
-    ) -> None:
+    def process(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
         """Call `handle` with every batch that has rows. The batch is cached and may be used many times."""
 
         def process_batch(batch: DataFrame, batch_id: int) -> bool:
@@ -99,7 +97,7 @@ class StreamJob:
                         handle(rows, batch_id)
             return True
 
-        self.write(name, stream, process_batch, mode)
+        self.write(name, stream, process_batch)
 
     def table(self, name: str, schema: StructType) -> BatchTable:
         """An append-only table in the job's folder."""

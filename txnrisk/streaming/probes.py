@@ -3,45 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.events import is_filled
+from txnrisk.operators.events import is_filled, time_range
 from txnrisk.operators.latency import PROBE_WAIT_MS
 from txnrisk.sinks.tables import KeyedTable
 from txnrisk.streaming.job import StreamJob
 
-_PROBE = ["event_id", "run_id", "rate"]
+_PROBE = ["event_id", "run_id", "rate", "sent_ms"]
 
 
-def _answers(sends: DataFrame, receipts: DataFrame, wait_ms: int, forget_after: str | None) -> DataFrame:
-    """Join on the id and a period of `wait_ms`, which spreads an id that is heard over and over."""
-
-    def in_periods(rows: DataFrame, time: str, shifts: list[int]) -> DataFrame:
-        starts = (F.timestamp_millis((F.floor(F.col(time) / wait_ms) + shift) * wait_ms) for shift in shifts)
-        placed = rows.withColumn("period", F.explode(F.array(*starts)))
-        return placed.withWatermark("period", forget_after) if forget_after else placed
-
-    heard = in_periods(receipts.where(is_filled("event_id")), "received_ms", [0])
-    return (
-        in_periods(sends, "sent_ms", [0, 1])
-        .join(heard, ["event_id", "period"])
+def _with_quickest_answer(probes: DataFrame, receipts: DataFrame, wait_ms: int) -> DataFrame:
+    """The probes with the least of their `latency_ms` so far and their delays to these receipts."""
+    answers = (
+        receipts.join(probes, "event_id")
         .select(*_PROBE, (F.col("received_ms") - F.col("sent_ms")).alias("latency_ms"))
         .where(F.col("latency_ms").between(0, wait_ms))
     )
+    return probes.unionByName(answers).groupBy(*_PROBE).agg(F.min("latency_ms").alias("latency_ms"))
 
 
 def start_probe_watch(
-    job: StreamJob, sends: DataFrame, receipts: DataFrame, wait_ms: int = PROBE_WAIT_MS, forget_after: str | None = None
+    job: StreamJob, sends: DataFrame, receipts: DataFrame, wait_ms: int = PROBE_WAIT_MS
 ) -> KeyedTable:
     """Keep in `probes` every probe with its quickest answer within `wait_ms`, or a null `latency_ms`.
 
-    A probe is listed as soon as it is sent, so the last ones need no later traffic to flush them out. Either
-    stream may run ahead without limit, unless `forget_after` (like '10 minutes') bounds the join's state.
+    Both streams are kept in tables, of which a batch reads only the rows with its own ids and times. Unlike with
+    Spark's join of two streams, either may then run ahead without limit, the last probes need no later traffic
+    to flush them out, and an id that is heard over and over can be split among tasks.
     """
     unanswered = sends.select(*_PROBE, F.lit(None).cast("double").alias("latency_ms"))
+    named = receipts.where(is_filled("event_id")).select("event_id", "received_ms")
     probes = job.keyed_table("probes", ["event_id"], unanswered.schema)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        known = batch.unionByName(probes.read(before=batch_id, matching=batch.select("event_id")))
-        probes.merge(known.groupBy(*_PROBE).agg(F.min("latency_ms").alias("latency_ms")), batch_id)
-
-    job.process("probes", unanswered.union(_answers(sends, receipts, wait_ms, forget_after)), merge_batch, "append")
+    heard = job.keyed_table("receipts", named.columns, named.schema)
+    sent_ms, received_ms = F.col("sent_ms"), F.col("received_ms")
+
+    def match_batch(batch: DataFrame, batch_id: int) -> None:
+        reach = time_range(batch, F.coalesce(sent_ms, received_ms), margin=wait_ms + 1)
+        new_probes = batch.where(sent_ms.isNotNull()).select(*unanswered.columns)
+        new_receipts = batch.where(received_ms.isNotNull()).select(*named.columns)
+        old_probes = probes.read(batch_id, new_receipts.select("event_id"), sent_ms.between(*reach))
+        old_receipts = heard.read(batch_id, new_probes.select("event_id"), received_ms.between(*reach))
+        matched = _with_quickest_answer(new_probes.union(old_probes), new_receipts.union(old_receipts), wait_ms)
+        probes.merge(matched, batch_id)
+        heard.merge(new_receipts.distinct(), batch_id)
+
+    job.process("probes", unanswered.unionByName(named, allowMissingColumns=True), match_batch)
     return probes
