@@ -41,7 +41,7 @@ def test_train_publish_score_and_notify(spark, small_data_dir, tmp_path, capfd,
     scores = BatchTable(spark, f"{tmp_path}/output/scoring/scores").read()
     assert scores.count() == HistoryStore(spark, f"{tmp_path}/output/history").valid().count()
     assert_same(ScoreDatabase(database_url).read(spark), scores.drop("msg_offset"))
-    alerted_senders = scores.where(F.col("is_fraud_pred") == 1).select("nameorig").dropna().distinct()
+    alerted_senders = scores.where(F.col("is_fraud_pred") == 1).select(F.coalesce("nameorig", "event_id")).distinct()
     handled = (BatchTable(spark, f"{tmp_path}/output/notifier/{name}") for name in ("notifications", "quarantine"))
     assert sum(table.read().count() for table in handled) == alerted_senders.count() > 0
 

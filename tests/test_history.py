@@ -74,6 +74,14 @@ def test_loading_adds_only_new_files_and_quarantines_with_the_text(spark, tmp_pa
     assert_rows(store.quarantined(), [(3, name, 3, "oops", "cell_count") for name in ("a.csv", "b.csv")])
 
 
+def test_line_ids_stay_unique_over_several_loads(spark, tmp_path):
+    store = HistoryStore(spark, f"{tmp_path}/store")
+    for name in ("b.csv", "a.csv"):
+        (tmp_path / name).write_text(f"{HEADER}\n{next(iter(STATUSES))}")
+        store.load_files(f"{tmp_path}/*.csv")
+    assert store.valid().select("line_id").distinct().count() == store.valid().count() == 2
+
+
 def test_publishing_sends_each_valid_record_once_even_when_retried(spark, odd_data_dir, tmp_path):
     publish_history(spark, odd_data_dir, str(tmp_path))
     published = publish_history(spark, odd_data_dir, str(tmp_path))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import T0, assert_rows, assert_same, frame, records, run_sql
 from txnrisk.operators.events import first_deliveries, with_event_time
+from txnrisk.operators.messages import parse_alerts
 from txnrisk.plans import accounts_sql, live, live_sql, messages, messages_sql, store, windows_sql
 from txnrisk.plans.common import saved_forest
 from txnrisk.settings import Settings
@@ -41,7 +42,7 @@ def test_only_changed_windows_are_emitted_and_closed_ones_are_forgotten(spark, t
     replay = event_replay(spark, tmp_path, [[("e", seconds) for seconds in batch] for batch in times])
     emitted, remembered = [], []
     for batch_no in replay.deliveries():
-        with StreamJob(spark, str(tmp_path), input_bytes=1) as job:
+        with StreamJob(spark, str(tmp_path), batch_bytes=1) as job:
             start_minute_totals(job, with_event_time(replay.read_stream(spark)))
             job.catch_up()
             remembered.append(job.queries["activity"].recentProgress[0].stateOperators[0].numRowsTotal)
@@ -59,7 +60,11 @@ RESUMABLE = {
     "velocity": ("txn_events", start_velocity, windows_sql.ACCOUNT_VELOCITY_STREAM),
     "late events": ("txn_events", lambda *on: start_activity_with_late_events(*on)[1], windows_sql.CAPTURE_LATE_EVENTS),
     "alert archive": ("alert_messages", lambda *on: start_alert_archive(*on)[0], messages_sql.ARCHIVE_ALERT_STREAM),
-    "throttle": ("alert_messages", start_throttle, messages_sql.THROTTLE_ALERT_STREAM),
+    "throttle": (
+        "alert_messages",
+        lambda job, stream: start_throttle(job, parse_alerts(stream)),
+        messages_sql.THROTTLE_ALERT_STREAM,
+    ),
 }
 
 
@@ -107,6 +112,21 @@ def test_the_live_job_fills_every_output(spark, odd_data_dir, tmp_path, capfd):
     assert len(list(tmp_path.glob("checkpoints/*/commits"))) == 6
 
 
+def test_a_follower_that_had_finished_a_batch_is_not_given_it_again(spark, tmp_path):
+    replay, handled = event_replay(spark, tmp_path, [[("a", 0)]]), []
+
+    def run(second):
+        with StreamJob(spark, str(tmp_path)) as job:
+            first = job.follower("first", lambda batch, _: handled.append(("first", batch.count())))
+            job.append("events", replay.read_stream(spark), first, job.follower("second", second))
+            replay.play(job.catch_up)
+
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        run(lambda *_: 1 / 0)
+    run(lambda batch, _: handled.append(("second", batch.count())))
+    assert handled == [("first", 1), ("second", 1)]
+
+
 def test_a_job_ends_when_any_output_fails(spark, tmp_path):
     replay = event_replay(spark, tmp_path, [[("a", 0)]])
     replay.play(lambda: None)
@@ -159,7 +179,7 @@ def test_probes_match_whichever_stream_delivers_first(spark, tmp_path, first):
         frame(spark, "batch_no int, event_id string, received_ms double", receipts),
     )
     replays = [LogReplay(log, f"{tmp_path}/replay-{no}") for no, log in enumerate(logs)]
-    with StreamJob(spark, str(tmp_path), input_bytes=1) as job:
+    with StreamJob(spark, str(tmp_path), batch_bytes=1) as job:
         table = start_probe_watch(job, *(replay.read_stream(spark) for replay in replays))
         replays[first].play(job.catch_up)
         replays[1 - first].play(job.catch_up)

@@ -17,14 +17,13 @@ from txnrisk.model.scoring import Model, PythonModel
 from txnrisk.model.training import load_model
 from txnrisk.model.type_codes import codes_for_model, learn_type_codes
 from txnrisk.operators.history import profile_files
-from txnrisk.operators.messages import parse_alerts
 from txnrisk.session import build_session
 from txnrisk.settings import Settings, load_settings
 from txnrisk.sinks.history import HistoryStore
 from txnrisk.sinks.webhook import WebhookSender, send_nowhere
 from txnrisk.sources.csv_files import read_csv_lines
-from txnrisk.sources.topics import Topic, open_topic
-from txnrisk.streaming.alerts import start_notifier, start_throttle
+from txnrisk.sources.topics import Topic, open_topic, read_alert_stream
+from txnrisk.streaming.alerts import start_notifier
 from txnrisk.streaming.job import StreamJob
 from txnrisk.streaming.monitoring import ProgressLog
 from txnrisk.streaming.publishing import publish_transactions
@@ -59,7 +58,7 @@ def _model(spark: SparkSession, settings: Settings) -> Model:
 
 def _valid_records(spark: SparkSession, csv: str, folder: str) -> DataFrame:
     loaded = HistoryStore(spark, folder)
-    loaded.load(read_csv_lines(spark, csv))
+    loaded.load_files(csv)
     return loaded.valid()
 
 
@@ -103,11 +102,8 @@ def _notify(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     """Run the notifier: log each alert and post it to the webhook in TXNRISK_WEBHOOK_URL, if there is one."""
     sender = WebhookSender(url) if (url := os.environ.get(WEBHOOK_VARIABLE)) else send_nowhere
     with StreamJob(spark, f"{settings.output}/notifier", settings.trigger_interval) as job:
-        messages = _topic(settings.alerts, settings).read_stream(spark)
-        if settings.notify_every_s:
-            decisions = start_throttle(job, messages, settings.notify_every_s)
-            messages = decisions.read_stream().where("notified").select("msg_offset", "payload")
-        start_notifier(job, parse_alerts(messages), sender)
+        alerts = read_alert_stream(spark, _topic(settings.alerts, settings))
+        start_notifier(job, alerts, sender, settings.notify_every_s)
         _serve(job, args.once)
 
 

@@ -15,7 +15,8 @@ def counts_per_score(pairs: DataFrame) -> DataFrame:
 def fit_calibration(counts: DataFrame) -> IsotonicRegressionModel:
     """The non-decreasing mapping closest to the labels. Its `transform` adds `probability` to scored rows.
 
-    Ranges of scores are pooled in parallel, and only their pooled steps are brought together.
+    Ranges of scores are pooled in parallel, and only their pooled steps are brought together. Labels are 0 or 1,
+    so the steps are few: typically about the cube root of the number of rows.
     """
     regression = IsotonicRegression(
         featuresCol="fraud_score", labelCol="fraud_rate", weightCol="txn_count", predictionCol="probability"

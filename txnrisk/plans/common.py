@@ -10,7 +10,6 @@ from txnrisk.model.scoring import ForestModel
 from txnrisk.operators.events import first_deliveries, latest_scores
 from txnrisk.scratch import new_folder
 from txnrisk.sinks.history import HistoryStore
-from txnrisk.sources.csv_files import read_csv_lines
 from txnrisk.sources.replay import LogReplay
 from txnrisk.sources.tables import read_log, read_spread, read_table
 from txnrisk.streaming.job import StreamJob
@@ -33,7 +32,10 @@ def saved_forest(spark: SparkSession, data_dir: str, name: str = LIVE) -> Forest
 def loaded_history(spark: SparkSession, data_dir: str, folder: str, csv: str | None = None) -> HistoryStore:
     """Load the CSV files at the path `csv`, or else those in `history_lines`, into `history` under a job's folder."""
     store = HistoryStore(spark, f"{folder}/history")
-    store.load(read_csv_lines(spark, csv) if csv else read_spread(spark, data_dir, "history_lines"))
+    if csv:
+        store.load_files(csv)
+    else:
+        store.load(read_spread(spark, data_dir, "history_lines"))
     return store
 
 
@@ -56,7 +58,7 @@ def replay_through(log: DataFrame, folder: str, start: Callable[[StreamJob, Data
     """Let `start` set up a job on the stream of a stored log, and feed it the log batch by batch."""
     spark = log.sparkSession
     replay = LogReplay(log, f"{folder}/replay")
-    with StreamJob(spark, folder, input_bytes=replay.size_in_bytes) as job:
+    with StreamJob(spark, folder, batch_bytes=replay.batch_bytes) as job:
         outputs = start(job, replay.read_stream(spark))
         replay.play(job.catch_up)
     return outputs

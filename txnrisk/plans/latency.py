@@ -50,7 +50,7 @@ def probe_deadline_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Join the streams of probes and receipts, and tell which probes were answered within the wait."""
     tables = ("probe_sends", "probe_receipts")
     size = sum(table_bytes(spark, data_dir, name) for name in tables)
-    with StreamJob(spark, job_folder(spark, out_dir, "probes"), input_bytes=size) as job:
+    with StreamJob(spark, job_folder(spark, out_dir, "probes"), batch_bytes=size) as job:
         sends, receipts = (stream_table(spark, data_dir, name) for name in tables)
         probes = start_probe_watch(job, sends, receipts)
         job.catch_up()

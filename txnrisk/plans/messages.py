@@ -53,5 +53,8 @@ def archive_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def throttle_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decide which alerts are notified, so that no sender is announced more than once a minute."""
-    log = read_log(spark, data_dir, "alert_messages")
-    return replay_through(log, job_folder(spark, out_dir, "throttle"), start_throttle).read().drop("payload")
+    return replay_through(
+        read_log(spark, data_dir, "alert_messages").drop("msg_key"),
+        job_folder(spark, out_dir, "throttle"),
+        lambda job, messages: start_throttle(job, parse_alerts(messages, ["event_id", "nameorig"]).drop("payload")),
+    ).read()

@@ -12,6 +12,7 @@ def build_session(
     """A session suited to the library. Results do not depend on it, so any other session works too."""
     defaults = {
         "spark.ui.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Recording the Python call site of every column expression slows down each micro-batch.

@@ -8,6 +8,8 @@ from txnrisk import folders
 from txnrisk.operators.history import parse_history
 from txnrisk.operators.joins import broadcast_if_small
 from txnrisk.schemas import LABELLED_TRANSFER, TABLES
+from txnrisk.scratch import materialize
+from txnrisk.sources.csv_files import read_csv_lines
 
 _PREFIX = "load-"
 _LINE = TABLES["history_lines"]
@@ -39,11 +41,19 @@ class HistoryStore:
         """The other records, with their file, line number, text and `status`."""
         return self._read("quarantined")
 
+    def _all(self, column: str) -> DataFrame:
+        return self.valid().select(column).union(self.quarantined().select(column))
+
+    def load_files(self, path: str) -> None:
+        """`load` the CSV files at a path or pattern. Their `line_id`s follow those of all earlier loads."""
+        last_id = self._all("line_id").select(F.max("line_id")).first()[0] or 0
+        self.load(read_csv_lines(self._spark, path).withColumn("line_id", F.col("line_id") + last_id))
+
     def load(self, lines: DataFrame) -> None:
         """Add the records of those files that have not been loaded yet. A file is known by its name."""
         loads = self._loads()
         if loads:
-            known = self.valid().select("file_name").union(self.quarantined().select("file_name")).distinct()
+            known = materialize(self._all("file_name").distinct())
             lines = lines.join(broadcast_if_small(known), "file_name", "left_anti")
         is_valid = F.col("status") == "ok"
         records = parse_history(lines).withColumns(

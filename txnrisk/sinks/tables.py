@@ -38,9 +38,9 @@ class BatchTable(_StreamTable):
         """All rows so far."""
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
-    def read_stream(self) -> DataFrame:
-        """The rows as a stream, so that another output can follow the table."""
-        return self.spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch added."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{_BATCH}{batch_id}")
 
 
 class KeyedTable(_StreamTable):

@@ -22,7 +22,11 @@ class LogReplay:
         self._staged, self._delivered = f"{folder}/staged", f"{folder}/delivered"
         folders.commit_table(log.withColumn("fetch", F.col("batch_no")), self._staged, "fetch")
         folders.make_folder(self._spark, self._delivered)
-        self.size_in_bytes = folders.size_in_bytes(self._spark, folder)
+        batches = len(self.waiting()) + len(self._delivered_numbers())
+        self.batch_bytes = folders.size_in_bytes(self._spark, folder) // max(batches, 1)
+
+    def _delivered_numbers(self) -> list[int]:
+        return folders.numbered(self._spark, self._delivered, _DELIVERED_PREFIX)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The delivered rows."""
@@ -38,7 +42,7 @@ class LogReplay:
 
         A resumed replay first gives the batch that it delivered last, whose processing may have been cut short.
         """
-        yield from folders.numbered(self._spark, self._delivered, _DELIVERED_PREFIX)[-1:]
+        yield from self._delivered_numbers()[-1:]
         for batch_no in self.waiting(through):
             staged = f"{self._staged}/{_STAGED_PREFIX}{batch_no}"
             folders.move(self._spark, staged, f"{self._delivered}/{_DELIVERED_PREFIX}{batch_no}")

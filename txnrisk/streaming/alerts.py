@@ -14,16 +14,19 @@ from txnrisk.session import cached
 from txnrisk.sinks.tables import BatchTable, KeyedTable
 from txnrisk.sinks.webhook import Sender, send_alerts
 from txnrisk.streaming.intake import quarantine_unidentified
-from txnrisk.streaming.job import StreamJob
+from txnrisk.streaming.job import Handler, StreamJob
 
-_DECISION = "msg_offset long, event_id string, nameorig string, notified boolean, notified_offset long, payload string"
+_DECISION = "msg_offset long, event_id string, nameorig string, notified boolean, notified_offset long"
 _LAST_NOTIFIED = "nameorig string, arrived_us long, msg_offset long"
 
 
-def start_notifier(job: StreamJob, alerts: DataFrame, sender: Sender) -> tuple[BatchTable, BatchTable]:
+def start_notifier(
+    job: StreamJob, alerts: DataFrame, sender: Sender, every_s: int | None = None
+) -> tuple[BatchTable, BatchTable]:
     """Log, send and record each decoded alert in `notifications`; those that cannot be worded go to `quarantine`.
 
-    A batch that is already recorded is not sent again after a restart.
+    A batch that is already recorded is not sent again after a restart. With `every_s`, only the alerts that
+    `start_throttle` lets through are handled.
     """
     kept = ["msg_offset", "event_id", "fraud_score"]
 
@@ -34,8 +37,12 @@ def start_notifier(job: StreamJob, alerts: DataFrame, sender: Sender) -> tuple[B
     def set_aside(batch: DataFrame) -> DataFrame:
         return batch.where(~is_reportable()).select(*kept, "payload")
 
-    tables = job.route("notifier", alerts, {"notifications": notify, "quarantine": set_aside})
-    return tables["notifications"], tables["quarantine"]
+    handle, (notifications, quarantine) = job.router(alerts, {"notifications": notify, "quarantine": set_aside})
+    if every_s:
+        start_throttle(job, alerts, every_s, handle)
+    else:
+        job.process("notifier", alerts, handle)
+    return notifications, quarantine
 
 
 def start_alert_archive(job: StreamJob, messages: DataFrame) -> tuple[KeyedTable, BatchTable]:
@@ -57,27 +64,29 @@ def start_alert_archive(job: StreamJob, messages: DataFrame) -> tuple[KeyedTable
     return table, quarantine_unidentified(job, parse_alerts(messages, ["event_id"]))
 
 
-def start_throttle(job: StreamJob, messages: DataFrame, wait_s: int = NOTIFY_EVERY_S) -> BatchTable:
-    """Append to `decisions` whether each alert is `notified` or falls into its sender's waiting time.
+def start_throttle(
+    job: StreamJob, alerts: DataFrame, wait_s: int = NOTIFY_EVERY_S, notify: Handler | None = None
+) -> BatchTable:
+    """Append to `decisions` whether each decoded alert is `notified` or falls into its sender's waiting time.
 
-    A sender's state is its last notified message, which goes in front of its new ones. The decisions keep their
-    payload, so a notifier can follow the table and take the notified rows as its messages.
+    A sender's state is its last notified message, which goes in front of its new ones. `notify` is handed the
+    notified alerts of each batch, and those that name no sender to wait for.
     """
-    alerts = (
-        parse_alerts(messages, ["event_id", "nameorig"])
-        .where(F.col("nameorig").isNotNull())
-        .select("msg_offset", "event_id", "nameorig", "payload", F.unix_micros("arrived_at").alias("arrived_us"))
-    )
     decisions = job.table("decisions", StructType.fromDDL(_DECISION))
     waits = job.keyed_table("last_notified", ["nameorig"], StructType.fromDDL(_LAST_NOTIFIED))
+    has_sender = F.col("nameorig").isNotNull()
 
     def decide_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = waits.read(before=batch_id, matching=batch.select("nameorig"))
-        known = batch.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+        named = batch.where(has_sender).withColumns({"arrived_us": F.unix_micros("arrived_at"), "is_new": F.lit(True)})
+        earlier = waits.read(before=batch_id, matching=named.select("nameorig"))
+        known = named.unionByName(earlier, allowMissingColumns=True)
         with Scratch(job.spark) as scratch, cached(known), cached(throttle(known, scratch, wait_s)) as decided:
             new = decided.where("is_new")
             decisions.append(new.select(*decisions.schema.names), batch_id)
             waits.merge(last_notified(new), batch_id)
+            if notify:
+                notify(new.where("notified").select(*batch.columns).union(batch.where(~has_sender)), batch_id)
 
-    job.process("decisions", alerts, decide_batch)
+    # Under the notifier's name, so that turning the throttle on or off keeps a notifier's progress.
+    job.process("notifier", alerts, decide_batch)
     return decisions

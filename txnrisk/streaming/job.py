@@ -1,4 +1,4 @@
-"""A streaming job: several outputs that start, stop and fail together, each with its own checkpoint."""
+"""A streaming job: several outputs that start, stop and fail together, each with its own record of progress."""
 
 import math
 from collections.abc import Callable, Mapping, Sequence
@@ -11,20 +11,23 @@ from pyspark.sql.types import StructType
 from txnrisk import folders
 from txnrisk.session import cached, core_count, session_options
 from txnrisk.sinks.tables import BatchTable, KeyedTable
-from txnrisk.sources.topics import Topic
 
 # Writes one batch, or returns False without computing it if it has written that batch before.
 Sink = Callable[[DataFrame, int], bool]
+# Does anything with one batch and its number. After a crash it may be given its last batch again.
+Handler = Callable[[DataFrame, int], object]
 
 _UNLIMITED_TASKS = 2**31 - 1
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_SMALL_PARTITION_BYTES = 2 << 20
+_SMALL_PARTITION_BYTES = 384 << 10
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
-# State lives on disk rather than on the heap, and each batch uploads only what it changed.
-_STATE_DEFAULTS = {
+_DEFAULTS = {
+    # State lives on disk rather than on the heap, and each batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # An idle output would otherwise list its source a hundred times a second.
+    "spark.sql.streaming.pollingDelay": "40ms",
 }
 # On a local disk the default manager starts several shell processes for every file that it renames, and Hadoop
 # already keeps a checksum beside every file.
@@ -41,24 +44,24 @@ class StreamJob:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, trigger_interval: str | None = None, input_bytes: int | None = None
+        self, spark: SparkSession, folder: str, trigger_interval: str | None = None, batch_bytes: int | None = None
     ) -> None:
-        """`input_bytes` is the size of an input that is known in full, such as a stored log."""
+        """`batch_bytes` is the mean stored size of a batch, if the input is known in full, like a stored log."""
         self.spark, self.folder = spark, folder.rstrip("/")
         self.queries: dict[str, StreamingQuery] = {}
-        self._trigger_interval, self._input_bytes = trigger_interval, input_bytes
-        self._identity = folders.fingerprint(self.folder)
+        self._trigger_interval, self._batch_bytes = trigger_interval, batch_bytes
+        self.identity = folders.fingerprint(self.folder)
 
     def _state_partitions(self) -> int:
-        """Spark never coalesces state partitions, and each commits files in every batch, so a small input gets few."""
+        """Spark never coalesces state partitions, and each commits files in every batch, so small batches get few."""
         configured = int(self.spark.conf.get(_PARTITIONS, None) or core_count(self.spark))
-        if self._input_bytes is None:
+        if self._batch_bytes is None:
             return configured
-        return min(configured, max(1, math.ceil(self._input_bytes / _SMALL_PARTITION_BYTES)))
+        return min(configured, max(1, math.ceil(self._batch_bytes / _SMALL_PARTITION_BYTES)))
 
     def _query_options(self, mode: str) -> dict[str, str]:
         on_local_disk = folders.is_on_local_disk(self.spark, self.folder)
-        defaults = _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})
+        defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})
         return {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()} | {
             _PARTITIONS: str(self._state_partitions()),
             # With one stateful step per output, Spark judges lateness by the watermark of all earlier batches.
@@ -70,7 +73,7 @@ class StreamJob:
 
     def start(self, name: str, writer: DataStreamWriter, mode: str = "update") -> None:
         """Start any stream writer as the output `name`."""
-        writer = writer.queryName(f"{name}-{self._identity}").outputMode(mode)
+        writer = writer.queryName(f"{name}-{self.identity}").outputMode(mode)
         if self._trigger_interval:
             writer = writer.trigger(processingTime=self._trigger_interval)
         with session_options(self.spark, self._query_options(mode)):
@@ -86,7 +89,7 @@ class StreamJob:
 
         self.start(name, stream.writeStream.foreachBatch(write_batch), mode)
 
-    def process(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
+    def process(self, name: str, stream: DataFrame, handle: Handler) -> None:
         """Call `handle` with every batch that has rows. The batch is cached and may be used many times."""
 
         def process_batch(batch: DataFrame, batch_id: int) -> bool:
@@ -107,34 +110,47 @@ class StreamJob:
         """A table with one row per key in the job's folder."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", keys, schema)
 
-    def append(self, name: str, stream: DataFrame, mode: str = "update") -> BatchTable:
-        """Append the stream's rows to the table `name`, exactly once."""
+    def append(self, name: str, stream: DataFrame, *followers: Handler, mode: str = "update") -> BatchTable:
+        """Append the stream's rows to the table `name`, exactly once, and hand each stored batch to `followers`."""
         table = self.table(name, stream.schema)
-        self.write(name, stream, table.append, mode)
+
+        def store(batch: DataFrame, batch_id: int) -> bool:
+            is_new = table.append(batch, batch_id)
+            for follow in followers:
+                follow(table.read_batch(batch_id), batch_id)
+            return is_new
+
+        self.write(name, stream, store, mode)
         return table
 
+    def follower(self, name: str, handle: Handler) -> Handler:
+        """Make `handle` an output that follows another, with its own record of the batches that it has finished."""
+
+        def handle_once(batch: DataFrame, batch_id: int) -> None:
+            record = f"{self.folder}/checkpoints/{name}/commits/{batch_id}"
+            if not folders.exists(self.spark, record):
+                handle(batch, batch_id)
+                folders.write_json(self.spark, record, {"batch_id": batch_id})
+
+        return handle_once
+
     def upsert(self, name: str, updates: DataFrame, keys: Sequence[str]) -> KeyedTable:
         """After each batch, merge the rows of an aggregation that changed into the table `name`."""
         table = self.keyed_table(name, keys, updates.schema)
         self.write(name, updates, table.merge)
         return table
 
-    def route(
-        self, name: str, stream: DataFrame, routes: Mapping[str, Callable[[DataFrame], DataFrame]]
-    ) -> dict[str, BatchTable]:
-        """Read a stream once and append what each route makes of a batch to the table of the route's name."""
-        tables = {table: self.table(table, select(stream).schema) for table, select in routes.items()}
+    def router(
+        self, stream: DataFrame, routes: Mapping[str, Callable[[DataFrame], DataFrame]]
+    ) -> tuple[Handler, list[BatchTable]]:
+        """A handler that appends what each route makes of a batch to the table of the route's name, and the tables."""
+        tables = [self.table(name, select(stream).schema) for name, select in routes.items()]
 
         def write_routes(batch: DataFrame, batch_id: int) -> None:
-            for table, select in routes.items():
-                tables[table].append(select(batch), batch_id)
-
-        self.process(name, stream, write_routes)
-        return tables
+            for table, select in zip(tables, routes.values()):
+                table.append(select(batch), batch_id)
 
-    def publish(self, name: str, messages: DataFrame, topic: Topic) -> None:
-        """Append the stream's `key` and `value` to a topic."""
-        self.write(name, messages, lambda batch, no: topic.publish(batch, f"{name}-{self._identity}-{no}"))
+        return write_routes, tables
 
     def catch_up(self) -> None:
         """Wait until all input so far is processed. Outputs that follow others were started later, so go last."""

@@ -50,10 +50,11 @@ class ProgressLog:
 
 
 def delay_report(progress: DataFrame, offered_rows: int, target_rate: int = TARGET_ROWS_PER_SECOND) -> DataFrame:
-    """Per batch: its throughput, the `backlog_rows` left of `offered_rows`, and whether it kept up.
+    """Per batch: its throughput, the `backlog_rows` left of `offered_rows`, and whether it met the targets.
 
-    `delay_ms` runs from fetching a batch to having stored it. `queue_ms` is how far the job would have fallen
-    behind after this batch, had the same rows kept coming at `target_rate`; a job that keeps up stays at 0.
+    `delay_ms` runs from fetching a batch to having stored it and published its alerts. `queue_ms` is how far the
+    job would have fallen behind after this batch, had the same rows kept coming at `target_rate`; a job that keeps
+    up stays at 0.
     """
     so_far = Window.partitionBy("id").orderBy("batchId")
     rows, delay = F.col("numInputRows"), F.col("batchDuration")
@@ -69,19 +70,5 @@ def delay_report(progress: DataFrame, offered_rows: int, target_rate: int = TARG
         (overrun - F.least(F.min(overrun).over(so_far), F.lit(0.0))).alias("queue_ms"),
         F.get("stateOperators", 0)["numRowsTotal"].alias("state_rows"),
         (rate >= target_rate).alias("meets_rate"),
-    )
-
-
-def with_alert_delay(report: DataFrame, alert_progress: DataFrame) -> DataFrame:
-    """Add to a `delay_report` the time from fetching a batch to having published its alerts, against the target.
-
-    The two outputs must number their batches alike, as they do in a replay that waits for both after each one.
-    """
-    published_ms = F.unix_millis("timestamp") + F.col("batchDuration")
-    published = alert_progress.select(F.col("batchId").alias("batch_id"), published_ms.alias("published_ms"))
-    return (
-        report.join(published, "batch_id", "left")
-        .withColumn("alert_delay_ms", F.col("published_ms") - F.unix_millis("started_at"))
-        .withColumn("meets_delay", F.coalesce("alert_delay_ms", "delay_ms") < TARGET_LATENCY_MS)
-        .drop("published_ms")
+        (delay < TARGET_LATENCY_MS).alias("meets_delay"),
     )
