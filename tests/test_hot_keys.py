@@ -15,6 +15,7 @@ from txnrisk.operators.spans import velocity_bursts
 from txnrisk.operators.throttle import throttle
 from txnrisk.operators.velocity import trailing_activity, with_counts_on_arrival
 from txnrisk.scratch import Scratch
+from txnrisk.session import ALWAYS_SPLIT_SKEW
 
 pytestmark = pytest.mark.usefixtures("thin_slices")
 
@@ -129,3 +130,14 @@ def test_throttling_a_flood_in_passes_equals_one_walk(spark, rows_per_pass):
 @pytest.mark.parametrize(("limit_bytes", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit_bytes, join):
     assert join in physical_plan(spark.range(1000).join(broadcast_if_small(spark.range(100), limit_bytes), "id"))
+
+
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.unset(ALWAYS_SPLIT_SKEW)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(50_000, numPartitions=4).withColumn("key", F.least("id", F.lit(999)))
+    lookup = broadcast_if_small(session.range(1000).toDF("key"), limit_bytes=100)
+    totals = rows.join(lookup, "key").groupBy("key").sum("id")
+    assert len(totals.collect()) == 1000 and "skew=true" in physical_plan(totals)

@@ -3,10 +3,11 @@
 import hashlib
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Ids, names and money hardly repeat, and trying a dictionary on them nearly doubles the time that a write takes.
 # No marker file is needed where a folder is renamed once it is complete.
@@ -105,6 +106,13 @@ def commit_table(rows: DataFrame, target: str, *folder_columns: str) -> bool:
     return commit_once(rows.sparkSession, target, lambda draft: write_table(rows, draft, *folder_columns))
 
 
+def read_tables(spark: SparkSession, schema: StructType, paths: Collection[str], **options: str) -> DataFrame:
+    """Scan Parquet folders. Without any, the optimizer is told that there is nothing to join or aggregate."""
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).options(**options).parquet(*paths)
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small JSON document on one line, unless the file exists."""
 

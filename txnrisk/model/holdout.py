@@ -1,4 +1,4 @@
-"""The standard training run: split, fit, save, and judge the saved model on rows that it never saw."""
+"""The standard training run: split, fit, save, and test the saved model on rows that it never saw."""
 
 import logging
 from collections.abc import Mapping

@@ -164,7 +164,7 @@ def quick_cash_outs(
     )
     transfer = before(F.max, F.when(~is_cash_out, candidate))
     return (
-        running(legs, ["account"], ["timestamp_ms", "is_cash_out"], transfer=transfer)
+        running(legs, ["account"], ["timestamp_ms", "is_cash_out", "msg_offset"], transfer=transfer)
         .where(is_cash_out & (involving | F.col("transfer.wanted")))
         .select(
             F.col("event_id").alias("cash_out_id"),

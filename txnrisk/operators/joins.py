@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.session import ALWAYS_SPLIT_SKEW
+
 BROADCAST_LIMIT_BYTES = 64 << 20
 
 
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Measure `lookup` and mark it for broadcast only if its uncompressed size is within the limit.
 
-    A larger one is joined by a shuffle, in which adaptive execution splits the partitions of hot keys. Pass
-    a scan or a materialized table: it is read twice, and Spark cannot split a join that feeds directly on an
-    aggregation.
+    A larger one is joined by a shuffle, in which adaptive execution splits the partitions of hot keys. Unless the
+    session says otherwise, it is then told to do so even where a later step has to shuffle again. Pass a scan or a
+    materialized table: it is read twice, and Spark cannot split a join that feeds directly on an aggregation.
     """
     size = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(lookup) if size <= limit_bytes else lookup.hint("merge")
+    if size <= limit_bytes:
+        return F.broadcast(lookup)
+    settings = lookup.sparkSession.conf
+    settings.set(ALWAYS_SPLIT_SKEW, settings.get(ALWAYS_SPLIT_SKEW, "true"))
+    return lookup.hint("merge")

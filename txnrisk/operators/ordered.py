@@ -24,7 +24,7 @@ SLICE_ROWS_SETTING = "spark.txnrisk.minSliceRows"
 
 _FEWEST_SLICES = 4
 _MOST_SLICES = 50_000
-_SMALL_SLICE_ROWS = 20_000
+_SMALL_SLICE_ROWS = 5000
 _LARGE_SLICE_ROWS = 2_000_000
 _SAMPLES_PER_SLICE = 20
 
@@ -40,7 +40,7 @@ class Slices(NamedTuple):
 def _slice_count(spark: SparkSession, row_count: int) -> int:
     fewest_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(_SMALL_SLICE_ROWS)))
     to_fill_cores = min(4 * core_count(spark), row_count // fewest_rows)
-    return min(_MOST_SLICES, max(1, to_fill_cores, math.ceil(row_count / _LARGE_SLICE_ROWS)))
+    return min(_MOST_SLICES, max(to_fill_cores, math.ceil(row_count / _LARGE_SLICE_ROWS)))
 
 
 def _cuts_in_large_groups(keys: DataFrame, row_count: int, count: int) -> list[dict[str, float]]:
@@ -75,8 +75,9 @@ def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
     key = F.struct(group.alias("_group"), *order)
     keys = rows.select(group.alias("_group"), *order)
     row_count = rows.count()
-    count = _slice_count(rows.sparkSession, row_count)
-    cuts = _cuts_in_large_groups(keys, row_count, count) if count >= _FEWEST_SLICES else []
+    # Groups spread a few rows well enough, but a table without groups is cut however small it is.
+    count = max(_slice_count(rows.sparkSession, row_count), 1 if by else _FEWEST_SLICES)
+    cuts = _cuts_in_large_groups(keys, row_count, count) if row_count and count >= _FEWEST_SLICES else []
     if not cuts:
         return Slices(rows.withColumn(SLICE, F.lit(0)), count, None)
     in_cut_group = group.isin(sorted({cut["_group"] for cut in cuts}))
@@ -129,8 +130,8 @@ def _window(frame: Frame, by: Sequence[str], order: Sequence[str]) -> WindowSpec
 def running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running aggregates within the groups `by` (null is a key), along the numeric `order` columns.
 
-    Rows that tie on `order` are taken in no particular order. `rows` is shuffled once but scanned several
-    times, so pass a table scan or a materialized or cached DataFrame.
+    Rows that tie on `order` share a slice, so end it with a tie-breaker where ties can be many. `rows` is
+    shuffled once but scanned several times, so pass a table scan or a materialized or cached DataFrame.
     """
     slices = cut_into_slices(rows, by, order)
     scanned = slices.rows.withColumns(

@@ -18,10 +18,8 @@ VELOCITY_INPUTS = ("count_30s", "count_60s")
 
 def _with_neighbours(events: DataFrame) -> DataFrame:
     """Add `previous_ms`, on one event of each instant only, and whether a later event can see this one."""
-    time = F.col("timestamp_ms")
-    linked = running(
-        events, ["nameorig"], ["timestamp_ms"], previous_ms=before(F.max, time), minus_next=after(F.max, -time)
-    )
+    time, order = F.col("timestamp_ms"), ["timestamp_ms", "tie_break"]
+    linked = running(events, ["nameorig"], order, previous_ms=before(F.max, time), minus_next=after(F.max, -time))
     return linked.select(
         *events.columns,
         F.nullif("previous_ms", time).alias("previous_ms"),
@@ -39,6 +37,7 @@ def _questions_and_answers(events: DataFrame) -> DataFrame:
         F.pmod("timestamp_ms", F.lit(HALF_MINUTE_MS)).alias("phase_ms"),
         # At one instant the question that knows `previous_ms` goes first, and data follows all questions.
         F.when(lag.isNotNull(), 2).when(F.col("previous_ms").isNull(), 1).otherwise(0).alias("turn"),
+        "tie_break",
         "lag",
         F.when(lag.isNull(), F.col("event_id")).alias("event_id"),
         F.when(lag.isNull(), F.col("previous_ms")).alias("previous_ms"),
@@ -54,14 +53,16 @@ def trailing_activity(events: DataFrame) -> DataFrame:
     suffix of it. This costs the same per event however busy a sender is, where a RANGE frame is quadratic,
     and it never subtracts one sum from another, so a huge amount leaves no rounding error behind.
     """
+    # Lets a flood of events at one instant be cut into slices like any other.
+    tie_break = F.hash("event_id").alias("tie_break")
     timeline = with_sender_and_time(events).select(
-        "event_id", "nameorig", "timestamp_ms", finite("amount").alias("amount")
+        "event_id", "nameorig", "timestamp_ms", tie_break, finite("amount").alias("amount")
     )
     lag, amount = F.col("lag"), F.col("amount")
     scanned = running(
         _questions_and_answers(materialize(_with_neighbours(materialize(timeline)))),
         ["nameorig", "block_ms"],
-        ["phase_ms", "turn"],
+        ["phase_ms", "turn", "tie_break"],
         near_30s=before(F.sum, F.when(lag == 0, 1)),
         near_60s=before(F.sum, F.when(lag <= 1, 1)),
         near_sum=before(F.sum, F.when(lag <= 1, amount)),

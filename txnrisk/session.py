@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 
 def build_session(
     app_name: str = "txnrisk", master: str | None = None, options: Mapping[str, str] | None = None
@@ -14,7 +16,7 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        ALWAYS_SPLIT_SKEW: "true",
         # Recording the Python call site of every column expression slows down each micro-batch.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # These two let the outputs of a streaming job share generated code and keep it from batch to batch.

@@ -31,7 +31,7 @@ class HistoryStore:
     def _read(self, outcome: str) -> DataFrame:
         paths = (f"{self._path}/{_PREFIX}{no}/outcome={outcome}" for no in self._loads())
         present = [path for path in paths if folders.exists(self._spark, path)]
-        return self._spark.read.schema(_SCHEMAS[outcome]).parquet(*present)
+        return folders.read_tables(self._spark, _SCHEMAS[outcome], present)
 
     def valid(self) -> DataFrame:
         """The typed transfers, each with its `line_id` and `file_name`."""

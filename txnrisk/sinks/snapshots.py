@@ -65,5 +65,4 @@ class Snapshots:
             for version in folders.numbered(self._spark, self._path, _PREFIX)
             for path in folders.matching(self._spark, f"{self._path}/{_PREFIX}{version}/{subfolders}")
         }
-        reader = self._spark.read.schema(schema).option("basePath", self._path)
-        return reader.parquet(*newest.values()).select(*schema.names)
+        return folders.read_tables(self._spark, schema, newest.values(), basePath=self._path).select(*schema.names)

@@ -73,9 +73,7 @@ class KeyedTable(_StreamTable):
 
     def _versions(self, paths: Sequence[str]) -> DataFrame:
         stored = StructType(list(self.schema)).add("_batch", "long").add(REMOVED, "boolean")
-        scan = self.spark.read.schema(stored).parquet(*paths)
-        # The limit tells the optimizer that there is nothing to join or aggregate.
-        return scan if paths else scan.limit(0)
+        return folders.read_tables(self.spark, stored, paths)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = (F.max_by(name, "_batch").alias(name) for name in versions.columns if name not in self.keys)

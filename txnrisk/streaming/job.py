@@ -19,6 +19,7 @@ Handler = Callable[[DataFrame, int], object]
 
 _UNLIMITED_TASKS = 2**31 - 1
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 _SMALL_PARTITION_BYTES = 384 << 10
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
@@ -53,9 +54,9 @@ class StreamJob:
         self.identity = folders.fingerprint(self.folder)
 
     def _state_partitions(self) -> int:
-        """Spark never coalesces state partitions, and each commits files in every batch, so small batches get few."""
+        """The session's number, or fewer for small batches: Spark coalesces other partitions, but never these."""
         configured = int(self.spark.conf.get(_PARTITIONS, None) or core_count(self.spark))
-        if self._batch_bytes is None:
+        if self._batch_bytes is None or self.spark.conf.get(_COALESCING).lower() != "true":
             return configured
         return min(configured, max(1, math.ceil(self._batch_bytes / _SMALL_PARTITION_BYTES)))
 

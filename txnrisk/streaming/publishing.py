@@ -58,8 +58,9 @@ def replay_transactions(
     spark = history.sparkSession
     batch_rows = batch_rows or max(1, math.ceil(history.count() / _DEFAULT_BATCHES))
     replay = LogReplay(paced_events(history, rows_per_second, start_ms, batch_rows), f"{folder}/replay")
-    with StreamJob(spark, folder) as job:
-        routes = {"events": lambda batch: batch, "batch_sizes": lambda batch: batch.groupBy("batch_no").count()}
-        tables = job.route("events", replay.read_stream(spark), routes)
+    stream = replay.read_stream(spark)
+    with StreamJob(spark, folder, batch_bytes=replay.batch_bytes) as job:
+        note_size, (sizes,) = job.router(stream, {"batch_sizes": lambda batch: batch.groupBy("batch_no").count()})
+        events = job.append("events", stream, note_size)
         replay.play(job.catch_up, stop_after)
-    return tables["events"], tables["batch_sizes"]
+    return events, sizes
