@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import assert_rows, frame, instant
 from txnrisk.operators.graph import fraud_rings, risk_rank, trace_funds
+from txnrisk.session import session_options
 
 
 def transfers(spark, rows):
@@ -15,13 +16,15 @@ def transfers(spark, rows):
     return frame(spark, schema, [(*row, instant(ms), "TRANSFER") for *row, ms in rows])
 
 
-def test_a_long_chain_and_a_hub_are_one_ring_each(spark):
+@pytest.mark.parametrize("batch_rows", ["3", "10000"])
+def test_a_long_chain_and_a_hub_are_one_ring_each(spark, batch_rows):
     chain = [(f"a{no:03}", f"a{no + 1:03}", 1, 0) for no in range(299)]
     star = [(f"s{no:03}", "hub", 1, 0) for no in range(200)] * 2
     no_links = [("a000", "hub", 0, 0), ("self", "self", 1, 0), (None, "hub", 1, 0)]
     expected = [(f"a{no:03}", "a000", 300, 299) for no in range(300)]
     expected += [(name, "hub", 201, 400) for name in ["hub", *(f"s{no:03}" for no in range(200))]]
-    assert_rows(fraud_rings(transfers(spark, chain + star + no_links)), expected)
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        assert_rows(fraud_rings(transfers(spark, chain + star + no_links)), expected)
 
 
 def test_the_earliest_and_the_shortest_chain_may_differ(spark):

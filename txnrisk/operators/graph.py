@@ -5,9 +5,11 @@ cost one step at most. Busy accounts are handled by partial aggregation and by S
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import or_zero
@@ -25,16 +27,36 @@ _STEPS_PER_SAVE = 5
 _POOL = -1
 
 
-def _leaders(edges: DataFrame, draw_no: int) -> DataFrame:
-    """For each node, the one with the lowest random ticket among itself and its neighbours."""
+def _lowest_tickets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a batch of edges, the lowest ticket (draw and node) that those edges alone connect it to."""
+    lower: dict[tuple, tuple] = {}
+
+    def lowest(ticket: tuple) -> tuple:
+        while lower.setdefault(ticket, ticket) != ticket:
+            lower[ticket] = lower[lower[ticket]]
+            ticket = lower[ticket]
+        return ticket
+
+    for batch in batches:
+        lower.clear()
+        for draw_a, a, draw_b, b in zip(*batch.to_pydict().values()):
+            winner, loser = sorted([lowest((draw_a, a)), lowest((draw_b, b))])
+            lower[loser] = winner
+        found = [(ticket[1], *lowest(ticket)) for ticket in lower]
+        yield pa.record_batch([list(column) for column in zip(*found)], ["node", "draw", "leader"])
 
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(draw_no)).alias("draw"), F.col(end).alias("node"))
 
+def _leaders(edges: DataFrame, draw_no: int) -> DataFrame:
+    """For each node, one of its component whose random ticket is no higher than its own or any neighbour's.
+
+    Looking past the neighbours within each batch costs no shuffle, and saves the last steps on a small remainder.
+    """
+    draw_a, draw_b = (F.xxhash64(end, F.lit(draw_no)).alias(f"draw_{end}") for end in "ab")
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("ticket"))
+        edges.select(draw_a, "a", draw_b, "b")
+        .mapInArrow(_lowest_tickets, "node string, draw long, leader string")
         .groupBy("node")
-        .agg(F.min("ticket")["node"].alias("leader"))
+        .agg(F.min_by("leader", "draw").alias("leader"))
     )
 
 
