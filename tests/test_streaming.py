@@ -42,7 +42,7 @@ def test_only_changed_windows_are_emitted_and_closed_ones_are_forgotten(spark, t
     replay = event_replay(spark, tmp_path, [[("e", seconds) for seconds in batch] for batch in times])
     emitted, remembered = [], []
     for batch_no in replay.deliveries():
-        with StreamJob(spark, str(tmp_path), batch_bytes=1) as job:
+        with StreamJob(spark, str(tmp_path), batch_rows=1) as job:
             start_minute_totals(job, with_event_time(replay.read_stream(spark)))
             job.catch_up()
             remembered.append(job.queries["activity"].recentProgress[0].stateOperators[0].numRowsTotal)
@@ -127,6 +127,13 @@ def test_a_follower_that_had_finished_a_batch_is_not_given_it_again(spark, tmp_p
     assert handled == [("first", 1), ("second", 1)]
 
 
+def test_a_job_that_starts_afresh_publishes_under_a_new_identity(spark, tmp_path):
+    folder = tmp_path / "job"
+    first, resumed = (StreamJob(spark, str(folder)).identity for _ in range(2))
+    folder.rename(tmp_path / "archived")
+    assert first == resumed != StreamJob(spark, str(folder)).identity
+
+
 def test_a_job_ends_when_any_output_fails(spark, tmp_path):
     replay = event_replay(spark, tmp_path, [[("a", 0)]])
     replay.play(lambda: None)
@@ -179,7 +186,7 @@ def test_probes_match_whichever_stream_delivers_first(spark, tmp_path, first):
         frame(spark, "batch_no int, event_id string, received_ms double", receipts),
     )
     replays = [LogReplay(log, f"{tmp_path}/replay-{no}") for no, log in enumerate(logs)]
-    with StreamJob(spark, str(tmp_path), batch_bytes=1) as job:
+    with StreamJob(spark, str(tmp_path), batch_rows=1) as job:
         table = start_probe_watch(job, *(replay.read_stream(spark) for replay in replays))
         replays[first].play(job.catch_up)
         replays[1 - first].play(job.catch_up)

@@ -58,7 +58,7 @@ def replay_through(log: DataFrame, folder: str, start: Callable[[StreamJob, Data
     """Let `start` set up a job on the stream of a stored log, and feed it the log batch by batch."""
     spark = log.sparkSession
     replay = LogReplay(log, f"{folder}/replay")
-    with StreamJob(spark, folder, batch_bytes=replay.batch_bytes) as job:
+    with StreamJob(spark, folder, batch_rows=replay.batch_rows) as job:
         outputs = start(job, replay.read_stream(spark))
         replay.play(job.catch_up)
     return outputs

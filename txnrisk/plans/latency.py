@@ -8,7 +8,7 @@ from txnrisk.operators import latency
 from txnrisk.operators.messages import parse_alerts
 from txnrisk.operators.percentiles import approx_percentiles
 from txnrisk.plans.common import job_folder
-from txnrisk.sources.tables import read_spread, read_table, stream_table, table_bytes
+from txnrisk.sources.tables import read_spread, read_table, stream_table
 from txnrisk.streaming.job import StreamJob
 from txnrisk.streaming.probes import start_probe_watch
 
@@ -49,8 +49,8 @@ def load_level_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
 def probe_deadline_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join the streams of probes and receipts, and tell which probes were answered within the wait."""
     tables = ("probe_sends", "probe_receipts")
-    size = sum(table_bytes(spark, data_dir, name) for name in tables)
-    with StreamJob(spark, job_folder(spark, out_dir, "probes"), batch_bytes=size) as job:
+    size = sum(read_table(spark, data_dir, name).count() for name in tables)
+    with StreamJob(spark, job_folder(spark, out_dir, "probes"), batch_rows=size) as job:
         sends, receipts = (stream_table(spark, data_dir, name) for name in tables)
         probes = start_probe_watch(job, sends, receipts)
         job.catch_up()

@@ -62,7 +62,7 @@ def closed_activity_windows(spark: SparkSession, data_dir: str, out_dir: str | N
         return minutes.withColumn("closed_after_batch", F.lit(batch_no))
 
     for batch_no in replay.deliveries():
-        with StreamJob(spark, folder, batch_bytes=replay.batch_bytes) as run:
+        with StreamJob(spark, folder, batch_rows=replay.batch_rows) as run:
             run.append("closed_windows", closed_by(batch_no), mode="append")
             run.catch_up()
     return StreamJob(spark, folder).table("closed_windows", closed_by(0).schema).read()

@@ -23,7 +23,8 @@ class LogReplay:
         folders.commit_table(log.withColumn("fetch", F.col("batch_no")), self._staged, "fetch")
         folders.make_folder(self._spark, self._delivered)
         batches = len(self.waiting()) + len(self._delivered_numbers())
-        self.batch_bytes = folders.size_in_bytes(self._spark, folder) // max(batches, 1)
+        rows = self._spark.read.schema(self._schema).parquet(folder, recursiveFileLookup=True).count()
+        self.batch_rows = rows // max(batches, 1)
 
     def _delivered_numbers(self) -> list[int]:
         return folders.numbered(self._spark, self._delivered, _DELIVERED_PREFIX)

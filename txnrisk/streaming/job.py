@@ -1,6 +1,6 @@
 """A streaming job: several outputs that start, stop and fail together, each with its own record of progress."""
 
-import math
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Self
 
@@ -20,7 +20,7 @@ Handler = Callable[[DataFrame, int], object]
 _UNLIMITED_TASKS = 2**31 - 1
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
-_SMALL_PARTITION_BYTES = 384 << 10
+_SMALL_PARTITION_ROWS = 2500
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
 _DEFAULTS = {
@@ -45,20 +45,22 @@ class StreamJob:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, trigger_interval: str | None = None, batch_bytes: int | None = None
+        self, spark: SparkSession, folder: str, trigger_interval: str | None = None, batch_rows: int | None = None
     ) -> None:
-        """`batch_bytes` is the mean stored size of a batch, if the input is known in full, like a stored log."""
+        """`batch_rows` is the mean size of a batch, if the input is known in full, like a stored log."""
         self.spark, self.folder = spark, folder.rstrip("/")
         self.queries: dict[str, StreamingQuery] = {}
-        self._trigger_interval, self._batch_bytes = trigger_interval, batch_bytes
-        self.identity = folders.fingerprint(self.folder)
+        self._trigger_interval, self._batch_rows = trigger_interval, batch_rows
+        # A job that starts afresh numbers its batches from 0 again, so a topic must not take it for the old one.
+        folders.write_json(spark, f"{self.folder}/checkpoints/identity.json", uuid.uuid4().hex[:12])
+        self.identity: str = folders.read_json(spark, f"{self.folder}/checkpoints/identity.json")
 
     def _state_partitions(self) -> int:
         """The session's number, or fewer for small batches: Spark coalesces other partitions, but never these."""
         configured = int(self.spark.conf.get(_PARTITIONS, None) or core_count(self.spark))
-        if self._batch_bytes is None or self.spark.conf.get(_COALESCING).lower() != "true":
+        if self._batch_rows is None or self.spark.conf.get(_COALESCING).lower() != "true":
             return configured
-        return min(configured, max(1, math.ceil(self._batch_bytes / _SMALL_PARTITION_BYTES)))
+        return min(configured, max(1, self._batch_rows // _SMALL_PARTITION_ROWS))
 
     def _query_options(self, mode: str) -> dict[str, str]:
         on_local_disk = folders.is_on_local_disk(self.spark, self.folder)
@@ -154,7 +156,7 @@ class StreamJob:
         return write_routes, tables
 
     def catch_up(self) -> None:
-        """Wait until all input so far is processed. Outputs that follow others were started later, so go last."""
+        """Wait until all input so far is processed."""
         for query in self.queries.values():
             query.processAllAvailable()
 

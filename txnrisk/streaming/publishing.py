@@ -59,7 +59,7 @@ def replay_transactions(
     batch_rows = batch_rows or max(1, math.ceil(history.count() / _DEFAULT_BATCHES))
     replay = LogReplay(paced_events(history, rows_per_second, start_ms, batch_rows), f"{folder}/replay")
     stream = replay.read_stream(spark)
-    with StreamJob(spark, folder, batch_bytes=replay.batch_bytes) as job:
+    with StreamJob(spark, folder, batch_rows=replay.batch_rows) as job:
         note_size, (sizes,) = job.router(stream, {"batch_sizes": lambda batch: batch.groupBy("batch_no").count()})
         events = job.append("events", stream, note_size)
         replay.play(job.catch_up, stop_after)
