@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import INF, assert_rows, frame, physical_plan, records
-from txnrisk.operators.joins import broadcast_if_small
+from txnrisk.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, look_up
 from txnrisk.operators.latency import latency_summary
 from txnrisk.operators.ordered import SLICE, after, before, cut_into_slices, overall, running
 from txnrisk.operators.percentiles import rank_percentile
@@ -15,7 +15,7 @@ from txnrisk.operators.spans import velocity_bursts
 from txnrisk.operators.throttle import throttle
 from txnrisk.operators.velocity import trailing_activity, with_counts_on_arrival
 from txnrisk.scratch import Scratch
-from txnrisk.session import ALWAYS_SPLIT_SKEW
+from txnrisk.session import session_options
 
 pytestmark = pytest.mark.usefixtures("thin_slices")
 
@@ -129,15 +129,18 @@ def test_throttling_a_flood_in_passes_equals_one_walk(spark, rows_per_pass):
 
 @pytest.mark.parametrize(("limit_bytes", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit_bytes, join):
-    assert join in physical_plan(spark.range(1000).join(broadcast_if_small(spark.range(100), limit_bytes), "id"))
-
-
-def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark):
-    session = spark.newSession()
-    session.conf.unset(ALWAYS_SPLIT_SKEW)
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = session.range(50_000, numPartitions=4).withColumn("key", F.least("id", F.lit(999)))
-    lookup = broadcast_if_small(session.range(1000).toDF("key"), limit_bytes=100)
-    totals = rows.join(lookup, "key").groupBy("key").sum("id")
-    assert len(totals.collect()) == 1000 and "skew=true" in physical_plan(totals)
+    with session_options(spark, {BROADCAST_LIMIT_SETTING: str(limit_bytes)}):
+        assert join in physical_plan(spark.range(1000).join(broadcast_if_small(spark.range(100)), "id"))
+        assert join in physical_plan(look_up(spark.range(1000), spark.range(100), ["id"]))
+
+
+@pytest.mark.parametrize(("how", "total"), [("inner", 49_500), ("left", 50_000), ("left_semi", 49_500)])
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, how, total):
+    rows = spark.range(50_000, numPartitions=32).withColumn("key", F.least("id", F.lit(999)))
+    options = {BROADCAST_LIMIT_SETTING: "100", "spark.sql.adaptive.enabled": "false"}
+    with session_options(spark, {**options, "spark.sql.shuffle.partitions": "16"}):
+        settings = spark.conf.getAll
+        joined = look_up(rows, spark.range(500, 1000).toDF("key"), ["key"], how)
+        per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert spark.conf.getAll == settings
+    assert sum(per_task) == total and max(per_task) < total / 3

@@ -1,20 +1,18 @@
 """Following flagged money through the graph of transfers.
 
 The loops write their state to the shared checkpoint folder, which keeps plans short and lets a lost executor
-cost one step at most. Busy accounts are handled by partial aggregation and by Spark's splitting of skewed joins.
+cost one step at most. Busy accounts are handled by partial aggregation and by salted joins.
 """
 
 import math
-from collections.abc import Iterator
-from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import or_zero
 from txnrisk.operators.alerts import is_flagged
-from txnrisk.operators.joins import broadcast_if_small
+from txnrisk.operators.components import connected_components
+from txnrisk.operators.joins import broadcast_if_small, look_up
 from txnrisk.operators.store import between_accounts
 from txnrisk.scratch import Scratch, materialize
 from txnrisk.session import cached
@@ -27,67 +25,6 @@ _STEPS_PER_SAVE = 5
 _POOL = -1
 
 
-def _lowest_tickets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of a batch of edges, the lowest ticket (draw and node) that those edges alone connect it to."""
-    lower: dict[tuple, tuple] = {}
-
-    def lowest(ticket: tuple) -> tuple:
-        while lower.setdefault(ticket, ticket) != ticket:
-            lower[ticket] = lower[lower[ticket]]
-            ticket = lower[ticket]
-        return ticket
-
-    for batch in batches:
-        lower.clear()
-        for draw_a, a, draw_b, b in zip(*batch.to_pydict().values()):
-            winner, loser = sorted([lowest((draw_a, a)), lowest((draw_b, b))])
-            lower[loser] = winner
-        found = [(ticket[1], *lowest(ticket)) for ticket in lower]
-        yield pa.record_batch([list(column) for column in zip(*found)], ["node", "draw", "leader"])
-
-
-def _leaders(edges: DataFrame, draw_no: int) -> DataFrame:
-    """For each node, one of its component whose random ticket is no higher than its own or any neighbour's.
-
-    Looking past the neighbours within each batch costs no shuffle, and saves the last steps on a small remainder.
-    """
-    draw_a, draw_b = (F.xxhash64(end, F.lit(draw_no)).alias(f"draw_{end}") for end in "ab")
-    return (
-        edges.select(draw_a, "a", draw_b, "b")
-        .mapInArrow(_lowest_tickets, "node string, draw long, leader string")
-        .groupBy("node")
-        .agg(F.min_by("leader", "draw").alias("leader"))
-    )
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    return (
-        edges.join(leaders.toDF("a", "leader_a"), "a")
-        .join(leaders.toDF("b", "leader_b"), "b")
-        .where(F.col("leader_a") != F.col("leader_b"))
-        .select(F.least("leader_a", "leader_b").alias("a"), F.greatest("leader_a", "leader_b").alias("b"))
-        .distinct()
-    )
-
-
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    followed = earlier.join(later.toDF("leader", "final"), "leader", "left")
-    return followed.select("node", F.coalesce("final", "leader").alias("leader"))
-
-
-def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each `node` of the undirected edges (`a`, `b`) with a `leader` that only its component shares.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): the graph shrinks by a constant factor in each
-    step, so even one long chain takes a logarithmic number of steps.
-    """
-    steps: list[DataFrame] = []
-    while not steps or not edges.isEmpty():
-        steps.append(scratch.save(_leaders(edges, len(steps))))
-        edges = scratch.save(_contract(edges, steps[-1]))
-    return reduce(_follow, reversed(steps))
-
-
 def fraud_rings(scores: DataFrame) -> DataFrame:
     """Each account on a flagged transfer with its ring: its smallest name, size and number of alerts."""
     with Scratch(scores.sparkSession) as scratch:
@@ -101,7 +38,7 @@ def fraud_rings(scores: DataFrame) -> DataFrame:
     rings = members.groupBy("leader").agg(
         F.min("node").alias("ring_id"), F.count("*").alias("ring_accounts"), F.sum("alerts").alias("ring_alerts")
     )
-    return members.join(broadcast_if_small(materialize(rings)), "leader").select(
+    return look_up(members, materialize(rings), ["leader"]).select(
         F.col("node").alias("account"), "ring_id", "ring_accounts", "ring_alerts"
     )
 
@@ -156,11 +93,8 @@ def _numbered_accounts(pairs: DataFrame, edges_per_shard: int) -> DataFrame:
 def _account_flows(pairs: DataFrame, accounts: DataFrame, damping: float, pool_shards: int) -> DataFrame:
     """The `share` of each account's risk that goes to each `target`; what it does not pass on joins the pool."""
     targets = accounts.select("account", "node", "shards").toDF("namedest", "target", "target_shards")
-    passed = (
-        pairs.join(accounts, F.col("nameorig") == F.col("account"))
-        .join(targets, "namedest")
-        .withColumn("share", damping * F.col("transfers") / F.col("sent"))
-    )
+    sent = look_up(pairs, accounts.withColumnRenamed("account", "nameorig"), ["nameorig"])
+    passed = look_up(sent, targets, ["namedest"]).withColumn("share", damping * F.col("transfers") / F.col("sent"))
     pooled = accounts.withColumns(
         {
             "target": F.lit(_POOL),

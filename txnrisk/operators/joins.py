@@ -1,23 +1,55 @@
-"""Choosing how to join a lookup table whose size depends on the data."""
+"""Joining a lookup table whose size depends on the data."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.session import ALWAYS_SPLIT_SKEW
+from txnrisk.operators.ordered import fewest_slice_rows
+from txnrisk.session import shuffle_partitions
+
+# The session setting that says how many bytes a broadcast lookup may have.
+BROADCAST_LIMIT_SETTING = "spark.txnrisk.broadcastLimitBytes"
+
+_BROADCAST_LIMIT_BYTES = 64 << 20
+_MOST_HOT_KEYS = 1000
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure `lookup` and tell whether its uncompressed size is within the session's limit."""
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT_BYTES)))
+    return (lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+
 
-BROADCAST_LIMIT_BYTES = 64 << 20
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark `lookup` for broadcast if it fits, and else for a shuffle. Where a key may be hot, use `look_up`.
+
+    Pass a scan or a materialized table, because it is read twice.
+    """
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("merge")
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that deals the `rows` of each hot key over many tasks and copies its `lookup` rows to all.
+
+    The thousand most frequent keys are candidates, so any key left whole has at most a thousandth of the rows.
+    """
+    spark, key = rows.sparkSession, F.xxhash64(*keys)
+    crowded = rows.groupBy(key.alias("key")).count().where(F.col("count") > fewest_slice_rows(spark))
+    hot_keys = [row["key"] for row in crowded.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+    if not hot_keys:
+        return rows.join(lookup.hint("merge"), list(keys), how)
+    salts = F.when(key.isin(hot_keys), shuffle_partitions(spark)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure `lookup` and mark it for broadcast only if its uncompressed size is within the limit.
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join: by broadcast if `lookup` is measured to fit, else by `salted_join`.
 
-    A larger one is joined by a shuffle, in which adaptive execution splits the partitions of hot keys. Unless the
-    session says otherwise, it is then told to do so even where a later step has to shuffle again. Pass a scan or a
-    materialized table: it is read twice, and Spark cannot split a join that feeds directly on an aggregation.
+    Either side may be read twice, so pass scans or materialized tables.
     """
-    size = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= limit_bytes:
-        return F.broadcast(lookup)
-    settings = lookup.sparkSession.conf
-    settings.set(ALWAYS_SPLIT_SKEW, settings.get(ALWAYS_SPLIT_SKEW, "true"))
-    return lookup.hint("merge")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)

@@ -37,9 +37,13 @@ class Slices(NamedTuple):
     in_cut_group: Column | None
 
 
+def fewest_slice_rows(spark: SparkSession) -> int:
+    """The size up to which a group is not worth splitting."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(_SMALL_SLICE_ROWS)))
+
+
 def _slice_count(spark: SparkSession, row_count: int) -> int:
-    fewest_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(_SMALL_SLICE_ROWS)))
-    to_fill_cores = min(4 * core_count(spark), row_count // fewest_rows)
+    to_fill_cores = min(4 * core_count(spark), row_count // fewest_slice_rows(spark))
     return min(_MOST_SLICES, max(to_fill_cores, math.ceil(row_count / _LARGE_SLICE_ROWS)))
 
 
