@@ -1,7 +1,7 @@
 """A linear toxicity classifier on character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
-Spark counts the n-grams of all labelled texts. The most telling ones become features, each worth its log-count
-ratio where it is present, and a logistic regression weighs them.
+Spark counts the n-grams of all labelled texts. The most telling ones become features, each worth its damped count
+times its log-count ratio, and a logistic regression in which both classes weigh the same combines them.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,18 +16,23 @@ from txnrisk.llm.corpus import Corpus, draw, with_labels
 from txnrisk.llm.texts import code_points, each_text, hashed_ngrams
 from txnrisk.scratch import Scratch
 
-NGRAM_ORDERS = range(3, 6)
+NGRAM_ORDERS = range(3, 7)
 THRESHOLD = 0.5
 
 _HASH_BITS = 21
 # A bucket past those of the n-grams, which every text has and which so counts the texts.
 _EVERY_TEXT = 1 << _HASH_BITS
+# Per class and bucket: the texts that have it, those that have it more than once, and the sum of its levels.
+_TALLIES = [f"{label}_{tally}" for label in ("benign", "toxic") for tally in ("once", "again", "levels")]
+_LEVELS_PER_DOUBLING = 4
 # The G statistic that one n-gram in a thousand reaches by chance.
 _LEAST_EVIDENCE = 10.83
+_BIAS_PENALTY = 0.01
+_MOST_NEWTON_STEPS = 50
 
 
 class ToxicityModel(NamedTuple):
-    """The hash `buckets` of the chosen n-grams, what each adds to the log-odds where present, and the `bias`."""
+    """The hash `buckets` of the chosen n-grams, what each adds to the log-odds per level, and the `bias`."""
 
     buckets: np.ndarray
     weights: np.ndarray
@@ -38,51 +43,73 @@ def _ngrams(text: str) -> Iterator[np.ndarray]:
     return hashed_ngrams(code_points(text), NGRAM_ORDERS, _HASH_BITS)
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's benign and toxic texts each bucket occurs."""
-    counts = np.zeros((2, _EVERY_TEXT + 1), np.int32)
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """Counts on a logarithmic scale, as whole numbers so that their sums do not depend on the order of adding."""
+    return np.rint(_LEVELS_PER_DOUBLING * np.log2(1 + counts, dtype=np.float32)).astype(np.uint8)
+
+
+def _tally_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tallies = np.zeros((2, 3, _EVERY_TEXT + 1), np.int32)
     for batch in batches:
         for label, text in zip(batch["label"].to_numpy(), each_text(batch["text"])):
-            counts[label][np.concatenate([[_EVERY_TEXT], *_ngrams(text)])] += 1
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch([seen, *counts[:, seen]], ["bucket", "benign", "toxic"])
+            hashes = np.concatenate([[_EVERY_TEXT], *_ngrams(text)], dtype=np.int32)
+            buckets, counts = np.unique(hashes, return_counts=True)
+            once, again, levels = tallies[label]
+            once[buckets] += 1
+            again[buckets[counts > 1]] += 1
+            levels[buckets] += _levels(counts)
+    columns = tallies.reshape(len(_TALLIES), -1)
+    for seen in np.array_split(np.flatnonzero(columns.any(axis=0)), 8):
+        yield pa.record_batch([seen, *columns[:, seen]], ["bucket", *_TALLIES])
 
 
-def _evidence(benign_texts: int, toxic_texts: int) -> Column:
-    """The G statistic against the idea that a bucket is as common in toxic texts as in benign ones."""
+def _evidence(tally: str, benign_texts: int, toxic_texts: int) -> Column:
+    """The G statistic against the idea that a tally is as common among toxic texts as among benign ones."""
 
-    def log_likelihood(present: Column, texts: int) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / texts)).otherwise(0.0) for part in (present, texts - present))
+    def log_likelihood(found: Column, texts: int) -> Column:
+        return sum(F.when(part > 0, part * F.log(part / texts)).otherwise(0.0) for part in (found, texts - found))
 
-    benign, toxic = F.col("benign"), F.col("toxic")
+    benign, toxic = F.col(f"benign_{tally}"), F.col(f"toxic_{tally}")
     apart = log_likelihood(benign, benign_texts) + log_likelihood(toxic, toxic_texts)
     return 2 * (apart - log_likelihood(benign + toxic, benign_texts + toxic_texts))
 
 
-def _feature_finder(buckets: np.ndarray) -> Callable[[str], np.ndarray]:
-    """A function that tells which of `buckets` a text has."""
+def _telling_ngrams(ngrams: DataFrame, class_sizes: tuple[int, int], count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to `count` buckets that tell the classes apart best, and their smoothed log-count ratios."""
+    benign, toxic = F.col("benign_levels") + _LEVELS_PER_DOUBLING, F.col("toxic_levels") + _LEVELS_PER_DOUBLING
+    benign_total, toxic_total = ngrams.select(F.sum(benign), F.sum(toxic)).first()
+    chosen = (
+        ngrams.withColumn("evidence", F.greatest(_evidence("once", *class_sizes), _evidence("again", *class_sizes)))
+        .where(F.col("evidence") >= _LEAST_EVIDENCE)
+        .orderBy(F.desc("evidence"), "bucket")
+        .select("bucket", F.log(toxic / toxic_total) - F.log(benign / benign_total))
+        .take(count)
+    )
+    return np.array([bucket for bucket, _ in chosen], int), np.array([ratio for _, ratio in chosen], np.float32)
+
+
+def _level_finder(buckets: np.ndarray) -> Callable[[str], np.ndarray]:
+    """A function that gives a text's level in each of `buckets`."""
     feature_of = np.full(_EVERY_TEXT, len(buckets), np.min_scalar_type(len(buckets)))
     feature_of[buckets] = np.arange(len(buckets))
 
     def find(text: str) -> np.ndarray:
-        present = np.zeros(len(buckets) + 1, bool)
-        for hashes in _ngrams(text):
-            present[feature_of[hashes]] = True
-        return present[:-1]
+        features = np.concatenate([feature_of.take(hashes) for hashes in _ngrams(text)])
+        return _levels(np.bincount(features[features < len(buckets)], minlength=len(buckets)))
 
     return find
 
 
 def _sample(labelled: DataFrame, buckets: np.ndarray, share: float, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
     @F.arrow_udf("binary")
-    def features(texts: pa.Array) -> pa.Array:
-        find = _feature_finder(buckets)
-        return pa.array([np.packbits(find(text)).tobytes() for text in each_text(texts)], pa.binary())
+    def levels(texts: pa.Array) -> pa.Array:
+        find = _level_finder(buckets)
+        return pa.array([find(text).tobytes() for text in each_text(texts)], pa.binary())
 
     drawn = labelled.withColumn("draw", draw("doc_id", "text")).where(F.col("draw") < share)
-    rows = sorted(drawn.select("draw", "label", features("text")).orderBy("draw").take(max_rows))
-    packed = np.frombuffer(b"".join(row[2] for row in rows), np.uint8).reshape(len(rows), (len(buckets) + 7) // 8)
-    return np.unpackbits(packed, axis=1, count=len(buckets)), np.array([row[1] for row in rows])
+    rows = sorted(drawn.select("draw", "label", levels("text").alias("levels")).orderBy("draw").take(max_rows))
+    found = np.frombuffer(b"".join(row["levels"] for row in rows), np.uint8).reshape(len(rows), len(buckets))
+    return found, np.array([row["label"] for row in rows], int)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -90,18 +117,19 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights, bias last, of an L2-penalised logistic regression, by Newton steps that are halved until they help."""
+    """The weights, bias last, of a class-balanced logistic regression with an L2 penalty, by damped Newton steps."""
     inputs = np.column_stack([inputs, np.ones(len(inputs), np.float32)])
-    penalties = np.append(np.full(inputs.shape[1] - 1, penalty), 0.01)
+    balance = (len(labels) / 2 / np.bincount(labels)[labels]).astype(np.float32)
+    penalties = np.append(np.full(inputs.shape[1] - 1, penalty), _BIAS_PENALTY)
     weights = np.zeros(inputs.shape[1], np.float32)
 
     def loss(trial: np.ndarray) -> float:
-        return np.logaddexp(0, (inputs @ trial) * (1.0 - 2 * labels)).sum() + penalties @ trial**2 / 2
+        return balance @ np.logaddexp(0, (inputs @ trial) * (1.0 - 2 * labels)) + penalties @ trial**2 / 2
 
-    for _ in range(50):
+    for _ in range(_MOST_NEWTON_STEPS):
         chances = _logistic(inputs @ weights)
-        gradient = inputs.T @ (chances - labels).astype(np.float32) + penalties * weights
-        scaled = inputs * np.sqrt(chances * (1 - chances))[:, None]
+        gradient = inputs.T @ (balance * (chances - labels)).astype(np.float32) + penalties * weights
+        scaled = inputs * np.sqrt(balance * np.maximum(chances * (1 - chances), 1e-9))[:, None]
         step = np.linalg.solve(scaled.T @ scaled + np.diag(penalties), gradient).astype(np.float32)
         while loss(weights - step) > loss(weights):
             step /= 2
@@ -122,23 +150,21 @@ def train_toxicity(
     """
     with Scratch(docs.sparkSession) as scratch:
         labelled = with_labels(docs.select("doc_id", "text"), labels, "toxic", scratch)
-        counts = scratch.save(
+        tallies = scratch.save(
             labelled.select("label", "text")
-            .mapInArrow(_count_ngrams, "bucket long, benign int, toxic int")
+            .mapInArrow(_tally_ngrams, ", ".join(["bucket long", *(f"{name} int" for name in _TALLIES)]))
             .groupBy("bucket")
-            .agg(F.sum("benign").alias("benign"), F.sum("toxic").alias("toxic"))
+            .agg(*(F.sum(name).alias(name) for name in _TALLIES))
         )
-        _, benign_texts, toxic_texts = counts.where(F.col("bucket") == _EVERY_TEXT).first() or (None, 0, 0)
-        ngrams = counts.where(F.col("bucket") < _EVERY_TEXT).withColumn("evidence", _evidence(benign_texts, toxic_texts))
-        chosen = ngrams.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "bucket").take(max_features)
-        if not chosen:
-            return ToxicityModel(np.zeros(0, int), np.zeros(0), float(np.log((toxic_texts + 1) / (benign_texts + 2))))
-        buckets, benign, toxic, _ = map(np.array, zip(*chosen))
-        benign_total, toxic_total = ngrams.select(F.sum(F.col("benign") + 1), F.sum(F.col("toxic") + 1)).first()
-        present, targets = _sample(labelled, buckets, max_fit_rows / (benign_texts + toxic_texts), max_fit_rows)
-    ratios = np.log((toxic + 1) / toxic_total) - np.log((benign + 1) / benign_total)
-    weights = _fit_logistic(present * ratios.astype(np.float32), targets, penalty)
-    return ToxicityModel(buckets, weights[:-1] * ratios, float(weights[-1]))
+        is_ngram = F.col("bucket") < _EVERY_TEXT
+        benign, toxic = tallies.where(~is_ngram).select("benign_once", "toxic_once").first() or (0, 0)
+        buckets, ratios = _telling_ngrams(tallies.where(is_ngram), (benign, toxic), max_features)
+        if not len(buckets):
+            return ToxicityModel(buckets, np.zeros(0), float(np.log((toxic + 1) / (benign + 2))))
+        levels, targets = _sample(labelled, buckets, max_fit_rows / (benign + toxic), max_fit_rows)
+    scales = ratios / _LEVELS_PER_DOUBLING
+    weights = _fit_logistic(levels * scales, targets, penalty)
+    return ToxicityModel(buckets, weights[:-1] * scales, float(weights[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -149,8 +175,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        find = _feature_finder(model.buckets)
-        return pa.array(_logistic(np.array([model.weights[find(text)].sum() for text in each_text(texts)]) + model.bias))
+        find = _level_finder(model.buckets)
+        return pa.array(_logistic(np.array([model.weights @ find(text) for text in each_text(texts)]) + model.bias))
 
     corpus = Corpus(docs)
     # Marked so that Spark does not run the function a second time for a filter on its result.
