@@ -40,9 +40,11 @@ def test_held_out_insults_are_found_anywhere_in_a_text(spark, max_fit_rows):
     model = train_toxicity(docs, toxic_labels(spark, labels), max_fit_rows=max_fit_rows)
 
     found = results(score_toxicity(docs, model), "doc_id", "score", "predicted")
-    assert len(found) == docs.count() and all(0 <= score <= 1 and verdict == (score >= 0.5) for _, score, verdict in found)
+    assert len(found) == docs.count()
+    assert all(0 <= score <= 1 and verdict == (score >= 0.5) for _, score, verdict in found)
     verdicts = {doc_id: verdict for doc_id, _, verdict in found}
-    assert [doc_id for doc_id in [*range(400, 500), 600, 601, 9001, 9002] if verdicts[doc_id]] == [*range(400, 500, 4), 600]
+    held_out = [*range(400, 500), 600, 601, 9001, 9002]
+    assert [doc_id for doc_id in held_out if verdicts[doc_id]] == [*range(400, 500, 4), 600]
 
 
 @pytest.mark.parametrize(("labels", "verdict"), [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 1), (2, 1)], 1)])

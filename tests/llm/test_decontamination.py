@@ -14,7 +14,8 @@ from txnrisk.session import session_options
 COLUMNS = ("doc_id", "n_words", "n_hit", "hit_spans", "item_ids", "contaminated")
 # Made-up benchmark items.
 LONG, EXACT = prose(1, 30), prose(2, 13)
-ITEMS = [(2, LONG), (10, LONG), (2, LONG), (3, EXACT), (4, "Zed, zed?"), (5, "Ünique"), (6, None), (7, "?!"), (None, "qq")]
+ITEMS = [(2, LONG), (10, LONG), (2, LONG), (3, EXACT), (4, "Zed, zed?"), (5, "Ünique")]
+ITEMS += [(6, None), (7, "?!"), (None, "qq")]
 
 
 def normal_words(text):
@@ -43,7 +44,8 @@ def planted():
     rng, words = random.Random(0), LONG.split()
     passages = [LONG, EXACT, EXACT.title().replace(" ", "_-\n"), "ZED zed (zed)", "zed", "Ünique", "ünique", "QQ"]
     passages += [" ".join(words[5:18]), " ".join(words[5:17]), " ".join([*words[:15], "other", *words[16:]])]
-    texts = [" ".join(rng.sample([*rng.sample(passages, 2), prose(seed, rng.choice([0, 20, 600]))], 3)) for seed in range(10, 90)]
+    fillers = (prose(seed, rng.choice([0, 20, 600])) for seed in range(10, 90))
+    texts = [" ".join(rng.sample([*rng.sample(passages, 2), filler], 3)) for filler in fillers]
     at_the_limit = [f"{EXACT} {prose(5, 247)}", f"{EXACT} {prose(5, 248)}", f"{prose(6, 200_000)} {LONG}"]
     return with_odd_rows(list(enumerate([*texts, *at_the_limit])))
 
@@ -65,4 +67,5 @@ def test_contaminated_documents_go_and_stray_passages_are_cut(spark):
 
 def test_an_empty_benchmark_hits_nothing(spark):
     rows = with_odd_rows([(1, LONG), (2, EXACT)])
-    assert results(find_contamination(documents(spark, rows), benchmark(spark, [])), *COLUMNS) == ordered(brute_force(rows, []))
+    found = find_contamination(documents(spark, rows), benchmark(spark, []))
+    assert results(found, *COLUMNS) == ordered(brute_force(rows, []))

@@ -47,10 +47,11 @@ def odd_documents(spark, rows=ROWS):
 
 
 def write_folder(spark, folder: Path, rows) -> str:
+    labels = [(row[0], 1, at % 2) for at, row in enumerate(rows)]
     tables = {
         "documents": odd_documents(spark, rows),
         "pages": frame(spark, "page_id long, url string, html string", [(doc_id, None, text) for doc_id, text in rows]),
-        "labels": frame(spark, "doc_id long, quality int, toxic int", [(row[0], 1, at % 2) for at, row in enumerate(rows)]),
+        "labels": frame(spark, "doc_id long, quality int, toxic int", labels),
         "benchmark": frame(spark, "item_id long, text string", [(1, ITEM), (None, None)] if rows else []),
     }
     for name, table in tables.items():
@@ -97,10 +98,12 @@ def test_the_exact_jobs_equal_brute_force_on_the_sample(spark, data_dir):
         (doc_id, *test_quality.base_signals(text)) for doc_id, text in rows
     )
     assert tuples(jobs.substring_dedup(spark, data_dir)) == ordered(
-        (doc_id, words, removed, sha256(" ".join(kept))) for doc_id, kept, words, removed, _ in test_substring_dedup.brute_force(rows)
+        (doc_id, words, removed, sha256(" ".join(kept)))
+        for doc_id, kept, words, removed, _ in test_substring_dedup.brute_force(rows)
     )
     assert tuples(jobs.simhash_groups(spark, data_dir)) == ordered(
-        (row[0], f"{value % 2**64:016x}", rows[first][0]) for row, value, first in zip(rows, prints, test_simhash.first_of_group(prints))
+        (row[0], f"{value % 2**64:016x}", rows[first][0])
+        for row, value, first in zip(rows, prints, test_simhash.first_of_group(prints))
     )
     assert tuples(jobs.benchmark_contamination(spark, data_dir)) == ordered(
         (doc_id, words, hit, len(ids), sha256(",".join(sorted(map(str, ids)))), contaminated)

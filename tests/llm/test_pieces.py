@@ -13,7 +13,8 @@ from txnrisk.llm.jobs import PIECE_MODEL
 from txnrisk.llm.piece_lattice import PieceLattice, best_states, max_plus_product
 from txnrisk.llm.pieces import decode_pieces, encode_pieces
 
-RUNS = [" " * 300, "a" * 257, "=" * 301, "ab" * 150, "internationalization" * 20, "漢字🙂\U000e0041" * 60, "\n" * 100]
+RUNS = [" " * 300, "a" * 257, "=" * 301, "ab" * 150, "internationalization" * 20, "\n" * 100]
+RUNS += ["漢字🙂\U000e0041" * 60]
 
 
 def mixtures(parts, count):
@@ -44,14 +45,15 @@ def unigram_model(scores):
 def test_a_scan_reproduces_byte_pair_encoding_wherever_the_cuts_fall(chunk_chars):
     model = tokenizer_file(PIECE_MODEL).read_bytes()
     lattice, whole = PieceLattice(model), SentencePieceProcessor(model_proto=model)
-    for text in [*RUNS, *mixtures([" ", "   ", "the", "re", "tion", "e", "s", "é", "--", "1", "\n", "🙂", "▁"], 40)]:
+    parts = [" ", "   ", "the", "re", "tion", "e", "s", "é", "--", "1", "\n", "🙂", "▁"]
+    for text in [*RUNS, *mixtures(parts, 40)]:
         assert by_scan(lattice, text, chunk_chars) == whole.encode(text)
 
 
 @pytest.mark.parametrize("chunk_chars", [8, 9, 40])
 def test_a_scan_finds_the_best_unigram_segmentation(chunk_chars):
-    rng = random.Random(1)
-    model = unigram_model({text: -rng.uniform(2, 6) for text in ["▁", "a", "b", "ab", "ba", "aa", "aba", "▁b", "bbab", "ac"]})
+    rng, pieces = random.Random(1), ["▁", "a", "b", "ab", "ba", "aa", "aba", "▁b", "bbab", "ac"]
+    model = unigram_model({text: -rng.uniform(2, 6) for text in pieces})
     lattice, whole = PieceLattice(model), SentencePieceProcessor(model_proto=model)
     for text in ["ab" * 100 + "a", " " * 50, "?" * 50, *mixtures("aaaabbbb c?", 60)]:
         found, expected = by_scan(lattice, text, chunk_chars), whole.encode(text)

@@ -43,7 +43,7 @@ def test_junk_goes_in_the_strata_whose_labels_can_certify_cutoffs(spark, either_
     spoilers = [str.upper, lambda text: text.replace(" ", "### "), lambda text: text.replace(" ", " | ")]
     strata = ["big"] * 400 + [None] * 400 + ["small"] * 30
     is_junk = [doc_id % 10 == 0 for doc_id in range(len(strata))]
-    texts = [spoilers[doc_id % 3](prose(doc_id, 120)) if junk else prose(doc_id, 120) for doc_id, junk in enumerate(is_junk)]
+    texts = [(spoilers[doc_id % 3] if junk else str)(prose(doc_id, 120)) for doc_id, junk in enumerate(is_junk)]
     copies = [(5000 + number, texts[-1], "small") for number in range(300)]
     docs = documents(spark, [*zip(range(len(strata)), texts, strata), *copies], ", lang string")
     known = [(doc_id, int(not junk)) for doc_id, junk in enumerate(is_junk) if doc_id % 7]

@@ -12,7 +12,7 @@ from txnrisk.llm.files import tokenizer_file
 from txnrisk.llm.jobs import BYTE_VOCABULARY
 from txnrisk.llm.permutation import FeistelPermutation
 
-ROWS = with_odd_rows([*((doc_id, prose(doc_id, 7 * doc_id)) for doc_id in range(1, 30)), (30, "it's <|endoftext|>  \n 12")])
+ROWS = with_odd_rows([*((no, prose(no, 7 * no)) for no in range(1, 30)), (30, "it's <|endoftext|>  \n 12")])
 
 
 def tokenizer():
@@ -41,13 +41,15 @@ def test_unshuffled_shards_are_the_tokenized_corpus(spark, tmp_path, either_join
     assert [tokens[row["start"] : row["start"] + row["n_tokens"]] for row in places] == expected
     assert layout.n_tokens == sum(map(len, expected)) and set(tokens[layout.n_tokens :]) == {layout.end_id}
     digests = {file.name: hashlib.sha256(file.read_bytes()).hexdigest() for file in tmp_path.glob("*.bin")}
-    assert dict(spark.read.parquet(f"{tmp_path}/manifest").select("file", "sha256").collect()) == digests and len(digests) > 2
+    assert dict(spark.read.parquet(f"{tmp_path}/manifest").select("file", "sha256").collect()) == digests
+    assert len(digests) > 2
 
 
 def test_the_order_follows_the_key_and_not_the_partitioning(spark, tmp_path):
     docs = documents(spark, ROWS)
     runs = {"a": (docs, "first"), "b": (docs.repartition(7, "text"), "first"), "c": (docs, "second")}
-    a, b, c = (stored(tmp_path / name, write(rows, tmp_path / name, key)).tolist() for name, (rows, key) in runs.items())
+    layouts = {name: write(rows, tmp_path / name, key) for name, (rows, key) in runs.items()}
+    a, b, c = (stored(tmp_path / name, layout).tolist() for name, layout in layouts.items())
     assert a == b != c and sorted(a) == sorted(c)
     with pytest.raises(FileExistsError):
         write(docs, tmp_path / "a")

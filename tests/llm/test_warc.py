@@ -19,7 +19,7 @@ PAGES = [
     *((page_id, f"https://example.org/{page_id}", prose(page_id, 40)) for page_id in range(20, 60)),
     *((page_id, "https://example.org/same", COMMON) for page_id in (7, 3, 3, 3, None, *range(100, 130))),
     *((page_id, None, html) for page_id, html in [(1, None), (2, ""), (2, ""), (4, FRAMING), (4, prose(2, 500_000))]),
-    *((page_id, "https://example.org/é\r\nWARC-Type: x", html) for page_id in (5, 6) for html in ("é" * 50, "x" * 99)),
+    *((no, "https://example.org/é\r\nWARC-Type: x", html) for no in (5, 6) for html in ("é" * 50, "x" * 99)),
 ]
 
 
@@ -34,8 +34,8 @@ def expected_records(pages):
 
 
 def described(records):
-    digest = F.sha2("payload", 256)
-    return ordered(map(tuple, records.select("page_id", F.length("payload"), digest, "record_type", "refers_to").collect()))
+    found = records.select("page_id", F.length("payload"), F.sha2("payload", 256), "record_type", "refers_to")
+    return ordered(map(tuple, found.collect()))
 
 
 def archive(spark, folder, **options):
@@ -53,7 +53,8 @@ def test_every_page_comes_back_and_each_large_payload_is_stored_once(spark, tmp_
 def test_a_selection_resolves_revisits_whose_response_is_not_selected(spark, tmp_path):
     index = archive(spark, tmp_path)
     selected = index.where(F.col("page_id").isin(25, 101))
-    assert described(warc.read_pages(selected, index)) == ordered(row for row in expected_records(PAGES) if row[0] in (25, 101))
+    expected = (row for row in expected_records(PAGES) if row[0] in (25, 101))
+    assert described(warc.read_pages(selected, index)) == ordered(expected)
     with pytest.raises(FileExistsError):
         archive(spark, tmp_path)
 

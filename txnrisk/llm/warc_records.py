@@ -67,7 +67,8 @@ def decode_record(member: bytes) -> dict:
     record |= {column: int(record[column]) for column in ("page_id", "refers_to") if record[column]}
     if record["record_type"] == REVISIT:
         algorithm, _, digest = headers.get("warc-payload-digest", "").partition(":")
-        return record | {"payload": None, "payload_digest": digest if (algorithm, len(digest)) == ("sha256", 64) else None}
+        is_usable = algorithm == "sha256" and len(digest) == 64
+        return record | {"payload": None, "payload_digest": digest if is_usable else None}
     payload = rest[: int(headers["content-length"])]
     if headers.get("content-type", "").startswith("application/http"):
         payload = payload.partition(_BLANK_LINE)[2]
