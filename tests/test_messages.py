@@ -42,6 +42,10 @@ MALFORMED = [
     '{"type": "raw\nline feed"}',
     '{"step": 1}]}',
     '{"step": 1},{"end_of_payload":true}]}',
+    '{}],"items":[{"event_id":"x","amount":5}',
+    '{"amount":+INF}',
+    '{"amount":-INF}',
+    '{"other":[+Infinity],"type":"\\""}',
 ]
 
 # Payload, field, and the value that it decodes to.
@@ -65,6 +69,14 @@ FIELDS = [
     ('{"amount": 3}', "amount", 3.0),
     ('{"amount": 1.25E7}', "amount", 1.25e7),
     ('{"amount": "2.5"}', "amount", None),
+    ('{"amount":2.5,"amount":"2.5"}', "amount", None),
+    ('{"step":3,"step":"3"}', "step", None),
+    ('{"amount":"+INF"}', "amount", None),
+    ('{"amount":"-INF"}', "amount", None),
+    ('{"amount":"Infinity"}', "amount", INF),
+    ('{"amount":Infinity,"type":"a \\" -INF \\\\"}', "amount", INF),
+    ('{"amount":1e999}', "amount", INF),
+    ('{"step":"x","type":"' + '\\n\\"' * 50_000 + '","amount":2}', "amount", 2.0),
     ('{"amount": true}', "amount", None),
     ('{"amount": NaN}', "amount", NAN),
     ('{"amount": "NaN", "step": "x"}', "amount", NAN),

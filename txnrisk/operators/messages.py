@@ -1,13 +1,14 @@
 """JSON messages to typed rows and back, for tables and streams alike."""
 
+import math
 import secrets
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DoubleType, NumericType, StringType, StructField, StructType, TimestampType
 
 from txnrisk.functions.features import encode_type
 from txnrisk.functions.numbers import is_finite
@@ -15,8 +16,12 @@ from txnrisk.operators.events import is_filled, with_event_time
 from txnrisk.schemas import ALERT, MONEY_COLUMNS, PUBLISHED_TRANSACTION, TRANSACTION, wire_name
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
-# Random, so that no payload can forge it.
-_END_MARK = f"end_{secrets.token_hex(6)}"
+# Random, so that no payload can forge them.
+_ITEMS, _END_MARK = f"items_{secrets.token_hex(6)}", f"end_{secrets.token_hex(6)}"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_QUOTED = "q"
+# Spark's parser takes these for infinities too, quoted or not.
+_ODD_INFINITIES = ("INF", "+Infinity")
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _ALERT_JSON = {
     "ignoreNullFields": "true",
@@ -36,19 +41,29 @@ def _parse_in_envelope(payload: Column, schema: StructType) -> Column:
     for field in schema:
         as_text = isinstance(field.dataType, TimestampType)
         item.add(wire_name(field.name), StringType() if as_text else field.dataType)
-    envelope = StructType().add("items", ArrayType(item.add(_END_MARK, "boolean"))).add("flawed", "string")
-    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    envelope = StructType().add(_ITEMS, ArrayType(item.add(_END_MARK, "boolean"))).add("flawed", "string")
+    wrapped = F.concat(F.lit(f'{{"{_ITEMS}":['), payload, F.lit(f',{{"{_END_MARK}":true}}]}}'))
     return F.from_json(wrapped, envelope, _STRICT_JSON)
 
 
+def _has_odd_infinity(text: Column) -> Column:
+    return reduce(or_, map(text.contains, _ODD_INFINITIES))
+
+
+def _spellings(payload: Column, schema: StructType) -> Column:
+    """The last value of each key as text. Keys and quoted values have `_QUOTED` in front."""
+    as_text = StructType([StructField(_QUOTED + wire_name(name), StringType()) for name in schema.names])
+    return F.from_json(F.regexp_replace(payload, _STRING, f'"{_QUOTED}$1"'), as_text)
+
+
 def _field_value(field: StructField, parsed: Column, spelled: Column) -> Column:
     key = wire_name(field.name)
     if isinstance(field.dataType, TimestampType):
         return F.when(parsed[key].rlike(_INSTANT), parsed[key].try_cast("timestamp"))
     if isinstance(field.dataType, NumericType):
         # Of a repeated key the last value counts, but if that one is mistyped Spark keeps an earlier one.
-        last = F.btrim(spelled[key], F.lit('"')).try_cast(field.dataType)
-        return F.when(spelled.isNull() | (last == parsed[key]), parsed[key])
+        last = F.regexp_replace(spelled[_QUOTED + key], f'^[{_QUOTED}"](NaN|-?Infinity)"?$', "$1")
+        return F.when(spelled.isNull() | (last.try_cast(field.dataType) == parsed[key]), parsed[key])
     return parsed[key]
 
 
@@ -58,16 +73,19 @@ def decode_payloads(messages: DataFrame, schema: StructType) -> DataFrame:
     A payload is malformed unless it is one complete JSON object; then all its fields are null. Otherwise a
     missing or mistyped key makes only its own field null, and unknown keys are ignored.
     """
-    payload, items = F.col("payload"), F.col("_envelope.items")
-    whole = (F.size(items) == 2) & F.get(items, 1)[_END_MARK]
-    as_text = StructType([StructField(wire_name(name), StringType()) for name in schema.names])
+    payload, items = F.col("payload"), F.col("_envelope")[_ITEMS]
+    has_odd_token = _has_odd_infinity(payload) & _has_odd_infinity(F.regexp_replace(payload, _STRING, ""))
+    whole = (F.size(items) == 2) & F.get(items, 1)[_END_MARK] & ~has_odd_token
+    doubles = (F.get(items, 0)[wire_name(field.name)] for field in schema if isinstance(field.dataType, DoubleType))
+    # Only these rare payloads are parsed a second time.
+    is_doubtful = reduce(or_, (F.abs(value) == math.inf for value in doubles), F.col("_envelope.flawed").isNotNull())
     return (
         # Coming from a generator, the envelope is parsed once instead of again in every later filter.
         messages.withColumn("_envelope", F.explode(F.array(_parse_in_envelope(payload, schema))))
         .withColumns(
             {
                 "_parsed": F.when(whole, F.get(items, 0)),
-                "_spelled": F.when(F.col("_envelope.flawed").isNotNull(), F.from_json(payload, as_text)),
+                "_spelled": F.when(whole & is_doubtful, _spellings(payload, schema)),
             }
         )
         .select(
