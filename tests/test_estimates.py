@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.support import T0, assert_same, frame, instant, pairwise_auc, records, run_sql, write_tables
 from txnrisk.functions.features import MODEL_INPUTS
-from txnrisk.model.calibration import fit_calibration, load_calibration
+from txnrisk.model.calibration import fit_calibration, load_calibration, pooled_steps
 from txnrisk.model.summaries import SUMMARY_POINTS, cumulative_auc, hourly_summaries
 from txnrisk.operators.accounts import heavy_accounts
 from txnrisk.operators.features import input_table
 from txnrisk.plans import accounts, features, latency, quality, quality_sql, windows, windows_sql
+from txnrisk.plans.common_sql import STORED_SCORES, UNIQUE_EVENTS
 from txnrisk.scratch import materialize
 from txnrisk.sources.tables import read_table
 from txnrisk.streaming.activity import active_accounts
@@ -121,7 +122,20 @@ def assert_isotonic(mapped):
 
 
 def test_calibration_is_the_closest_rising_mapping(spark, folder):
-    assert_isotonic(quality.calibrate_scores(spark, folder))
+    mapped = quality.calibrate_scores(spark, folder)
+    counts = f"""SELECT fraud_score, count(*) AS txn_count, sum(isfraud)::BIGINT AS fraud_count
+        FROM {STORED_SCORES} JOIN {UNIQUE_EVENTS} USING (event_id) WHERE isfraud IN (0, 1) GROUP BY 1"""
+    assert_same(mapped.drop("probability"), run_sql(counts, folder))
+    assert_isotonic(mapped)
+
+
+def test_only_the_final_steps_leave_the_pooling_rounds(spark, thin_slices):
+    rng = Random(0)
+    rows = [(no / 2000, 3, sum(rng.random() < no / 2000 for _ in range(3))) for no in range(2000)]
+    counts = frame(spark, "fraud_score double, txn_count long, fraud_count long", rows)
+    mapped = fit_calibration(counts).transform(counts)
+    assert_isotonic(mapped)
+    assert pooled_steps(counts).count() == mapped.select(F.round("probability", 12)).distinct().count() < 100
 
 
 def test_calibration_does_not_depend_on_partitions_and_can_be_reloaded(spark, data_dir, tmp_path):
@@ -147,3 +161,14 @@ def test_a_sudden_spree_is_more_unusual_than_a_busy_shop(spark, tmp_path):
     assert [row["nameorig"] for row in rows[:4]] == ["C7"] * 4
     scores = [row["anomaly_score"] for row in rows]
     assert np.isfinite(scores).all() and scores == sorted(scores, reverse=True)
+
+
+def test_a_sum_that_overflows_blinds_no_other_score(spark, tmp_path):
+    usual = [(f"C{no % 40}", no * 20_000, 50.0) for no in range(400)]
+    events = [
+        {"event_id": f"e{no}", "msg_offset": no, "nameorig": name, "timestamp_ms": ms, "amount": amount}
+        for no, (name, ms, amount) in enumerate([*usual, ("huge", 0, 1e308), ("huge", 1, 1e308)])
+    ]
+    rows = records(windows.unusual_account_windows(spark, write_tables(tmp_path, txn_events=events)))
+    assert np.isfinite([row["anomaly_score"] for row in rows]).all()
+    assert [row["nameorig"] for row in rows if row["anomaly_rank"] == 1] == ["huge"]

@@ -8,7 +8,8 @@ is seen once by everyone's.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.joins import broadcast_if_small
+from txnrisk.functions.features import bounded
+from txnrisk.operators.joins import look_up
 from txnrisk.operators.ordered import number_rows
 from txnrisk.operators.spans import with_sender_and_time
 from txnrisk.operators.windows import both_window_kinds
@@ -24,7 +25,8 @@ _LEAST_VARIANCE = 0.01
 
 
 def _level(trait: str) -> Column:
-    return F.log1p(F.greatest(F.col(trait), F.lit(0)))
+    """Always finite, because one sum that overflowed would otherwise spoil the typical sender for everyone."""
+    return F.log1p(bounded(F.greatest(F.col(trait), F.lit(0.0))))
 
 
 def window_traits(events: DataFrame, windows: WindowSettings = WindowSettings()) -> DataFrame:
@@ -65,7 +67,7 @@ def rank_unusual_windows(traits: DataFrame, habits: DataFrame) -> DataFrame:
     excesses = [F.col(f"{trait}_excess") for trait in TRAITS]
     largest = F.greatest(*(F.struct(e.alias("excess"), F.lit(t).alias("trait")) for e, t in zip(excesses, TRAITS)))
     scored = (
-        traits.join(broadcast_if_small(habits), ["window_kind", "nameorig"])
+        look_up(traits, habits, ["window_kind", "nameorig"])
         .join(F.broadcast(typical), "window_kind")
         .withColumns({f"{trait}_excess": _excess(trait) for trait in TRAITS})
         .select(

@@ -1,27 +1,71 @@
 """Turning scores into real fraud probabilities, which class weighting has distorted."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from txnrisk.operators.ordered import SLICE, cut_into_slices
+from txnrisk.scratch import Scratch
 from txnrisk.sinks.snapshots import Snapshots
 
+MAX_STEPS = 1_000_000
+
+_RANGES_PER_POOL = 16
+_STEP = (
+    StructType()
+    .add(SLICE, "integer")
+    .add("low", "double")
+    .add("high", "double")
+    .add("txn_count", "long")
+    .add("fraud_count", "long")
+)
+
 
 def counts_per_score(pairs: DataFrame) -> DataFrame:
     """Per distinct `fraud_score`: its labelled rows and how many of them are frauds."""
     return pairs.groupBy("fraud_score").agg(F.count("*").alias("txn_count"), F.sum("isfraud").alias("fraud_count"))
 
 
+def _pool_range(steps: pa.Table) -> pa.Table:
+    """Pool neighbouring steps of one range of scores until their fraud rates strictly rise."""
+    ordered = steps.sort_by("low")
+    ranges, low, high, rows, frauds = (ordered[name].to_numpy() for name in _STEP.names)
+    while len(starts := np.flatnonzero(np.diff(frauds / rows, prepend=-1) > 0)) < len(rows):
+        ranges, low, high = ranges[starts], low[starts], np.maximum.reduceat(high, starts)
+        rows, frauds = np.add.reduceat(rows, starts), np.add.reduceat(frauds, starts)
+    return pa.table([ranges // _RANGES_PER_POOL, low, high, rows, frauds], _STEP.names)
+
+
+def pooled_steps(counts: DataFrame) -> DataFrame:
+    """The steps of the mapping: each with its `low` and `high` score, its rows and its frauds.
+
+    Ranges of scores are pooled in parallel, and then a few neighbouring ranges at a time until one is left. The rates
+    of a range's steps are distinct fractions, so n rows leave no more than about n^(2/3) of them.
+    """
+    slices = cut_into_slices(counts, [], ["fraud_score"])
+    steps = slices.rows.select(SLICE, "fraud_score", "fraud_score", "txn_count", "fraud_count").toDF(*_STEP.names)
+    for _ in range(1 + math.ceil(math.log(slices.count + 1, _RANGES_PER_POOL))):
+        steps = steps.groupBy(SLICE).applyInArrow(_pool_range, _STEP)
+    return steps.drop(SLICE)
+
+
 def fit_calibration(counts: DataFrame) -> IsotonicRegressionModel:
     """The non-decreasing mapping closest to the labels. Its `transform` adds `probability` to scored rows.
 
-    Ranges of scores are pooled in parallel, and only their pooled steps are brought together. Labels are 0 or 1,
-    so the steps are few: typically about the cube root of the number of rows.
+    Only the two ends of each final step are brought together. More than `MAX_STEPS` raise an error.
     """
-    regression = IsotonicRegression(
-        featuresCol="fraud_score", labelCol="fraud_rate", weightCol="txn_count", predictionCol="probability"
-    )
-    return regression.fit(counts.withColumn("fraud_rate", F.col("fraud_count") / F.col("txn_count")))
+    regression = IsotonicRegression(featuresCol="fraud_score", labelCol="fraud_rate", predictionCol="probability")
+    ends = F.explode(F.array_distinct(F.array("low", "high"))).alias("fraud_score")
+    with Scratch(counts.sparkSession) as scratch:
+        steps = scratch.save(pooled_steps(counts))
+        if steps.count() > MAX_STEPS:
+            raise ValueError(f"the mapping has more than {MAX_STEPS} steps; round the scores first")
+        return regression.fit(steps.select(ends, (F.col("fraud_count") / F.col("txn_count")).alias("fraud_rate")))
 
 
 def save_calibration(spark: SparkSession, calibration: IsotonicRegressionModel, path: str) -> None:
