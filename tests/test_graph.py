@@ -6,7 +6,9 @@ from random import Random
 import pytest
 
 from tests.support import assert_rows, frame, instant
+from txnrisk.operators import components
 from txnrisk.operators.graph import fraud_rings, risk_rank, trace_funds
+from txnrisk.operators.joins import BROADCAST_LIMIT_SETTING
 from txnrisk.session import session_options
 
 
@@ -16,23 +18,26 @@ def transfers(spark, rows):
     return frame(spark, schema, [(*row, instant(ms), "TRANSFER") for *row, ms in rows])
 
 
-@pytest.mark.parametrize("batch_rows", ["3", "10000"])
-def test_a_long_chain_and_a_hub_are_one_ring_each(spark, batch_rows):
+@pytest.mark.parametrize(("block_edges", "broadcast_limit"), [(3, 0), (10_000, 1 << 20)])
+def test_a_long_chain_and_a_hub_are_one_ring_each(spark, monkeypatch, thin_slices, block_edges, broadcast_limit):
+    monkeypatch.setattr(components, "_FEWEST_EDGES_PER_TASK", block_edges)
     chain = [(f"a{no:03}", f"a{no + 1:03}", 1, 0) for no in range(299)]
     star = [(f"s{no:03}", "hub", 1, 0) for no in range(200)] * 2
     no_links = [("a000", "hub", 0, 0), ("self", "self", 1, 0), (None, "hub", 1, 0)]
     expected = [(f"a{no:03}", "a000", 300, 299) for no in range(300)]
     expected += [(name, "hub", 201, 400) for name in ["hub", *(f"s{no:03}" for no in range(200))]]
-    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+    options = {"spark.sql.execution.arrow.maxRecordsPerBatch": block_edges, BROADCAST_LIMIT_SETTING: broadcast_limit}
+    with session_options(spark, options):
         assert_rows(fraud_rings(transfers(spark, chain + star + no_links)), expected)
 
 
-def test_the_earliest_and_the_shortest_chain_may_differ(spark):
+@pytest.mark.parametrize("edges_per_shard", [1, 1000])
+def test_the_earliest_and_the_shortest_chain_may_differ(spark, edges_per_shard):
     quick_detour = [("thief", "a", 1, 1), ("a", "b", 0, 2), ("b", "c", 0, 3)]
     late_shortcut = [("a", "c", 0, 50)]
     onward = [("c", "only by detour", 0, 10), ("c", "by both", 0, 60), ("c", "same instant", 0, 3), ("c", "a", 0, 70)]
     expected = [("a", 1, 1), ("b", 2, 2), ("c", 3, 2), ("only by detour", 10, 4), ("by both", 60, 3)]
-    traced = trace_funds(transfers(spark, quick_detour + late_shortcut + onward))
+    traced = trace_funds(transfers(spark, quick_detour + late_shortcut + onward), edges_per_shard)
     assert_rows(traced, [(account, instant(ms), hops) for account, ms, hops in expected])
 
 

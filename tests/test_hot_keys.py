@@ -113,17 +113,17 @@ def test_a_sender_that_never_rests_has_one_burst(spark):
     assert_rows(bursts, [(-20_000, 1082, 15, 5400)])
 
 
-@pytest.mark.parametrize("rows_per_pass", [40, 1000])
-def test_throttling_a_flood_in_passes_equals_one_walk(spark, rows_per_pass):
+@pytest.mark.parametrize("rows_per_slice", [40, 1000])
+def test_throttling_a_flood_in_slices_equals_one_walk(spark, rows_per_slice):
     messages = [(no, "hot" if no % 4 else f"C{no % 5}", no // 2 * 1_000_000) for no in range(400)]
     last, expected = {}, []
     for offset, sender, arrived_us in messages:
         if notified := sender not in last or arrived_us - last[sender][1] >= 60_000_000:
             last[sender] = offset, arrived_us
         expected.append((offset, notified, last[sender][0]))
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         flood = frame(spark, "msg_offset long, nameorig string, arrived_us long", messages)
-        decided = throttle(flood, scratch, rows_per_pass=rows_per_pass)
+        decided = throttle(flood, scratch, rows_per_slice=rows_per_slice)
         assert_rows(decided.select("msg_offset", "notified", "notified_offset"), expected)
 
 

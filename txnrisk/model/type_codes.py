@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.joins import broadcast_if_small
+from txnrisk.operators.joins import look_up
 from txnrisk.operators.ordered import number_rows
 from txnrisk.scratch import materialize
 
@@ -20,7 +20,7 @@ def learn_type_codes(transfers: DataFrame) -> DataFrame:
 
 def label_encode(transfers: DataFrame, codes: DataFrame) -> DataFrame:
     """Add `type_code` from a saved code table; null for a null or unseen type."""
-    return transfers.join(broadcast_if_small(codes), "type", "left").select(*transfers.columns, "type_code")
+    return look_up(transfers, codes, ["type"], "left").select(*transfers.columns, "type_code")
 
 
 def codes_for_model(codes: DataFrame) -> dict[str, int]:

@@ -6,13 +6,14 @@ cost one step at most. Busy accounts are handled by partial aggregation and by s
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from txnrisk import folders
 from txnrisk.functions.numbers import or_zero
 from txnrisk.operators.alerts import is_flagged
 from txnrisk.operators.components import connected_components
-from txnrisk.operators.joins import broadcast_if_small, look_up
+from txnrisk.operators.joins import look_up
 from txnrisk.operators.store import between_accounts
 from txnrisk.scratch import Scratch, materialize
 from txnrisk.session import cached
@@ -43,37 +44,59 @@ def fraud_rings(scores: DataFrame) -> DataFrame:
     )
 
 
-def trace_funds(scores: DataFrame) -> DataFrame:
+def _sharded_transfers(transfers: DataFrame, edges_per_shard: int, scratch: Scratch) -> DataFrame:
+    """Deal the transfers of a busy sender into shards, and note on each how many `shards` its receiver has."""
+    sent = transfers.groupBy("nameorig").agg(F.ceil(F.count("*") / edges_per_shard).alias("shards"))
+    hubs = scratch.save(sent.where(F.col("shards") > 1))
+    for end, name in (("nameorig", "own_shards"), ("namedest", "shards")):
+        transfers = look_up(transfers, hubs.toDF(end, name), [end], "left").fillna(1, [name])
+    shard = F.pmod(F.xxhash64("namedest", "event_time"), "own_shards").alias("shard")
+    return transfers.select("nameorig", shard, "namedest", "shards", "event_time", "is_fraud_pred")
+
+
+def _arrivals(used: DataFrame, hops: int) -> DataFrame:
+    earliest = used.groupBy(F.col("namedest").alias("account")).agg(
+        F.min("event_time").alias("reached_at"), F.max("shards").alias("shards")
+    )
+    return earliest.withColumn("hops", F.lit(hops))
+
+
+def _next_frontier(frontier: DataFrame, transfers: DataFrame, earlier: DataFrame, hops: int) -> DataFrame:
+    """The accounts that one more transfer reaches sooner than any shorter chain did."""
+    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    senders = frontier.select(F.col("account").alias("nameorig"), shard, "reached_at")
+    onward = transfers.join(senders, ["nameorig", "shard"]).where(F.col("event_time") > F.col("reached_at"))
+    known = earlier.select(F.col("account").alias("known"), F.col("reached_at").alias("known_at"))
+    is_no_sooner = (F.col("account") == F.col("known")) & (F.col("reached_at") >= F.col("known_at"))
+    return _arrivals(onward, hops).join(known, is_no_sooner, "left_anti")
+
+
+def trace_funds(scores: DataFrame, edges_per_shard: int = EDGES_PER_SHARD) -> DataFrame:
     """Every account that a chain of ever later TRANSFERs reaches from a flagged one, however long the chain.
 
-    `reached_at` is the earliest arrival and `min_hops` the shortest chain; they may come from different
-    chains. Step k finds the earliest arrivals within k hops, and only accounts that improved send on.
+    `reached_at` is the earliest arrival and `min_hops` the shortest chain; they may come from different chains.
+    The transfers are partitioned by sender once. Each hop then writes only its frontier: the accounts that improved.
     """
-    with Scratch(scores.sparkSession) as scratch:
-        transfers = scratch.save(
+    spark = scores.sparkSession
+    with Scratch(spark) as scratch:
+        usable = scratch.save(
             between_accounts(scores)
             .where((F.col("type") == "TRANSFER") & F.col("event_time").isNotNull())
             .select("nameorig", "namedest", "event_time", "is_fraud_pred")
         )
-
-        def arrivals(used: DataFrame, hops: int) -> DataFrame:
-            return used.select("namedest", "event_time", F.lit(hops), F.lit(hops)).toDF(
-                "account", "reached_at", "min_hops", "improved_in"
-            )
-
-        def best(candidates: DataFrame) -> DataFrame:
-            earliest = F.min(F.struct("reached_at", "improved_in")).alias("earliest")
-            kept = candidates.groupBy("account").agg(earliest, F.min("min_hops").alias("min_hops"))
-            return scratch.save(kept.select("account", "earliest.*", "min_hops"))
-
-        hops = 1
-        reached = best(arrivals(transfers.where(is_flagged()), hops))
-        while not (improved := reached.where(F.col("improved_in") == hops)).isEmpty():
-            hops += 1
-            senders = broadcast_if_small(improved.select(F.col("account").alias("nameorig"), "reached_at"))
-            onward = transfers.join(senders, "nameorig").where(F.col("event_time") > F.col("reached_at"))
-            reached = best(reached.unionByName(arrivals(onward, hops)))
-        return materialize(reached.drop("improved_in"))
+        by_sender = _sharded_transfers(usable, edges_per_shard, scratch).repartition("nameorig", "shard")
+        with cached(by_sender.sortWithinPartitions("nameorig", "shard")) as transfers:
+            found, paths = _arrivals(transfers.where(is_flagged()), 1), []
+            while True:
+                size = Observation()
+                paths.append(scratch.new_path())
+                folders.write_table(found.observe(size, F.count("*").alias("accounts")), paths[-1])
+                frontier, reached = (folders.read_tables(spark, found.schema, some) for some in (paths[-1:], paths))
+                if not size.get.get("accounts"):
+                    break
+                found = _next_frontier(frontier, transfers, reached, len(paths) + 1)
+        best = F.min("reached_at").alias("reached_at"), F.min("hops").alias("min_hops")
+        return materialize(reached.groupBy("account").agg(*best))
 
 
 def _numbered_accounts(pairs: DataFrame, edges_per_shard: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField
 
 from txnrisk.functions.csv_cells import are_numbers_or_empty, is_integer, split_cells, unquote
 from txnrisk.functions.numbers import or_zero
-from txnrisk.operators.joins import broadcast_if_small
+from txnrisk.operators.joins import look_up
 from txnrisk.schemas import LABELLED_TRANSFER, MONEY_COLUMNS, wire_name
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
@@ -26,7 +26,7 @@ def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Lines that are neither empty nor a header, with their quoted `cells` and whether they are `complete`."""
     text = F.col("line_text")
     return (
-        lines.join(broadcast_if_small(headers), "file_name")
+        look_up(lines, headers, ["file_name"])
         .where((text != "") & (text != F.col("header")))
         # Coming from a generator, the cells are split once instead of again in every later filter.
         .withColumn("cells", F.explode(F.array(split_cells(text))))

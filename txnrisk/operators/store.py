@@ -10,7 +10,7 @@ from txnrisk.functions.numbers import sum_finite
 from txnrisk.functions.times import HOUR_MS, period_start
 from txnrisk.operators.alerts import is_flagged, select_alerts
 from txnrisk.operators.events import is_filled
-from txnrisk.operators.joins import broadcast_if_small
+from txnrisk.operators.joins import look_up
 from txnrisk.operators.messages import parse_alerts
 from txnrisk.schemas import SCORED_RECORD
 from txnrisk.scratch import materialize
@@ -143,9 +143,9 @@ def likely_mules(scores: DataFrame, min_senders: int = MULE_MIN_SENDERS) -> Data
     )
     sends = F.col("role") == 0
     moves_on = F.col("type").isin("TRANSFER", "CASH_OUT") & (F.col("event_time") >= F.col("first_flagged_at"))
+    roles = transfers.select("*", F.posexplode(F.array("nameorig", "namedest")).alias("role", "account"))
     return (
-        transfers.select("*", F.posexplode(F.array("nameorig", "namedest")).alias("role", "account"))
-        .join(broadcast_if_small(suspects), "account")
+        look_up(roles, suspects, ["account"])
         .groupBy(*suspects.columns)
         .agg(F.count_if(~sends).alias("received_count"), sum_finite("amount", sends & moves_on).alias("sent_on_amount"))
         .select(

@@ -1,40 +1,57 @@
 """Limiting notifications to one per sender and waiting time."""
 
+import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txnrisk.operators.joins import broadcast_if_small
+from txnrisk import folders
+from txnrisk.functions.numbers import whole_quotient
 from txnrisk.operators.ordered import number_rows
 from txnrisk.scratch import Scratch
 
 NOTIFY_EVERY_S = 60
-ROWS_PER_PASS = 100_000
+ROWS_PER_SLICE = 1_000_000
 
+_GROUP = ["nameorig", "slice_no"]
 _ORDER = ["arrived_us", "msg_offset"]
 
 
+def _notified(messages: pa.Table, wait_us: int) -> np.ndarray:
+    """Which of some sorted messages are notified, if the first is. The walk jumps from one such message to the next."""
+    is_same_group = pc.and_(*(pc.equal(messages[name][1:], messages[name][:-1]) for name in _GROUP)).to_numpy()
+    gaps = np.where(is_same_group, np.minimum(np.diff(messages["arrived_us"].to_numpy()), wait_us), wait_us)
+    clock = np.append(0, np.cumsum(gaps))
+    following = np.searchsorted(clock, clock + wait_us)
+    notified, at = np.zeros(len(clock), bool), 0
+    while at < len(clock):
+        notified[at] = True
+        at = max(at + 1, following[at])
+    return notified
+
+
 def _walk(batches: Iterator[pa.RecordBatch], wait_us: int) -> Iterator[pa.RecordBatch]:
-    """Go through messages sorted by sender and arrival, remembering only the current wait."""
-    waiting_sender, ready_us, notified_offset = None, 0, 0
+    """Go through sorted messages. The last notified one goes in front of the next batch."""
+    carried: list[pa.RecordBatch] = []
     for batch in batches:
-        notified, deciding = [], []
-        for sender, arrived_us, offset in zip(*(batch[name].to_pylist() for name in ("nameorig", *_ORDER))):
-            notified.append(sender != waiting_sender or arrived_us >= ready_us)
-            if notified[-1]:
-                waiting_sender, ready_us, notified_offset = sender, arrived_us + wait_us, offset
-            deciding.append(notified_offset)
-        flagged = batch.append_column("notified", pa.array(notified, pa.bool_()))
-        yield flagged.append_column("notified_offset", pa.array(deciding, pa.int64()))
-
-
-def _decide(messages: DataFrame, wait_us: int) -> DataFrame:
-    schema = StructType(list(messages.schema)).add("notified", "boolean").add("notified_offset", "long")
-    in_order = messages.repartition("nameorig").sortWithinPartitions("nameorig", *_ORDER)
+        messages = pa.Table.from_batches([*carried, batch.select([*_GROUP, *_ORDER])])
+        notified = _notified(messages, wait_us)
+        deciding = np.flatnonzero(notified)[np.cumsum(notified) - 1]
+        flagged = batch.append_column("notified", pa.array(notified[-len(batch) :]))
+        offsets = messages["msg_offset"].to_numpy()[deciding[-len(batch) :]]
+        yield flagged.append_column("notified_offset", pa.array(offsets))
+        carried = messages.take(deciding[-1:]).to_batches()
+
+
+def _decide(sliced: DataFrame, wait_us: int) -> DataFrame:
+    schema = StructType(list(sliced.schema)).add("notified", "boolean").add("notified_offset", "long")
+    in_order = sliced.repartition(*_GROUP).sortWithinPartitions(*_GROUP, *_ORDER)
     return in_order.mapInArrow(partial(_walk, wait_us=wait_us), schema)
 
 
@@ -47,25 +64,34 @@ def last_notified(decided: DataFrame) -> DataFrame:
     )
 
 
+def _with_open_waits(sliced: DataFrame, slices: int, wait_us: int, scratch: Scratch) -> DataFrame:
+    """Put in front of each slice, marked `is_carried`, the last notified message of its sender's earlier slices."""
+    spark, path = sliced.sparkSession, scratch.new_path()
+    folders.write_table(sliced, path, "slice_no")
+    schema, carried = sliced.select(*_GROUP, *_ORDER).schema, []
+    for slice_no in range(slices - 1):
+        own = folders.read_tables(spark, schema, [f"{path}/slice_no={slice_no}"], basePath=path)
+        decided = _decide(own.unionByName(folders.read_tables(spark, schema, carried[-1:])), wait_us)
+        carried.append(scratch.new_path())
+        folders.write_table(last_notified(decided).withColumn("slice_no", F.lit(slice_no + 1)), carried[-1])
+    waits = folders.read_tables(spark, schema, carried).withColumn("is_carried", F.lit(True))
+    return folders.read_tables(spark, sliced.schema, [path]).unionByName(waits, allowMissingColumns=True)
+
+
 def throttle(
-    messages: DataFrame, scratch: Scratch, wait_s: int = NOTIFY_EVERY_S, rows_per_pass: int = ROWS_PER_PASS
+    messages: DataFrame, scratch: Scratch, wait_s: int = NOTIFY_EVERY_S, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
     """Add `notified` and `notified_offset`: a notified message's own `msg_offset`, else that of its suppressor.
 
     A sender's first message is notified, and then the first whose `arrived_us` is `wait_s` later, and so on.
-    Each decision depends on the last, so no task takes more than `rows_per_pass` messages of one sender. What
-    the open wait suppresses beyond those is settled in parallel, and the rest gets another pass. Every pass
-    therefore advances a flooding sender by at least one whole wait.
+    No task takes more than `rows_per_slice` messages of one sender. A sender with more is ranked and sliced once, and
+    only its last notified message is carried from slice to slice, so the work stays linear.
     """
     wait_us = wait_s * 1_000_000
-    settled, pending = [], messages
-    while pending.count() > rows_per_pass:
-        numbered = scratch.save(number_rows(pending, _ORDER, by=["nameorig"]))
-        is_next = F.col("position") < rows_per_pass
-        decided = scratch.save(_decide(numbered.where(is_next).select(*messages.columns), wait_us))
-        waits = scratch.save(last_notified(decided).toDF("nameorig", "notified_us", "notified_offset"))
-        rest = numbered.where(~is_next).join(broadcast_if_small(waits), "nameorig")
-        is_suppressed = F.col("arrived_us") < F.col("notified_us") + wait_us
-        settled += [decided, rest.where(is_suppressed).withColumn("notified", F.lit(False)).select(*decided.columns)]
-        pending = scratch.save(rest.where(~is_suppressed).select(*messages.columns))
-    return reduce(DataFrame.unionByName, settled, _decide(pending, wait_us))
+    busiest = messages.groupBy("nameorig").count().select(F.max("count")).first()[0] or 0
+    if busiest <= rows_per_slice:
+        return _decide(messages.withColumn("slice_no", F.lit(0)), wait_us).drop("slice_no")
+    slice_no = whole_quotient(F.col("position"), rows_per_slice).cast("int").alias("slice_no")
+    sliced = number_rows(messages, _ORDER, by=["nameorig"]).select(*messages.columns, slice_no)
+    decided = _decide(_with_open_waits(sliced, math.ceil(busiest / rows_per_slice), wait_us, scratch), wait_us)
+    return decided.where(F.col("is_carried").isNull()).drop("slice_no", "is_carried")
