@@ -10,7 +10,8 @@ from tests.odd_tables import odd_tables
 from tests.support import write_tables
 from txnrisk.operators.ordered import SLICE_ROWS_SETTING
 from txnrisk.scratch import SHARED_FOLDER_SETTING
-from txnrisk.session import build_session, session_options
+from txnrisk.session import LOCAL_DISK_OPTIONS, build_session, session_options
+from txnrisk.streaming.job import STREAM_PARTITIONS_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Thousands of tiny jobs end sooner without the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
+        STREAM_PARTITIONS_SETTING: "2",
+        **LOCAL_DISK_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
         # Off UTC by a half hour, so that any result that depends on the session's zone fails.
         "spark.sql.session.timeZone": "Asia/Kolkata",
@@ -44,6 +47,11 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -1,5 +1,7 @@
 """The command line, from CSV files to notifications."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def test_train_publish_score_and_notify(spark, small_data_dir, tmp_path, capfd,
         trees = 5
         max_depth = 4
     """)
-    publish = f"publish {csv} --name march"
+    publish = f"publish {csv} --name march --rate 2 --batch-rows 100"
     for command in (f"profile {csv}", f"train {csv}", publish, publish, "score --once", "notify --once"):
         main(["--settings", str(settings), *command.split()])
 
@@ -40,12 +42,21 @@ def test_train_publish_score_and_notify(spark, small_data_dir, tmp_path, capfd,
     assert "oldbalanceOrg" in shown and "weighted avg" in shown
     scores = BatchTable(spark, f"{tmp_path}/output/scoring/scores").read()
     assert scores.count() == HistoryStore(spark, f"{tmp_path}/output/history").valid().count()
+    assert scores.select("event_time").distinct().count() == scores.count()
+    assert len(list(tmp_path.glob("transactions/sent-*"))) == math.ceil(scores.count() / 100)
     assert_same(ScoreDatabase(database_url).read(spark), scores.drop("msg_offset"))
     alerted_senders = scores.where(F.col("is_fraud_pred") == 1).select(F.coalesce("nameorig", "event_id")).distinct()
     handled = (BatchTable(spark, f"{tmp_path}/output/notifier/{name}") for name in ("notifications", "quarantine"))
     assert sum(table.read().count() for table in handled) == alerted_senders.count() > 0
 
 
+def test_a_profile_is_printed_or_saved_whole(spark, tmp_path, capfd):
+    (wide := tmp_path / "wide.csv").write_text(",".join(f"column{no}" for no in range(250)))
+    main(["profile", str(wide)])
+    main(["profile", str(wide), "--save", str(tmp_path / "profile")])
+    assert capfd.readouterr().out.count("wide.csv") == spark.read.parquet(str(tmp_path / "profile")).count() == 250
+
+
 def test_any_job_can_be_run_and_saved(spark, small_data_dir, tmp_path):
     main(["run", "latency_report", small_data_dir, "--save", str(tmp_path / "report")])
     assert_same(spark.read.parquet(str(tmp_path / "report")), latency_report(spark, small_data_dir))

@@ -1,16 +1,22 @@
 """Reading, loading, publishing and replaying history. The corrupted CSV lines are made up for the tests."""
 
 import uuid
+from unittest.mock import MagicMock
+
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import T0, assert_rows, assert_same, frame, records
 from txnrisk.operators.history import parse_history, valid_records
+from txnrisk.operators.messages import parse_transactions
 from txnrisk.plans.history import publish_history
 from txnrisk.schemas import LABELLED_TRANSFER
 from txnrisk.session import session_options
 from txnrisk.sinks.history import HistoryStore
 from txnrisk.sources.csv_files import read_csv_lines, read_transactions_csv
 from txnrisk.sources.tables import read_table
-from txnrisk.streaming.publishing import replay_transactions
+from txnrisk.sources.topics import FolderTopic, open_topic
+from txnrisk.streaming.publishing import Pace, Publisher, publish_transactions, replay_transactions
 
 HEADER = "step,type,amount,nameOrig,oldbalanceOrg,newbalanceOrig,nameDest,oldbalanceDest,newbalanceDest,isFraud"
 STATUSES = {
@@ -52,8 +58,10 @@ def test_long_quoted_cells_are_read_whole(spark):
 def test_files_are_read_by_their_own_headers(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(f"﻿{HEADER}\r\n1,DEBIT,5,A,1,2,B,3,4,0\r\n".encode())
     (tmp_path / "b.csv").write_text(",".join(["memo", *reversed(HEADER.split(","))]) + "\nhi,0,4,3,B,2,1,A,5,DEBIT,1")
-    transfers = read_transactions_csv(spark, str(tmp_path)).drop("line_id")
-    assert_rows(transfers, [(1, "DEBIT", 5.0, "A", 1.0, 2.0, "B", 3.0, 4.0, 0)] * 2)
+    (tmp_path / "c.csv").write_text(f"{HEADER}\noops")
+    found = read_transactions_csv(spark, str(tmp_path))
+    assert_rows(valid_records(found).drop("line_id"), [(1, "DEBIT", 5.0, "A", 1.0, 2.0, "B", 3.0, 4.0, 0)] * 2)
+    assert_rows(found.where("status <> 'ok'").select("line_no", "line_text", "status"), [(2, "oops", "cell_count")])
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -94,9 +102,49 @@ def test_publishing_sends_each_valid_record_once_even_when_retried(spark, odd_da
 
 def test_a_stopped_replay_resumes_within_its_batch_bound(spark, tmp_path):
     history = frame(spark, "row_id long", [(7 * no,) for no in reversed(range(10))])
-    pace = {"rows_per_second": 4, "start_ms": 1000, "batch_rows": 4}
-    events, _ = replay_transactions(history, str(tmp_path), stop_after=0, **pace)
+    pace = Pace(rows_per_second=4, start_ms=1000, batch_rows=4)
+    events, _ = replay_transactions(history.where("row_id < 56"), str(tmp_path), pace, stop_after=0)
     assert events.read().count() == 4
-    events, sizes = replay_transactions(history, str(tmp_path), **pace)
+    events, sizes = replay_transactions(history, str(tmp_path), pace)
     assert_rows(events.read(), [(7 * no, f"H{7 * no}", 1000 + 250 * no, no // 4) for no in range(10)])
     assert_rows(sizes.read(), [(0, 4), (1, 4), (2, 2)])
+
+
+def steps(spark, file_name, numbers):
+    return csv_lines(spark, file_name, [HEADER, *(f"{step},DEBIT,5,A,1,2,B,3,4,0" for step in numbers)])
+
+
+def test_a_file_may_grow_but_not_change(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path))
+    for count in (0, 5, 5, 9):
+        store.load(steps(spark, "a.csv", range(count)))
+    for rewritten in (range(1, 12), range(8)):
+        with pytest.raises(ValueError, match="a.csv was rewritten"):
+            store.load(steps(spark, "a.csv", rewritten))
+    assert_rows(store.valid().select("step"), zip(range(9)))
+    assert store.loads() == [1, 2, 3]
+
+
+def test_paced_batches_are_bounded_in_order_and_resume(spark, tmp_path):
+    store, topic = HistoryStore(spark, f"{tmp_path}/history"), FolderTopic(f"{tmp_path}/topic")
+    store.load(steps(spark, "b.csv", range(4, 7)).union(steps(spark, "a.csv", range(4))))
+    next(Publisher(spark, str(tmp_path), topic).batches(store, Pace(4, 1000, 3)))
+    store.load(steps(spark, "b.csv", range(4, 9)))
+    resumed = Publisher(spark, str(tmp_path), topic)
+    assert [len(publish_transactions(resumed, store, Pace(4, 0, 5))) for _ in range(2)] == [3, 0]
+    sent = parse_transactions(topic.read(spark)).orderBy("msg_offset").select("step", "timestamp_ms")
+    assert list(map(tuple, sent.collect())) == [(step, 1000 + 250 * step) for step in range(9)]
+    assert_rows(resumed.batch_sizes(), [(1, 0, 3), (1, 1, 3), (1, 2, 1), (2, 0, 2)])
+
+
+def test_kafka_is_sent_a_failed_publication_again_but_not_a_finished_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "save", save := MagicMock(side_effect=[OSError("no broker"), None]))
+    store = HistoryStore(spark, f"{tmp_path}/history")
+    store.load(steps(spark, "a.csv", range(3)))
+
+    def publish():
+        return publish_transactions(Publisher(spark, str(tmp_path), open_topic("kafka://a:1/transactions")), store)
+
+    with pytest.raises(OSError, match="no broker"):
+        publish()
+    assert [len(publish()), len(publish()), save.call_count] == [1, 0, 2]

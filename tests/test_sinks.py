@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tests.support import NAN, T0, assert_rows, frame, instant
+from tests.support import NAN, T0, assert_rows, frame, instant, records
 from txnrisk import scratch
 from txnrisk.schemas import SCORED_RECORD
 from txnrisk.sinks.database import ScoreDatabase
 from txnrisk.sinks.snapshots import Snapshots
-from txnrisk.sinks.tables import REMOVED, BatchTable, KeyedTable
+from txnrisk.sinks.tables import BatchTable, KeyedTable
 from txnrisk.sinks.webhook import WebhookSender, announce
 from txnrisk.sources.topics import FolderTopic, open_topic
 
@@ -30,6 +30,10 @@ def failing(rows):
     return rows.union(rows.withColumn("value", F.raise_error(F.concat(F.lit("planned: "), "key")).cast("int")))
 
 
+def folders_read(table, root):
+    return {path.partition(f"{root}/")[2].partition("/")[0] for path in table.read().inputFiles()}
+
+
 def test_a_batch_is_added_whole_and_once(spark, tmp_path):
     table, rows = BatchTable(spark, str(tmp_path), StructType.fromDDL(PAIR)), frame(spark, PAIR, [("a", 1)])
     with pytest.raises(Exception, match="planned"):
@@ -42,17 +46,54 @@ def test_a_batch_is_added_whole_and_once(spark, tmp_path):
 def test_a_keyed_table_reads_alike_before_and_after_rolling_up(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(PAIR), fan_in=2)
     batches = {0: [None, "a", "b"], 1: ["a"], 2: ["b"], 4: [None], 5: ["b", "c"], 6: ["a"], 9: ["c"]}
-    removals = {(2, "b"), (6, "a")}
     state, states_before = {}, {}
     for no, keys in batches.items():
         states_before[no] = state
-        table.merge(frame(spark, f"{PAIR}, {REMOVED} boolean", [(key, no, (no, key) in removals) for key in keys]), no)
-        state = {key: value for key, value in (state | dict.fromkeys(keys, no)).items() if (value, key) not in removals}
+        table.merge(frame(spark, PAIR, [(key, no) for key in keys]), no)
+        state = state | dict.fromkeys(keys, no)
     for no, earlier in states_before.items():
         assert_rows(table.read(before=no), earlier.items())
     assert_rows(table.read(), state.items())
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"rollup-0-7", "batch-9"}
-    assert_rows(table.read(matching=frame(spark, "key string", [(None,), (None,), ("a",)])), [(None, 4)])
+    assert folders_read(table, tmp_path) == {"rollup-0-7", "batch-9"}
+    assert_rows(table.read(matching=frame(spark, "key string", [(None,), (None,), ("a",)])), [(None, 4), ("a", 6)])
+
+
+def test_a_batch_with_one_very_late_row_reads_a_small_part_of_a_large_state(spark, tmp_path):
+    def rows_read(periods):
+        keys = (F.col("id") % 5000).alias("account"), F.floor(F.col("id") / 5000).alias("period")
+        state = spark.range(5000 * periods).select(*keys, "id")
+        path = f"{tmp_path}/{periods}"
+        table = KeyedTable(spark, path, ["account", "period"], state.schema, "period", fan_in=2, cell_rows=2000)
+        for no in range(2):
+            table.merge(state.where(F.col("id") % 2 == no), no)
+        wanted = [(7, periods - 1), (8, periods - 1), (9, 0)]
+        found = table.read(before=2, matching=frame(spark, "account long, period long", wanted))
+        assert_rows(found, [(account, period, 5000 * period + account) for account, period in wanted])
+        return spark.read.parquet(*found.inputFiles()).count()
+
+    assert max(rows_read(periods=10), rows_read(periods=60)) <= 20_000
+
+
+def test_batches_are_compacted_and_only_folders_of_this_run_are_freed(spark, tmp_path):
+    for run in (range(2), range(2, 11)):
+        table = BatchTable(spark, str(tmp_path), StructType.fromDDL(PAIR), fan_in=3, keep_replaced_s=0)
+        for no in run:
+            table.append(frame(spark, PAIR, [("a", no)]), no)
+            assert_rows(table.read_batch(no), [("a", no)])
+    assert_rows(table.read(), [("a", no) for no in range(11)])
+    assert folders_read(table, tmp_path) == {"rollup-0-8", "batch-9", "batch-10"}
+    assert {path.name for path in tmp_path.glob("[br]*")} - folders_read(table, tmp_path) == {"batch-0", "batch-1"}
+
+
+def test_partial_results_are_folded_in_roll_ups_and_on_reading(spark, tmp_path):
+    def highest(rows):
+        return rows.groupBy("key").agg(F.max("value").alias("value"))
+
+    table = BatchTable(spark, str(tmp_path), StructType.fromDDL(PAIR), highest, fan_in=2)
+    for no, keys in enumerate(["ab", "a", "b"]):
+        table.append(frame(spark, PAIR, [(key, no) for key in keys]), no)
+    assert_rows(spark.read.parquet(f"{tmp_path}/rollup-0-1"), [("a", 1), ("b", 0)])
+    assert_rows(table.read(), [("a", 1), ("b", 2)])
 
 
 def test_a_failed_replacement_leaves_the_earlier_table(spark, tmp_path):
@@ -95,10 +136,20 @@ def test_a_folder_topic_takes_each_publication_once(spark, tmp_path):
     assert_rows(topic.read(spark).select("msg_key", "payload"), [("k", "v")] * 2)
 
 
+def test_offsets_rise_across_publications(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path))
+    for no, tasks in enumerate([3, 1, 2, 1, 5, 1]):
+        messages = spark.range(6, numPartitions=tasks).select(F.lit("k").alias("key"), F.lit(str(no)).alias("value"))
+        topic.publish(messages, f"named-{9 - no}")
+    log = records(topic.read(spark).orderBy("msg_offset"))
+    assert [int(row["payload"]) for row in log] == [no // 6 for no in range(36)]
+    assert len({row["msg_offset"] for row in log}) == 36
+
+
 def test_a_kafka_topic_is_read_committed_from_the_latest_offset(spark, monkeypatch):
     schema = "key binary, value binary, partition int, offset long, timestamp timestamp"
-    records = frame(spark, schema, [(None, "é".encode(), no, 1, instant(T0)) for no in (0, 1)])
-    monkeypatch.setattr(DataStreamReader, "load", load := MagicMock(return_value=records))
+    fetched = frame(spark, schema, [(None, "é".encode(), no, 1, instant(T0)) for no in (0, 1)])
+    monkeypatch.setattr(DataStreamReader, "load", load := MagicMock(return_value=fetched))
     messages = open_topic("kafka://a:1,b:2/transactions", batch_limit=500).read_stream(spark)
     assert_rows(messages, [(65536 + no, instant(T0), None, "é") for no in (0, 1)])
     assert load.call_args.kwargs == {
@@ -125,7 +176,7 @@ def test_the_database_keeps_the_first_record_of_each_exact_id(spark, tmp_path):
 
     def insert(ids, score):
         common = {"nameorig": name, "amount": NAN, "fraud_score": score, "event_time": instant(T0 + 1)}
-        database.create_if_missing(spark)
+        database.prepare(spark)
         return database.insert_new(frame(spark, SCORED_RECORD, [common | {"event_id": event_id} for event_id in ids]))
 
     assert [insert(["a", "a "], 0.1), insert(["a", "a "], 0.2), insert(["a", "A"], 0.3)] == [2, 0, 1]
@@ -133,6 +184,24 @@ def test_the_database_keeps_the_first_record_of_each_exact_id(spark, tmp_path):
     assert_rows(stored, [(*first, name, None, instant(T0 + 1)) for first in (("a", 0.1), ("a ", 0.1), ("A", 0.3))])
 
 
+def test_a_keyless_table_is_taken_over_without_a_change_to_its_layout_or_rows(spark, tmp_path):
+    database = ScoreDatabase(f"jdbc:derby:memory:{tmp_path.name};create=true")
+
+    def scored(ids, score):
+        return frame(spark, SCORED_RECORD, [{"event_id": event_id, "fraud_score": score} for event_id in ids])
+
+    scored(["a", "a", None], 0.1).write.jdbc(database.url, database.table)
+    scored([], 0.1).drop("type").write.jdbc(database.url, "other")
+    for added in (2, 0):
+        database.prepare(spark)
+        assert database.insert_new(scored(["a", "a ", "b"], 0.2)) == added
+    stored = spark.read.jdbc(database.url, database.table)
+    assert stored.columns == SCORED_RECORD.names
+    assert_rows(stored.select("event_id", "fraud_score"), [*[("a", 0.1)] * 2, (None, 0.1), ("a ", 0.2), ("b", 0.2)])
+    with pytest.raises(ValueError, match="lacks the columns type"):
+        ScoreDatabase(database.url, "other").prepare(spark)
+
+
 def test_the_postgresql_merge_skips_rows_that_a_retried_task_staged_twice():
     """DuckDB stands in for the server, whose syntax it shares."""
     database = ScoreDatabase("jdbc:postgresql://db/fraud")
@@ -142,6 +211,12 @@ def test_the_postgresql_merge_skips_rows_that_a_retried_task_staged_twice():
         server.sql("INSERT INTO stage (event_key) VALUES ('a'), ('a'), ('b')")
         assert [server.execute(database.merge_statement("stage")).fetchone() for _ in range(2)] == [(2,), (0,)]
 
+        keyless = ScoreDatabase(database.url, "old")
+        server.sql("CREATE TABLE old AS SELECT * EXCLUDE (event_key) FROM stage LIMIT 0")
+        server.sql("CREATE TABLE old_keys (event_key TEXT PRIMARY KEY)")
+        updates = keyless.keyless_merge_statements("stage", SCORED_RECORD.names) * 2
+        assert [server.execute(update).fetchone()[0] for update in updates] == [2, 2, 0, 0]
+
 
 def test_database_settings_are_checked_and_credentials_come_from_the_environment(monkeypatch):
     # These credentials are made up for the test.

@@ -1,6 +1,12 @@
 """Streaming jobs across stops, crashes and late data."""
 
 import json
+import os
+import time
+import uuid
+from collections import Counter
+from contextlib import redirect_stdout
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -8,20 +14,23 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import T0, assert_rows, assert_same, frame, records, run_sql
-from txnrisk.operators.events import first_deliveries, with_event_time
+from txnrisk.operators.events import with_event_time
 from txnrisk.operators.messages import parse_alerts
-from txnrisk.plans import accounts_sql, live, live_sql, messages, messages_sql, store, windows_sql
+from txnrisk.plans import accounts_sql, live, live_sql, messages, messages_sql, store, windows, windows_sql
 from txnrisk.plans.common import saved_forest
 from txnrisk.settings import Settings
 from txnrisk.sinks.tables import BatchTable
+from txnrisk.sinks.webhook import send_alerts
 from txnrisk.sources.replay import LogReplay
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.topics import FolderTopic
+from txnrisk.streaming import activity
 from txnrisk.streaming.accounts import start_account_totals, start_cash_out_watch, start_spike_watch
 from txnrisk.streaming.activity import start_activity_with_late_events, start_minute_totals, start_velocity
 from txnrisk.streaming.alerts import start_alert_archive, start_throttle
-from txnrisk.streaming.intake import start_deduplication
+from txnrisk.streaming.intake import first_arrivals, start_deduplication
 from txnrisk.streaming.job import StreamJob
+from txnrisk.streaming.monitoring import ProgressLog, delay_report, topic_deliveries
 from txnrisk.streaming.probes import start_probe_watch
 from txnrisk.streaming.recovery import CrashingJob
 from txnrisk.streaming.scoring import start_live_scoring
@@ -42,7 +51,7 @@ def test_only_changed_windows_are_emitted_and_closed_ones_are_forgotten(spark, t
     replay = event_replay(spark, tmp_path, [[("e", seconds) for seconds in batch] for batch in times])
     emitted, remembered = [], []
     for batch_no in replay.deliveries():
-        with StreamJob(spark, str(tmp_path), batch_rows=1) as job:
+        with StreamJob(spark, str(tmp_path)) as job:
             start_minute_totals(job, with_event_time(replay.read_stream(spark)))
             job.catch_up()
             remembered.append(job.queries["activity"].recentProgress[0].stateOperators[0].numRowsTotal)
@@ -86,21 +95,27 @@ def test_state_survives_a_crash_between_a_write_and_its_progress_record(spark, o
     assert_same(table.read().select(*expected.column_names), expected)
 
 
-def test_bounded_memory_of_ids_still_passes_late_events(spark, tmp_path):
-    replay = event_replay(spark, tmp_path, [[("a", 0), ("a", 0), ("", 0)], [("b", 9e6)], [("a", 0), ("late", -9e6)]])
+@pytest.mark.parametrize("forget_after", [None, "1 hour"])
+def test_only_ids_are_remembered_yet_the_lowest_offset_and_late_events_pass(spark, tmp_path, forget_after):
+    rows = [(5, 0, "a"), (2, 0, "a"), (4, 0, "a"), (3, 0, ""), (6, 1, "b"), (7, 2, "a"), (8, 2, "late")]
+    log = frame(spark, "msg_offset long, batch_no int, event_id string", rows).coalesce(1)
+    replay = LogReplay(log.withColumn("nameorig", F.lit("a sender")), f"{tmp_path}/replay")
     with StreamJob(spark, str(tmp_path)) as job:
-        unique = job.append("unique", first_deliveries(replay.read_stream(spark), "batch_no", forget_after="1 hour"))
+        unique = job.append("unique", first_arrivals(replay.read_stream(spark), forget_after=forget_after))
         replay.play(job.catch_up)
-    assert_rows(unique.read(), [("a", 0), ("b", 1), ("late", 2)])
+    assert_rows(unique.read().drop("nameorig"), [("a", 2, 0), ("b", 6, 1), ("late", 8, 2)])
+    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoints/unique").collect()
+    assert len(state) == 3 and "a sender" not in str(state)
 
 
-def test_the_live_job_fills_every_output(spark, odd_data_dir, tmp_path, capfd):
+def test_the_live_job_fills_every_output(spark, odd_data_dir, tmp_path):
     replay = LogReplay(read_table(spark, odd_data_dir, "txn_messages"), f"{tmp_path}/replay")
     alerts = FolderTopic(f"{tmp_path}/alerts")
-    settings = Settings(threshold=0.6, keep_velocity=True, print_windows=True)
+    settings = Settings(threshold=0.6, keep_velocity=True, window_feed=f"{tmp_path}/feed")
     with StreamJob(spark, str(tmp_path)) as job:
         tables = start_live_scoring(job, replay, saved_forest(spark, odd_data_dir), alerts, settings)
         replay.play(job.catch_up)
+        assert sum(report.numInputRows for query in job.queries.values() for report in query.recentProgress) == 400
     flagged = f"SELECT event_id AS msg_key FROM ({live_sql.SCORE_TRANSACTION_STREAM}) WHERE fraud_score > 0.6"
     nameless = f"""SELECT msg_offset, payload FROM ({messages_sql.DECODE_MESSAGES}) JOIN txn_messages USING (msg_offset)
         WHERE coalesce(event_id, '') = ''"""
@@ -108,8 +123,50 @@ def test_the_live_job_fills_every_output(spark, odd_data_dir, tmp_path, capfd):
     assert_same(tables.quarantine.read().drop("verdict"), run_sql(nameless, odd_data_dir))
     assert_same(tables.activity.read(), run_sql(windows_sql.ACCOUNT_ACTIVITY_STREAM, odd_data_dir))
     assert tables.velocity.read().count() > tables.activity.read().count()
-    assert "txn_count_60s" in capfd.readouterr().out
-    assert len(list(tmp_path.glob("checkpoints/*/commits"))) == 6
+    updates = run_sql(windows_sql.WINDOW_UPDATE_FEED, odd_data_dir).drop_columns("batch_no")
+    assert_same(BatchTable(spark, f"{tmp_path}/feed").read(), updates)
+
+
+def test_the_live_job_survives_a_crash_among_its_outputs(spark, odd_data_dir, tmp_path):
+    replay = LogReplay(read_table(spark, odd_data_dir, "txn_messages"), f"{tmp_path}/replay")
+    setup = replay, saved_forest(spark, odd_data_dir), (alerts := FolderTopic(f"{tmp_path}/alerts"))
+    with CrashingJob(spark, str(tmp_path)) as doomed:
+        start_live_scoring(doomed, *setup)
+        replay.play(doomed.catch_up, through=2)
+        doomed.is_armed = True
+        replay.play(doomed.catch_up, through=3)
+        assert not any(query.isActive for query in doomed.queries.values())
+    with StreamJob(spark, str(tmp_path)) as job:
+        tables = start_live_scoring(job, *setup)
+        replay.play(job.catch_up)
+    scores = tables.scores.read().drop("msg_offset")
+    assert_same(scores, run_sql(live_sql.SCORE_TRANSACTION_STREAM, odd_data_dir))
+    assert_rows(alerts.read(spark).select("msg_key"), scores.where("is_fraud_pred = 1").select("event_id").collect())
+    assert_same(tables.activity.read(), run_sql(windows_sql.ACCOUNT_ACTIVITY_STREAM, odd_data_dir))
+
+
+def test_the_console_gets_every_changed_window_uncut(spark, odd_data_dir, tmp_path, monkeypatch):
+    print_lines = activity._print_lines
+
+    def print_to_file(rows):
+        with open(tmp_path / f"{uuid.uuid4()}.out", "w") as console, redirect_stdout(console):
+            print_lines(rows)
+
+    monkeypatch.setattr(activity, "_print_lines", print_to_file)
+    assert windows.window_update_feed(spark, odd_data_dir, str(tmp_path), activity.CONSOLE).isEmpty()
+    printed = [json.loads(line) for file in tmp_path.glob("*.out") for line in file.read_bytes().splitlines()]
+    compared = itemgetter("batch_no", "nameorig", "txn_count_60s")
+    expected = records(run_sql(windows_sql.WINDOW_UPDATE_FEED, odd_data_dir))
+    assert Counter(map(compared, printed)) == Counter(map(compared, expected)) and len(expected) > 80
+
+
+def test_a_job_run_once_ends_although_its_source_stays_busy(spark, tmp_path):
+    topic, message = FolderTopic(f"{tmp_path}/topic"), frame(spark, "key string, value string", [("k", "v")])
+    topic.publish(message, "first")
+    with StreamJob(spark, str(tmp_path), once=True) as job:
+        stored = job.append("stored", topic.read_stream(spark), lambda _, no: topic.publish(message, f"after-{no}"))
+        job.wait()
+    assert (stored.read().count(), topic.read(spark).count()) == (1, 2)
 
 
 def test_a_follower_that_had_finished_a_batch_is_not_given_it_again(spark, tmp_path):
@@ -150,14 +207,49 @@ def test_a_third_run_after_the_crash_drill_changes_nothing(spark, odd_data_dir,
     assert_same(third, run_sql(live_sql.RESTART_SCORING_STREAM, odd_data_dir))
 
 
-def test_the_monitor_accounts_for_every_message(spark, odd_data_dir):
+def test_a_job_that_keeps_up_reports_no_backlog(spark, odd_data_dir):
     batches = records(live.monitor_scoring_delay(spark, odd_data_dir).orderBy("batch_id"))
-    assert [(row["input_rows"], row["backlog_rows"]) for row in batches] == [(100, left) for left in (300, 200, 100, 0)]
+    assert [(row["input_rows"], row["backlog_rows"]) for row in batches] == [(100, 0)] * 4
     for row in batches:
-        assert row["rows_per_second"] == pytest.approx(100_000 / row["delay_ms"])
+        assert row["rows_per_second"] == pytest.approx(100_000 / (row["delay_ms"] - row["wait_ms"]))
         assert row["meets_delay"] == (row["delay_ms"] < 1000)
 
 
+def test_a_stalled_job_reports_its_queue_and_its_wait(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic")
+
+    def publish(count):
+        topic.publish(frame(spark, "key string, value string", [("k", "v")] * count), f"of-{count}")
+
+    def stall(_, batch_id):
+        if batch_id == 0:
+            publish(2)
+            time.sleep(1.5)
+            publish(3)
+
+    publish(1)
+    with StreamJob(spark, str(tmp_path)) as job:
+        job.append("stored", topic.read_stream(spark), stall)
+        (progress := ProgressLog(job)).catch_up()
+    batches = records(delay_report(progress.read("stored"), topic_deliveries(topic.read(spark))).orderBy("batch_id"))
+    assert [(row["input_rows"], row["backlog_rows"]) for row in batches] == [(1, 5), (5, 0)]
+    assert batches[1]["delay_ms"] > batches[1]["wait_ms"] >= 1500 and not batches[1]["meets_delay"]
+
+
+def test_slow_sends_overlap_in_several_tasks_and_each_is_tried_once(spark, tmp_path):
+    def slow_sender(body, timeout_s):
+        began = time.time()
+        time.sleep(0.3)
+        (tmp_path / f"{uuid.uuid4()}.json").write_text(json.dumps([json.loads(body)["text"], os.getpid(), began]))
+
+    texts = (F.col("id").cast("string").alias(name) for name in ("log_line", "webhook_text"))
+    alerts = spark.range(96, numPartitions=1).select(F.col("id").alias("msg_offset"), *texts)
+    assert_rows(send_alerts(alerts, slow_sender, concurrency=24).select("send_error"), [(None,)] * 96)
+    sent, processes, times = zip(*(json.loads(file.read_text()) for file in tmp_path.iterdir()))
+    at_once = max(sum(began <= other < began + 0.3 for other in times) for began in times)
+    assert sorted(map(int, sent)) == list(range(96)) and len(set(processes)) > 1 and 8 < at_once <= 24
+
+
 def test_the_notifier_tries_each_alert_once_and_survives_failures(spark, odd_data_dir, tmp_path):
     outbox = str(tmp_path / "outbox")
 
@@ -186,7 +278,7 @@ def test_probes_match_whichever_stream_delivers_first(spark, tmp_path, first):
         frame(spark, "batch_no int, event_id string, received_ms double", receipts),
     )
     replays = [LogReplay(log, f"{tmp_path}/replay-{no}") for no, log in enumerate(logs)]
-    with StreamJob(spark, str(tmp_path), batch_rows=1) as job:
+    with StreamJob(spark, str(tmp_path)) as job:
         table = start_probe_watch(job, *(replay.read_stream(spark) for replay in replays))
         replays[first].play(job.catch_up)
         replays[1 - first].play(job.catch_up)

@@ -1,13 +1,17 @@
 """The command line: `python -m txnrisk COMMAND`, or `spark-submit txnrisk/__main__.py COMMAND` on a cluster."""
 
 import argparse
+import csv
+import dataclasses
 import importlib
 import inspect
 import logging
 import os
 import pkgutil
-import uuid
+import sys
+import time
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +30,7 @@ from txnrisk.sources.topics import Topic, open_topic, read_alert_stream
 from txnrisk.streaming.alerts import start_notifier
 from txnrisk.streaming.job import StreamJob
 from txnrisk.streaming.monitoring import ProgressLog
-from txnrisk.streaming.publishing import publish_transactions
+from txnrisk.streaming.publishing import Pace, Publisher, publish_transactions
 from txnrisk.streaming.scoring import start_live_scoring
 
 WEBHOOK_VARIABLE = "TXNRISK_WEBHOOK_URL"
@@ -56,55 +60,53 @@ def _model(spark: SparkSession, settings: Settings) -> Model:
     return load_model(spark, settings.model)
 
 
-def _valid_records(spark: SparkSession, csv: str, folder: str) -> DataFrame:
-    loaded = HistoryStore(spark, folder)
-    loaded.load_files(csv)
-    return loaded.valid()
-
-
-def _serve(job: StreamJob, once: bool) -> None:
-    progress = ProgressLog(job)
-    if once:
-        progress.catch_up()
-    else:
-        job.wait(progress.record)
+def _loaded(spark: SparkSession, files: str, folder: str) -> HistoryStore:
+    history = HistoryStore(spark, folder)
+    history.load_files(files)
+    return history
 
 
 def _profile(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
-    """Describe the columns of CSV files."""
-    profile_files(read_csv_lines(spark, args.csv)).orderBy("file_name", "column_no").show(_SHOWN_ROWS, False)
+    """Describe every column of every CSV file, as lines of CSV or in a saved table."""
+    profile = profile_files(read_csv_lines(spark, args.csv)).orderBy("file_name", "column_no")
+    if args.save:
+        profile.write.parquet(args.save)
+    else:
+        csv.writer(sys.stdout, lineterminator="\n").writerows(chain([profile.columns], profile.toLocalIterator()))
 
 
 def _train(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Add CSV files to the history, train a forest on all of it, save it and show its hold-out report."""
-    records = _valid_records(spark, args.csv, f"{settings.output}/history")
+    records = _loaded(spark, args.csv, f"{settings.output}/history").valid()
     codes = codes_for_model(learn_type_codes(records)) if args.learn_type_codes else settings.type_codes
     run = train_and_report(records, "line_id", settings.model, f"{settings.output}/report", settings.forest, codes)
     run.report.show(truncate=False)
 
 
 def _publish(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
-    """Publish the records of CSV files to the transaction topic."""
-    name = args.name or uuid.uuid4().hex
-    records = _valid_records(spark, args.csv, f"{settings.output}/published/{name}")
-    publish_transactions(records, _topic(settings.transactions, settings), name)
+    """Publish to the transaction topic those records of CSV files that are not published yet."""
+    folder = f"{settings.output}/published/{args.name}"
+    given = {field.name: getattr(args, field.name) for field in dataclasses.fields(Pace) if field.name in args}
+    pace = Pace(**{"start_ms": time.time_ns() // 1_000_000, **given}) if given else None
+    publisher = Publisher(spark, folder, _topic(settings.transactions, settings))
+    publish_transactions(publisher, _loaded(spark, args.csv, f"{folder}/history"), pace)
 
 
 def _score(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Run the live job: score the transaction topic, store the scores and publish alerts."""
     source, alerts = _topic(settings.transactions, settings), _topic(settings.alerts, settings)
-    with StreamJob(spark, f"{settings.output}/scoring", settings.trigger_interval) as job:
+    with StreamJob(spark, f"{settings.output}/scoring", settings.trigger_interval, args.once) as job:
         start_live_scoring(job, source, _model(spark, settings), alerts, settings)
-        _serve(job, args.once)
+        job.wait(ProgressLog(job).record)
 
 
 def _notify(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Run the notifier: log each alert and post it to the webhook in TXNRISK_WEBHOOK_URL, if there is one."""
     sender = WebhookSender(url) if (url := os.environ.get(WEBHOOK_VARIABLE)) else send_nowhere
-    with StreamJob(spark, f"{settings.output}/notifier", settings.trigger_interval) as job:
+    with StreamJob(spark, f"{settings.output}/notifier", settings.trigger_interval, args.once) as job:
         alerts = read_alert_stream(spark, _topic(settings.alerts, settings))
-        start_notifier(job, alerts, sender, settings.notify_every_s)
-        _serve(job, args.once)
+        start_notifier(job, alerts, sender, settings.notify_every_s, settings.concurrent_sends)
+        job.wait(ProgressLog(job).record)
 
 
 def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
@@ -132,12 +134,17 @@ def _parser() -> argparse.ArgumentParser:
     for reader in (profile, train, publish):
         reader.add_argument("csv", help="a CSV file, a folder of them or a pattern")
     train.add_argument("--learn-type-codes", action="store_true", help="number the types found, in sorted order")
-    publish.add_argument("--name", help="name of the publication; give the same one again to retry it")
+    publish.add_argument("--name", default="history", help="give another name to send the same records as new events")
+    pacing = publish.add_argument_group("pacing", "publish in bounded batches", argument_default=argparse.SUPPRESS)
+    pacing.add_argument("--rate", dest="rows_per_second", type=int, help="records per second of event time")
+    pacing.add_argument("--start-ms", type=int, help="the first event time; by default now")
+    pacing.add_argument("--batch-rows", type=int, help="most records in a batch; by default a quarter of them")
     for stream in (score, notify):
         stream.add_argument("--once", action="store_true", help="stop when everything so far is processed")
     run.add_argument("job", choices=table_jobs(), metavar="JOB", help="one of: %(choices)s")
     run.add_argument("data", help="the folder that holds the tables")
-    run.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
+    for report in (profile, run):
+        report.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
     return parser
 
 

@@ -37,11 +37,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def is_on_local_disk(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is reached through the operating system's own file system."""
-    return locate(spark, path)[0].getUri().getScheme() == "file"
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     files, location = locate(spark, path)
@@ -140,3 +135,9 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load a small JSON document."""
     return json.loads(read_bytes(spark, path))
+
+
+def identity(spark: SparkSession, folder: str) -> str:
+    """A random name that is stored in `folder`, and so lasts exactly as long as the progress kept beside it."""
+    write_json(spark, f"{folder}/identity.json", uuid.uuid4().hex[:12])
+    return read_json(spark, f"{folder}/identity.json")

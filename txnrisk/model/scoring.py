@@ -162,13 +162,18 @@ def score_transactions(transfers: DataFrame, model: Model, threshold: float = AL
     return flag_fraud(transfers.withColumn("fraud_score", model.fraud_score()), threshold)
 
 
+def record_scorer(model: Model, threshold: float, keep: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that turns events into scored records plus the `keep` columns. A stream builds it only once."""
+    score = model.fraud_score()
+
+    def score_records(events: DataFrame) -> DataFrame:
+        return scored_records(flag_fraud(with_event_time(events).withColumn("fraud_score", score), threshold), *keep)
+
+    return score_records
+
+
 def score_first_deliveries(
-    events: DataFrame,
-    model: Model,
-    threshold: float = ALERT_THRESHOLD,
-    keep: Sequence[str] = ("msg_offset",),
-    forget_after: str | None = None,
+    events: DataFrame, model: Model, threshold: float = ALERT_THRESHOLD, keep: Sequence[str] = ("msg_offset",)
 ) -> DataFrame:
-    """The scored record, plus the `keep` columns, of each of the `first_deliveries`. Late events are kept."""
-    unique = with_event_time(first_deliveries(events, *SCORING_FIELDS, *keep, forget_after=forget_after))
-    return scored_records(score_transactions(unique, model, threshold), *keep)
+    """The scored record, plus the `keep` columns, of each of the `first_deliveries` in a table."""
+    return first_deliveries(events, *SCORING_FIELDS, *keep).transform(record_scorer(model, threshold, keep))

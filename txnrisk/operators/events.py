@@ -19,12 +19,6 @@ def with_event_time(events: DataFrame) -> DataFrame:
     return events.withColumn("event_time", F.timestamp_millis("timestamp_ms"))
 
 
-def time_range(events: DataFrame, time: Column | str, margin: int) -> tuple[float, float]:
-    """The earliest and the latest time of some timed events, each moved outwards by `margin`."""
-    first, last = events.select(F.min(time), F.max(time)).first()
-    return first - margin, last + margin
-
-
 def stable_uuid(namespace: str, record: Column) -> Column:
     """A name-based UUID for a record. A retried task gives the same id again, so readers can drop repeats."""
     digest = F.md5(F.concat_ws(":", F.lit(namespace), record.cast("string")))
@@ -54,30 +48,14 @@ def _chosen_copy(rows: DataFrame, fields: Sequence[str], choose: Callable[..., C
     return choose(F.struct(*fields), position)
 
 
-def first_deliveries(events: DataFrame, *columns: str, forget_after: str | None = None) -> DataFrame:
+def first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
     """`event_id` and `columns` (default: all) of each event's lowest `msg_offset`; rows without an id go.
 
-    This is an aggregation, so the copies of a much-repeated id collapse before the shuffle. On a stream, run
-    it in update mode: an event comes out once, in the batch that first delivers it, however late that is.
-
-    A stream remembers every id, unless `forget_after` (like '7 days') bounds its state. No event is lost then
-    either, but a copy that comes later than that passes again, and of the copies in one batch any may be kept.
+    This is an aggregation, so the copies of a much-repeated id collapse before the shuffle. For a stream, use
+    `streaming.intake.first_arrivals`.
     """
-    copies, fields = events.where(is_filled("event_id")), _fields(events, columns)
-    first = _chosen_copy(events, fields, F.min_by, "msg_offset").alias("first")
-    if not events.isStreaming:
-        return copies.groupBy("event_id").agg(first).select("event_id", "first.*")
-    # In a stream the current time is fixed per batch and restored for a retry, so it names the batch.
-    copies = copies.withColumn("_batch", F.current_timestamp())
-    if forget_after:
-        recent = copies.withWatermark("_batch", forget_after)
-        return recent.dropDuplicatesWithinWatermark(["event_id"]).select("event_id", *fields)
-    return (
-        copies.groupBy("event_id")
-        .agg(first, (F.min("_batch") == F.max("_batch")).alias("is_new"))
-        .where("is_new")
-        .select("event_id", "first.*")
-    )
+    first = _chosen_copy(events, _fields(events, columns), F.min_by, "msg_offset").alias("first")
+    return events.where(is_filled("event_id")).groupBy("event_id").agg(first).select("event_id", "first.*")
 
 
 def latest_scores(store: DataFrame, *columns: str) -> DataFrame:

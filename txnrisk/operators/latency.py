@@ -4,16 +4,21 @@
 (`event_id`, `received_ms`) for every alert that the listener heard.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.numbers import round_exact
+from txnrisk.functions.numbers import floor_to, or_zero, round_exact, sum_finite
 from txnrisk.functions.times import SECOND_MS
 from txnrisk.operators.events import first_deliveries, is_filled
+from txnrisk.operators.joins import look_up
 from txnrisk.operators.percentiles import median, percentile_position, rank_values, value_at
+from txnrisk.scratch import materialize
 
 TARGET_LATENCY_MS = 1000
 PROBE_WAIT_MS = 5000
+RESPONSE_DELAYS_S = (0, 1, 10, 60, 600, 3600)
 
 
 def _with_first_receipt(sends: DataFrame, receipts: DataFrame, how: str) -> DataFrame:
@@ -41,6 +46,21 @@ def topic_latency(alerts: DataFrame) -> DataFrame:
     return first.select("event_id", "event_time", (delay_us / 1000).alias("latency_ms"))
 
 
+def sends_with_load(events: DataFrame) -> DataFrame:
+    """Each timed event's `timestamp_ms` and `load_level`: the sends in its second, rounded down to a power of two."""
+    timed = first_deliveries(events, "timestamp_ms").dropna()
+    sends = materialize(timed.withColumn("second", floor_to("timestamp_ms", SECOND_MS)))
+    level = F.pow(2, F.length(F.bin(F.count("*"))) - 1).cast("long").alias("load_level")
+    return look_up(sends, materialize(sends.groupBy("second").agg(level)), ["second"]).drop("second")
+
+
+def match_receipts(sends: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The sends that decoded alert messages name, with the earliest as `received_at` and the `latency_ms` to it."""
+    receipts = alerts.groupBy("event_id").agg(F.min("arrived_at").alias("received_at"))
+    delay_us = F.unix_micros("received_at") - 1000 * F.col("timestamp_ms")
+    return sends.join(receipts, "event_id").withColumn("latency_ms", delay_us / 1000)
+
+
 def latency_summary(latencies: DataFrame, by: str = "rate") -> DataFrame:
     """Per value of `by`, ascending: the sample size and exact median, p95, p99 and maximum, to 0.1 ms."""
     figures = {
@@ -74,3 +94,38 @@ def level_attainment(sends: DataFrame, receipts: DataFrame) -> DataFrame:
             F.try_divide(SECOND_MS * (sent - 1), F.max("sent_ms") - F.min("sent_ms")).alias("achieved_rate"),
         )
     )
+
+
+def response_backtest(events: DataFrame, alerts: DataFrame, delays_s: Sequence[int] = RESPONSE_DELAYS_S) -> DataFrame:
+    """Per delay: the labelled transfers stopped, had each account been frozen that long after an alert first named it.
+
+    Transfers are totalled per sender and then overall, so that all delays share one pass and no distinct count.
+    """
+    named = alerts.select(F.explode(F.array("nameorig", "namedest")).alias("nameorig"), "arrived_at")
+    alerted = materialize(named.groupBy("nameorig").agg(F.unix_micros(F.min("arrived_at")).alias("alerted_us")))
+    timed = materialize(events.where(F.col("timestamp_ms").isNotNull() & F.col("isfraud").isin(0, 1)))
+    since_alert_us, is_fraud = 1000 * F.col("timestamp_ms") - F.col("alerted_us"), F.col("isfraud") == 1
+
+    def figures(delay_s: int) -> dict[str, Column]:
+        stopped = (since_alert_us > delay_s * 1_000_000).eqNullSafe(True)
+        return {
+            "stopped_frauds": F.count_if(stopped & is_fraud),
+            "stopped_legit": F.count_if(stopped & ~is_fraud),
+            "fraud_amount": sum_finite("amount", stopped & is_fraud),
+            "legit_amount": sum_finite("amount", stopped & ~is_fraud),
+            "legit_senders": F.max(stopped & ~is_fraud).cast("long"),
+            "missed_frauds": F.count_if(~stopped & is_fraud),
+        }
+
+    def totals(delay_s: int) -> Column:
+        sums = (or_zero(F.sum(f"{name}_{delay_s}")).alias(name) for name in figures(delay_s))
+        return F.struct(F.lit(delay_s).alias("delay_s"), *sums)
+
+    per_sender = (figure.alias(f"{name}_{delay}") for delay in delays_s for name, figure in figures(delay).items())
+    return (
+        look_up(timed, alerted, ["nameorig"], "left")
+        .groupBy(F.when(F.col("alerted_us").isNotNull(), F.col("nameorig")))
+        .agg(*per_sender)
+        .agg(F.array(*map(totals, delays_s)).alias("delays"))
+        .select(F.inline("delays"))
+    )

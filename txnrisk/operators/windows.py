@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import finite, floor_to, or_zero, sum_finite
 from txnrisk.functions.times import SECOND_MS
-from txnrisk.operators.joins import broadcast_if_small
+from txnrisk.operators.joins import look_up
 from txnrisk.operators.ordered import before, running
 from txnrisk.scratch import materialize
 from txnrisk.settings import WindowSettings
@@ -39,11 +39,13 @@ def per_sender_window(events: DataFrame, length_s: int, slide_s: int, **figures:
     )
 
 
-def tumbling_account_activity(events: DataFrame, windows: WindowSettings = WindowSettings()) -> DataFrame:
-    """Each sender's count, total and largest amount per minute. A NaN amount makes both amounts NaN."""
+def tumbling_account_activity(
+    events: DataFrame, windows: WindowSettings = WindowSettings(), **more: Column
+) -> DataFrame:
+    """Each sender's count, total and largest amount per minute, and any `more`. A NaN amount makes both amounts NaN."""
     length = windows.tumbling_s
     figures = {"txn_count": F.count("*"), "total_amount": F.sum("amount"), "max_amount": F.max("amount")}
-    return per_sender_window(events, length, length, **{f"{k}_{length}s": v for k, v in figures.items()})
+    return per_sender_window(events, length, length, **{f"{k}_{length}s": v for k, v in figures.items()}, **more)
 
 
 def sliding_account_velocity(events: DataFrame, windows: WindowSettings = WindowSettings()) -> DataFrame:
@@ -107,7 +109,7 @@ def lateness_tradeoff(
     delays = F.lit(list(delays_s))
     overdue_ms = F.col("clock_ms") - F.col("end_ms")
     dropped = (
-        timed.join(broadcast_if_small(clocks.select("batch_no", "clock_ms")), "batch_no")
+        look_up(timed, clocks.select("batch_no", "clock_ms"), ["batch_no"])
         .withColumn("end_ms", tumbling_end_ms(windows))
         .where(overdue_ms >= min(delays_s) * SECOND_MS)
         .withColumn("delay_s", F.explode(delays))

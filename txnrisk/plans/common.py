@@ -6,15 +6,18 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk import folders
 from txnrisk.model.scoring import ForestModel
 from txnrisk.operators.events import first_deliveries, latest_scores
 from txnrisk.scratch import new_folder
+from txnrisk.session import is_local
 from txnrisk.sinks.history import HistoryStore
 from txnrisk.sources.replay import LogReplay
-from txnrisk.sources.tables import read_log, read_spread, read_table
+from txnrisk.sources.tables import read_table
 from txnrisk.streaming.job import StreamJob
 
 LIVE, CHALLENGER = "live", "challenger"
+DATABASE_URL_SETTING = "spark.txnrisk.database.url"
 
 Outputs = TypeVar("Outputs")
 
@@ -24,9 +27,23 @@ def job_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return out_dir.rstrip("/") if out_dir else new_folder(spark, label)
 
 
+def database_url(spark: SparkSession, folder: str) -> str:
+    """The database that the session names or, for a local session, one in memory that belongs to a job's folder."""
+    if url := spark.conf.get(DATABASE_URL_SETTING, None):
+        return url
+    if not is_local(spark):
+        raise RuntimeError(f"set {DATABASE_URL_SETTING} to a database that every executor can reach")
+    return f"jdbc:derby:memory:txnrisk-{folders.fingerprint(folder)};create=true"
+
+
+def forest_nodes(spark: SparkSession, data_dir: str, name: str = LIVE) -> DataFrame:
+    """The nodes of one of the forests in `forest_nodes`."""
+    return read_table(spark, data_dir, "forest_nodes").where(F.col("model_name") == name)
+
+
 def saved_forest(spark: SparkSession, data_dir: str, name: str = LIVE) -> ForestModel:
     """Load one of the forests in `forest_nodes`."""
-    return ForestModel.from_nodes(read_table(spark, data_dir, "forest_nodes").where(F.col("model_name") == name))
+    return ForestModel.from_nodes(forest_nodes(spark, data_dir, name))
 
 
 def loaded_history(spark: SparkSession, data_dir: str, folder: str, csv: str | None = None) -> HistoryStore:
@@ -35,7 +52,7 @@ def loaded_history(spark: SparkSession, data_dir: str, folder: str, csv: str | N
     if csv:
         store.load_files(csv)
     else:
-        store.load(read_spread(spark, data_dir, "history_lines"))
+        store.load(read_table(spark, data_dir, "history_lines"))
     return store
 
 
@@ -51,14 +68,14 @@ def stored_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 
 def event_log(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """`batch_no` and `columns` of `txn_events`, so that a replay stages no more than its job reads."""
-    return read_log(spark, data_dir, "txn_events").select("batch_no", *columns)
+    return read_table(spark, data_dir, "txn_events").select("batch_no", *columns)
 
 
 def replay_through(log: DataFrame, folder: str, start: Callable[[StreamJob, DataFrame], Outputs]) -> Outputs:
     """Let `start` set up a job on the stream of a stored log, and feed it the log batch by batch."""
     spark = log.sparkSession
     replay = LogReplay(log, f"{folder}/replay")
-    with StreamJob(spark, folder, batch_rows=replay.batch_rows) as job:
+    with StreamJob(spark, folder) as job:
         outputs = start(job, replay.read_stream(spark))
         replay.play(job.catch_up)
     return outputs

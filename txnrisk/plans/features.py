@@ -10,7 +10,7 @@ from txnrisk.operators.percentiles import rank_percentile
 from txnrisk.plans.common import job_folder, unique_events
 from txnrisk.schemas import MODEL_FIELDS
 from txnrisk.sinks.snapshots import Snapshots
-from txnrisk.sources.tables import read_spread, read_table
+from txnrisk.sources.tables import read_table
 
 AMOUNT_PERCENTILES = (25, 50, 75, 95, 99)
 
@@ -62,17 +62,17 @@ def amount_rank_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_statistics_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the distribution of every model input between frauds and legitimate transfers."""
-    return features.statistics_by_label(read_spread(spark, data_dir, "txn_history"))
+    return features.statistics_by_label(read_table(spark, data_dir, "txn_history"))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate all percentiles of every numeric model input in one pass, as a baseline for drift checks."""
-    return features.input_quantiles(read_spread(spark, data_dir, "txn_history"))
+    return features.input_quantiles(read_table(spark, data_dir, "txn_history"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each model input how far live traffic has drifted from the training history."""
-    history = read_spread(spark, data_dir, "txn_history")
+    history = read_table(spark, data_dir, "txn_history")
     return features.population_drift(history, read_table(spark, data_dir, "txn_events"))
 
 

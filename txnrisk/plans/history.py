@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk import folders
 from txnrisk.operators import history
 from txnrisk.operators.messages import decode_payloads
 from txnrisk.plans.common import job_folder, loaded_history
 from txnrisk.schemas import LABELLED_TRANSFER, PUBLISHED_TRANSACTION
-from txnrisk.sources.tables import read_spread, read_table
+from txnrisk.sources.tables import read_table
 from txnrisk.sources.topics import open_topic
-from txnrisk.streaming.publishing import publish_transactions, replay_transactions
+from txnrisk.streaming.publishing import Pace, Publisher, publish_transactions, replay_transactions
 
 
 def load_history_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -22,7 +21,7 @@ def load_history_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each CSV file: its rows, and each column's position, inferred type and filled cells."""
-    return history.profile_files(read_spread(spark, data_dir, "history_lines"))
+    return history.profile_files(read_table(spark, data_dir, "history_lines"))
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,20 +35,19 @@ def publish_history(
     """Publish every valid CSV record as a JSON message with a new id, and return the messages read back.
 
     `csv` names files to publish in place of `history_lines`, and `target` is a Kafka address or a folder. Running
-    again with the same `out_dir` is a retry.
+    again with the same `out_dir` publishes only what is still missing, files and lines added since included.
     """
     folder = job_folder(spark, out_dir, "publish")
     topic = open_topic(target or f"{folder}/transactions")
-    publish_transactions(loaded_history(spark, data_dir, folder, csv).valid(), topic, folders.fingerprint(folder))
+    publish_transactions(Publisher(spark, f"{folder}/publisher", topic), loaded_history(spark, data_dir, folder, csv))
     return decode_payloads(topic.read(spark), PUBLISHED_TRANSACTION).select(*PUBLISHED_TRANSACTION.names)
 
 
-def replay_history_bounded(spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace: int) -> DataFrame:
-    """Stream the typed history in bounded batches, with repeatable ids and evenly spaced event times.
-
-    `pace` takes the `rows_per_second`, `start_ms` and `batch_rows` of `replay_transactions`.
-    """
+def replay_history_bounded(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Stream the typed history in bounded batches, with repeatable ids and evenly spaced event times."""
     fields = ["type", "amount", "nameorig", "namedest", "isfraud"]
     rows = read_table(spark, data_dir, "txn_history").select("row_id", *fields)
-    events, _ = replay_transactions(rows, job_folder(spark, out_dir, "replay"), **pace)
+    events, _ = replay_transactions(rows, job_folder(spark, out_dir, "replay"), pace)
     return events.read().select("row_id", "event_id", "timestamp_ms", *fields)

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.times import HOUR_MS, period_start
 from txnrisk.operators import latency
-from txnrisk.operators.messages import parse_alerts
+from txnrisk.operators.messages import parse_alerts, parse_transactions
 from txnrisk.operators.percentiles import approx_percentiles
-from txnrisk.plans.common import job_folder
-from txnrisk.sources.tables import read_spread, read_table, stream_table
+from txnrisk.plans.common import job_folder, unique_events
+from txnrisk.sinks.snapshots import Snapshots
+from txnrisk.sources.tables import read_table, stream_table
+from txnrisk.sources.topics import open_topic
 from txnrisk.streaming.job import StreamJob
 from txnrisk.streaming.probes import start_probe_watch
 
@@ -31,11 +33,45 @@ def latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact latency of real alerts per UTC hour of event time, from the transfer to the alert topic."""
-    alerts = parse_alerts(read_spread(spark, data_dir, "alert_messages"), ["event_id", "event_time"])
+    alerts = parse_alerts(read_table(spark, data_dir, "alert_messages"), ["event_id", "event_time"])
     samples = latency.topic_latency(alerts).withColumn("hour_start", period_start("event_time", HOUR_MS))
     return latency.latency_summary(samples, "hour_start")
 
 
+def topic_latency_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    transactions: str | DataFrame | None = None,
+    alerts: str | DataFrame | None = None,
+) -> DataFrame:
+    """Match transfers with their alerts straight from the two topics, write the matches, and give latency per load.
+
+    Each source is a Kafka address, a folder topic or any log as a DataFrame; by default the stored logs. Transactions
+    may be raw messages or decoded events.
+    """
+
+    def log(source: str | DataFrame | None, table: str) -> DataFrame:
+        if source is None:
+            return read_table(spark, data_dir, table)
+        return open_topic(source).read(spark) if isinstance(source, str) else source
+
+    sent = log(transactions, "txn_events")
+    events = parse_transactions(sent, ["event_id", "timestamp_ms"]) if "payload" in sent.columns else sent
+    sends = latency.sends_with_load(events)
+    matches = latency.match_receipts(sends, parse_alerts(log(alerts, "alert_messages"), ["event_id"]))
+    stored = Snapshots(spark, f"{job_folder(spark, out_dir, 'topic-latency')}/matches").replace(matches)
+    levels = sends.groupBy("load_level").agg(F.count("*").alias("sent"))
+    return levels.join(latency.latency_summary(stored, "load_level"), "load_level").orderBy("load_level")
+
+
+def alert_response_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what fast alerts are worth: the fraud stopped and the good transfers blocked by freezes after each delay."""
+    alerts = parse_alerts(read_table(spark, data_dir, "alert_messages"), ["nameorig", "namedest"])
+    events = unique_events(spark, data_dir, "nameorig", "amount", "timestamp_ms", "isfraud")
+    return latency.response_backtest(events.drop("event_id"), alerts)
+
+
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate latency percentiles at each load level without ordering the samples."""
     return approx_percentiles(alert_latency(spark, data_dir), ["rate"], "latency_ms", LATENCY_PERCENTILES)
@@ -48,10 +84,8 @@ def load_level_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probe_deadline_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join the streams of probes and receipts, and tell which probes were answered within the wait."""
-    tables = ("probe_sends", "probe_receipts")
-    size = sum(read_table(spark, data_dir, name).count() for name in tables)
-    with StreamJob(spark, job_folder(spark, out_dir, "probes"), batch_rows=size) as job:
-        sends, receipts = (stream_table(spark, data_dir, name) for name in tables)
+    with StreamJob(spark, job_folder(spark, out_dir, "probes")) as job:
+        sends, receipts = (stream_table(spark, data_dir, name) for name in ("probe_sends", "probe_receipts"))
         probes = start_probe_watch(job, sends, receipts)
         job.catch_up()
     answered = F.col("latency_ms").isNotNull().alias("answered")

@@ -51,3 +51,10 @@ HISTORY_TO_NOTIFICATIONS = f"""
 SELECT 'L' || line_id AS event_id, fraud_score, {LOG_LINE} AS log_line
 FROM {scored(_VALID_RECORDS, "line_id")} WHERE is_fraud_pred = 1
 """
+
+FEED_LIVE_JOB_AT_RATE = f"""
+SELECT 'L' || line_id AS event_id, nameorig, epoch_ms(timestamp_ms) AS event_time, fraud_score,
+    is_fraud_pred::BIGINT AS alert_copies, count(*) OVER (PARTITION BY nameorig, timestamp_ms // 60000) AS txn_count_60s
+FROM (SELECT *, 1735689599750 + 2 * (row_number() OVER (ORDER BY file_name, line_no) - 1) AS timestamp_ms
+    FROM {scored(_VALID_RECORDS, "line_id")} JOIN history_lines USING (line_id))
+"""

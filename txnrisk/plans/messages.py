@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.operators.messages import parse_alerts, parse_transactions
 from txnrisk.plans.common import job_folder, replay_through
 from txnrisk.sinks.webhook import Sender, send_nowhere
-from txnrisk.sources.tables import read_log, read_spread, stream_table
+from txnrisk.sources.tables import read_table, stream_table
 from txnrisk.streaming.alerts import start_alert_archive, start_notifier, start_throttle
 from txnrisk.streaming.intake import start_deduplication, start_validation, verdict_counts
 from txnrisk.streaming.job import StreamJob
@@ -13,7 +13,7 @@ from txnrisk.streaming.job import StreamJob
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the archived transaction messages into typed events; malformed ones are marked, not lost."""
-    messages = read_spread(spark, data_dir, "txn_messages").select("msg_offset", "payload")
+    messages = read_table(spark, data_dir, "txn_messages").select("msg_offset", "payload")
     return parse_transactions(messages).drop("payload")
 
 
@@ -27,7 +27,7 @@ def validate_message_stream(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def dedupe_event_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass on each event of the at-least-once stream exactly once, however late it or its copies come."""
-    log = read_log(spark, data_dir, "txn_events").select(
+    log = read_table(spark, data_dir, "txn_events").select(
         "event_id", "msg_offset", "batch_no", "nameorig", "namedest", "type", "amount", "timestamp_ms"
     )
     unique, _ = replay_through(log, job_folder(spark, out_dir, "dedupe"), start_deduplication)
@@ -46,7 +46,7 @@ def notify_alerts(
 
 def archive_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a typed table of the alert stream with one row per alerted event."""
-    log = read_log(spark, data_dir, "alert_messages")
+    log = read_table(spark, data_dir, "alert_messages")
     archive, _ = replay_through(log, job_folder(spark, out_dir, "alert-archive"), start_alert_archive)
     return archive.read()
 
@@ -54,7 +54,7 @@ def archive_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 def throttle_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decide which alerts are notified, so that no sender is announced more than once a minute."""
     return replay_through(
-        read_log(spark, data_dir, "alert_messages").drop("msg_key"),
+        read_table(spark, data_dir, "alert_messages").drop("msg_key"),
         job_folder(spark, out_dir, "throttle"),
         lambda job, messages: start_throttle(job, parse_alerts(messages, ["event_id", "nameorig"]).drop("payload")),
     ).read()

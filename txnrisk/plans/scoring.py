@@ -14,18 +14,18 @@ from txnrisk.plans.common import CHALLENGER, job_folder, saved_forest, unique_ev
 from txnrisk.schemas import MODEL_FIELDS
 from txnrisk.scratch import materialize
 from txnrisk.sinks.snapshots import Snapshots
-from txnrisk.sources.tables import read_spread, read_table
+from txnrisk.sources.tables import read_table
 
 
 def select_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the archived raw messages call for: decode, deduplicate, score and flag in one batch."""
-    events = parse_transactions(read_spread(spark, data_dir, "txn_messages"))
+    events = parse_transactions(read_table(spark, data_dir, "txn_messages"))
     return alerts.select_alerts(score_first_deliveries(events, saved_forest(spark, data_dir)))
 
 
 def score_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the whole history with the live forest, replacing the table of an earlier run."""
-    scored = score_transactions(read_spread(spark, data_dir, "txn_history"), saved_forest(spark, data_dir))
+    scored = score_transactions(read_table(spark, data_dir, "txn_history"), saved_forest(spark, data_dir))
     table = Snapshots(spark, f"{job_folder(spark, out_dir, 'history-scores')}/history_scores")
     return table.replace(scored.select("row_id", "amount", "isfraud", "fraud_score", "is_fraud_pred"))
 
@@ -51,7 +51,7 @@ def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def type_code_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the decisions that change if the live forest is wrongly served with alphabetical type codes."""
     alphabetical = {name: code for code, name in enumerate(sorted(TYPE_CODES))}
-    events = read_spread(spark, data_dir, "txn_events")
+    events = read_table(spark, data_dir, "txn_events")
     return diagnostics.type_code_skew(events, saved_forest(spark, data_dir), alphabetical)
 
 

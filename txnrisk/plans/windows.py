@@ -12,13 +12,16 @@ from txnrisk.plans.common import event_log, job_folder, replay_through, unique_e
 from txnrisk.schemas import TRAFFIC_FIELDS
 from txnrisk.scratch import materialize
 from txnrisk.sinks.snapshots import Snapshots
+from txnrisk.sinks.tables import BatchTable
 from txnrisk.sources.replay import LogReplay
-from txnrisk.sources.tables import read_log, read_table
+from txnrisk.sources.tables import read_table
 from txnrisk.streaming.activity import (
+    CONSOLE,
     active_accounts,
     start_activity_with_late_events,
     start_minute_totals,
     start_velocity,
+    write_window_updates,
 )
 from txnrisk.streaming.job import StreamJob
 
@@ -36,12 +39,34 @@ def sliding_account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_activity_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each sender's minute totals up to date from the raw message stream; closed windows stay as they are."""
     return replay_through(
-        read_log(spark, data_dir, "txn_messages").select("batch_no", "payload"),
+        read_table(spark, data_dir, "txn_messages").select("batch_no", "payload"),
         job_folder(spark, out_dir, "activity"),
         lambda job, messages: start_minute_totals(job, parse_transactions(messages, TRAFFIC_FIELDS)),
     ).read()
 
 
+def window_update_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Emit every minute total that each batch of messages changes, and return that whole feed read back.
+
+    `target` is a folder, or "console" to print the updates, which leaves none to read back.
+    """
+    folder = job_folder(spark, out_dir, "window-feed")
+    target, newest_batch = target or f"{folder}/window_updates", F.max("batch_no")
+    log = read_table(spark, data_dir, "txn_messages").select("batch_no", "payload")
+
+    def start(job: StreamJob, messages: DataFrame) -> None:
+        write_window_updates(job, parse_transactions(messages, TRAFFIC_FIELDS), target, batch_no=newest_batch)
+
+    replay_through(log, folder, start)
+    if target == CONSOLE:
+        feed = windows.tumbling_account_activity(parse_transactions(log.limit(0)), batch_no=newest_batch)
+    else:
+        feed = BatchTable(spark, target).read()
+    return feed.select("batch_no", *feed.drop("batch_no").columns)
+
+
 def account_velocity_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each sender's sliding windows up to date from the event stream; closed windows stay as they are."""
     return replay_through(
@@ -62,7 +87,7 @@ def closed_activity_windows(spark: SparkSession, data_dir: str, out_dir: str | N
         return minutes.withColumn("closed_after_batch", F.lit(batch_no))
 
     for batch_no in replay.deliveries():
-        with StreamJob(spark, folder, batch_rows=replay.batch_rows) as run:
+        with StreamJob(spark, folder) as run:
             run.append("closed_windows", closed_by(batch_no), mode="append")
             run.catch_up()
     return StreamJob(spark, folder).table("closed_windows", closed_by(0).schema).read()
@@ -71,7 +96,7 @@ def closed_activity_windows(spark: SparkSession, data_dir: str, out_dir: str | N
 def capture_late_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the events that come too late for their minute window in a side output of the windows job."""
     _, late = replay_through(
-        read_log(spark, data_dir, "txn_events").select("msg_offset", "batch_no", "event_id", *TRAFFIC_FIELDS),
+        read_table(spark, data_dir, "txn_events").select("msg_offset", "batch_no", "event_id", *TRAFFIC_FIELDS),
         job_folder(spark, out_dir, "late-events"),
         lambda job, events: start_activity_with_late_events(job, with_event_time(events)),
     )

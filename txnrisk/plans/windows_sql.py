@@ -37,6 +37,13 @@ ACCOUNT_ACTIVITY_STREAM = f"""
 SELECT {_BOUNDS}, nameorig, {_ACTIVITY} FROM {tumbling(_with_clock(DECODED_MESSAGES))} WHERE {_IN_TIME} GROUP BY ALL
 """
 
+WINDOW_UPDATE_FEED = f"""
+SELECT batch_no, {_BOUNDS}, nameorig, (sum(count(*)) OVER so_far)::BIGINT AS txn_count_60s,
+    sum(sum(amount)) OVER so_far AS total_amount_60s, max(max(amount)) OVER so_far AS max_amount_60s
+FROM {tumbling(_with_clock(DECODED_MESSAGES))} WHERE {_IN_TIME} GROUP BY batch_no, start_ms, end_ms, nameorig
+WINDOW so_far AS (PARTITION BY start_ms, nameorig ORDER BY batch_no)
+"""
+
 ACCOUNT_VELOCITY_STREAM = f"""
 SELECT {_BOUNDS}, nameorig, {_VELOCITY} FROM {sliding(_with_clock("txn_events"))} WHERE {_IN_TIME} GROUP BY ALL
 """

@@ -5,7 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# For streams whose checkpoints lie on one machine's disk. There Spark's default manager starts several shell
+# processes for every file that it renames, and Hadoop already keeps a checksum beside every file.
+LOCAL_DISK_OPTIONS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 def build_session(
@@ -16,7 +23,7 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "UTC",
-        ALWAYS_SPLIT_SKEW: "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Recording the Python call site of every column expression slows down each micro-batch.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # These two let the outputs of a streaming job share generated code and keep it from batch to batch.

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from txnrisk.functions.features import TYPE_CODES
 
 ALERT_THRESHOLD = 0.5
+CONCURRENT_SENDS = 32
 REPLAY_ROWS_PER_SECOND = 500
 SEED = 42
 
@@ -54,8 +55,9 @@ class Settings:
     trigger_interval: str | None = None
     remember_ids_for: str | None = None
     keep_velocity: bool = False
-    print_windows: bool = False
+    window_feed: str | None = None
     notify_every_s: int | None = None
+    concurrent_sends: int = CONCURRENT_SENDS
     database_url: str | None = None
     database_table: str = "fraud_events"
     type_codes: Mapping[str, int] = field(default_factory=TYPE_CODES.copy)

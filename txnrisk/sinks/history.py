@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from txnrisk import folders
 from txnrisk.operators.history import parse_history
-from txnrisk.operators.joins import broadcast_if_small
+from txnrisk.operators.joins import look_up
 from txnrisk.schemas import LABELLED_TRANSFER, TABLES
 from txnrisk.scratch import materialize
 from txnrisk.sources.csv_files import read_csv_lines
@@ -14,9 +14,15 @@ from txnrisk.sources.csv_files import read_csv_lines
 _PREFIX = "load-"
 _LINE = TABLES["history_lines"]
 _SCHEMAS = {
-    "valid": StructType([_LINE["line_id"], _LINE["file_name"], *LABELLED_TRANSFER]),
+    "valid": StructType([_LINE["line_id"], _LINE["file_name"], _LINE["line_no"], *LABELLED_TRANSFER]),
     "quarantined": StructType(list(_LINE)).add("status", "string"),
 }
+_FILES = "file_name string, loaded_lines long, checksum long"
+
+
+def _line_totals(lines: DataFrame) -> DataFrame:
+    checksum = F.bit_xor(F.xxhash64("line_no", "line_text"))
+    return lines.groupBy("file_name").agg(F.max("line_no").alias("loaded_lines"), checksum.alias("checksum"))
 
 
 class HistoryStore:
@@ -25,17 +31,18 @@ class HistoryStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._path = spark, path
 
-    def _loads(self) -> list[int]:
+    def loads(self) -> list[int]:
+        """The numbers of the loads so far, ascending."""
         return folders.numbered(self._spark, self._path, _PREFIX)
 
-    def _read(self, outcome: str) -> DataFrame:
-        paths = (f"{self._path}/{_PREFIX}{no}/outcome={outcome}" for no in self._loads())
+    def _read(self, outcome: str, load: int | None = None) -> DataFrame:
+        paths = (f"{self._path}/{_PREFIX}{no}/outcome={outcome}" for no in ([load] if load else self.loads()))
         present = [path for path in paths if folders.exists(self._spark, path)]
         return folders.read_tables(self._spark, _SCHEMAS[outcome], present)
 
-    def valid(self) -> DataFrame:
-        """The typed transfers, each with its `line_id` and `file_name`."""
-        return self._read("valid")
+    def valid(self, load: int | None = None) -> DataFrame:
+        """The typed transfers of one load or of all, each with its `line_id`, `file_name` and `line_no`."""
+        return self._read("valid", load)
 
     def quarantined(self) -> DataFrame:
         """The other records, with their file, line number, text and `status`."""
@@ -49,17 +56,39 @@ class HistoryStore:
         last_id = self._all("line_id").select(F.max("line_id")).first()[0] or 0
         self.load(read_csv_lines(self._spark, path).withColumn("line_id", F.col("line_id") + last_id))
 
+    def _with_loaded_lines(self, lines: DataFrame) -> DataFrame:
+        """Add how many lines of each file are loaded, after checking that those lines are still the same."""
+        if not (loads := self.loads()):
+            return lines.withColumn("loaded_lines", F.lit(0))
+        known = materialize(
+            self._spark.read.schema(_FILES)
+            .parquet(*(f"{self._path}/{_PREFIX}{no}/files" for no in loads))
+            .groupBy("file_name")
+            .agg(F.max("loaded_lines").alias("loaded_lines"), F.bit_xor("checksum").alias("checksum"))
+        )
+        marked = look_up(lines, known.drop("checksum"), ["file_name"], "left").fillna(0, ["loaded_lines"])
+        if changed := _line_totals(marked.where(F.col("line_no") <= F.col("loaded_lines"))).subtract(known).first():
+            raise ValueError(f"{changed['file_name']} was rewritten after it was loaded; a file may only grow")
+        return marked
+
     def load(self, lines: DataFrame) -> None:
-        """Add the records of those files that have not been loaded yet. A file is known by its name."""
-        loads = self._loads()
-        if loads:
-            known = materialize(self._all("file_name").distinct())
-            lines = lines.join(broadcast_if_small(known), "file_name", "left_anti")
-        is_valid = F.col("status") == "ok"
-        records = parse_history(lines).withColumns(
+        """Add the records of new files, and those that known files have gained at their end.
+
+        A file is known by its name. If its loaded lines have changed, nothing is added and an error is raised.
+        """
+        loads, marked = self.loads(), self._with_loaded_lines(lines)
+        is_new, is_valid = F.col("line_no") > F.col("loaded_lines"), F.col("status") == "ok"
+        if loads and marked.where(is_new).isEmpty():
+            return
+        records = parse_history(marked.where(is_new | (F.col("line_no") == 1))).withColumns(
             {
                 "outcome": F.when(is_valid, "valid").otherwise("quarantined"),
                 "line_text": F.when(~is_valid, F.col("line_text")),
             }
         )
-        folders.commit_table(records, f"{self._path}/{_PREFIX}{max(loads, default=0) + 1}", "outcome")
+
+        def write(folder: str) -> None:
+            folders.write_table(records, folder, "outcome")
+            folders.write_table(_line_totals(marked.where(is_new)), f"{folder}/files")
+
+        folders.commit_once(self._spark, f"{self._path}/{_PREFIX}{max(loads, default=0) + 1}", write)

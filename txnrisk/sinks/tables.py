@@ -2,9 +2,14 @@
 
 Each batch becomes one folder, which appears whole or not at all. A batch that Spark delivers again after a crash
 finds its folder and adds nothing. A table therefore belongs to the one checkpoint that numbers its batches.
+
+Every `fan_in` batches are rolled up into one folder, as are every `fan_in` roll-ups, so a reader opens few folders.
+A running job frees the folders that it wrote itself once a roll-up has replaced them for `keep_replaced_s`.
 """
 
-from collections.abc import Sequence
+import math
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,105 +17,178 @@ from pyspark.sql.types import StructType
 
 from txnrisk import folders
 
-REMOVED = "_removed"
+Fold = Callable[[DataFrame], DataFrame]
 
 _BATCH = "batch-"
+_KEEP_REPLACED_S = 900
+_CELL_ROWS = 50_000
+_MOST_CELLS = 100_000
 
 
 class _StreamTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
+    _most_levels = math.inf
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | None, fan_in: int, keep_replaced_s: float
+    ) -> None:
         """Open the table at `path`; with a `schema`, create it if it is missing."""
         if schema is None:
             schema = StructType.fromJson(folders.read_json(spark, f"{path}/_schema.json"))
         else:
             folders.write_json(spark, f"{path}/_schema.json", schema.jsonValue())
         self.spark, self.path, self.schema = spark, path, schema
+        self._fan_in, self._keep_replaced_s = fan_in, keep_replaced_s
+        # The folders that this object made, each with the time from which no reader should need it.
+        self._expiries: dict[str, float] = {}
+
+    def _folder(self, first: int, batches: int = 1) -> str:
+        return f"{self.path}/{_BATCH}{first}" if batches == 1 else f"{self.path}/rollup-{first}-{first + batches - 1}"
+
+    def _covering(self, first: int = 0, end: int | None = None) -> list[str]:
+        """The fewest folders that hold the batches from `first` up to but excluding `end`, or to the last."""
+        if end is None:
+            end = max(folders.numbered(self.spark, self.path, _BATCH), default=-1) + 1
+        if folders.exists(self.spark, whole := self._folder(first, end - first)):
+            return [whole]
+        if end - first <= 1:
+            return []
+        step = 1
+        while step * self._fan_in < end - first:
+            step *= self._fan_in
+        return [path for start in range(first, end, step) for path in self._covering(start, min(start + step, end))]
+
+    def _write_rollup(self, parts: list[str], folder: str) -> None:
+        raise NotImplementedError
+
+    def _roll_up(self, end: int) -> None:
+        level = 1
+        while (batches := self._fan_in**level) <= end and level <= self._most_levels:
+            first = (end // batches - 1) * batches
+            if len(parts := self._covering(first, first + batches)) > 1:
+                rollup = self._folder(first, batches)
+                if folders.commit_once(self.spark, rollup, lambda draft: self._write_rollup(parts, draft)):
+                    expiry = time.monotonic() + self._keep_replaced_s
+                    self._expiries |= {part: expiry for part in parts if part in self._expiries} | {rollup: math.inf}
+            level += 1
+
+    def _free_replaced(self) -> None:
+        for folder in [folder for folder, expiry in self._expiries.items() if expiry <= time.monotonic()]:
+            files, location = folders.locate(self.spark, folder)
+            files.delete(location, True)
+            del self._expiries[folder]
+
+    def _add(self, rows: DataFrame, batch_id: int) -> bool:
+        if is_new := folders.commit_table(rows, self._folder(batch_id)):
+            self._expiries[self._folder(batch_id)] = math.inf
+            self._free_replaced()
+        self._roll_up(batch_id + 1)
+        return is_new
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that a recent batch stored."""
+        return folders.read_tables(self.spark, self.schema, [self._folder(batch_id)])
 
 
 class BatchTable(_StreamTable):
-    """An append-only table."""
+    """An append-only table. At one batch a second, its folders are compacted by the minute and then by the hour.
+
+    With `fold`, rows are partial results that this function combines, in roll-ups and on reading. A stream can so
+    keep totals without ever reading them back.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        fold: Fold | None = None,
+        fan_in: int = 60,
+        keep_replaced_s: float = _KEEP_REPLACED_S,
+    ) -> None:
+        super().__init__(spark, path, schema, fan_in, keep_replaced_s)
+        self._fold, self._most_levels = fold, math.inf if fold else 2
+
+    def _rows(self, parts: list[str]) -> DataFrame:
+        rows = folders.read_tables(self.spark, self.schema, parts)
+        return self._fold(rows) if self._fold else rows
+
+    def _write_rollup(self, parts: list[str], folder: str) -> None:
+        folders.write_table(self._rows(parts), folder)
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Add a batch. Returns False, without computing `rows`, if it was added before."""
-        return folders.commit_table(rows, f"{self.path}/{_BATCH}{batch_id}")
+        return self._add(rows, batch_id)
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch added."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{_BATCH}{batch_id}")
+        return self._rows(self._covering())
 
 
 class KeyedTable(_StreamTable):
     """A table with one row per key, null being a key like any other.
 
-    A batch stores only the rows that it changes, and a reader takes each key's latest row. Every `fan_in` batches
-    are also rolled up into one folder, as are every `fan_in` roll-ups. So the folders that a reader opens, and the
-    times that a row is rewritten, grow only with the logarithm of the number of batches.
+    A batch stores only the rows that it changes, and a reader takes each key's latest row. Roll-ups are partitioned
+    into cells of about `cell_rows`, by a bucket of the first key and by the key named `period`, if any. Looking up a
+    key therefore opens one cell of each roll-up, however large the table has grown and however old the key is.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None, fan_in: int = 10
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | None = None,
+        period: str | None = None,
+        fan_in: int = 10,
+        cell_rows: int = _CELL_ROWS,
+        keep_replaced_s: float = _KEEP_REPLACED_S,
     ) -> None:
-        super().__init__(spark, path, schema)
-        self.keys, self._fan_in = list(keys), fan_in
-
-    def _folder(self, first: int, batches: int) -> str:
-        return f"{self.path}/{_BATCH}{first}" if batches == 1 else f"{self.path}/rollup-{first}-{first + batches - 1}"
-
-    def _covering(self, first: int, end: int) -> list[str]:
-        """The fewest folders that hold the batches from `first` up to but excluding `end`."""
-        if folders.exists(self.spark, whole := self._folder(first, end - first)):
-            return [whole]
-        if end - first <= 1:
-            return []
-        step = 1
-        while step * self._fan_in < end - first:
-            step *= self._fan_in
-        return [path for start in range(first, end, step) for path in self._covering(start, min(start + step, end))]
+        super().__init__(spark, path, schema, fan_in, keep_replaced_s)
+        self.keys, self._period, self._cell_rows = list(keys), F.col(period) if period else F.lit(0), cell_rows
 
     def _versions(self, paths: Sequence[str]) -> DataFrame:
-        stored = StructType(list(self.schema)).add("_batch", "long").add(REMOVED, "boolean")
-        return folders.read_tables(self.spark, stored, paths)
+        stored = StructType(list(self.schema)).add("_batch", "long")
+        return folders.read_tables(self.spark, stored, paths, recursiveFileLookup="true")
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = (F.max_by(name, "_batch").alias(name) for name in versions.columns if name not in self.keys)
         return versions.groupBy(*self.keys).agg(*values)
 
-    def _roll_up(self, end: int) -> None:
-        batches = self._fan_in
-        while batches <= end:
-            first = (end // batches - 1) * batches
-            if len(parts := self._covering(first, first + batches)) > 1:
-                folders.commit_table(self._latest(self._versions(parts)), self._folder(first, batches))
-            batches *= self._fan_in
+    def _cell(self, cells: int, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._period, F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets))), F.lit(cells))
+
+    def _write_rollup(self, parts: list[str], folder: str) -> None:
+        versions = self._versions(parts)
+        rows, periods = versions.select(F.count("*"), F.approx_count_distinct(self._period)).first()
+        cells = min(_MOST_CELLS, rows // self._cell_rows + 1)
+        layout = {"cells": cells, "buckets": math.ceil(cells / max(1, periods))}
+        dealt = self._latest(versions).withColumn("_cell", self._cell(**layout)).hint("rebalance", "_cell")
+        folders.write_table(dealt, folder, "_cell")
+        if cells > 1:
+            folders.write_json(self.spark, f"{folder}/_layout.json", layout)
+
+    def _holding(self, folder: str, wanted: DataFrame) -> list[str]:
+        """The cells of a folder that may hold the wanted keys."""
+        if not folders.exists(self.spark, f"{folder}/_layout.json"):
+            return [folder]
+        cells = wanted.select(self._cell(**folders.read_json(self.spark, f"{folder}/_layout.json"))).distinct()
+        paths = (f"{folder}/_cell={cell}" for (cell,) in cells.collect())
+        return [path for path in paths if folders.exists(self.spark, path)]
 
     def merge(self, changes: DataFrame, batch_id: int) -> bool:
-        """Insert or replace rows by key, and delete the keys whose optional `REMOVED` column is true.
-
-        Returns False, without computing `changes`, if the batch was merged before.
-        """
-        stamped = changes.withColumn("_batch", F.lit(batch_id).cast("long"))
-        is_new = folders.commit_table(stamped, self._folder(batch_id, 1))
-        self._roll_up(batch_id + 1)
-        return is_new
+        """Insert or replace rows by key. Returns False, without computing `changes`, if the batch was merged before."""
+        return self._add(changes.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
 
-    def read(
-        self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
-    ) -> DataFrame:
-        """The table, or its state before a given batch.
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table, or its state before a recent batch.
 
-        With `matching`, whose columns are some of the keys, only rows with those values are kept. `where` reaches
-        the scan, so that old files are skipped; once it holds for a row it must hold for that key's later rows.
+        With `matching`, whose columns are the first key and any period, only rows with those values are read.
         """
-        if before is None:
-            before = max(folders.numbered(self.spark, self.path, _BATCH), default=-1) + 1
-        versions = self._versions(self._covering(0, before))
-        if where is not None:
-            versions = versions.where(where)
-        if matching is not None:
+        paths = self._covering(0, before)
+        if matching is None:
+            versions = self._versions(paths)
+        else:
             wanted = matching.distinct().select(F.struct("*").alias("_wanted"))
-            versions = versions.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
-        return self._latest(versions).where(~F.col(REMOVED).eqNullSafe(True)).select(*self.schema.names)
+            candidates = self._versions([cell for path in paths for cell in self._holding(path, matching)])
+            versions = candidates.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
+        return self._latest(versions).select(*self.schema.names)

@@ -1,8 +1,10 @@
 """Logging alerts and handing them to a chat webhook, from the executors."""
 
 import logging
+import math
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,11 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnrisk.functions.alert_text import alert_webhook_payload
+from txnrisk.settings import CONCURRENT_SENDS
 
 SEND_TIMEOUT_S = 3.0
 ALERT_LOGGER = "txnrisk.alerts"
 
-# Takes a JSON body and a time limit in seconds, and raises if the send fails.
+_SENDS_PER_TASK = 8
+
+# Takes a JSON body and a time limit in seconds, and raises if the send fails. Several threads call it at once.
 Sender = Callable[[str, float], None]
 
 
@@ -47,17 +52,22 @@ def announce(log_line: str, body: str, sender: Sender) -> str | None:
     return None
 
 
-def _announce_batches(batches: Iterator[pa.RecordBatch], sender: Sender) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = zip(batch["log_line"].to_pylist(), batch["body"].to_pylist())
-        yield batch.append_column("send_error", pa.array([announce(*text, sender) for text in texts], pa.string()))
+def _announce_batches(batches: Iterator[pa.RecordBatch], sender: Sender, threads: int) -> Iterator[pa.RecordBatch]:
+    with ThreadPoolExecutor(threads) as pool:
+        for batch in batches:
+            lines, bodies = batch["log_line"].to_pylist(), batch["body"].to_pylist()
+            errors = pool.map(partial(announce, sender=sender), lines, bodies)
+            yield batch.append_column("send_error", pa.array(list(errors), pa.string()))
 
 
-def send_alerts(alerts: DataFrame, sender: Sender) -> DataFrame:
+def send_alerts(alerts: DataFrame, sender: Sender, concurrency: int = CONCURRENT_SENDS) -> DataFrame:
     """Announce every row's `log_line` and `webhook_text` when the result is computed, and add `send_error`.
 
-    Compute the result once. A task that Spark has to retry sends its alerts again.
+    Rows are dealt by `msg_offset` to tasks with a few threads each, so that up to `concurrency` sends are under way
+    and a slow one holds up few others. Compute the result once. A task that Spark retries sends its alerts again.
     """
-    bodies = alerts.withColumn("body", alert_webhook_payload(F.col("webhook_text")))
+    tasks = math.ceil(concurrency / _SENDS_PER_TASK)
+    bodies = alerts.repartition(tasks, "msg_offset").withColumn("body", alert_webhook_payload(F.col("webhook_text")))
     schema = StructType(list(bodies.schema)).add("send_error", "string")
-    return bodies.mapInArrow(partial(_announce_batches, sender=sender), schema).drop("body")
+    announce_all = partial(_announce_batches, sender=sender, threads=concurrency // tasks)
+    return bodies.mapInArrow(announce_all, schema).drop("body")

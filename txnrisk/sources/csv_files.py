@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import or_zero
-from txnrisk.operators.history import parse_history, valid_records
-from txnrisk.operators.joins import broadcast_if_small
+from txnrisk.operators.history import parse_history
+from txnrisk.operators.joins import look_up
 from txnrisk.operators.ordered import before, running
 from txnrisk.scratch import materialize
 
@@ -37,11 +37,14 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("lines_before_file", F.min("lines_before").over(Window.partitionBy("file_name")))
     )
     line_id = F.col("lines_before") + F.col("read_no") - F.col("first_read_no") + 1
-    return lines.join(broadcast_if_small(materialize(offsets)), _SPLIT).select(
+    return look_up(lines, materialize(offsets), _SPLIT).select(
         line_id.alias("line_id"), "file_name", (line_id - F.col("lines_before_file")).alias("line_no"), "line_text"
     )
 
 
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The valid records of CSV files as typed transfers. Each file may order its columns in its own way."""
-    return valid_records(parse_history(read_csv_lines(spark, path)))
+    """Every record of CSV files with its place, its text, its `status` and, if that is 'ok', its typed fields.
+
+    Each file may order its columns in its own way. `operators.history.valid_records` keeps just the sound ones.
+    """
+    return parse_history(read_csv_lines(spark, path))

@@ -1,30 +1,49 @@
 """Feeding a stored log to streaming jobs in the batches in which it first arrived."""
 
+import time
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnrisk import folders
 
 _STAGED_PREFIX, _DELIVERED_PREFIX = "fetch=", "batch-"
 
 
+def replayed_rows(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
+    """All rows that the replay in `folder` has taken in, whether delivered yet or not."""
+    paths = [path for path in (f"{folder}/staged", f"{folder}/delivered") if folders.exists(spark, path)]
+    return folders.read_tables(spark, schema, paths, recursiveFileLookup="true")
+
+
 class LogReplay:
     """A stream over a table with a `batch_no` column that sees a batch only once it is delivered.
 
     The log is split by batch in one parallel pass without a shuffle. Delivering a batch renames its folder, so
-    it arrives whole however many files it has. A replay opened on the same folder goes on where it left off.
+    it arrives whole however many files it has. A replay opened on the same folder goes on where it left off, and
+    takes in the batches that the log has gained since. If rows came or went in earlier batches, it raises an error.
     """
 
     def __init__(self, log: DataFrame, folder: str) -> None:
         self._spark, self._schema = log.sparkSession, log.schema
-        self._staged, self._delivered = f"{folder}/staged", f"{folder}/delivered"
-        folders.commit_table(log.withColumn("fetch", F.col("batch_no")), self._staged, "fetch")
-        folders.make_folder(self._spark, self._delivered)
-        batches = len(self.waiting()) + len(self._delivered_numbers())
-        rows = self._spark.read.schema(self._schema).parquet(folder, recursiveFileLookup=True).count()
-        self.batch_rows = rows // max(batches, 1)
+        self._staged, self._delivered, self._times = f"{folder}/staged", f"{folder}/delivered", f"{folder}/times"
+        last = max([*self.waiting(), *self._delivered_numbers()], default=None)
+        if last is not None:
+            is_known = F.col("batch_no") <= last
+            if log.where(is_known).count() != replayed_rows(self._spark, self._schema, folder).count():
+                raise ValueError(f"batches up to {last} have changed since the replay in {folder} took them in")
+            log = log.where(~is_known)
+        if last is None or not log.isEmpty():
+            intake = f"{self._staged}/{len(folders.list_names(self._spark, self._staged))}"
+            folders.commit_table(log.withColumn("fetch", F.col("batch_no")), intake, "fetch")
+        for path in (self._delivered, self._times):
+            folders.make_folder(self._spark, path)
+
+    def _staged_folders(self) -> dict[int, str]:
+        paths = folders.matching(self._spark, f"{self._staged}/[0-9]*/{_STAGED_PREFIX}*")
+        return {int(path.rpartition(_STAGED_PREFIX)[2]): path for path in paths}
 
     def _delivered_numbers(self) -> list[int]:
         return folders.numbered(self._spark, self._delivered, _DELIVERED_PREFIX)
@@ -35,8 +54,7 @@ class LogReplay:
 
     def waiting(self, through: int | None = None) -> list[int]:
         """The batch numbers, up to `through`, that are still to be delivered, in order."""
-        numbers = folders.numbered(self._spark, self._staged, _STAGED_PREFIX)
-        return [number for number in numbers if through is None or number <= through]
+        return sorted(number for number in self._staged_folders() if through is None or number <= through)
 
     def deliveries(self, through: int | None = None) -> Iterator[int]:
         """Deliver the waiting batches up to `through`, pausing after each to give its number.
@@ -44,12 +62,20 @@ class LogReplay:
         A resumed replay first gives the batch that it delivered last, whose processing may have been cut short.
         """
         yield from self._delivered_numbers()[-1:]
+        staged = self._staged_folders()
         for batch_no in self.waiting(through):
-            staged = f"{self._staged}/{_STAGED_PREFIX}{batch_no}"
-            folders.move(self._spark, staged, f"{self._delivered}/{_DELIVERED_PREFIX}{batch_no}")
+            delivery = {"batch_no": batch_no, "delivered_ms": time.time_ns() // 1_000_000}
+            folders.write_json(self._spark, f"{self._times}/{batch_no}.json", delivery)
+            folders.move(self._spark, staged[batch_no], f"{self._delivered}/{_DELIVERED_PREFIX}{batch_no}")
             yield batch_no
 
     def play(self, catch_up: Callable[[], None], through: int | None = None) -> None:
         """Deliver the waiting batches up to `through`, and let `catch_up` process each before the next."""
         for _ in self.deliveries(through):
             catch_up()
+
+    def delivery_log(self) -> DataFrame:
+        """For each batch delivered so far, when that was (`delivered_ms`) and how many `rows` it had."""
+        delivered = folders.read_tables(self._spark, self._schema, [self._delivered], recursiveFileLookup="true")
+        times = self._spark.read.json(self._times, "batch_no long, delivered_ms long")
+        return times.join(delivered.groupBy("batch_no").agg(F.count("*").alias("rows")), "batch_no").drop("batch_no")

@@ -1,18 +1,11 @@
 """The Parquet tables of a data folder, each stored as `<name>.parquet` (a file or a folder of files)."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from txnrisk import folders
 from txnrisk.schemas import TABLES
 from txnrisk.session import core_count
 
-_SMALL_TASK_BYTES = 256 << 10
-_LARGE_TASK_BYTES = 128 << 20
-# By default Spark reads a file of up to this size in one task.
-_UNSPLIT_BYTES = 4 << 20
+_TASK_BYTES = 128 << 20
 
 
 def _table_path(data_dir: str, name: str) -> str:
@@ -24,30 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(_table_path(data_dir, name))
 
 
-def _busy_tasks(table: DataFrame, size: int) -> int:
-    """How many tasks of a scan get any rows. Spark splits a file only between its row groups."""
-    if size <= _UNSPLIT_BYTES:
-        return len(table.inputFiles())
-    return table.select(F.spark_partition_id()).distinct().count()
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str, task_bytes: int = _SMALL_TASK_BYTES) -> DataFrame:
-    """Scan a table for costly per-row work. A small table whose scan would leave most cores idle is dealt out.
-
-    It goes to no more tasks than it takes to give each `task_bytes`. A large table is never shuffled.
-    """
-    table, cores = read_table(spark, data_dir, name), core_count(spark)
-    size = folders.size_in_bytes(spark, _table_path(data_dir, name))
-    tasks = min(cores, math.ceil(size / task_bytes))
-    is_narrow = size < cores * _LARGE_TASK_BYTES and 2 * _busy_tasks(table, size) <= tasks
-    return table.repartition(tasks) if is_narrow and tasks > 1 else table
-
-
-def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a message log for a replay, in which every task stages one file per batch."""
-    return read_spread(spark, data_dir, name, _UNSPLIT_BYTES)
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table where it lies, in batches of bounded size and in no particular order.
 
@@ -55,5 +24,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     # A file stream takes a single file only as a pattern, hence the brackets.
     pattern = f"{_table_path(data_dir, name)[:-1]}[t]"
-    batch_bytes = 2 * core_count(spark) * _LARGE_TASK_BYTES
+    batch_bytes = 2 * core_count(spark) * _TASK_BYTES
     return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

@@ -3,7 +3,10 @@
 Both take rows of `key` and `value`, and give rows of `msg_offset`, `arrived_at`, `msg_key` and `payload`.
 """
 
+import re
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import count
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +26,8 @@ KAFKA_PRODUCER_OPTIONS = {
 }
 
 _PARTITION_BITS = 16
+# Spark names a written file after its task, and gives each task this many increasing ids.
+_PART, _OFFSETS_PER_TASK = re.compile(r"part-(\d+)"), 1 << 33
 _FOLDER_RECORD = "key string, value string, timestamp timestamp, offset long"
 
 
@@ -89,7 +94,7 @@ class KafkaTopic:
         return kafka_records_as_log(spark.read.load(format="kafka", **self._consumer_options()))
 
     def publish(self, messages: DataFrame, publication: str) -> bool:
-        """Send messages from all executors at once."""
+        """Send messages from all executors at once. Kafka knows no publications; callers record the finished ones."""
         target = {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
         messages.select("key", "value").write.save(format="kafka", **target, **KAFKA_PRODUCER_OPTIONS)
         return True
@@ -97,7 +102,10 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. Each publication appears whole, and only once however often it is tried."""
+    """A topic kept as Parquet files, for one publisher at a time.
+
+    Each publication appears whole, and only once however often it is tried.
+    """
 
     path: str
     files_per_batch: int | None = None
@@ -116,11 +124,30 @@ class FolderTopic:
         records = spark.read.schema(_FOLDER_RECORD).parquet(self.path, recursiveFileLookup=True)
         return _as_log(records, F.col("offset"))
 
+    def _claim(self, number: int) -> str:
+        return f"{self.path}/_offsets/{number}.json"
+
+    def _claims(self, spark: SparkSession) -> int:
+        """How many publications have claimed offsets. They are numbered without gaps, so no listing is needed."""
+
+        def is_free(number: int) -> bool:
+            return not folders.exists(spark, self._claim(number))
+
+        return bisect_left(range(next(1 << bit for bit in count() if is_free(1 << bit))), True, key=is_free)
+
     def publish(self, messages: DataFrame, publication: str) -> bool:
-        """Append messages under a name, unless that name is taken. Offsets are unique within a publication."""
-        position = {"timestamp": F.current_timestamp(), "offset": F.monotonically_increasing_id()}
-        records = messages.select("key", "value").withColumns(position)
-        return folders.commit_table(records, f"{self.path}/sent-{publication}")
+        """Append messages under a name, unless that name is taken. Their offsets exceed all earlier ones."""
+        spark = messages.sparkSession
+
+        def write(draft: str) -> None:
+            number = self._claims(spark)
+            first = folders.read_json(spark, self._claim(number - 1)) if number else 0
+            position = {"timestamp": F.current_timestamp(), "offset": F.monotonically_increasing_id() + first}
+            folders.write_table(messages.select("key", "value").withColumns(position), draft)
+            tasks = (int(found[1]) + 1 for name in folders.list_names(spark, draft) if (found := _PART.match(name)))
+            folders.write_json(spark, self._claim(number), first + max(tasks, default=0) * _OFFSETS_PER_TASK)
+
+        return folders.commit_once(spark, f"{self.path}/sent-{publication}", write)
 
 
 def open_topic(address: str, starting_offsets: str = "latest", batch_limit: int | None = None) -> Topic:

@@ -1,10 +1,12 @@
 """Per-account patterns on a stream of events.
 
-A stateful Python function would hand all of an account's rows to one task. These jobs keep their state in tables
-instead: each batch reads the state of the accounts that it touches, runs the same operator as a batch job would,
-and writes back only what changed. A batch sees only state from before itself, so a retry decides alike.
+A stateful Python function would hand all of an account's rows to one task. These jobs run the operators of the batch
+jobs instead. Totals and sessions can be merged, so a batch only adds its own part and reads nothing back. Spikes and
+cash-outs read just the partitions of their state that a batch touches, as of before it, so a retry decides alike.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,10 +22,11 @@ from txnrisk.operators.accounts import (
     spending_entries,
     spending_records,
 )
-from txnrisk.operators.events import first_deliveries, time_range
-from txnrisk.operators.spans import SESSION_GAP_MS, merge_sessions, session_fragments, with_sender_and_time
+from txnrisk.operators.spans import SESSION_GAP_MS, merge_sessions, session_fragments
 from txnrisk.session import cached
-from txnrisk.sinks.tables import REMOVED, BatchTable, KeyedTable
+from txnrisk.sinks.tables import BatchTable, KeyedTable
+from txnrisk.streaming.batches import Batches
+from txnrisk.streaming.intake import first_arrivals
 from txnrisk.streaming.job import StreamJob
 
 _SPIKE = (
@@ -36,47 +39,19 @@ _CASH_OUT = (
 )
 
 
-def start_account_totals(job: StreamJob, events: DataFrame) -> KeyedTable:
+def start_account_totals(job: StreamJob, events: DataFrame) -> BatchTable:
     """Merge what each account sent and received in every batch into `account_totals`. Redeliveries do not count."""
-    unique = first_deliveries(events, "nameorig", "namedest", "amount", "timestamp_ms")
-    totals = job.keyed_table("account_totals", ["account"], account_totals(unique).schema)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(account_totals(batch)) as added:
-            stored = totals.read(before=batch_id, matching=added.select("account"))
-            totals.merge(combine_account_totals(added.unionByName(stored)), batch_id)
-
-    job.process("account_totals", unique, merge_batch)
-    return totals
+    unique = first_arrivals(events, "nameorig", "namedest", "amount", "timestamp_ms")
+    return job.append("account_totals", unique.transform(account_totals), fold=combine_account_totals)
 
 
-def start_sessions(job: StreamJob, events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> KeyedTable:
+def start_sessions(job: StreamJob, events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> BatchTable:
     """Keep each sender's `sessions` up to date. No event is too late: it may extend a session or unite two.
 
-    A sender's rows in a batch are first reduced to one fragment per `gap_ms`, however many there are.
+    A sender's rows in a batch are reduced to one fragment per `gap_ms`, however many there are.
     """
-    sessions = job.keyed_table("sessions", ["nameorig", "start_ms"], session_fragments(events, gap_ms).schema)
-    stored_start = F.col("stored_start_ms")
-    origins = {"is_changed": F.max(stored_start.isNull()), "absorbed": F.collect_list(stored_start)}
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        from_ms, to_ms = time_range(batch, "timestamp_ms", gap_ms)
-        in_reach = (F.col("end_ms") >= from_ms) & (F.col("start_ms") <= to_ms)
-        stored = sessions.read(before=batch_id, matching=batch.select("nameorig"), where=in_reach)
-        pieces = session_fragments(batch, gap_ms).unionByName(
-            stored.withColumn("stored_start_ms", F.col("start_ms")), allowMissingColumns=True
-        )
-        changes = (
-            merge_sessions(pieces, gap_ms, **origins)
-            .where("is_changed")
-            .withColumn("key_ms", F.explode(F.array_union(F.array("start_ms"), "absorbed")))
-            .withColumns({REMOVED: F.col("key_ms") != F.col("start_ms"), "start_ms": F.col("key_ms")})
-        )
-        sessions.merge(changes.select(*sessions.schema.names, REMOVED), batch_id)
-
-    timeline = with_sender_and_time(events).select("nameorig", "timestamp_ms", "amount", "newbalanceorig")
-    job.process("sessions", timeline, merge_batch)
-    return sessions
+    fragments = Batches(events, partial(session_fragments, gap_ms=gap_ms))
+    return job.append("sessions", fragments, fold=partial(merge_sessions, gap_ms=gap_ms))
 
 
 def start_spike_watch(job: StreamJob, events: DataFrame) -> BatchTable:
@@ -101,16 +76,15 @@ def start_cash_out_watch(job: StreamJob, events: DataFrame, within_ms: int = CAS
     A transfer that arrives later but lies closer to a cash-out replaces its earlier match. A batch meets only the
     stored legs of its own accounts in the same or an adjoining period of `within_ms`.
     """
-    unique = first_deliveries(events, "type", "nameorig", "namedest", "amount", "timestamp_ms", "msg_offset")
-    legs = money_legs(unique).withColumn("period", floor_to("timestamp_ms", within_ms))
-    history = job.keyed_table("legs", ["account", "period", "event_id"], legs.schema)
+    unique = first_arrivals(events, "type", "nameorig", "namedest", "amount", "timestamp_ms", "msg_offset")
+    legs = unique.transform(lambda batch: money_legs(batch).withColumn("period", floor_to("timestamp_ms", within_ms)))
+    history = job.keyed_table("legs", ["account", "period", "event_id"], legs.schema, period="period")
     matches = job.keyed_table("cash_outs", ["cash_out_id"], StructType.fromDDL(_CASH_OUT))
     period = F.col("period")
     adjoining = F.explode(F.array(period - within_ms, period, period + within_ms)).alias("period")
 
     def match_batch(batch: DataFrame, batch_id: int) -> None:
-        in_reach = F.col("timestamp_ms").between(*time_range(batch, "timestamp_ms", within_ms))
-        nearby = history.read(before=batch_id, matching=batch.select("account", adjoining), where=in_reach)
+        nearby = history.read(before=batch_id, matching=batch.select("account", adjoining))
         with cached(batch.withColumn("is_new", F.lit(True)).unionByName(nearby, allowMissingColumns=True)) as known:
             matches.merge(quick_cash_outs(known, within_ms, involving=F.col("is_new").isNotNull()), batch_id)
         history.merge(batch, batch_id)

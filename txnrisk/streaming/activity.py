@@ -1,6 +1,9 @@
 """Windowed activity on a stream of events, and the events that come too late for it."""
 
-from pyspark.sql import Column, DataFrame
+import sys
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnrisk import folders
@@ -16,16 +19,36 @@ from txnrisk.operators.windows import (
 )
 from txnrisk.settings import WindowSettings
 from txnrisk.sinks.tables import BatchTable, KeyedTable
-from txnrisk.streaming.job import StreamJob
+from txnrisk.streaming.job import Handler, StreamJob
 
+CONSOLE = "console"
 ACTIVE_ACCOUNTS_PERIOD_MS = 10 * MINUTE_MS
 # 2^14 registers take 16 KB and have a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def start_minute_totals(job: StreamJob, events: DataFrame, windows: WindowSettings = WindowSettings()) -> KeyedTable:
-    """After each batch, merge the tumbling windows that changed into `activity`. Closed windows leave the state."""
-    return job.upsert("activity", tumbling_account_activity(with_watermark(events, windows), windows), WINDOW_KEY)
+def _print_lines(rows: Iterator[Row]) -> None:
+    for (line,) in rows:
+        sys.stdout.write(f"{line}\n")
+        sys.stdout.flush()
+
+
+def _feed(job: StreamJob, updates: DataFrame, target: str) -> Handler:
+    if target != CONSOLE:
+        return BatchTable(job.spark, target, updates.schema).append
+    line = F.to_json(F.struct(*updates.columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
+    return job.follower(CONSOLE, lambda batch, _: batch.select(line).foreachPartition(_print_lines))
+
+
+def start_minute_totals(
+    job: StreamJob, events: DataFrame, windows: WindowSettings = WindowSettings(), feed: str | None = None
+) -> KeyedTable:
+    """After each batch, merge the tumbling windows that changed into `activity`. Closed windows leave the state.
+
+    With `feed`, the same rows also go to that target, as with `write_window_updates`.
+    """
+    updates = tumbling_account_activity(with_watermark(events, windows), windows)
+    return job.upsert("activity", updates, WINDOW_KEY, *([_feed(job, updates, feed)] if feed else []))
 
 
 def start_velocity(job: StreamJob, events: DataFrame, windows: WindowSettings = WindowSettings()) -> KeyedTable:
@@ -33,14 +56,16 @@ def start_velocity(job: StreamJob, events: DataFrame, windows: WindowSettings =
     return job.upsert("velocity", sliding_account_velocity(with_watermark(events, windows), windows), WINDOW_KEY)
 
 
-def write_window_updates(job: StreamJob, events: DataFrame, windows: WindowSettings = WindowSettings()) -> None:
-    """After each batch, print the busiest tumbling windows that changed, values uncut. Meant for watching a job.
+def write_window_updates(
+    job: StreamJob, events: DataFrame, target: str = CONSOLE, windows: WindowSettings = WindowSettings(), **more: Column
+) -> None:
+    """After each batch, emit every tumbling window that changed, with its values then and any `more` aggregates.
 
-    Spark's console sink would first bring every changed window to one machine.
+    The target is the folder of a `BatchTable`, or `CONSOLE`: each task then prints its own windows as lines of JSON.
+    Spark's console sink would first bring them all to one machine.
     """
-    updates = tumbling_account_activity(with_watermark(events, windows), windows)
-    busiest_first = F.desc(f"txn_count_{windows.tumbling_s}s")
-    job.process("console", updates, lambda batch, _: batch.orderBy(busiest_first).show(truncate=False))
+    updates = tumbling_account_activity(with_watermark(events, windows), windows, **more)
+    job.process("window_updates", updates, _feed(job, updates, target))
 
 
 def _too_late(events: DataFrame, clock_ms: int | None, windows: WindowSettings) -> DataFrame:

@@ -11,6 +11,7 @@ from txnrisk.operators.throttle import NOTIFY_EVERY_S, last_notified, throttle
 from txnrisk.schemas import ALERT
 from txnrisk.scratch import Scratch
 from txnrisk.session import cached
+from txnrisk.settings import CONCURRENT_SENDS
 from txnrisk.sinks.tables import BatchTable, KeyedTable
 from txnrisk.sinks.webhook import Sender, send_alerts
 from txnrisk.streaming.intake import quarantine_unidentified
@@ -21,7 +22,7 @@ _LAST_NOTIFIED = "nameorig string, arrived_us long, msg_offset long"
 
 
 def start_notifier(
-    job: StreamJob, alerts: DataFrame, sender: Sender, every_s: int | None = None
+    job: StreamJob, alerts: DataFrame, sender: Sender, every_s: int | None = None, concurrency: int = CONCURRENT_SENDS
 ) -> tuple[BatchTable, BatchTable]:
     """Log, send and record each decoded alert in `notifications`; those that cannot be worded go to `quarantine`.
 
@@ -32,7 +33,7 @@ def start_notifier(
 
     def notify(batch: DataFrame) -> DataFrame:
         worded = [alert_log_line().alias("log_line"), alert_chat_text().alias("webhook_text")]
-        return send_alerts(batch.where(is_reportable()).select(*kept, *worded), sender)
+        return send_alerts(batch.where(is_reportable()).select(*kept, *worded), sender, concurrency)
 
     def set_aside(batch: DataFrame) -> DataFrame:
         return batch.where(~is_reportable()).select(*kept, "payload")

@@ -1,41 +1,52 @@
 """A streaming job: several outputs that start, stop and fail together, each with its own record of progress."""
 
-import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial, reduce
 from typing import Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from txnrisk import folders
 from txnrisk.session import cached, core_count, session_options
-from txnrisk.sinks.tables import BatchTable, KeyedTable
+from txnrisk.sinks.tables import BatchTable, Fold, KeyedTable
+from txnrisk.streaming.batches import Batches, Stream
 
 # Writes one batch, or returns False without computing it if it has written that batch before.
 Sink = Callable[[DataFrame, int], bool]
 # Does anything with one batch and its number. After a crash it may be given its last batch again.
 Handler = Callable[[DataFrame, int], object]
 
+# The session setting that gives streams another number of partitions than the session's own.
+STREAM_PARTITIONS_SETTING = "spark.txnrisk.streamPartitions"
+
 _UNLIMITED_TASKS = 2**31 - 1
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
-_SMALL_PARTITION_ROWS = 2500
-_CLASSES = "org.apache.spark.sql.execution.streaming"
 
 _DEFAULTS = {
     # State lives on disk rather than on the heap, and each batch uploads only what it changed.
-    "spark.sql.streaming.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # An idle output would otherwise list its source a hundred times a second.
     "spark.sql.streaming.pollingDelay": "40ms",
 }
-# On a local disk the default manager starts several shell processes for every file that it renames, and Hadoop
-# already keeps a checksum beside every file.
-_LOCAL_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager",
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
+
+
+def _followed(store: Sink, table: BatchTable | KeyedTable, followers: Sequence[Handler]) -> Sink:
+    def store_and_follow(batch: DataFrame, batch_id: int) -> bool:
+        is_new = store(batch, batch_id)
+        for follow in followers:
+            follow(table.read_batch(batch_id), batch_id)
+        return is_new
+
+    return store_and_follow
 
 
 class StreamJob:
@@ -45,29 +56,21 @@ class StreamJob:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, trigger_interval: str | None = None, batch_rows: int | None = None
+        self, spark: SparkSession, folder: str, trigger_interval: str | None = None, once: bool = False
     ) -> None:
-        """`batch_rows` is the mean size of a batch, if the input is known in full, like a stored log."""
+        """With `once`, every output processes what is there when it starts and then ends, however busy its source."""
         self.spark, self.folder = spark, folder.rstrip("/")
         self.queries: dict[str, StreamingQuery] = {}
-        self._trigger_interval, self._batch_rows = trigger_interval, batch_rows
+        self._trigger_interval, self._once = trigger_interval, once
+        self._gathered: dict[str, tuple[Batches, Sink]] | None = None
         # A job that starts afresh numbers its batches from 0 again, so a topic must not take it for the old one.
-        folders.write_json(spark, f"{self.folder}/checkpoints/identity.json", uuid.uuid4().hex[:12])
-        self.identity: str = folders.read_json(spark, f"{self.folder}/checkpoints/identity.json")
-
-    def _state_partitions(self) -> int:
-        """The session's number, or fewer for small batches: Spark coalesces other partitions, but never these."""
-        configured = int(self.spark.conf.get(_PARTITIONS, None) or core_count(self.spark))
-        if self._batch_rows is None or self.spark.conf.get(_COALESCING).lower() != "true":
-            return configured
-        return min(configured, max(1, self._batch_rows // _SMALL_PARTITION_ROWS))
+        self.identity = folders.identity(spark, f"{self.folder}/checkpoints")
 
     def _query_options(self, mode: str) -> dict[str, str]:
-        on_local_disk = folders.is_on_local_disk(self.spark, self.folder)
-        defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})
-        return {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()} | {
-            _PARTITIONS: str(self._state_partitions()),
-            # With one stateful step per output, Spark judges lateness by the watermark of all earlier batches.
+        setting = partial(self.spark.conf.get, default=None)
+        return {key: setting(key) or value for key, value in _DEFAULTS.items()} | {
+            _PARTITIONS: setting(STREAM_PARTITIONS_SETTING) or setting(_PARTITIONS) or str(core_count(self.spark)),
+            # With no stateful step behind another, Spark judges lateness by the watermark of all earlier batches.
             # Otherwise it lags a batch behind, and what is dropped would depend on when empty batches ran.
             "spark.sql.streaming.statefulOperator.allowMultiple": "false",
             # An empty batch has something to emit only in append mode.
@@ -77,22 +80,54 @@ class StreamJob:
     def start(self, name: str, writer: DataStreamWriter, mode: str = "update") -> None:
         """Start any stream writer as the output `name`."""
         writer = writer.queryName(f"{name}-{self.identity}").outputMode(mode)
-        if self._trigger_interval:
+        if self._once:
+            writer = writer.trigger(availableNow=True)
+        elif self._trigger_interval:
             writer = writer.trigger(processingTime=self._trigger_interval)
         with session_options(self.spark, self._query_options(mode)):
             self.queries[name] = writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
 
-    def write(self, name: str, stream: DataFrame, sink: Sink, mode: str = "update") -> None:
+    def write(self, name: str, stream: Stream, sink: Sink, mode: str = "update") -> None:
         """Send every batch to a sink that recognizes the batches it already holds."""
+        batches = Batches.of(stream)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            if not sink(batch, batch_id):
+            if not sink(batches.finish(batch), batch_id):
                 # The stream's state advances only if the batch is computed.
                 batch.write.save(format="noop", mode="append")
 
-        self.start(name, stream.writeStream.foreachBatch(write_batch), mode)
-
-    def process(self, name: str, stream: DataFrame, handle: Handler) -> None:
+        if self._gathered is None:
+            self.start(name, batches.stream.writeStream.foreachBatch(write_batch), mode)
+        else:
+            self._gathered[name] = batches, sink
+
+    @contextmanager
+    def together(self, name: str) -> Iterator[None]:
+        """Run the update-mode outputs that the block sets up as one query, so that they can use one `shared` stream.
+
+        Each batch is computed once and then written by all outputs side by side. After a crash, each of them
+        knows by its own record whether it still has to write the batch.
+        """
+        outputs = self._gathered = {}
+        try:
+            yield
+        finally:
+            self._gathered = None
+
+        def write_all(batch: DataFrame, batch_id: int) -> None:
+            def write_one(output: str) -> None:
+                batches, sink = outputs[output]
+                sink(batches.finish(batch.where(F.col(output).isNotNull()).select(f"{output}.*")), batch_id)
+
+            in_query = inheritable_thread_target(batch.sparkSession)
+            with ThreadPoolExecutor(len(outputs)) as pool:
+                for writing in [pool.submit(in_query(write_one), output) for output in outputs]:
+                    writing.result()
+
+        tagged = (batches.stream.select(F.struct("*").alias(output)) for output, (batches, _) in outputs.items())
+        self.process(name, reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged), write_all)
+
+    def process(self, name: str, stream: Stream, handle: Handler) -> None:
         """Call `handle` with every batch that has rows. The batch is cached and may be used many times."""
 
         def process_batch(batch: DataFrame, batch_id: int) -> bool:
@@ -105,25 +140,20 @@ class StreamJob:
 
         self.write(name, stream, process_batch)
 
-    def table(self, name: str, schema: StructType) -> BatchTable:
+    def table(self, name: str, schema: StructType, fold: Fold | None = None) -> BatchTable:
         """An append-only table in the job's folder."""
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema)
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, fold)
 
-    def keyed_table(self, name: str, keys: Sequence[str], schema: StructType) -> KeyedTable:
+    def keyed_table(self, name: str, keys: Sequence[str], schema: StructType, period: str | None = None) -> KeyedTable:
         """A table with one row per key in the job's folder."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, schema)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, schema, period)
 
-    def append(self, name: str, stream: DataFrame, *followers: Handler, mode: str = "update") -> BatchTable:
+    def append(
+        self, name: str, stream: Stream, *followers: Handler, mode: str = "update", fold: Fold | None = None
+    ) -> BatchTable:
         """Append the stream's rows to the table `name`, exactly once, and hand each stored batch to `followers`."""
-        table = self.table(name, stream.schema)
-
-        def store(batch: DataFrame, batch_id: int) -> bool:
-            is_new = table.append(batch, batch_id)
-            for follow in followers:
-                follow(table.read_batch(batch_id), batch_id)
-            return is_new
-
-        self.write(name, stream, store, mode)
+        table = self.table(name, stream.schema, fold)
+        self.write(name, stream, _followed(table.append, table, followers), mode)
         return table
 
     def follower(self, name: str, handle: Handler) -> Handler:
@@ -137,10 +167,10 @@ class StreamJob:
 
         return handle_once
 
-    def upsert(self, name: str, updates: DataFrame, keys: Sequence[str]) -> KeyedTable:
+    def upsert(self, name: str, updates: DataFrame, keys: Sequence[str], *followers: Handler) -> KeyedTable:
         """After each batch, merge the rows of an aggregation that changed into the table `name`."""
         table = self.keyed_table(name, keys, updates.schema)
-        self.write(name, updates, table.merge)
+        self.write(name, updates, _followed(table.merge, table, followers))
         return table
 
     def router(
@@ -161,11 +191,12 @@ class StreamJob:
             query.processAllAvailable()
 
     def wait(self, every_second: Callable[[], None] = lambda: None) -> None:
-        """Run until any output stops, and raise its error if it failed."""
-        queries = list(self.queries.values())
-        while all(query.isActive for query in queries):
-            queries[0].awaitTermination(1)
+        """Run until any output stops or, with `once`, until all have finished. Raises the error of one that failed."""
+        queries, goes_on = list(self.queries.values()), any if self._once else all
+        while goes_on(active := [query.isActive for query in queries]):
+            queries[active.index(True)].awaitTermination(1)
             every_second()
+        every_second()
         for query in queries:
             if error := query.exception():
                 raise error

@@ -2,19 +2,22 @@
 
 import json
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk import folders
+from txnrisk.functions.numbers import or_zero
 from txnrisk.functions.times import SECOND_MS
 from txnrisk.operators.latency import TARGET_LATENCY_MS
+from txnrisk.operators.ordered import before, running
+from txnrisk.scratch import materialize
 from txnrisk.streaming.job import StreamJob
 
 TARGET_ROWS_PER_SECOND = 3000
 
 # The part of Spark's progress report that is read back.
 _PROGRESS = (
-    "id string, batchId long, timestamp timestamp, numInputRows long, batchDuration long,"
+    "batchId long, timestamp timestamp, numInputRows long, batchDuration long,"
     " stateOperators array<struct<numRowsTotal: long>>"
 )
 
@@ -49,26 +52,39 @@ class ProgressLog:
         return self._job.spark.read.json(self._folder(output), _PROGRESS)
 
 
-def delay_report(progress: DataFrame, offered_rows: int, target_rate: int = TARGET_ROWS_PER_SECOND) -> DataFrame:
-    """Per batch: its throughput, the `backlog_rows` left of `offered_rows`, and whether it met the targets.
+def topic_deliveries(messages: DataFrame) -> DataFrame:
+    """When a topic's messages arrived (`delivered_ms`) and how many `rows` each time, as `delay_report` takes them."""
+    return messages.groupBy(F.unix_millis("arrived_at").alias("delivered_ms")).agg(F.count("*").alias("rows"))
 
-    `delay_ms` runs from fetching a batch to having stored it and published its alerts. `queue_ms` is how far the
-    job would have fallen behind after this batch, had the same rows kept coming at `target_rate`; a job that keeps
-    up stays at 0.
+
+def delay_report(progress: DataFrame, deliveries: DataFrame, target_rate: int = TARGET_ROWS_PER_SECOND) -> DataFrame:
+    """Per batch of a job that takes all `deliveries` in order: throughput, backlog, delay, and the targets it met.
+
+    `wait_ms` runs from the delivery of the batch's oldest message to its start, and `delay_ms` on to its commit, when
+    its scores are stored and its alerts published. `backlog_rows` were delivered by then but not yet processed.
     """
-    so_far = Window.partitionBy("id").orderBy("batchId")
-    rows, delay = F.col("numInputRows"), F.col("batchDuration")
-    rate = rows * SECOND_MS / F.greatest(delay, F.lit(1))
-    overrun = F.col("overrun_ms")
-    return progress.withColumn("overrun_ms", F.sum(delay - rows * SECOND_MS / target_rate).over(so_far)).select(
+    rows, duration, started_ms = F.col("numInputRows"), F.col("batchDuration"), F.unix_millis("timestamp")
+    timeline = progress.unionByName(deliveries, allowMissingColumns=True).withColumns(
+        {"at_ms": F.coalesce("delivered_ms", started_ms + duration), "is_batch": rows.isNotNull().cast("int")}
+    )
+    totals = {"delivered": before(F.sum, "rows"), "processed": before(F.sum, rows)}
+    counted = running(materialize(timeline), [], ["at_ms", "is_batch"], **totals).fillna(0, list(totals))
+    first_row = F.when(rows.isNotNull(), F.col("processed")).otherwise(F.col("delivered"))
+    in_queue_order = materialize(counted.withColumn("first_row", first_row))
+    matched = running(in_queue_order, [], ["first_row", "is_batch"], oldest_ms=before(F.max, "delivered_ms"))
+    # A batch's clock starts before it asks for input, so its oldest message may be a moment younger.
+    wait = F.greatest(started_ms - F.col("oldest_ms"), F.lit(0))
+    rate = rows * SECOND_MS / F.greatest(duration, F.lit(1))
+    state_rows = F.aggregate("stateOperators.numRowsTotal", F.lit(0).cast("long"), lambda total, more: total + more)
+    return matched.where(rows.isNotNull()).select(
         F.col("batchId").alias("batch_id"),
         F.col("timestamp").alias("started_at"),
         rows.alias("input_rows"),
         rate.alias("rows_per_second"),
-        (offered_rows - F.sum(rows).over(so_far)).alias("backlog_rows"),
-        delay.alias("delay_ms"),
-        (overrun - F.least(F.min(overrun).over(so_far), F.lit(0.0))).alias("queue_ms"),
-        F.get("stateOperators", 0)["numRowsTotal"].alias("state_rows"),
+        (F.col("delivered") - F.col("processed") - rows).alias("backlog_rows"),
+        wait.alias("wait_ms"),
+        (wait + duration).alias("delay_ms"),
+        or_zero(state_rows).alias("state_rows"),
         (rate >= target_rate).alias("meets_rate"),
-        (delay < TARGET_LATENCY_MS).alias("meets_delay"),
+        (wait + duration < TARGET_LATENCY_MS).alias("meets_delay"),
     )

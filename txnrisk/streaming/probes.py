@@ -1,50 +1,44 @@
 """Matching the probes of a running load test with the alerts that come back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.events import is_filled, time_range
+from txnrisk.operators.events import is_filled
 from txnrisk.operators.latency import PROBE_WAIT_MS
-from txnrisk.sinks.tables import KeyedTable
+from txnrisk.sinks.tables import BatchTable
 from txnrisk.streaming.job import StreamJob
 
-_PROBE = ["event_id", "run_id", "rate", "sent_ms"]
+_PROBE = ["run_id", "rate", "sent_ms"]
 
 
-def _with_quickest_answer(probes: DataFrame, receipts: DataFrame, wait_ms: int) -> DataFrame:
-    """The probes with the least of their `latency_ms` so far and their delays to these receipts."""
-    answers = (
-        receipts.join(probes, "event_id")
-        .select(*_PROBE, (F.col("received_ms") - F.col("sent_ms")).alias("latency_ms"))
-        .where(F.col("latency_ms").between(0, wait_ms))
-    )
-    return probes.unionByName(answers).groupBy(*_PROBE).agg(F.min("latency_ms").alias("latency_ms"))
+def _quickest(answers: DataFrame) -> DataFrame:
+    return answers.groupBy("event_id", *_PROBE).agg(F.min("latency_ms").alias("latency_ms"))
 
 
 def start_probe_watch(
     job: StreamJob, sends: DataFrame, receipts: DataFrame, wait_ms: int = PROBE_WAIT_MS
-) -> KeyedTable:
+) -> BatchTable:
     """Keep in `probes` every probe with its quickest answer within `wait_ms`, or a null `latency_ms`.
 
-    Both streams are kept in tables, of which a batch reads only the rows with its own ids and times. Unlike with
-    Spark's join of two streams, either may then run ahead without limit, the last probes need no later traffic
-    to flush them out, and an id that is heard over and over can be split among tasks.
+    Both streams meet in Spark's state store, keyed by id and by a period longer than the wait, so an id that is heard
+    over and over is split by time. Unlike with Spark's join of two streams, either may run ahead without limit, and
+    the last probes need no later traffic to flush them out.
     """
-    unanswered = sends.select(*_PROBE, F.lit(None).cast("double").alias("latency_ms"))
-    named = receipts.where(is_filled("event_id")).select("event_id", "received_ms")
-    probes = job.keyed_table("probes", ["event_id"], unanswered.schema)
-    heard = job.keyed_table("receipts", named.columns, named.schema)
-    sent_ms, received_ms = F.col("sent_ms"), F.col("received_ms")
 
-    def match_batch(batch: DataFrame, batch_id: int) -> None:
-        reach = time_range(batch, F.coalesce(sent_ms, received_ms), margin=wait_ms + 1)
-        new_probes = batch.where(sent_ms.isNotNull()).select(*unanswered.columns)
-        new_receipts = batch.where(received_ms.isNotNull()).select(*named.columns)
-        old_probes = probes.read(batch_id, new_receipts.select("event_id"), sent_ms.between(*reach))
-        old_receipts = heard.read(batch_id, new_probes.select("event_id"), received_ms.between(*reach))
-        matched = _with_quickest_answer(new_probes.union(old_probes), new_receipts.union(old_receipts), wait_ms)
-        probes.merge(matched, batch_id)
-        heard.merge(new_receipts.distinct(), batch_id)
-
-    job.process("probes", unanswered.unionByName(named, allowMissingColumns=True), match_batch)
-    return probes
+    def period(time_ms: Column) -> Column:
+        return F.rint(time_ms / (wait_ms + 2))
+
+    sent_ms, received_ms = F.col("sent_ms"), F.col("received_ms")
+    in_wait = F.explode(F.array_distinct(F.array(period(sent_ms), period(sent_ms + wait_ms + 1))))
+    asked = sends.select("event_id", in_wait.alias("period"), F.struct(*_PROBE).alias("probe"))
+    heard = receipts.where(is_filled("event_id")).select("event_id", period(received_ms).alias("period"), received_ms)
+    delays = F.transform("times", lambda time_ms: time_ms - F.col("probe.sent_ms"))
+    quickest = F.array_min(F.filter(delays, lambda delay: delay.between(0, wait_ms)))
+    answers = (
+        asked.unionByName(heard, allowMissingColumns=True)
+        .groupBy("event_id", "period")
+        .agg(F.max("probe").alias("probe"), F.collect_set(received_ms).alias("times"))
+        .where(F.col("probe").isNotNull())
+        .select("event_id", "probe.*", quickest.alias("latency_ms"))
+    )
+    return job.append("probes", answers, fold=_quickest)

@@ -1,18 +1,27 @@
 """Putting stored history onto a stream."""
 
 import math
+import time
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from txnrisk.functions.numbers import whole_quotient
+from txnrisk import folders
+from txnrisk.functions.numbers import or_zero, whole_quotient
 from txnrisk.functions.times import SECOND_MS
 from txnrisk.operators.events import stable_uuid, to_events
+from txnrisk.operators.joins import look_up
 from txnrisk.operators.messages import encode_transactions
 from txnrisk.operators.ordered import number_rows
+from txnrisk.scratch import materialize
 from txnrisk.settings import REPLAY_ROWS_PER_SECOND
+from txnrisk.sinks.history import HistoryStore
 from txnrisk.sinks.tables import BatchTable
-from txnrisk.sources.replay import LogReplay
+from txnrisk.sources.replay import LogReplay, replayed_rows
 from txnrisk.sources.topics import Topic
 from txnrisk.streaming.job import StreamJob
 
@@ -21,45 +30,130 @@ REPLAY_START_MS = 1_735_689_600_000
 _DEFAULT_BATCHES = 4
 
 
-def publish_transactions(records: DataFrame, topic: Topic, publication: str, event_id: Column | None = None) -> None:
-    """Publish one JSON message per typed record, stamped with the send time.
+@dataclass(frozen=True)
+class Pace:
+    """How history goes out. The rate spaces the event times; nothing sleeps. Without a bound there are four batches."""
 
-    By default the id is a UUID derived from `publication` and the record's `line_id`. Use the same publication
-    name to retry, and a new one to send the same history as new events.
+    rows_per_second: int = REPLAY_ROWS_PER_SECOND
+    start_ms: int = REPLAY_START_MS
+    batch_rows: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.rows_per_second < 1 or (self.batch_rows is not None and self.batch_rows < 1):
+            raise ValueError("the rate and the batch bound must be positive")
+
+    def for_rows(self, rows: int) -> Self:
+        """This pace with its batch bound settled."""
+        return replace(self, batch_rows=self.batch_rows or max(1, math.ceil(rows / _DEFAULT_BATCHES)))
+
+    def timestamp_ms(self, position: Column) -> Column:
+        """The event time of the row at a zero-based position."""
+        return self.start_ms + whole_quotient(position * SECOND_MS, self.rows_per_second)
+
+    def batch_no(self, position: Column) -> Column:
+        """The batch of the row at a zero-based position."""
+        return whole_quotient(position, self.batch_rows).cast("int")
+
+
+def _in_file_order(records: DataFrame) -> DataFrame:
+    names = records.select("file_name").distinct().orderBy("file_name")
+    numbered = materialize(names.withColumn("file_no", F.monotonically_increasing_id()))
+    return number_rows(look_up(records, numbered, ["file_name"]), ["file_no", "line_no"])
+
+
+class Publisher:
+    """Publishes each valid record of a history store once, as a JSON message.
+
+    Its folder keeps a plan for every load and a record of every finished batch. So a stopped run resumes with the
+    same ids and times, a rerun sends only later loads, and even Kafka is not sent a finished batch again.
+    By default an event's id is a UUID that is derived from this folder and the record's `line_id`.
     """
-    event_id = stable_uuid(publication, F.col("line_id")) if event_id is None else event_id
-    topic.publish(encode_transactions(to_events(records, event_id)), publication)
+
+    def __init__(self, spark: SparkSession, folder: str, topic: Topic, event_id: Column | None = None) -> None:
+        self._spark, self._folder, self._topic = spark, folder, topic
+        self._identity = folders.identity(spark, folder)
+        self._event_id = stable_uuid(self._identity, F.col("line_id")) if event_id is None else event_id
+        folders.make_folder(spark, f"{folder}/batches")
+
+    def _plan(self, records: DataFrame, load: int, pace: Pace | None, not_before_ms: float) -> dict:
+        """How a load goes out, as decided when it was first tried."""
+        path = f"{self._folder}/plans/load-{load}.json"
+        if not folders.exists(self._spark, path):
+            plan = {"rows": records.count(), "pace": None, "end_ms": time.time_ns() // 1_000_000}
+            if pace:
+                pace = replace(pace.for_rows(plan["rows"]), start_ms=max(pace.start_ms, not_before_ms))
+                end_ms = pace.start_ms + math.ceil(plan["rows"] * SECOND_MS / pace.rows_per_second)
+                plan |= {"pace": asdict(pace), "end_ms": end_ms}
+            folders.write_json(self._spark, path, plan)
+        return folders.read_json(self._spark, path)
+
+    def _events(self, records: DataFrame, load: int, plan: dict, batch_no: int) -> DataFrame:
+        if not plan["pace"]:
+            return to_events(records, self._event_id, F.lit(plan["end_ms"]))
+        staged, pace, position = f"{self._folder}/staged/load-{load}", Pace(**plan["pace"]), F.col("position")
+        if not folders.exists(self._spark, staged):
+            numbered = _in_file_order(records).withColumn("batch_no", pace.batch_no(position))
+            folders.commit_table(numbered, staged, "batch_no")
+        schema = StructType(list(records.schema)).add("position", "long")
+        batch = folders.read_tables(self._spark, schema, [f"{staged}/batch_no={batch_no}"]).orderBy(position)
+        return to_events(batch, self._event_id, pace.timestamp_ms(position))
+
+    def batches(self, history: HistoryStore, pace: Pace | None = None) -> Iterator[str]:
+        """Publish what is not yet published, pausing after each batch to give its name.
+
+        Without a `pace`, a load is one batch, stamped with its send time. With one, its records go out by file name
+        and line, in bounded batches and with spaced event times that follow those of earlier loads.
+        """
+        plan = {"end_ms": -math.inf}
+        for load in history.loads():
+            records = history.valid(load)
+            plan = self._plan(records, load, pace, plan["end_ms"])
+            size = plan["pace"]["batch_rows"] if plan["pace"] else max(1, plan["rows"])
+            for batch_no, first in enumerate(range(0, plan["rows"], size)):
+                name = f"{self._identity}-{load}-{batch_no}"
+                if not folders.exists(self._spark, record := f"{self._folder}/batches/{name}.json"):
+                    self._topic.publish(encode_transactions(self._events(records, load, plan, batch_no)), name)
+                    finished = {"load": load, "batch_no": batch_no, "messages": min(size, plan["rows"] - first)}
+                    folders.write_json(self._spark, record, finished)
+                    yield name
+
+    def batch_sizes(self) -> DataFrame:
+        """The `load`, `batch_no` and number of `messages` of every finished batch."""
+        return self._spark.read.json(f"{self._folder}/batches", "load int, batch_no int, messages long")
+
+
+def publish_transactions(publisher: Publisher, history: HistoryStore, pace: Pace | None = None) -> list[str]:
+    """Publish all that is left to publish without pausing, and return the names of those batches."""
+    return list(publisher.batches(history, pace))
 
 
-def paced_events(history: DataFrame, rows_per_second: int, start_ms: int, batch_rows: int) -> DataFrame:
-    """Give history, in `row_id` order, a repeatable `event_id`, evenly spaced times and a `batch_no`."""
+def _continued_log(history: DataFrame, pace: Pace, replay_folder: str) -> DataFrame:
+    """History as a log in `row_id` order. Rows that a replay already has keep their places, and the rest follow."""
+    schema = StructType(list(history.schema)).add("event_id", "string").add("timestamp_ms", "long")
+    known = replayed_rows(history.sparkSession, schema.add("batch_no", "integer"), replay_folder)
+    rows, batches = known.select(F.count("*"), or_zero(F.max("batch_no") + 1)).first()
     position = F.col("position")
-    return number_rows(history, ["row_id"]).select(
+    added = number_rows(history.join(known, "row_id", "left_anti"), ["row_id"]).select(
         *history.columns,
-        F.concat(F.lit("H"), "row_id").alias("event_id"),
-        (start_ms + whole_quotient(position * SECOND_MS, rows_per_second)).alias("timestamp_ms"),
-        whole_quotient(position, batch_rows).cast("int").alias("batch_no"),
+        F.concat(F.lit("H"), "row_id"),
+        pace.timestamp_ms(position + rows),
+        pace.batch_no(position) + batches,
     )
+    return known.union(added)
 
 
 def replay_transactions(
-    history: DataFrame,
-    folder: str,
-    rows_per_second: int = REPLAY_ROWS_PER_SECOND,
-    start_ms: int = REPLAY_START_MS,
-    batch_rows: int | None = None,
-    stop_after: int | None = None,
+    history: DataFrame, folder: str, pace: Pace = Pace(), stop_after: int | None = None
 ) -> tuple[BatchTable, BatchTable]:
-    """Stream history in order into `events`, at most `batch_rows` at a time, and note each of the `batch_sizes`.
+    """Stream typed history in order into the table `events`, and note each of the `batch_sizes`.
 
-    The rate spaces the event times; nothing sleeps. Without a bound there are four batches. A replay that ended
-    early, by a failure or after batch number `stop_after`, resumes when it is run on the same folder.
+    A replay that ended early, by a failure or after batch number `stop_after`, resumes when it is run on the same
+    folder, and goes on to rows that the history has gained. To feed a topic instead, give `Publisher` a pace.
     """
-    spark = history.sparkSession
-    batch_rows = batch_rows or max(1, math.ceil(history.count() / _DEFAULT_BATCHES))
-    replay = LogReplay(paced_events(history, rows_per_second, start_ms, batch_rows), f"{folder}/replay")
+    spark, replay_folder = history.sparkSession, f"{folder}/replay"
+    replay = LogReplay(_continued_log(history, pace.for_rows(history.count()), replay_folder), replay_folder)
     stream = replay.read_stream(spark)
-    with StreamJob(spark, folder, batch_rows=replay.batch_rows) as job:
+    with StreamJob(spark, folder) as job:
         note_size, (sizes,) = job.router(stream, {"batch_sizes": lambda batch: batch.groupBy("batch_no").count()})
         events = job.append("events", stream, note_size)
         replay.play(job.catch_up, stop_after)

@@ -4,6 +4,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.streaming.batches import Stream
 from txnrisk.streaming.job import Sink, StreamJob
 
 
@@ -16,7 +17,7 @@ class CrashingJob(StreamJob):
 
     is_armed = False
 
-    def write(self, name: str, stream: DataFrame, sink: Sink, mode: str = "update") -> None:
+    def write(self, name: str, stream: Stream, sink: Sink, mode: str = "update") -> None:
         """Send every batch to `sink`, and crash after it if the job is armed."""
 
         def write_then_crash(batch: DataFrame, batch_id: int) -> bool:
