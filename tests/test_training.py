@@ -1,5 +1,6 @@
 """Splitting, fitting, saving and judging models."""
 
+import json
 from collections import Counter
 from random import Random
 
@@ -15,7 +16,7 @@ from txnrisk.model.holdout import train_and_report
 from txnrisk.model.linear import LinearModel
 from txnrisk.model.sampling import stratified_folds, stratified_split
 from txnrisk.model.scoring import score_transactions
-from txnrisk.model.training import load_model, save_model, train_forest
+from txnrisk.model.training import fit_side_by_side, load_model, save_model, train_forest
 from txnrisk.model.type_codes import codes_for_model, learn_type_codes
 from txnrisk.model.validation import Trial, best_trial, walk_forward
 from txnrisk.operators.features import input_table, labelled
@@ -162,6 +163,40 @@ def test_tuning_tests_every_row_once_and_saves_the_winner(spark, data_dir, tmp_p
     assert load_model(spark, f"{tmp_path}/model").inputs == MODEL_INPUTS
 
 
+def test_forests_reach_the_higher_floor_where_frauds_are_many(spark, large_data_dir):
+    def area(job):
+        found = job(spark, large_data_dir)
+        if job is training.tune_forest:
+            return found.where("chosen").first()["mean_auc"]
+        return pairwise_auc([row for row in records(found) if row.get("split") != "train"])
+
+    jobs = [training.train_fraud_model, training.train_and_serve, training.train_with_velocity]
+    assert min(fit_side_by_side(spark, area, [training.tune_forest, training.walk_forward_backtest, *jobs])) >= 0.95
+
+
+def test_a_candidate_is_served_only_if_it_beats_the_live_forest(spark, tmp_path):
+    rows = [{"amount": 10.0 + no % 7 + 100 * (no % 5 == 0), "isfraud": int(no % 5 == 0)} for no in range(120)]
+    events = [row | {"msg_offset": no, "batch_no": no // 20 + 1, "event_id": f"e{no}"} for no, row in enumerate(rows)]
+    undecided = [(0, "live", 0, 0, -1, 0.0, -1, -1, 1.0, 1.0)]
+    history = [row | {"row_id": no} for no, row in enumerate(rows)]
+    data = write_tables(tmp_path / "data", txn_history=history, txn_events=events, forest_nodes=undecided)
+    for run, (live_auc, promoted, winner) in enumerate([(0.5, True, "candidate_score"), (1.0, False, "live_score")], 1):
+        scored = records(training.retrain_and_promote(spark, data, str(tmp_path)))
+        assert sorted(row["event_id"] for row in scored) == sorted(f"e{no}" for no in range(80, 120))
+        decision = {"live_auc": live_auc, "candidate_auc": 1.0, "promoted": promoted}
+        assert all(decision.items() <= row.items() and row["served_score"] == row[winner] for row in scored)
+        assert json.loads((tmp_path / f"candidates/version={run}/decision.json").read_text()) == decision
+    assert Snapshots(spark, f"{tmp_path}/model").current().endswith("version=2")
+    assert load_model(spark, f"{tmp_path}/model", version=1).base_score == 0.5
+
+
+def test_a_retrained_candidate_ranks_later_events(spark, data_dir):
+    scored = records(training.retrain_and_promote(spark, data_dir))
+    for model in ("live", "candidate"):
+        area = pairwise_auc([row | {"fraud_score": row[f"{model}_score"]} for row in scored])
+        assert scored[0][f"{model}_auc"] == pytest.approx(area) and area >= 0.85
+
+
 def test_of_equally_good_forests_the_shallowest_wins():
     trials = [Trial(ForestSettings(50, depth), 9, 3, 1.0, 1.0) for depth in (8, 4, 12)]
     assert best_trial(trials).settings.max_depth == 4

@@ -108,21 +108,37 @@ def _node_table(saved_trees: DataFrame) -> DataFrame:
     ).toDF(*FOREST_NODE.names)
 
 
+def _publish_model(
+    spark: SparkSession, path: str, write_trees: Callable[[str], None], inputs: Sequence[str], codes: Mapping[str, int]
+) -> None:
+    def write(folder: str) -> None:
+        write_trees(folder)
+        folders.write_json(spark, f"{folder}/inputs.json", {"inputs": list(inputs), "type_codes": dict(codes)})
+
+    Snapshots(spark, path).publish(write)
+
+
 def save_model(spark: SparkSession, fitted: FittedForest, path: str) -> None:
     """Make this forest the current model at `path`. A job that loads it meanwhile gets the earlier one whole."""
+    writer = fitted.mllib_model.write().session(spark)
+    _publish_model(spark, path, lambda folder: writer.save(f"{folder}/mllib"), fitted.inputs, fitted.type_codes)
 
-    def write(folder: str) -> None:
-        fitted.mllib_model.write().session(spark).save(f"{folder}/mllib")
-        description = {"inputs": list(fitted.inputs), "type_codes": dict(fitted.type_codes)}
-        folders.write_json(spark, f"{folder}/inputs.json", description)
 
-    Snapshots(spark, path).publish(write)
+def import_model(
+    nodes: DataFrame, path: str, inputs: Sequence[str] = MODEL_INPUTS, type_codes: Mapping[str, int] = TYPE_CODES
+) -> None:
+    """Like `save_model`, for a forest trained elsewhere and given as a table with the columns of `FOREST_NODE`."""
+    trees = nodes.select(*FOREST_NODE.names)
+    _publish_model(nodes.sparkSession, path, lambda folder: trees.write.parquet(f"{folder}/nodes"), inputs, type_codes)
 
 
-def load_model(spark: SparkSession, path: str) -> ForestModel:
-    """Load the current model at `path`, with the inputs and type codes that were saved with it."""
-    folder = Snapshots(spark, path).current()
-    nodes = _node_table(spark.read.parquet(f"{folder}/mllib/data"))
+def load_model(spark: SparkSession, path: str, version: int | None = None) -> ForestModel:
+    """Load the current model at `path`, or an earlier `version`, with the inputs and type codes saved with it."""
+    folder = Snapshots(spark, path).folder(version)
+    if folders.exists(spark, f"{folder}/nodes"):
+        nodes = spark.read.parquet(f"{folder}/nodes")
+    else:
+        nodes = _node_table(spark.read.parquet(f"{folder}/mllib/data"))
     return ForestModel.from_nodes(nodes, **folders.read_json(spark, f"{folder}/inputs.json"))
 
 

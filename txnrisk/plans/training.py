@@ -7,14 +7,15 @@ from txnrisk.functions.features import MODEL_INPUTS, model_inputs
 from txnrisk.model.evaluation import quality_by
 from txnrisk.model.holdout import train_and_report
 from txnrisk.model.linear import train_linear
+from txnrisk.model.release import release_if_better
 from txnrisk.model.sampling import class_sizes
 from txnrisk.model.scoring import score_transactions
-from txnrisk.model.training import load_model, save_model, train_forest
+from txnrisk.model.training import import_model, load_model, save_model, train_forest
 from txnrisk.model.validation import best_trial, cross_validate, walk_forward
 from txnrisk.operators.alerts import flag_fraud
 from txnrisk.operators.features import labelled
 from txnrisk.operators.velocity import VELOCITY_INPUTS, with_counts_on_arrival
-from txnrisk.plans.common import job_folder, loaded_history, unique_events
+from txnrisk.plans.common import forest_nodes, job_folder, loaded_history, unique_events
 from txnrisk.schemas import MODEL_FIELDS
 from txnrisk.scratch import materialize
 from txnrisk.sinks.snapshots import Snapshots
@@ -72,6 +73,35 @@ def train_with_velocity(spark: SparkSession, data_dir: str, out_dir: str | None
     return scored.select("event_id", "isfraud", *VELOCITY_INPUTS, "fraud_score")
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retrain with the earlier live batches, and serve that candidate only if it beats the live forest on later ones.
+
+    The served model lies in `model`, which starts out as the forest 'live'. A later run has to beat what is there.
+    """
+    folder = job_folder(spark, out_dir, "release")
+    if not Snapshots(spark, served := f"{folder}/model").exists():
+        import_model(forest_nodes(spark, data_dir), served)
+    events = materialize(labelled(unique_events(spark, data_dir, "batch_no", "isfraud", *MODEL_FIELDS)))
+    is_earlier = F.col("batch_no") <= LAST_TRAINING_BATCH
+    history, recent = (
+        rows.select(F.concat(F.lit(f"{key}="), key).alias("example_id"), "isfraud", *MODEL_FIELDS)
+        for rows, key in ((_labelled_history(spark, data_dir), "row_id"), (events.where(is_earlier), "event_id"))
+    )
+    candidate = train_forest(history.union(recent), "example_id")
+    live = load_model(spark, served)
+    scored, decision = release_if_better(candidate, live, events.where(~is_earlier), f"{folder}/candidates", served)
+    return scored.select(
+        "event_id",
+        "isfraud",
+        "live_score",
+        "candidate_score",
+        F.lit(decision.live_auc).cast("double").alias("live_auc"),
+        F.lit(decision.candidate_auc).cast("double").alias("candidate_auc"),
+        F.lit(decision.promoted).alias("promoted"),
+        load_model(spark, served).fraud_score().alias("served_score"),
+    )
+
+
 def train_logistic_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save a linear baseline, and score the history with it; scores are null if a class is absent."""
     history = _labelled_history(spark, data_dir)

@@ -33,6 +33,10 @@ class Snapshots:
             raise FileNotFoundError(f"nothing has been published at {self._path}")
         return f"{self._path}/{_PREFIX}{version}"
 
+    def folder(self, version: int | None = None) -> str:
+        """The folder of a version; by default the current one."""
+        return self.current() if version is None else f"{self._path}/{_PREFIX}{version}"
+
     def publish(self, write: Callable[[str], None]) -> str:
         """Let `write` fill a folder, make that the current version and return its path."""
         folder = f"{self._path}/{_PREFIX}{self._latest() + 1}"
