@@ -17,7 +17,7 @@ from txnrisk.llm import warc
 COMMON, FRAMING = f"<p>{prose(1, 60)}</p>", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00é" * 5
 PAGES = [
     *((page_id, f"https://example.org/{page_id}", prose(page_id, 40)) for page_id in range(20, 60)),
-    *((page_id, "https://example.org/same", COMMON) for page_id in (7, 3, 3, 3, None, *range(100, 130))),
+    *((page_id, "https://example.org/same", COMMON) for page_id in (7, *[3] * 600, None, *range(100, 130))),
     *((page_id, None, html) for page_id, html in [(1, None), (2, ""), (2, ""), (4, FRAMING), (4, prose(2, 500_000))]),
     *((no, "https://example.org/é\r\nWARC-Type: x", html) for no in (5, 6) for html in ("é" * 50, "x" * 99)),
 ]

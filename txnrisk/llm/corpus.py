@@ -16,6 +16,11 @@ def id_order(identifier: Column) -> Column:
     return F.coalesce(identifier.cast("long"), F.lit(MISSING_ID))
 
 
+def given_id(order: str) -> Column:
+    """The id whose `id_order` a column holds."""
+    return F.nullif(F.col(order), F.lit(MISSING_ID))
+
+
 class Corpus:
     """Documents whose columns have private names, so that no working column of an operator can clash with them."""
 

@@ -19,6 +19,12 @@ def task_uri(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def task_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder for tasks to write in, and return its `task_uri`."""
+    folders.make_folder(spark, path)
+    return task_uri(spark, path)
+
+
 def write_whole(uri: str, content: bytes | memoryview) -> None:
     """Write under a hidden name and rename, so that a lost or repeated task never leaves half a file at `uri`."""
     system, path = fs.FileSystem.from_uri(uri)

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.corpus import KEY, MISSING_ID, Corpus
+from txnrisk.llm.corpus import KEY, Corpus, given_id
 from txnrisk.llm.texts import each_utf8, word_blocks
 from txnrisk.operators.components import connected_components
 from txnrisk.operators.joins import look_up
@@ -150,9 +150,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, max_dista
     is one shingle. A null or wordless text has fingerprint 0 and links like any other. Fingerprints link at up to
     `max_distance` differing bits. `component_id` is null only where no document of the group has an id.
     """
-    doc_id, component_id = (F.nullif(F.col(name), F.lit(MISSING_ID)) for name in ("doc", "first.doc"))
     grouped = _grouped(Corpus(docs), width, max_distance)
-    return grouped.select(doc_id.alias("doc_id"), "fingerprint", component_id.alias("component_id"))
+    return grouped.select(given_id("doc").alias("doc_id"), "fingerprint", given_id("first.doc").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:

@@ -24,7 +24,7 @@ from txnrisk.llm.corpus import id_order
 from txnrisk.llm.warc_records import RESPONSE, REVISIT
 from txnrisk.operators.joins import look_up
 from txnrisk.scratch import Scratch, materialize
-from txnrisk.session import core_count
+from txnrisk.session import core_count, shuffle_partitions
 
 MIN_REVISIT_BYTES = 100
 MAX_GAP_BYTES = 64 << 10
@@ -80,6 +80,17 @@ def _record_id(row_key: Column, copy: Column) -> Column:
     return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Each row `count` times, with a `copy` number from 1. Many copies of one row are spread over many tasks."""
+    first = F.col("first_copy")
+    return (
+        rows.withColumn("first_copy", F.explode(F.sequence(F.lit(1), "count", F.lit(_SLICE_ROWS))))
+        .repartition(shuffle_partitions(rows.sparkSession), "row_key", first)
+        .withColumn("copy", F.explode(F.sequence(first, F.least("count", first + _SLICE_ROWS - 1))))
+        .drop(first)
+    )
+
+
 def _as_records(pages: DataFrame, min_revisit_bytes: int, scratch: Scratch) -> DataFrame:
     """Decide each page's record type and ids from digests, so that payloads need not be grouped."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -106,9 +117,7 @@ def _as_records(pages: DataFrame, min_revisit_bytes: int, scratch: Scratch) -> D
     )
     single = look_up(rows, special, ["row_key"], "left").where(F.col("count").isNull() | ~is_repeated)
     repeated = look_up(rows, special.where(is_repeated), ["row_key"]).dropDuplicates(["row_key"])
-    numbered = single.withColumn("copy", F.lit(1)).unionByName(
-        repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-    )
+    numbered = single.withColumn("copy", F.lit(1)).unionByName(_numbered_copies(repeated))
     revisits = first.isNotNull() & ((first.row_key != F.col("row_key")) | (copy > 1))
     return numbered.withColumns(
         {
@@ -142,15 +151,15 @@ def write_archive(
     """Write one record per row of `pages` (`page_id`, `url`, `html`) to a new archive, and return its index.
 
     Of equal payloads of at least `min_revisit_bytes`, one with the smallest id is the response and the others,
-    repeats of that row included, revisit it; a null id comes last. A null `html` is an empty payload, a null or
-    empty `url` is written as about:invalid, and other columns are ignored. The index appears last and whole, and
-    only the files that it names belong to the archive. A folder that already has an index is refused.
+    repeats of that row included, revisit it; a null id comes last. A null `html` is an empty payload. A `url` is
+    percent-encoded where a header needs it, and a null or empty one becomes about:invalid. Other columns are ignored,
+    and no rows give an empty index. The index appears last and whole, and only the files that it names belong to the
+    archive. A folder that already has an index is refused.
     """
     spark = pages.sparkSession
     if folders.exists(spark, f"{folder}/index"):
         raise FileExistsError(f"{folder} already holds an archive")
-    folders.make_folder(spark, folder)
-    uri = files.task_uri(spark, folder)
+    uri = files.task_folder(spark, folder)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     with Scratch(spark) as scratch:
         records = _as_records(pages, min_revisit_bytes, scratch)
