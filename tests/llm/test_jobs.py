@@ -4,14 +4,15 @@ import hashlib
 import zlib
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import test_decontamination, test_quality, test_simhash, test_substring_dedup, test_warc
 from tests.llm.corpora import documents, ordered, prose, results, with_odd_rows
-from tests.support import frame
-from txnrisk.llm import jobs
+from tests.support import assert_same, frame
+from txnrisk.llm import jobs, jobs_sql
 from txnrisk.llm.files import tokenizer_file
 from txnrisk.llm.pieces import decode_pieces
 
@@ -111,6 +112,15 @@ def test_the_exact_jobs_equal_brute_force_on_the_sample(spark, data_dir):
     )
 
 
+@pytest.mark.parametrize("job", [jobs.warc_round_trip, jobs.substring_dedup, jobs.benchmark_contamination])
+def test_a_job_equals_its_sql(spark, data_dir, job):
+    with duckdb.connect() as connection:
+        for name in ("documents", "pages", "benchmark"):
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create(name)
+        expected = connection.sql(getattr(jobs_sql, job.__name__.upper())).to_arrow_table()
+    assert_same(job(spark, data_dir), expected)
+
+
 def test_the_classifiers_are_accurate_on_the_held_out_sample(spark, data_dir):
     docs, labels = (jobs.read_table(spark, data_dir, name) for name in ("documents", "labels"))
     languages = jobs.language_id(spark, data_dir).join(docs.drop("text"), "doc_id").collect()
