@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import as_spans, documents, ordered, prose, results, split_words, with_odd_rows
+from txnrisk.llm import substring_dedup
 from txnrisk.llm.packing import pack_steps, unpack_steps
 from txnrisk.llm.substring_dedup import dedupe_substrings, window_hashes
 
@@ -31,7 +32,8 @@ def brute_force(rows, width=13):
 
 
 def deduped(spark, rows, width=13):
-    found = results(dedupe_substrings(documents(spark, rows), width), "doc_id", "text", "n_words", "n_removed", "removed_spans")
+    columns = ("doc_id", "text", "n_words", "n_removed", "removed_spans")
+    found = results(dedupe_substrings(documents(spark, rows), width), *columns)
     return ordered((doc_id, split_words(text), *counts) for doc_id, text, *counts in found)
 
 
@@ -54,11 +56,18 @@ def test_other_widths_equal_brute_force(spark, width):
     assert deduped(spark, shared_passages(), width) == ordered(brute_force(shared_passages(), width))
 
 
+def test_windows_that_travel_in_several_hops_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_FAN_OUT", 3)
+    monkeypatch.setattr(substring_dedup, "_TEXT_BYTES_PER_BUCKET", 3000)
+    assert deduped(spark, shared_passages()) == ordered(brute_force(shared_passages()))
+
+
 def test_very_long_texts_and_endless_repeats(spark):
     text, chant = prose(1, 250_000), "la " * 3000
     rows = [(1, text), (2, f"new {text} end"), (3, chant), (4, chant)]
     found = dedupe_substrings(documents(spark, rows))
-    assert results(found, "doc_id", "text", "n_removed") == [(1, text, 0), (2, "new end", 250_000), (3, chant, 0), (4, "", 3000)]
+    expected = [(1, text, 0), (2, "new end", 250_000), (3, chant, 0), (4, "", 3000)]
+    assert results(found, "doc_id", "text", "n_removed") == expected
 
 
 def test_what_is_left_keeps_its_layout(spark):

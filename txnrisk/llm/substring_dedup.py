@@ -1,16 +1,18 @@
 """Removing passages that an earlier document already has, by Rabin-Karp hashes of fixed-length word windows.
 
 Every window of every text is hashed and shuffled by its hash. Occurrences after the first document of a hash are
-marked, and the marked windows of a document merge into maximal spans.
+shuffled back by document, where they merge into maximal spans. Each shuffle has as many buckets as keep them small.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +22,19 @@ from txnrisk.llm.packing import by_destination, pack, pack_steps, unpack, unpack
 from txnrisk.llm.texts import each_utf8, word_blocks
 from txnrisk.operators.joins import look_up
 from txnrisk.scratch import materialize
-from txnrisk.session import shuffle_partitions
+from txnrisk.session import core_count
 
 WINDOW_WORDS = 13
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-# Stands in for the hash of a window that its own task already knows to be a repeat.
+# Stands in for the hash of a window that is already known to be a repeat.
 _KNOWN_REPEAT = 0
 _WINDOWS_PER_BLOCK = 1 << 20
 _TEXT_BYTES_PER_BUCKET = 12 << 20
+# Dealt to more buckets than this at once, a block would leave too few windows in each packed row.
+_FAN_OUT = 4096
+_PACKED = "bucket int, hash binary, doc binary, version binary, start binary"
 
 
 class _Windows(NamedTuple):
@@ -54,6 +59,15 @@ class _Windows(NamedTuple):
         found[order[docs > earliest[np.cumsum(is_first) - 1]]] = True
         return found
 
+    def buckets(self, count: int) -> np.ndarray:
+        """Known repeats go by document and the others by hash, so a common passage crowds no bucket."""
+        home = (self.doc + self.version).view(np.uint64) * np.uint64(_BASE)
+        return (np.where(self.hash == _KNOWN_REPEAT, home, self.hash) >> 24) % count
+
+
+Batches = Iterator[pa.RecordBatch]
+Producer = Callable[[Batches], Iterator[_Windows]]
+
 
 def window_hashes(words: list[bytes], width: int) -> np.ndarray:
     """For each run of `width` words, the polynomial of their hashes modulo 2^64, from differences of prefix sums."""
@@ -65,62 +79,91 @@ def window_hashes(words: list[bytes], width: int) -> np.ndarray:
     return np.maximum(sums * rising[width - 1 :], _KNOWN_REPEAT + 1)
 
 
-def _window_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[_Windows]:
-    parts, size = [], 0
+def _in_blocks(parts: Iterable[_Windows], windows: float) -> Iterator[_Windows]:
+    gathered, size = [], 0
+    for part in parts:
+        gathered.append(part)
+        if (size := size + len(part.hash)) >= windows:
+            block, gathered, size = _Windows.joined(gathered), [], 0
+            yield block
+    if size:
+        block, gathered = _Windows.joined(gathered), []
+        yield block
+
+
+def _hashed(batches: Batches, width: int) -> Iterator[_Windows]:
+    seen = set()
     for batch in batches:
-        for doc, version, text in zip(batch["doc"].to_numpy(), batch["version"].to_numpy(), each_utf8(batch["text"])):
-            for position, words in word_blocks(text, width):
-                if count := len(hashes := window_hashes(words, width)):
-                    starts = np.arange(position, position + count)
-                    parts.append(_Windows(hashes, np.full(count, doc), np.full(count, version), starts))
-                    size += count
-                if size >= _WINDOWS_PER_BLOCK:
-                    block, parts, size = _Windows.joined(parts), [], 0
-                    yield block
-    if parts:
-        yield _Windows.joined(parts)
-
-
-def _deal(block: _Windows, buckets: int) -> pa.RecordBatch:
-    """One packed row per bucket. Repeats within the block go by document, so a common passage crowds no bucket."""
-    known = block.repeats()
-    destinations = (np.where(known, block.doc.view(np.uint64) * np.uint64(_BASE), block.hash) >> 24) % buckets
-    block.hash[known] = _KNOWN_REPEAT
-    rows = [
-        (bucket, pack(block.hash[chosen]), *(pack_steps(column[chosen]) for column in block[1:]))
-        for bucket, chosen in by_destination(destinations)
-    ]
-    numbers, *columns = zip(*rows)
-    return pa.record_batch([pa.array(numbers, pa.int32()), *map(pa.array, columns)], ["bucket", *_Windows._fields])
-
-
-def _repeats_in_bucket(bucket: pa.Table) -> pa.Table:
-    hashes = np.concatenate([unpack(cell.as_py(), np.uint64) for cell in bucket["hash"]])
-    places = (np.concatenate([unpack_steps(cell.as_py()) for cell in bucket[name]]) for name in _Windows._fields[1:])
-    windows = _Windows(hashes, *places)
-    found = windows.repeats()
-    docs, versions, starts = (column[found] for column in windows[1:])
-    is_first = np.ones(len(docs), bool)
-    is_first[1:] = (docs[1:] != docs[:-1]) | (versions[1:] != versions[:-1])
-    offsets = np.append(np.flatnonzero(is_first), len(docs)).astype(np.int32)
-    lists = pa.ListArray.from_arrays(offsets, starts.astype(np.int32))
-    return pa.table({"doc": docs[is_first], "version": versions[is_first], "starts": lists})
+        for doc, version, text in zip(batch["doc"].tolist(), batch["version"].tolist(), each_utf8(batch["text"])):
+            for position, words in () if (doc, version) in seen else word_blocks(text, width):
+                count = len(hashes := window_hashes(words, width))
+                yield _Windows(hashes, np.full(count, doc), np.full(count, version), position + np.arange(count))
+            seen.add((doc, version))
+
+
+def _all_windows(batches: Batches, width: int) -> Iterator[_Windows]:
+    """The windows of a task's texts, with the repeats within each block already marked."""
+    for block in _in_blocks(_hashed(batches, width), _WINDOWS_PER_BLOCK):
+        block.hash[block.repeats()] = _KNOWN_REPEAT
+        yield block
+
+
+def _received(batches: Batches, windows: float = _WINDOWS_PER_BLOCK) -> Iterator[_Windows]:
+    rows = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.select(_Windows._fields)))
+    parts = (_Windows(unpack(hashes, np.uint64), *map(unpack_steps, places)) for hashes, *places in rows)
+    return _in_blocks(parts, windows)
+
+
+def _repeats_in_bucket(batches: Batches) -> Iterator[_Windows]:
+    for bucket in _received(batches, math.inf):
+        found = bucket.repeats()
+        bucket.hash[found] = _KNOWN_REPEAT
+        if found.any():
+            yield _Windows(*(column[found] for column in bucket))
+
+
+def _spans_in_bucket(batches: Batches, width: int) -> Batches:
+    for bucket in _received(batches, math.inf):
+        order = np.lexsort((bucket.start, bucket.version, bucket.doc))
+        docs, versions, starts = bucket.doc[order], bucket.version[order], bucket.start[order].astype(np.int32)
+        opens_doc = np.append(True, (docs[1:] != docs[:-1]) | (versions[1:] != versions[:-1]))
+        opens_span = opens_doc | np.append(True, np.diff(starts) > width)
+        bounds = [starts[opens_span], starts[np.roll(opens_span, -1)] + width]
+        offsets = np.flatnonzero(np.append(opens_doc[opens_span], True)).astype(np.int32)
+        found = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(bounds, ["start", "end"]))
+        yield pa.record_batch({"doc": docs[opens_doc], "version": versions[opens_doc], "spans": found})
+
+
+def _send(batches: Batches, produce: Producer, buckets: int, stride: int) -> Batches:
+    """Pack each block into one row per group of `stride` buckets, addressed to this task's member of that group."""
+    member = TaskContext.get().partitionId() % stride
+    for block in produce(batches):
+        rows = [
+            (group * stride + member, pack(block.hash[chosen]), *(pack_steps(column[chosen]) for column in block[1:]))
+            for group, chosen in by_destination(block.buckets(buckets) // stride)
+        ]
+        numbers, *columns = zip(*rows)
+        yield pa.record_batch([pa.array(numbers, pa.int32()), *map(pa.array, columns)], ["bucket", *_Windows._fields])
+
+
+def _shuffled(rows: DataFrame, produce: Producer, buckets: int) -> DataFrame:
+    """The produced windows with one bucket in each partition. Beyond the fan-out they get there in several hops."""
+    strides = [1]
+    while strides[0] * _FAN_OUT < buckets:
+        strides.insert(0, strides[0] * _FAN_OUT)
+    buckets += -buckets % strides[0]
+    for stride in strides:
+        send = partial(_send, produce=produce, buckets=buckets, stride=stride)
+        rows, produce = rows.mapInArrow(send, _PACKED).repartitionById(buckets, "bucket"), _received
+    return rows
 
 
 def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     text_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
-
-    def deal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_deal(block, buckets) for block in _window_blocks(batches, width))
-
-    return (
-        texts.mapInArrow(deal_windows, "bucket int, hash binary, doc binary, version binary, start binary")
-        .repartitionById(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_repeats_in_bucket, "doc long, version long, starts array<int>")
-        .groupBy("doc", "version")
-        .agg(spans.merge_windows(F.flatten(F.collect_list("starts")), width).alias("spans"))
+    buckets = max(core_count(texts.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
+    by_hash = _shuffled(texts, partial(_all_windows, width=width), buckets)
+    return _shuffled(by_hash, _repeats_in_bucket, buckets).mapInArrow(
+        partial(_spans_in_bucket, width=width), "doc long, version long, spans array<struct<start: int, end: int>>"
     )
 
 
