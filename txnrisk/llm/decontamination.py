@@ -18,7 +18,7 @@ from txnrisk.scratch import Scratch, materialize
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 # Every ASCII character but the digits and letters.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+SEPARATORS = spans.character_class(chr(code) for code in range(128) if not chr(code).isalnum())
 
 
 def _normal_words(text: Column) -> Column:

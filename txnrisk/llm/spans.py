@@ -4,12 +4,19 @@ A span is a struct of `start` and `end`: zero-based word positions, the end excl
 of a regular-expression character class; words are the longest runs of other characters.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from string import whitespace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"\x20\x09-\x0D"
+
+def character_class(characters: Iterable[str]) -> str:
+    """ASCII characters as the inside of a class. Java looks single ones up in a table, but tries ranges in turn."""
+    return "".join(f"\\x{ord(character):02X}" for character in characters)
+
+
+WHITE_SPACE = character_class(whitespace)
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
