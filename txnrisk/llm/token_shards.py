@@ -8,8 +8,9 @@ with a fixed stride. A trainer reads the files front to back, and resumes at any
 import base64
 import hashlib
 import re
+import secrets
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from pathlib import Path
 from typing import Self
 
@@ -22,11 +23,10 @@ from pyspark.sql import functions as F
 from txnrisk import folders
 from txnrisk.functions.numbers import or_zero
 from txnrisk.llm import files
-from txnrisk.llm.corpus import KEY, Corpus
+from txnrisk.llm.corpus import KEY, Corpus, given_id
 from txnrisk.llm.packing import by_destination, pack, unpack
 from txnrisk.llm.permutation import FeistelPermutation
 from txnrisk.llm.texts import each_text
-from txnrisk.operators.joins import look_up
 from txnrisk.operators.ordered import before, running
 from txnrisk.scratch import Scratch
 
@@ -36,6 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Up to 50,000 characters that end a word where they can. The tokenizer's own splitter overflows on endless runs.
 _PORTION = re.compile(r".{1,50000}\Z|.{0,49999}\S(?=[ \n])|.{50000}", re.DOTALL)
 _TOKENS_PER_READ = 1 << 20
+_TOKENS_PER_TASK = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -88,34 +89,38 @@ def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
 
 
-def _tokenized(corpus: Corpus, vocabulary: bytes, pattern: str, end_id: int, dtype: str) -> DataFrame:
-    @F.arrow_udf("binary")
-    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _tokenized(corpus: Corpus, vocabulary: bytes, pattern: str, layout: ShardLayout, runs_uri: str) -> DataFrame:
+    """Store token ids in compressed files of bounded size, and give each document's `run`, `offset` and `n_tokens`.
+
+    Only this small index is ordered afterwards. A retried task writes new runs, and the index names just those.
+    """
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = read_ranks(vocabulary)
         encoding = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
-        def encode(text: str) -> bytes:
+        def encode(text: str) -> np.ndarray:
             portions = [encoding.encode_to_numpy(portion, disallowed_special=()) for portion in _PORTION.findall(text)]
-            return np.concatenate([*portions, [end_id]], dtype=dtype, casting="unsafe").tobytes()
+            return np.concatenate([*portions, [layout.end_id]], dtype=layout.dtype, casting="unsafe")
 
-        for texts in batches:
-            yield pa.array(map(encode, each_text(texts)), pa.binary(), size=len(texts))
+        for batch in batches:
+            run, encoded = secrets.randbits(63), list(map(encode, each_text(batch["text"])))
+            files.write_whole(f"{runs_uri}/{run}", pack(np.concatenate(encoded)))
+            sizes = np.array(list(map(len, encoded)))
+            places = {"run": np.full(len(batch), run), "offset": np.cumsum(sizes) - sizes, "n_tokens": sizes}
+            yield pa.record_batch({name: batch[name] for name in KEY} | places)
 
-    rows = corpus.rows.select(corpus["doc_id"].alias("doc_id"), *KEY, tokenize(corpus["text"]).alias("tokens"))
-    return rows.withColumns(
-        {
-            "n_tokens": (F.octet_length("tokens") / np.dtype(dtype).itemsize).cast("long"),
-            "row_no": F.monotonically_increasing_id(),
-        }
-    )
+    return corpus.texts().mapInArrow(tokenize, "doc long, text_key long, run long, offset long, n_tokens long")
 
 
-def _deal(batch: pa.RecordBatch, layout: ShardLayout) -> pa.RecordBatch:
+def _deal_run(documents: pa.Table, layout: ShardLayout, runs_uri: str) -> pa.Table:
     """Cut documents at the ends of sequences, and pack for each shard its pieces with their token `positions` there."""
+    with files.open_for_ranges(f"{runs_uri}/{documents['run'][0]}") as stream:
+        run = unpack(stream.read(), layout.dtype)
     length, numbers, offsets, pieces = layout.sequence_length, [], [], []
-    for start, cell in zip(batch["start"].to_pylist(), batch["tokens"]):
-        tokens = np.frombuffer(cell.as_buffer(), layout.dtype)
-        for number in range(start // length, (start + len(tokens) - 1) // length + 1):
+    for start, offset, size in zip(*(documents[name].to_pylist() for name in ("start", "offset", "n_tokens"))):
+        tokens = run[offset : offset + size]
+        for number in range(start // length, (start + size - 1) // length + 1):
             first = max(start, number * length)
             numbers.append(number)
             offsets.append(first % length)
@@ -128,14 +133,14 @@ def _deal(batch: pa.RecordBatch, layout: ShardLayout) -> pa.RecordBatch:
     ]
     destinations, *columns = zip(*rows)
     arrays = [pa.array(destinations, pa.int32()), *map(pa.array, columns)]
-    return pa.record_batch(arrays, ["shard", "positions", "sizes", "tokens"])
+    return pa.table(arrays, ["shard", "positions", "sizes", "tokens"])
 
 
-def _write_shards(placed: DataFrame, layout: ShardLayout, folder_uri: str) -> DataFrame:
-    """Slots are dense, so the range of each partition is known without sampling: one shard."""
+def _write_shards(placed: DataFrame, layout: ShardLayout, runs_uri: str, folder_uri: str) -> DataFrame:
+    """The one shuffle of the tokens. Slots are dense, so each partition's range is known without sampling: a shard."""
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_deal(batch, layout) for batch in batches if len(batch))
+    def deal(documents: pa.Table) -> pa.Table:
+        return _deal_run(documents, layout, runs_uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content = None
@@ -153,7 +158,9 @@ def _write_shards(placed: DataFrame, layout: ShardLayout, folder_uri: str) -> Da
             yield pa.RecordBatch.from_pylist([entry | {"sha256": hashlib.sha256(content).hexdigest()}])
 
     return (
-        placed.mapInArrow(deal, "shard int, positions array<long>, sizes array<long>, tokens binary")
+        placed.repartition(layout.n_tokens // _TOKENS_PER_TASK + 1, "run")
+        .groupBy("run")
+        .applyInArrow(deal, "shard int, positions array<long>, sizes array<long>, tokens binary")
         .repartitionById(max(1, layout.n_shards), "shard")
         .mapInArrow(write, "file string, first_slot long, sequences long, sha256 string")
     )
@@ -182,19 +189,15 @@ def write_token_shards(
     if folders.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     end_id = max(read_ranks(vocabulary).values()) + 1
-    dtype = "<u2" if end_id < 1 << 16 else "<u4"
-    folders.make_folder(spark, folder)
+    layout = ShardLayout(0, sequence_length, sequences_per_shard, "<u2" if end_id < 1 << 16 else "<u4", end_id, key)
     with Scratch(spark) as scratch:
-        tokenized, path = _tokenized(Corpus(docs), vocabulary, pattern, end_id, dtype), scratch.new_path()
-        tokenized.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-        tokens = spark.read.schema(tokenized.schema).parquet(path)
-        sizes = running(tokens.drop("tokens"), [], [*KEY, "row_no"], start=before(F.sum, "n_tokens"))
-        starts = scratch.save(sizes.select("row_no", "doc_id", or_zero("start").alias("start"), "n_tokens"))
-        total = starts.select(F.sum("n_tokens")).first()[0] or 0
-        layout = ShardLayout(total, sequence_length, sequences_per_shard, dtype, end_id, key)
-        placed = look_up(tokens.select("row_no", "tokens"), starts.select("row_no", "start"), ["row_no"])
-        folders.commit_table(_write_shards(placed, layout, files.task_uri(spark, folder)), f"{folder}/manifest")
-        folders.commit_table(starts.drop("row_no"), f"{folder}/documents")
+        runs_uri, folder_uri = (files.task_folder(spark, path) for path in (scratch.new_path(), folder))
+        index = scratch.save(_tokenized(Corpus(docs), vocabulary, pattern, layout, runs_uri))
+        layout = replace(layout, n_tokens=index.select(F.sum("n_tokens")).first()[0] or 0)
+        in_order = running(index, [], [*KEY, "run", "offset"], start=before(F.sum, "n_tokens"))
+        placed = scratch.save(in_order.withColumn("start", or_zero("start")).drop("text_key"))
+        folders.commit_table(_write_shards(placed, layout, runs_uri, folder_uri), f"{folder}/manifest")
+        folders.commit_table(placed.select(given_id("doc").alias("doc_id"), "start", "n_tokens"), f"{folder}/documents")
     folders.write_json(spark, f"{folder}/layout.json", asdict(layout))
     return layout
 
