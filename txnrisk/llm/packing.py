@@ -11,9 +11,9 @@ import zstandard
 from numpy.typing import DTypeLike
 
 
-def pack(values: np.ndarray) -> bytes:
-    """An array as compressed bytes."""
-    return zstandard.compress(values.tobytes(), 1)
+def pack(values: np.ndarray, level: int = 1) -> bytes:
+    """An array as bytes, compressed at a Zstandard level."""
+    return zstandard.compress(values.tobytes(), level)
 
 
 def unpack(packed: bytes, dtype: DTypeLike) -> np.ndarray:

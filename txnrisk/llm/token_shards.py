@@ -37,6 +37,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _PORTION = re.compile(r".{1,50000}\Z|.{0,49999}\S(?=[ \n])|.{50000}", re.DOTALL)
 _TOKENS_PER_READ = 1 << 20
 _TOKENS_PER_TASK = 1 << 23
+# Lower levels miss the short repeats that words make, and leave token ids a quarter larger.
+_COMPRESSION_LEVEL = 5
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,10 @@ def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
 
 
+def _packed(pieces: list[np.ndarray]) -> bytes:
+    return pack(np.concatenate(pieces), _COMPRESSION_LEVEL)
+
+
 def _tokenized(corpus: Corpus, vocabulary: bytes, pattern: str, layout: ShardLayout, runs_uri: str) -> DataFrame:
     """Store token ids in compressed files of bounded size, and give each document's `run`, `offset` and `n_tokens`.
 
@@ -105,7 +111,7 @@ def _tokenized(corpus: Corpus, vocabulary: bytes, pattern: str, layout: ShardLay
 
         for batch in batches:
             run, encoded = secrets.randbits(63), list(map(encode, each_text(batch["text"])))
-            files.write_whole(f"{runs_uri}/{run}", pack(np.concatenate(encoded)))
+            files.write_whole(f"{runs_uri}/{run}", _packed(encoded))
             sizes = np.array(list(map(len, encoded)))
             places = {"run": np.full(len(batch), run), "offset": np.cumsum(sizes) - sizes, "n_tokens": sizes}
             yield pa.record_batch({name: batch[name] for name in KEY} | places)
@@ -128,7 +134,7 @@ def _deal_run(documents: pa.Table, layout: ShardLayout, runs_uri: str) -> pa.Tab
     shards, places = np.divmod(layout.order().slots(numbers), layout.sequences_per_shard)
     positions, sizes = places * length + offsets, np.array(list(map(len, pieces)))
     rows = [
-        (shard, positions[chosen], sizes[chosen], pack(np.concatenate([pieces[piece] for piece in chosen])))
+        (shard, positions[chosen], sizes[chosen], _packed([pieces[piece] for piece in chosen]))
         for shard, chosen in by_destination(shards)
     ]
     destinations, *columns = zip(*rows)
