@@ -105,6 +105,9 @@ def find_contamination(
     the sorted `item_ids`, and `contaminated`: at least `percent` of the words, and not none, are hit. Null and empty
     texts have no words, on either side. An item without an id hits like any other but is not listed, and a
     repeated item counts once.
+
+    Texts of any length are scanned whole. Each row is judged by its own text, even if its id is null or repeated. An
+    empty table gives no rows, and other columns pass through unless a result takes their name.
     """
     corpus, found = Corpus(docs), F.col("spans")
     return corpus.finish(

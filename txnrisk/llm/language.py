@@ -176,6 +176,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text beyond the radius of its nearest language is rejected, and its `language` is "und". A null or letterless
     text, and any text if nothing was learned, is "und" throughout with score 0. Ties go to the first language by name.
+
+    Each row is judged on its own, however long it is and even if its id is null or repeated. An empty table gives no
+    rows, and other columns pass through unless a result takes their name.
     """
     corpus, nearest = Corpus(docs), F.col("nearest")
     return corpus.finish(

@@ -157,6 +157,9 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> Dat
 
     For one edit, lines of any length first drop every stretch in which no other line can differ from them alone,
     so the work is linear in the text. For more, a line of n characters has about n^`max_edits` variants.
+
+    A null id comes last, and different texts under one id are ordered by their hash. An empty table gives no rows, and
+    other columns pass through unless a result takes their name.
     """
     corpus = Corpus(docs)
     return corpus.finish(

@@ -204,6 +204,9 @@ def judge_quality(docs: DataFrame, cutoffs: QualityCutoffs) -> DataFrame:
 
     Words lie between ASCII white space. The base rules fail a text of under 50 words, so also a null or empty one,
     and one with over half of its words in repeated three-word windows. In a stratum without cutoffs only they apply.
+
+    A share equal to its cutoff passes. Each row is judged on its own, even if its id is null or repeated. An empty
+    table gives no rows, and other columns pass through unless a result takes their name.
     """
     corpus = Corpus(docs)
     results = (*SIGNALS, "base_failed", "kept", "failed_rules")

@@ -149,13 +149,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, max_dista
     A-Z are lower-cased, and shingles are `width` words between ASCII white space, repeats included. A shorter text
     is one shingle. A null or wordless text has fingerprint 0 and links like any other. Fingerprints link at up to
     `max_distance` differing bits. `component_id` is null only where no document of the group has an id.
+
+    Texts of any length are hashed whole, and a bit set in exactly half of the shingles is 0. Repeated rows each get a
+    result, an empty table gives no rows, and other columns are ignored.
     """
     grouped = _grouped(Corpus(docs), width, max_distance)
     return grouped.select(given_id("doc").alias("doc_id"), "fingerprint", given_id("first.doc").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Exactly one row, the earliest, of each of the `near_duplicate_groups`, even if that row is repeated."""
+    """Exactly one row, the earliest, of each of the `near_duplicate_groups`, even if that row is repeated.
+
+    A null id comes last, and different texts under one id are ordered by their hash. All columns stay as they are.
+    """
     corpus, stays = Corpus(docs), F.col("stays")
     verdicts = _grouped(corpus, width, max_distance).groupBy(*KEY, (F.struct(*KEY) == F.col("first")).alias("stays"))
     exceptions = materialize(verdicts.count().where(~stays | (F.col("count") > 1)))

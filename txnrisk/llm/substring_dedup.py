@@ -180,6 +180,9 @@ def dedupe_substrings(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     within one document nor one between rows of equal id counts. Adds the input's `n_words`, `n_removed` and
     `removed_spans`. A null text stays null and has no words; shorter texts than a window stay whole. Windows are
     equal if their 64-bit hashes are, so among N windows each is mistaken with a chance of about N / 2^64.
+
+    Texts of any length are hashed whole. A null id is the largest, and repeated rows get the same result. An empty
+    table gives no rows, and other columns pass through unless a result takes their name.
     """
     if width < 1:
         raise ValueError("width must be at least 1")

@@ -188,6 +188,9 @@ def write_token_shards(
     pads the last sequence. A run of over 50,000 characters without a word end is tokenized in parts. Beside the
     shards lie the tables `documents` (each row's `start` in the stream) and `manifest` (each file's digest).
     `layout.json` is written last and marks the folder as complete. A folder that is not empty is refused.
+
+    A null id comes last, and different texts under one id are ordered by their hash. An empty table gives a layout
+    without shards, and other columns are ignored.
     """
     spark, vocabulary = docs.sparkSession, Path(vocabulary_file).read_bytes()
     if sequence_length < 1 or sequences_per_shard < 1:

@@ -171,6 +171,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, from 0 to 1 and from the whole text alone, and `predicted`: 1 from a score of 0.5.
 
     A null or empty text has no n-grams and scores the model's bias.
+
+    Each row is scored on its own, however long it is and even if its id is null or repeated. An empty table gives no
+    rows, and other columns pass through unless a result takes their name.
     """
 
     @F.arrow_udf("double")
