@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last return the
 columns that they were given. `sf_dir` holds the tables `documents`, `labels` and `benchmark`.
+
+Every stage reads whole texts of any length, and turns an empty table into an empty one. Extra columns of any name, and
+nulls in them, pass through. A null id counts as the last, and different texts under one id are ordered by their hash.
+Repeated rows share their fate in each stage, except that the near-duplicate stage keeps only one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +29,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier one, and the documents that lose all their words by that."""
+    """Remove lines within one edit of an earlier one, and documents left without words. Null and empty texts stay."""
     return _recounted(drop_repeated_lines(docs))
 
 
