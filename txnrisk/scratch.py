@@ -4,6 +4,7 @@ A written table cuts lineage, outlives any executor, and lets later steps read o
 """
 
 import atexit
+import shutil
 import tempfile
 import uuid
 from contextlib import suppress
@@ -21,11 +22,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 @cache
 def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="txnrisk-")
+    folder = tempfile.mkdtemp(prefix="txnrisk-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors see. Only a local session may fall back to a temporary one."""
+    """The folder that all executors see. A local session may fall back to one that lasts until Python exits."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
