@@ -82,6 +82,12 @@ def test_giant_texts_make_the_round_trip(spark):
     assert_round_trip(spark, [(1, prose(1, 300_000)), (2, "a" * 1_000_001)])
 
 
+def test_verifying_notices_texts_that_do_not_come_back(spark):
+    rows = list(enumerate([None, "", "a b", "a▁b", "a b" * 100, "a▁b" * 100]))
+    found = encode_pieces(documents(spark, rows), tokenizer_file(PIECE_MODEL), chunk_chars=64, verify=True)
+    assert results(found, "doc_id", "round_trip") == list(enumerate([True, True, True, False, True, False]))
+
+
 def test_lists_that_are_no_encoding_decode_to_null(spark):
     rows = frame(spark, "no int, token_ids array<int>", enumerate([None, [1, None], [-1], [32_000], [], [1, 2]]))
     decoded = decode_pieces(rows, tokenizer_file(PIECE_MODEL)).orderBy("no").collect()

@@ -121,13 +121,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_verify(docs: DataFrame) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text; a null text counts as empty."""
-    model = tokenizer_file(PIECE_MODEL)
-    return pieces.decode_pieces(pieces.encode_pieces(docs.select("doc_id", "text"), model), model).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = pieces.encode_pieces(docs.select("doc_id", "text"), tokenizer_file(PIECE_MODEL), verify=True)
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -27,6 +27,12 @@ CHUNK_CHARS = 32_768
 
 _CHUNK_KEY = [*KEY, "chunk_no"]
 _IDS = pa.list_(pa.int32())
+_SLICE_ROWS = 256
+
+
+def _in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A few rows at a time, because ids take more memory than their text."""
+    return (batch[at : at + _SLICE_ROWS] for batch in batches for at in range(0, len(batch), _SLICE_ROWS))
 
 
 def _with_lattice(batches: Iterator, model: bytes) -> Iterator[tuple[PieceLattice, pa.Array | pa.RecordBatch]]:
@@ -80,7 +86,7 @@ def _states(chunks: DataFrame) -> DataFrame:
 def _encode_giants(giants: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
     @F.arrow_udf("array<int>")
     def backtrace(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lattice, rows in _with_lattice(batches, model):
+        for lattice, rows in _with_lattice(_in_slices(batches), model):
             cells = (row.as_py().values() for row in rows)
             paths = [lattice.backtrace(Chunk(*chunk), entering, leaving) for *chunk, entering, leaving in cells]
             yield pa.array(paths, _IDS)
@@ -96,24 +102,42 @@ def _encode_giants(giants: DataFrame, model: bytes, chunk_chars: int) -> DataFra
     )
 
 
-def encode_pieces(docs: DataFrame, model_file: str | Path, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def _decode(processor: SentencePieceProcessor, ids: np.ndarray) -> str | None:
+    if not len(ids):
+        return ""
+    return processor.decode(ids) if ids.min() >= 0 and ids.max() < processor.vocab_size() else None
+
+
+def _encode_whole(text: Column, model: bytes, verify: bool) -> Column:
+    @F.arrow_udf("token_ids array<int>, round_trip boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        processor = SentencePieceProcessor(model_proto=model)
+        for texts in _in_slices(batches):
+            ids = list(map(processor.encode_as_numpy, each_text(texts)))
+            checks = [verify and _decode(processor, found) == given for found, given in zip(ids, each_text(texts))]
+            yield pa.StructArray.from_arrays([pa.array(ids, _IDS), pa.array(checks)], ["token_ids", "round_trip"])
+
+    return encode(text)
+
+
+def encode_pieces(
+    docs: DataFrame, model_file: str | Path, chunk_chars: int = CHUNK_CHARS, verify: bool = False
+) -> DataFrame:
     """Add the `token_ids` of each whole text under a BPE or unigram model; a null or empty text has none.
 
     Whatever `chunk_chars` is, a BPE model gives exactly the ids that SentencePiece gives for the text in one piece.
     A unigram model gives a segmentation with the best score, which is SentencePiece's unless scores tie.
+    With `verify`, all ids are decoded again at once, and `round_trip` tells whether that gave back the text.
     """
     model, corpus = Path(model_file).read_bytes(), Corpus(docs)
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        processor = SentencePieceProcessor(model_proto=model)
-        return pa.array(map(processor.encode_as_numpy, each_text(texts)), _IDS, size=len(texts))
-
-    is_giant = F.coalesce(F.octet_length(corpus["text"]) > chunk_chars, F.lit(False))
+    text, results = corpus["text"], ["token_ids", "round_trip"] if verify else ["token_ids"]
+    is_giant = F.coalesce(F.octet_length(text) > chunk_chars, F.lit(False))
     giants = corpus.rows.where(is_giant)
-    encoded = _encode_giants(giants.select(*KEY, corpus["text"].alias("text")), model, chunk_chars)
-    whole = corpus.rows.where(~is_giant).withColumn("token_ids", encode(corpus["text"]))
-    return corpus.finish(whole.unionByName(salted_join(giants, encoded, KEY)), token_ids=F.col("token_ids"))
+    assembled = salted_join(giants, _encode_giants(giants.select(*KEY, text.alias("text")), model, chunk_chars), KEY)
+    scanned = decode_pieces(assembled, model_file).withColumn("round_trip", F.col("decoded") == text).drop("decoded")
+    whole = corpus.rows.where(~is_giant).withColumn("encoded", _encode_whole(text, model, verify))
+    both = whole.select(*corpus.rows.columns, "encoded.*").unionByName(scanned)
+    return corpus.finish(both, **{name: F.col(name) for name in results})
 
 
 def decode_pieces(rows: DataFrame, model_file: str | Path) -> DataFrame:
@@ -124,16 +148,14 @@ def decode_pieces(rows: DataFrame, model_file: str | Path) -> DataFrame:
     model = Path(model_file).read_bytes()
 
     @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
 
         def text_of(cell: pa.ListScalar) -> str | None:
-            if not cell.is_valid or cell.values.null_count:
-                return None
-            if not len(ids := cell.values.to_numpy()):
-                return ""
-            return processor.decode(ids) if ids.min() >= 0 and ids.max() < processor.vocab_size() else None
+            is_whole = cell.is_valid and not cell.values.null_count
+            return _decode(processor, cell.values.to_numpy()) if is_whole else None
 
-        return pa.array(map(text_of, lists), pa.string(), size=len(lists))
+        for lists in _in_slices(batches):
+            yield pa.array(list(map(text_of, lists)), pa.string())
 
     return rows.withColumn("decoded", decode("token_ids"))
