@@ -50,8 +50,9 @@ def _term_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _unit_vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts are not damped, so a text follows the bulk of its words rather than a foreign passage in it."""
     buckets, counts = _term_counts(text)
-    weights = (1 + np.log(counts, dtype=np.float32)) * idf[buckets]
+    weights = counts.astype(np.float32) * idf[buckets]
     return buckets, weights / (np.linalg.norm(weights) or 1)
 
 
