@@ -51,9 +51,10 @@ def _has_odd_infinity(text: Column) -> Column:
 
 
 def _spellings(payload: Column, schema: StructType) -> Column:
-    """The last value of each key as text. Keys and quoted values have `_QUOTED` in front."""
+    """The last value of each key as text. Keys and quoted values, but for NaN and Infinity, get `_QUOTED` in front."""
     as_text = StructType([StructField(_QUOTED + wire_name(name), StringType()) for name in schema.names])
-    return F.from_json(F.regexp_replace(payload, _STRING, f'"{_QUOTED}$1"'), as_text)
+    marked = F.regexp_replace(payload, _STRING, f'"{_QUOTED}$1"')
+    return F.from_json(F.regexp_replace(marked, f'"{_QUOTED}(NaN|-?Infinity)"', '"$1"'), as_text)
 
 
 def _field_value(field: StructField, parsed: Column, spelled: Column) -> Column:
@@ -62,8 +63,8 @@ def _field_value(field: StructField, parsed: Column, spelled: Column) -> Column:
         return F.when(parsed[key].rlike(_INSTANT), parsed[key].try_cast("timestamp"))
     if isinstance(field.dataType, NumericType):
         # Of a repeated key the last value counts, but if that one is mistyped Spark keeps an earlier one.
-        last = F.regexp_replace(spelled[_QUOTED + key], f'^[{_QUOTED}"](NaN|-?Infinity)"?$', "$1")
-        return F.when(spelled.isNull() | (last.try_cast(field.dataType) == parsed[key]), parsed[key])
+        last = F.btrim(spelled[_QUOTED + key], F.lit('"')).try_cast(field.dataType)
+        return F.when(spelled.isNull() | (last == parsed[key]), parsed[key])
     return parsed[key]
 
 
@@ -79,15 +80,12 @@ def decode_payloads(messages: DataFrame, schema: StructType) -> DataFrame:
     doubles = (F.get(items, 0)[wire_name(field.name)] for field in schema if isinstance(field.dataType, DoubleType))
     # Only these rare payloads are parsed a second time.
     is_doubtful = reduce(or_, (F.abs(value) == math.inf for value in doubles), F.col("_envelope.flawed").isNotNull())
+    parsed, spelled = F.when(whole, F.get(items, 0)), F.when(is_doubtful, _spellings(payload, schema))
     return (
-        # Coming from a generator, the envelope is parsed once instead of again in every later filter.
+        # Coming from generators, these are computed once instead of being copied into every later field and filter.
         messages.withColumn("_envelope", F.explode(F.array(_parse_in_envelope(payload, schema))))
-        .withColumns(
-            {
-                "_parsed": F.when(whole, F.get(items, 0)),
-                "_spelled": F.when(whole & is_doubtful, _spellings(payload, schema)),
-            }
-        )
+        .withColumn("_parsed", F.explode(F.array(parsed)))
+        .withColumn("_spelled", F.explode(F.array(spelled)))
         .select(
             *messages.columns,
             F.col("_parsed").isNull().alias("is_malformed"),

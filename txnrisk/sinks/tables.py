@@ -139,7 +139,7 @@ class KeyedTable(_StreamTable):
         keys: Sequence[str],
         schema: StructType | None = None,
         period: str | None = None,
-        fan_in: int = 10,
+        fan_in: int = 30,
         cell_rows: int = _CELL_ROWS,
         keep_replaced_s: float = _KEEP_REPLACED_S,
     ) -> None:

@@ -40,7 +40,7 @@ def shared(messages: DataFrame) -> DataFrame:
     """The same rows, computed once per batch however many branches of one query use them.
 
     Spark reuses a shuffle only if every branch asks the same of it. Packed behind a generator, the rows are out of
-    reach of the branches' own filters and projections.
+    reach of the branches' own filters and projections. It is an outer one, from which Spark infers no filter either.
     """
     packed = messages.select(F.array(F.struct("*")).alias("row"))
-    return packed.repartition(F.xxhash64("row")).select(F.inline("row"))
+    return packed.repartition(F.xxhash64("row")).select(F.inline_outer("row"))

@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial, reduce
+from itertools import compress
 from typing import Self
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from txnrisk import folders
-from txnrisk.session import cached, core_count, session_options
+from txnrisk.session import cached, core_count, session_options, shuffle_partitions
 from txnrisk.sinks.tables import BatchTable, Fold, KeyedTable
 from txnrisk.streaming.batches import Batches, Stream
 
@@ -39,6 +40,11 @@ _DEFAULTS = {
 }
 
 
+def _kept(batch: DataFrame) -> AbstractContextManager[DataFrame]:
+    # Spark 4.1 cannot cache a batch that inherits a sort order. Coalescing to no fewer tasks forgets it.
+    return cached(batch.coalesce(_UNLIMITED_TASKS))
+
+
 def _followed(store: Sink, table: BatchTable | KeyedTable, followers: Sequence[Handler]) -> Sink:
     def store_and_follow(batch: DataFrame, batch_id: int) -> bool:
         is_new = store(batch, batch_id)
@@ -114,25 +120,30 @@ class StreamJob:
         finally:
             self._gathered = None
 
-        def write_all(batch: DataFrame, batch_id: int) -> None:
-            def write_one(output: str) -> None:
-                batches, sink = outputs[output]
-                sink(batches.finish(batch.where(F.col(output).isNotNull()).select(f"{output}.*")), batch_id)
+        sizes = [F.count(output) for output in outputs]
 
-            in_query = inheritable_thread_target(batch.sparkSession)
-            with ThreadPoolExecutor(len(outputs)) as pool:
-                for writing in [pool.submit(in_query(write_one), output) for output in outputs]:
+        def write_one(rows: DataFrame, batch_id: int, output: str) -> None:
+            batches, sink = outputs[output]
+            own = rows.where(f"{output} IS NOT NULL").select(f"{output}.*")
+            # The partitions of the other outputs are empty here, and need no tasks of their own.
+            sink(batches.finish(own.coalesce(shuffle_partitions(rows.sparkSession))), batch_id)
+
+        def write_all(batch: DataFrame, batch_id: int) -> bool:
+            with _kept(batch) as rows, ThreadPoolExecutor(len(outputs)) as pool:
+                filled = compress(outputs, rows.select(*sizes).collect()[0])
+                in_query = inheritable_thread_target(rows.sparkSession)
+                for writing in [pool.submit(in_query(write_one), rows, batch_id, output) for output in filled]:
                     writing.result()
+            return True
 
         tagged = (batches.stream.select(F.struct("*").alias(output)) for output, (batches, _) in outputs.items())
-        self.process(name, reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged), write_all)
+        self.write(name, reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged), write_all)
 
     def process(self, name: str, stream: Stream, handle: Handler) -> None:
         """Call `handle` with every batch that has rows. The batch is cached and may be used many times."""
 
         def process_batch(batch: DataFrame, batch_id: int) -> bool:
-            # Spark 4.1 cannot cache a batch that inherits a sort order. Coalescing to no fewer tasks forgets it.
-            with cached(batch.coalesce(_UNLIMITED_TASKS)) as rows:
+            with _kept(batch) as rows:
                 if rows.count():
                     with session_options(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                         handle(rows, batch_id)
