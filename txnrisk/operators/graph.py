@@ -6,7 +6,7 @@ cost one step at most. Busy accounts are handled by partial aggregation and by s
 
 import math
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk import folders
@@ -88,11 +88,10 @@ def trace_funds(scores: DataFrame, edges_per_shard: int = EDGES_PER_SHARD) -> Da
         with cached(by_sender.sortWithinPartitions("nameorig", "shard")) as transfers:
             found, paths = _arrivals(transfers.where(is_flagged()), 1), []
             while True:
-                size = Observation()
                 paths.append(scratch.new_path())
-                folders.write_table(found.observe(size, F.count("*").alias("accounts")), paths[-1])
+                folders.write_table(found, paths[-1])
                 frontier, reached = (folders.read_tables(spark, found.schema, some) for some in (paths[-1:], paths))
-                if not size.get.get("accounts"):
+                if frontier.isEmpty():
                     break
                 found = _next_frontier(frontier, transfers, reached, len(paths) + 1)
         best = F.min("reached_at").alias("reached_at"), F.min("hops").alias("min_hops")

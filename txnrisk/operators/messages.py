@@ -80,12 +80,13 @@ def decode_payloads(messages: DataFrame, schema: StructType) -> DataFrame:
     doubles = (F.get(items, 0)[wire_name(field.name)] for field in schema if isinstance(field.dataType, DoubleType))
     # Only these rare payloads are parsed a second time.
     is_doubtful = reduce(or_, (F.abs(value) == math.inf for value in doubles), F.col("_envelope.flawed").isNotNull())
+    has_numbers = any(isinstance(field.dataType, NumericType) for field in schema)
     parsed, spelled = F.when(whole, F.get(items, 0)), F.when(is_doubtful, _spellings(payload, schema))
     return (
         # Coming from generators, these are computed once instead of being copied into every later field and filter.
         messages.withColumn("_envelope", F.explode(F.array(_parse_in_envelope(payload, schema))))
         .withColumn("_parsed", F.explode(F.array(parsed)))
-        .withColumn("_spelled", F.explode(F.array(spelled)))
+        .withColumn("_spelled", F.explode(F.array(spelled)) if has_numbers else F.lit(None))
         .select(
             *messages.columns,
             F.col("_parsed").isNull().alias("is_malformed"),
