@@ -123,8 +123,8 @@ def _repeated_places(corpus: Corpus, max_edits: int, min_chars: int, scratch: Sc
         return copies
     if max_edits == 1:
         suspects = scratch.save(_in_shared_context(firsts, scratch).select("place", "context"))
-        cores = look_up(_halves(_fetch(corpus, suspects, scratch)), suspects, ["place", "context"], "left_semi")
-        cores = _narrowed(scratch.save(cores), scratch)
+        fetched = _halves(scratch.save(_fetch(corpus, suspects, scratch)))
+        cores = _narrowed(scratch.save(look_up(fetched, suspects, ["place", "context"], "left_semi")), scratch)
     else:
         cores = _whole_lines(corpus, min_chars).groupBy("context", "core").agg(F.min("place").alias("place"))
     return copies.union(_later_neighbours(cores, max_edits, scratch))
