@@ -239,6 +239,6 @@ def read_pages(selected: DataFrame, index: DataFrame, max_gap: int = MAX_GAP_BYT
     needed = selected.where(is_revisit).select(F.col("refers_to_record").alias("record_id")).distinct()
     located = materialize(index.join(needed, "record_id", "left_semi").dropDuplicates(["record_id"]))
     payloads = materialize(read_records(located, max_gap).select("record_id", "payload"))
-    revisits = read_records(selected.where(is_revisit), max_gap).drop("payload")
+    revisits = materialize(read_records(selected.where(is_revisit), max_gap).drop("payload"))
     resolved = look_up(revisits, payloads.toDF("refers_to_record", "payload"), ["refers_to_record"], "left")
     return read_records(selected.where(~is_revisit), max_gap).unionByName(resolved)
