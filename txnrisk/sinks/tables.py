@@ -9,6 +9,7 @@ A running job frees the folders that it wrote itself once a roll-up has replaced
 
 import math
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,7 @@ _CELL_ROWS = 50_000
 _MOST_CELLS = 100_000
 
 
-class _StreamTable:
+class _StreamTable(ABC):
     _most_levels = math.inf
 
     def __init__(
@@ -57,8 +58,9 @@ class _StreamTable:
             step *= self._fan_in
         return [path for start in range(first, end, step) for path in self._covering(start, min(start + step, end))]
 
+    @abstractmethod
     def _write_rollup(self, parts: list[str], folder: str) -> None:
-        raise NotImplementedError
+        """Fill a new folder with what stands for these parts."""
 
     def _roll_up(self, end: int) -> None:
         level = 1
