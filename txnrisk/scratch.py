@@ -15,7 +15,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk import folders
-from txnrisk.session import is_local
+from txnrisk.session import core_count, is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -48,6 +48,11 @@ class Scratch:
     def __init__(self, spark: SparkSession) -> None:
         self._path = new_folder(spark, "scratch")
         self._files, self._location = folders.locate(spark, self._path)
+        self._most_files: int | None = None
+
+    def limit_files_to(self, table: DataFrame) -> None:
+        """Write later tables as no more files than this larger one has, or than the cluster has cores."""
+        self._most_files = max(len(table.inputFiles()), core_count(table.sparkSession))
 
     def new_path(self) -> str:
         """An unused path inside the folder."""
@@ -56,7 +61,7 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now and return a scan of the result."""
         path = self.new_path()
-        folders.write_table(rows, path)
+        folders.write_table(rows.coalesce(self._most_files) if self._most_files else rows, path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def close(self) -> None:
