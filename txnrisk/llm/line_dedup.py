@@ -115,7 +115,9 @@ def _repeated_places(corpus: Corpus, max_edits: int, min_chars: int, scratch: Sc
     hashed = _whole_lines(corpus, min_chars).withColumns(
         {name: F.xxhash64(F.lit(name), "core") for name in _LINE_KEY}
     )
-    halves = scratch.save(_in_shared_context(scratch.save(_halves(hashed).drop("core")), scratch))
+    all_halves = scratch.save(_halves(hashed).drop("core"))
+    scratch.limit_files_to(all_halves)
+    halves = scratch.save(_in_shared_context(all_halves, scratch))
     firsts = scratch.save(halves.groupBy("context", *_LINE_KEY).agg(F.min("place").alias("place")))
     originals = scratch.save(firsts.select("place").distinct())
     copies = look_up(halves.select("place"), originals, ["place"], "left_anti")

@@ -128,6 +128,7 @@ def _grouped(corpus: Corpus, width: int, max_distance: int) -> DataFrame:
 
     rows = materialize(corpus.texts().select(*KEY, fingerprints("text").alias("fingerprint")))
     with Scratch(rows.sparkSession) as scratch:
+        scratch.limit_files_to(rows)
         classes = scratch.save(
             rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("own"), F.count("*").alias("rows"))
         )
