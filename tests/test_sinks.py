@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tests.support import NAN, T0, assert_rows, frame, instant, records
-from txnrisk import scratch
+from txnrisk import folders, scratch
 from txnrisk.schemas import SCORED_RECORD
 from txnrisk.sinks.database import ScoreDatabase
 from txnrisk.sinks.snapshots import Snapshots
@@ -121,6 +121,20 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
         spark.read.parquet(path)
 
 
+def test_a_block_frees_only_the_tables_materialized_inside_it(spark):
+    def stored():
+        return scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()[0]
+
+    before = stored()
+    with scratch.short_lived_tables(spark):
+        with pytest.raises(ArithmeticError), scratch.short_lived_tables(spark):
+            inner = stored()
+            raise ArithmeticError
+        outer = stored()
+        assert [folders.exists(spark, path) for path in (inner, outer)] == [False, True]
+    assert [folders.exists(spark, path) for path in (before, outer, stored())] == [True, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = MagicMock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf = {}

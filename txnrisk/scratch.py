@@ -7,7 +7,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from functools import cache
 from typing import Self
 
@@ -81,10 +83,27 @@ def _close_if_reachable(scratch: Scratch) -> None:
 
 
 _application_scratch: dict[str, Scratch] = {}
+_block_scratch: ContextVar[Scratch | None] = ContextVar("block_scratch", default=None)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Free what this thread `materialize`s inside the block when it ends, so write lazy results out before then."""
+    with Scratch(spark) as scratch:
+        outer = _block_scratch.set(scratch)
+        try:
+            yield
+        finally:
+            _block_scratch.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, for a lazy result that reads them repeatedly. They are kept until Python exits."""
+    """Compute `rows` once, for a lazy result that reads them repeatedly.
+
+    They are kept until the innermost block of `short_lived_tables` ends, or else until Python exits.
+    """
+    if scratch := _block_scratch.get():
+        return scratch.save(rows)
     application = rows.sparkSession.sparkContext.applicationId
     if application not in _application_scratch:
         scratch = _application_scratch.setdefault(application, Scratch(rows.sparkSession))
