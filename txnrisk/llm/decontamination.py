@@ -74,7 +74,8 @@ def _findings(corpus: Corpus, benchmark: DataFrame, width: int) -> DataFrame:
     with Scratch(benchmark.sparkSession) as scratch:
         windows = scratch.save(_benchmark_windows(benchmark, width))
         blocks = _broadcast_blocks(windows.drop("items"))
-        hits = scratch.save(reduce(DataFrame.union, (_hits(corpus.texts(), block) for block in blocks)))
+        # One job per block, so that an executor needs only one of them in memory at a time.
+        hits = reduce(DataFrame.union, (scratch.save(_hits(corpus.texts(), block)) for block in blocks))
         findings = materialize(
             look_up(hits, windows.drop("window"), ["window_no"])
             .groupBy(*KEY)
