@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpora import documents, prose, results, with_odd_rows
 from tests.support import frame
+from txnrisk.llm.corpus import draw
 from txnrisk.llm.language import identify_languages, train_languages
 from txnrisk.llm.texts import code_points, hashed_ngrams
 from txnrisk.llm.toxicity import score_toxicity, train_toxicity
@@ -47,6 +48,26 @@ def test_held_out_insults_are_found_anywhere_in_a_text(spark, max_fit_rows):
     assert [doc_id for doc_id in held_out if verdicts[doc_id]] == [*range(400, 500, 4), 600]
 
 
+def flagged_among_new_texts(spark, model):
+    rows = [(doc_id, prose(doc_id, 80) if doc_id % 4 else insulting(doc_id)) for doc_id in range(9000, 9100)]
+    verdicts = results(score_toxicity(documents(spark, rows), model), "doc_id", "predicted")
+    return [doc_id for doc_id, verdict in verdicts if verdict]
+
+
+def test_a_much_copied_text_does_not_crowd_out_the_other_insults(spark):
+    rows = [(doc_id, prose(doc_id, 80) if doc_id % 4 else insulting(doc_id)) for doc_id in range(400)]
+    rows += [(doc_id, f"grubwit {prose(0, 300, 'bcdfghjpqwxyz')}") for doc_id in [*range(400, 1000, 4), *[400] * 50]]
+    labels = toxic_labels(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id, _ in rows])
+    assert flagged_among_new_texts(spark, train_toxicity(documents(spark, rows), labels)) == [*range(9000, 9100, 4)]
+
+
+def test_a_rare_class_gets_its_share_of_a_small_sample(spark):
+    rows = [(doc_id, prose(doc_id, 80) if doc_id % 100 else insulting(doc_id)) for doc_id in range(3000)]
+    labels = toxic_labels(spark, [(doc_id, int(doc_id % 100 == 0)) for doc_id, _ in rows])
+    model = train_toxicity(documents(spark, rows), labels, max_fit_rows=50)
+    assert flagged_among_new_texts(spark, model) == [*range(9000, 9100, 4)]
+
+
 @pytest.mark.parametrize(("labels", "verdict"), [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 1), (2, 1)], 1)])
 def test_without_two_classes_every_text_scores_alike(spark, labels, verdict):
     docs = documents(spark, [(1, prose(1, 50)), (2, None), (3, insulting(3))])
@@ -72,6 +93,18 @@ def test_held_out_languages_are_named_and_foreign_ones_rejected(spark):
         assert (nearest == "und") == (score == 0) == (doc_id in range(3))
 
 
+def test_repeated_rows_do_not_push_a_script_out_of_the_sample(spark):
+    def sample(doc_id):
+        lang, syllables = SCRIPTS[1 + doc_id % 2]
+        return doc_id, prose(doc_id, 120, syllables), lang
+
+    rows = list(map(sample, range(100)))
+    first = documents(spark, rows, ", lang string").orderBy(draw("doc_id", "text")).first()["doc_id"]
+    model = train_languages(documents(spark, [*rows, *[rows[first]] * 50], ", lang string"), max_fit_rows=40)
+    found = identify_languages(documents(spark, map(sample, range(100, 120)), ", lang string"), model)
+    assert min(results(found, "score")) > (0.8,)
+
+
 def test_with_nothing_learned_every_language_is_undetermined(spark):
     docs = documents(spark, [(1, "some text", None)], ", lang string")
     assert results(identify_languages(docs, train_languages(docs)), "language", "score") == [("und", 0.0)]

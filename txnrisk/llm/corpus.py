@@ -58,6 +58,14 @@ def with_labels(docs: DataFrame, labels: DataFrame, column: str, scratch: Scratc
     return look_up(docs, per_document, ["doc_id"])
 
 
+def distinct_rows(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Like `distinct`, but of the rows that have no copy only a hash is shuffled."""
+    hashed = rows.withColumn("_row_key", F.xxhash64(*rows.columns))
+    copied = scratch.save(hashed.groupBy("_row_key").count().where(F.col("count") > 1).select("_row_key"))
+    one_of_each = scratch.save(look_up(hashed, copied, ["_row_key"], "left_semi").distinct())
+    return look_up(hashed, copied, ["_row_key"], "left_anti").unionByName(one_of_each).select(rows.columns)
+
+
 def draw(*columns: Column | str) -> Column:
     """A repeatable number, evenly spread from 0 to under 1, for choosing rows by their content."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)

@@ -101,6 +101,8 @@ def _centroids(sample: DataFrame, idf: np.ndarray, count: int, max_rows: int) ->
     clustered = (
         sample.select("lang", "draw", vectorize.asNondeterministic()("text").alias("vector"))
         .where(F.octet_length("vector.buckets") > 0)
+        .groupBy("lang", "vector")
+        .agg(F.min("draw").alias("draw"))
         .select("lang", "vector.*", F.row_number().over(Window.partitionBy("lang").orderBy("draw")).alias("rank"))
         .where(F.col("rank") <= max_rows)
         .groupBy("lang")
@@ -156,8 +158,8 @@ def train_languages(
     """Learn the languages named by `lang`. Rows with a null `lang` or `text` are ignored.
 
     Document frequencies and the rejection radii, which take in the share `coverage` of a language's texts, come from
-    all other rows. Only the centroids are fitted on a repeatable sample of at most `max_fit_rows` texts per language.
-    More than `MAX_LANGUAGES` languages raise an error.
+    all other rows. Only the centroids are fitted on a repeatable sample of at most `max_fit_rows` texts per language,
+    in which copies of a text take one place. More than `MAX_LANGUAGES` languages raise an error.
     """
     training = docs.select("doc_id", "lang", "text").dropna(subset=["lang", "text"])
     sizes = dict(training.groupBy("lang").count().take(MAX_LANGUAGES + 1))

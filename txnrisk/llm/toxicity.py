@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.corpus import Corpus, draw, with_labels
+from txnrisk.llm.corpus import Corpus, distinct_rows, draw, with_labels
 from txnrisk.llm.texts import code_points, each_text, hashed_ngrams
 from txnrisk.scratch import Scratch
 
@@ -100,13 +100,19 @@ def _level_finder(buckets: np.ndarray) -> Callable[[str], np.ndarray]:
     return find
 
 
-def _sample(labelled: DataFrame, buckets: np.ndarray, share: float, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
+def _sampled_share(class_sizes: tuple[int, int], max_rows: int) -> Column:
+    """The share to draw of a row's class. Each class may fill half of the sample, and what the other leaves free."""
+    quota = max(max_rows / 2, max_rows - min(class_sizes))
+    return F.lit([min(1.0, quota / size) for size in class_sizes])[F.col("label")]
+
+
+def _sample(labelled: DataFrame, buckets: np.ndarray, share: Column, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
     @F.arrow_udf("binary")
     def levels(texts: pa.Array) -> pa.Array:
         find = _level_finder(buckets)
         return pa.array([find(text).tobytes() for text in each_text(texts)], pa.binary())
 
-    drawn = labelled.withColumn("draw", draw("doc_id", "text")).where(F.col("draw") < share)
+    drawn = labelled.withColumn("draw", draw("label", "text") / share).where(F.col("draw") < 1)
     rows = sorted(drawn.select("draw", "label", levels("text").alias("levels")).orderBy("draw").take(max_rows))
     found = np.frombuffer(b"".join(row["levels"] for row in rows), np.uint8).reshape(len(rows), len(buckets))
     return found, np.array([row["label"] for row in rows], int)
@@ -144,15 +150,17 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1; other and null labels are ignored.
 
-    Counts, ratios and the choice of up to `max_features` n-grams cover all of them. Only the regression is fitted on
-    a repeatable sample of at most `max_fit_rows`. Where no n-gram tells the classes apart, as without labels or with
-    one class, every text scores the smoothed share of toxic labels.
+    Counts, ratios and the choice of up to `max_features` n-grams cover all of them. Copies of a text with the same
+    label count once, or the harmless n-grams of one much-copied text would take the place of all others. Only the
+    regression is fitted on a repeatable sample of at most `max_fit_rows`, drawn per class so that a rare one is not
+    missed. Where no n-gram tells the classes apart, as without labels or with one class, every text scores the
+    smoothed share of toxic labels.
     """
     with Scratch(docs.sparkSession) as scratch:
-        labelled = with_labels(docs.select("doc_id", "text"), labels, "toxic", scratch)
+        with_copies = with_labels(docs.select("doc_id", "text"), labels, "toxic", scratch)
+        labelled = distinct_rows(with_copies.select("label", "text"), scratch)
         tallies = scratch.save(
-            labelled.select("label", "text")
-            .mapInArrow(_tally_ngrams, ", ".join(["bucket long", *(f"{name} int" for name in _TALLIES)]))
+            labelled.mapInArrow(_tally_ngrams, ", ".join(["bucket long", *(f"{name} int" for name in _TALLIES)]))
             .groupBy("bucket")
             .agg(*(F.sum(name).alias(name) for name in _TALLIES))
         )
@@ -161,7 +169,7 @@ def train_toxicity(
         buckets, ratios = _telling_ngrams(tallies.where(is_ngram), (benign, toxic), max_features)
         if not len(buckets):
             return ToxicityModel(buckets, np.zeros(0), float(np.log((toxic + 1) / (benign + 2))))
-        levels, targets = _sample(labelled, buckets, max_fit_rows / (benign + toxic), max_fit_rows)
+        levels, targets = _sample(labelled, buckets, _sampled_share((benign, toxic), max_fit_rows), max_fit_rows)
     scales = ratios / _LEVELS_PER_DOUBLING
     weights = _fit_logistic(levels * scales, targets, penalty)
     return ToxicityModel(buckets, weights[:-1] * scales, float(weights[-1]))
