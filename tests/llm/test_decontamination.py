@@ -57,6 +57,13 @@ def test_hits_equal_brute_force_however_many_blocks_the_benchmark_takes(spark, b
         assert results(found, *COLUMNS) == ordered(brute_force(planted(), ITEMS))
 
 
+def test_a_short_item_at_the_end_of_a_text_hits_only_its_own_words(spark):
+    items = [(1, "what now"), (2, f"what {LONG}"), (3, "what now then")]
+    rows = [(1, f"{prose(8, 100)} what now"), (2, "What now?"), (3, "what now then"), (4, "what")]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert results(found, *COLUMNS) == ordered(brute_force(rows, items))
+
+
 def test_contaminated_documents_go_and_stray_passages_are_cut(spark):
     filler = prose(7, 400)
     rows = [(1, f"Answer: {EXACT}."), (2, f"« {filler}\n{EXACT}. The end."), (3, filler), (4, None), (5, "")]

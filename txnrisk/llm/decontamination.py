@@ -51,7 +51,10 @@ def _broadcast_blocks(windows: DataFrame, depth: int = 0) -> list[DataFrame]:
 
 
 def _hits(texts: DataFrame, block: DataFrame) -> DataFrame:
-    """Every occurrence of a block's windows. Its first word tells which widths, if any, are worth hashing."""
+    """Every occurrence of a block's windows. Its first word tells which widths, if any, are worth hashing.
+
+    The end of a text can cut a probe down to a shorter window, so a hit takes its width from the window it matched.
+    """
     openings = block.select(F.xxhash64(F.col("window")[0]).alias("opening"), F.size("window").alias("width"))
     table = block.withColumn("hash", F.xxhash64("window"))
     # As an equality, Spark would make the words a second join key, and copy them for every probe.
@@ -61,7 +64,7 @@ def _hits(texts: DataFrame, block: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer("words").alias("start", "word"))
         .join(F.broadcast(openings.distinct()), F.xxhash64("word") == F.col("opening"))
         .join(F.broadcast(table), (F.xxhash64(_window()) == F.col("hash")) & is_verified)
-        .select(*KEY, "start", "width", "window_no")
+        .select(*KEY, "start", F.size("window").alias("width"), "window_no")
     )
 
 
