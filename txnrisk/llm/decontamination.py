@@ -129,7 +129,8 @@ def decontaminate(
 ) -> DataFrame:
     """Drop the documents that `find_contamination` calls contaminated, and cut the hit spans out of the others.
 
-    A `percent` of 0 drops every document with a hit, and one above 100 only cuts.
+    A `percent` of 0 drops every document with a hit, and one above 100 only cuts. Null and empty texts stay, repeated
+    rows share their fate, and an empty table gives no rows. No column is added, and only `text` changes.
     """
     corpus = Corpus(docs)
     kept = _findings(corpus, benchmark, width).where(~_is_contaminated(_word_count(corpus["text"]), percent))

@@ -128,6 +128,9 @@ def encode_pieces(
     Whatever `chunk_chars` is, a BPE model gives exactly the ids that SentencePiece gives for the text in one piece.
     A unigram model gives a segmentation with the best score, which is SentencePiece's unless scores tie.
     With `verify`, all ids are decoded again at once, and `round_trip` tells whether that gave back the text.
+
+    Each row is encoded from its own text, however long it is and even if its id is null or repeated. An empty table
+    gives no rows, and other columns pass through unless a result takes their name.
     """
     model, corpus = Path(model_file).read_bytes(), Corpus(docs)
     text, results = corpus["text"], ["token_ids", "round_trip"] if verify else ["token_ids"]
@@ -143,7 +146,8 @@ def encode_pieces(
 def decode_pieces(rows: DataFrame, model_file: str | Path) -> DataFrame:
     """Add the `decoded` text of `token_ids`. It is null for a null list, or one with a null or unknown number.
 
-    Decoding gives the text as the model normalised it; in particular U+2581 comes back as a space.
+    Decoding gives the text as the model normalised it; in particular U+2581 comes back as a space. An empty list
+    gives an empty text. Rows are decoded one by one, and other columns pass through unless named `decoded`.
     """
     model = Path(model_file).read_bytes()
 
