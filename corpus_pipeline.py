@@ -8,6 +8,8 @@ nulls in them, pass through. A null id counts as the last, and different texts u
 Repeated rows share their fate in each stage, except that the near-duplicate stage keeps only one of them.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from txnrisk.llm.jobs import encode_and_verify, read_table
 from txnrisk.llm.line_dedup import drop_repeated_lines
 from txnrisk.llm.quality import calibrate_quality, filter_quality
 from txnrisk.llm.simhash import drop_near_duplicates
-from txnrisk.scratch import Scratch, materialize
+from txnrisk.scratch import Scratch, materialize, short_lived_tables
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -58,10 +60,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again.
+
+    Once it is written, the stage's working tables and the result before it are freed, so that the shared folder never
+    holds more than two copies of the corpus.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
-    with Scratch(spark) as scratch:
+    with ExitStack() as latest:
         for _, stage in cleaning:
-            docs = scratch.save(stage(spark, docs, sf_dir))
+            with latest.pop_all(), short_lived_tables(spark):
+                docs = latest.enter_context(Scratch(spark)).save(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
