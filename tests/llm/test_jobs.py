@@ -1,20 +1,24 @@
 """The jobs and the pipeline over whole data folders: sample, odd and empty."""
 
 import hashlib
+import random
 import zlib
 from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from tests.llm import test_decontamination, test_quality, test_simhash, test_substring_dedup, test_warc
+from tests.llm import test_decontamination, test_line_dedup, test_quality, test_simhash, test_substring_dedup, test_warc
 from tests.llm.corpora import documents, ordered, prose, results, with_odd_rows
 from tests.support import assert_same, frame
+from txnrisk import folders
 from txnrisk.llm import jobs, jobs_sql
 from txnrisk.llm.files import tokenizer_file
-from txnrisk.llm.pieces import decode_pieces
+from txnrisk.llm.pieces import decode_pieces, encode_pieces
+from txnrisk.scratch import materialize
 
 MORE_COLUMNS = ", lang string, source string, n_chars long"
 PER_ROW_JOBS = [
@@ -47,13 +51,13 @@ def odd_documents(spark, rows=ROWS):
     return documents(spark, [(doc_id, text, text and "xx", None, None) for doc_id, text in rows], MORE_COLUMNS)
 
 
-def write_folder(spark, folder: Path, rows) -> str:
+def write_folder(spark, folder: Path, rows, items=((1, ITEM), (None, None))) -> str:
     labels = [(row[0], 1, at % 2) for at, row in enumerate(rows)]
     tables = {
         "documents": odd_documents(spark, rows),
         "pages": frame(spark, "page_id long, url string, html string", [(doc_id, None, text) for doc_id, text in rows]),
         "labels": frame(spark, "doc_id long, quality int, toxic int", labels),
-        "benchmark": frame(spark, "item_id long, text string", [(1, ITEM), (None, None)] if rows else []),
+        "benchmark": frame(spark, "item_id long, text string", items if rows else []),
     }
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}.parquet")
@@ -70,6 +74,21 @@ def empty_folder(spark, tmp_path_factory):
     return write_folder(spark, tmp_path_factory.mktemp("empty-corpus"), [])
 
 
+@pytest.fixture(scope="module")
+def dense_folder(spark, tmp_path_factory):
+    """Made-up texts of so few different words that windows, lines and items overlap in every way."""
+    rng, rare = random.Random(7), ["A", "İ", "\u212a", "\x00", "\x1c", "\x85", "\xa0", "\u2028", "🙂", "▁", "<s>", "a-b"]
+
+    def text(words):
+        chosen = rng.choices(["a", "b", *rare], [150, 60, *[1] * len(rare)], k=words)
+        gaps = rng.choices([" ", "\n", "\r\n", "\t", "\v", "\f", "  ", "\n\n"], [80, 6, 1, 1, 1, 1, 1, 1], k=words)
+        return "".join(map(str.__add__, chosen, gaps))[rng.randint(0, 1) : rng.choice([None, -1])]
+
+    rows = [(doc_id, text(rng.choice([rng.randint(0, 16), rng.randint(0, 90)]))) for doc_id in range(-20, 280)]
+    items = list(enumerate(text(words) for words in [*range(4, 17), 30]))
+    return write_folder(spark, tmp_path_factory.mktemp("dense-corpus"), rows, items)
+
+
 def tuples(rows, *names):
     return ordered(map(tuple, rows.select(*names or "*").collect()))
 
@@ -88,7 +107,9 @@ def test_empty_tables_give_no_rows(spark, empty_folder, job):
     assert job(spark, empty_folder).collect() == []
 
 
-def test_the_exact_jobs_equal_brute_force_on_the_sample(spark, data_dir):
+@pytest.mark.parametrize("folder", ["data_dir", "dense_folder"])
+def test_the_exact_jobs_equal_brute_force(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     rows = tuples(jobs.read_table(spark, data_dir, "documents"), "doc_id", "text")
     rows.sort()
     pages, items = (tuples(jobs.read_table(spark, data_dir, name)) for name in ("pages", "benchmark"))
@@ -112,6 +133,21 @@ def test_the_exact_jobs_equal_brute_force_on_the_sample(spark, data_dir):
     )
 
 
+def test_dense_lines_equal_brute_force(spark, dense_folder):
+    rows = tuples(jobs.read_table(spark, dense_folder, "documents"), "doc_id", "text")
+    assert tuples(jobs.line_dedup(spark, dense_folder)) == ordered(
+        (doc_id, lines, len(gone), text) for doc_id, text, lines, gone in test_line_dedup.brute_force(spark, rows, 1)
+    )
+
+
+def test_dense_texts_in_small_chunks_get_the_ids_of_the_whole(spark, dense_folder):
+    docs, model = jobs.read_table(spark, dense_folder, "documents"), tokenizer_file(jobs.PIECE_MODEL)
+    whole = SentencePieceProcessor(model_file=str(model)).encode
+    assert tuples(encode_pieces(docs, model, chunk_chars=32), "doc_id", "token_ids") == ordered(
+        (doc_id, whole(text)) for doc_id, text in tuples(docs, "doc_id", "text")
+    )
+
+
 @pytest.mark.parametrize("job", [jobs.warc_round_trip, jobs.substring_dedup, jobs.benchmark_contamination])
 def test_a_job_equals_its_sql(spark, data_dir, job):
     with duckdb.connect() as connection:
@@ -146,3 +182,17 @@ def test_a_cleaning_stage_takes_odd_rows_and_keeps_their_columns(spark, odd_fold
     assert kept.dtypes == docs.dtypes
     survivors = results(kept, "doc_id", "text")
     assert (3, LONG) in survivors and len(survivors) < len(ROWS)
+
+
+def test_the_pipeline_frees_what_its_later_stages_do_not_read(spark, odd_folder, monkeypatch):
+    inputs, working, left = [], [], []
+
+    def stage(spark, docs, sf_dir):
+        left.append([path for path in (*inputs, *working) if folders.exists(spark, path)])
+        inputs.append(docs.inputFiles()[0])
+        working.append((kept := materialize(docs)).inputFiles()[0])
+        return kept
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 4)
+    assert corpus_pipeline.run(spark, odd_folder).count() == len(ROWS)
+    assert left == [[], *[inputs[:1]] * 3]
