@@ -116,9 +116,14 @@ def encode_transactions(events: DataFrame) -> DataFrame:
     return events.select(F.lit(None).cast("string").alias("key"), value.alias("value"))
 
 
+def alert_message() -> list[Column]:
+    """An alert's `key` and `value`: keyed by event id, null fields left out, time in UTC milliseconds."""
+    return [F.col("event_id").alias("key"), _as_json(ALERT, _ALERT_JSON).alias("value")]
+
+
 def encode_alerts(alerts: DataFrame) -> DataFrame:
-    """Alerts as `key`, `value` messages: keyed by event id, null fields left out, time in UTC milliseconds."""
-    return alerts.select(F.col("event_id").alias("key"), _as_json(ALERT, _ALERT_JSON).alias("value"))
+    """Each alert as its `alert_message`."""
+    return alerts.select(alert_message())
 
 
 def message_verdict() -> Column:
