@@ -61,6 +61,21 @@ def test_a_much_copied_text_does_not_crowd_out_the_other_insults(spark):
     assert flagged_among_new_texts(spark, train_toxicity(documents(spark, rows), labels)) == [*range(9000, 9100, 4)]
 
 
+def test_near_copies_of_a_text_do_not_crowd_out_the_other_insults(spark):
+    rows = [(doc_id, prose(doc_id, 80) if doc_id % 4 else insulting(doc_id)) for doc_id in range(400)]
+    # A made-up rant, posted 300 times with another number at its end.
+    rows += [(doc_id, f"grubwit {prose(0, 300, 'bcdfghjpqwxyz')} {doc_id}") for doc_id in range(400, 1600, 4)]
+    labels = toxic_labels(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id, _ in rows])
+    assert flagged_among_new_texts(spark, train_toxicity(documents(spark, rows), labels)) == [*range(9000, 9100, 4)]
+
+
+def test_the_toxicity_model_does_not_depend_on_the_partitions(spark):
+    rows = [(doc_id, prose(doc_id, 80) if doc_id % 4 else insulting(doc_id)) for doc_id in range(200)]
+    labels = toxic_labels(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id, _ in rows])
+    first, second = (train_toxicity(documents(spark, rows).repartition(count), labels) for count in (1, 7))
+    assert all(map(np.array_equal, first, second))
+
+
 def test_a_rare_class_gets_its_share_of_a_small_sample(spark):
     rows = [(doc_id, prose(doc_id, 80) if doc_id % 100 else insulting(doc_id)) for doc_id in range(3000)]
     labels = toxic_labels(spark, [(doc_id, int(doc_id % 100 == 0)) for doc_id, _ in rows])

@@ -1,20 +1,26 @@
 """A linear toxicity classifier on character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
-Spark counts the n-grams of all labelled texts. The most telling ones become features, each worth its damped count
-times its log-count ratio, and a logistic regression in which both classes weigh the same combines them.
+Spark counts the n-grams of all labelled texts. All that tell the classes apart become features, each worth its damped
+count times its log-count ratio, and a logistic regression in which both classes weigh the same combines them. The
+regression's rows are sparse and stay on the executors; its weights are never more than the hash buckets.
 """
 
-from collections.abc import Callable, Iterator
+import operator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.corpus import Corpus, distinct_rows, draw, with_labels
 from txnrisk.llm.texts import code_points, each_text, hashed_ngrams
 from txnrisk.scratch import Scratch
+from txnrisk.session import core_count
 
 NGRAM_ORDERS = range(3, 7)
 THRESHOLD = 0.5
@@ -28,7 +34,11 @@ _LEVELS_PER_DOUBLING = 4
 # The G statistic that one n-gram in a thousand reaches by chance.
 _LEAST_EVIDENCE = 10.83
 _BIAS_PENALTY = 0.01
-_MOST_NEWTON_STEPS = 50
+_REMEMBERED_STEPS = 20
+# The fit ends when the remembered steps together lowered the loss by less than this.
+_LEAST_GAIN = 1e-3
+# Multiples of a power of two add up exactly, so the fit does not depend on how rows are dealt to tasks.
+_GRID = 2.0**-26
 
 
 class ToxicityModel(NamedTuple):
@@ -74,28 +84,29 @@ def _evidence(tally: str, benign_texts: int, toxic_texts: int) -> Column:
     return 2 * (apart - log_likelihood(benign + toxic, benign_texts + toxic_texts))
 
 
-def _telling_ngrams(ngrams: DataFrame, class_sizes: tuple[int, int], count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to `count` buckets that tell the classes apart best, and their smoothed log-count ratios."""
+def _telling_ngrams(ngrams: DataFrame, class_sizes: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Every bucket that tells the classes apart, and its smoothed log-count ratio."""
     benign, toxic = F.col("benign_levels") + _LEVELS_PER_DOUBLING, F.col("toxic_levels") + _LEVELS_PER_DOUBLING
     benign_total, toxic_total = ngrams.select(F.sum(benign), F.sum(toxic)).first()
     chosen = (
         ngrams.withColumn("evidence", F.greatest(_evidence("once", *class_sizes), _evidence("again", *class_sizes)))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "bucket")
-        .select("bucket", F.log(toxic / toxic_total) - F.log(benign / benign_total))
-        .take(count)
+        .select("bucket", (F.log(toxic / toxic_total) - F.log(benign / benign_total)).alias("ratio"))
+        .toArrow()
+        .sort_by("bucket")
     )
-    return np.array([bucket for bucket, _ in chosen], int), np.array([ratio for _, ratio in chosen], np.float32)
+    return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
 
 
-def _level_finder(buckets: np.ndarray) -> Callable[[str], np.ndarray]:
-    """A function that gives a text's level in each of `buckets`."""
+def _level_finder(buckets: np.ndarray) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives the positions in `buckets` of those that a text has, and its level in each."""
     feature_of = np.full(_EVERY_TEXT, len(buckets), np.min_scalar_type(len(buckets)))
     feature_of[buckets] = np.arange(len(buckets))
 
-    def find(text: str) -> np.ndarray:
+    def find(text: str) -> tuple[np.ndarray, np.ndarray]:
         features = np.concatenate([feature_of.take(hashes) for hashes in _ngrams(text)])
-        return _levels(np.bincount(features[features < len(buckets)], minlength=len(buckets)))
+        found, counts = np.unique(features[features < len(buckets)].astype(np.int32), return_counts=True)
+        return found, _levels(counts)
 
     return find
 
@@ -106,52 +117,101 @@ def _sampled_share(class_sizes: tuple[int, int], max_rows: int) -> Column:
     return F.lit([min(1.0, quota / size) for size in class_sizes])[F.col("label")]
 
 
-def _sample(labelled: DataFrame, buckets: np.ndarray, share: Column, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    @F.arrow_udf("binary")
-    def levels(texts: pa.Array) -> pa.Array:
+def _sample(labelled: DataFrame, buckets: np.ndarray, share: Column, max_rows: int, scratch: Scratch) -> DataFrame:
+    """The `label` of each drawn text, with its `features` and their `levels` as packed arrays."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = _level_finder(buckets)
-        return pa.array([find(text).tobytes() for text in each_text(texts)], pa.binary())
+        for batch in batches:
+            found = [find(text) for text in each_text(batch["text"])]
+            packed = (pa.array([arrays[part].tobytes() for arrays in found], pa.binary()) for part in range(2))
+            yield pa.record_batch([batch["draw"], batch["label"], *packed], ["draw", "label", "features", "levels"])
 
     drawn = labelled.withColumn("draw", draw("label", "text") / share).where(F.col("draw") < 1)
-    rows = sorted(drawn.select("draw", "label", levels("text").alias("levels")).orderBy("draw").take(max_rows))
-    found = np.frombuffer(b"".join(row["levels"] for row in rows), np.uint8).reshape(len(rows), len(buckets))
-    return found, np.array([row["label"] for row in rows], int)
+    rows = scratch.save(drawn.mapInArrow(pack, "draw double, label int, features binary, levels binary"))
+    last = rows.select("draw").orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
+    return rows.where(F.col("draw") <= F.lit(last)).drop("draw")
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights, bias last, of a class-balanced logistic regression with an L2 penalty, by damped Newton steps."""
-    inputs = np.column_stack([inputs, np.ones(len(inputs), np.float32)])
-    balance = (len(labels) / 2 / np.bincount(labels)[labels]).astype(np.float32)
-    penalties = np.append(np.full(inputs.shape[1] - 1, penalty), _BIAS_PENALTY)
-    weights = np.zeros(inputs.shape[1], np.float32)
-
-    def loss(trial: np.ndarray) -> float:
-        return balance @ np.logaddexp(0, (inputs @ trial) * (1.0 - 2 * labels)) + penalties @ trial**2 / 2
-
-    for _ in range(_MOST_NEWTON_STEPS):
-        chances = _logistic(inputs @ weights)
-        gradient = inputs.T @ (balance * (chances - labels)).astype(np.float32) + penalties * weights
-        scaled = inputs * np.sqrt(balance * np.maximum(chances * (1 - chances), 1e-9))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(penalties), gradient).astype(np.float32)
-        while loss(weights - step) > loss(weights):
+def _errors(rows: Iterable[tuple], weights: np.ndarray, balance: dict[int, float]) -> Iterator[np.ndarray]:
+    """One array for all `rows`: the gradient of their loss by the weights per level and the bias, then that loss."""
+    sums, bias = np.zeros(len(weights) + 1), weights[-1]
+    for label, packed_features, packed_levels in rows:
+        features = np.frombuffer(packed_features, np.int32).astype(np.intp)
+        levels = np.frombuffer(packed_levels, np.uint8).astype(float)
+        sign = 1 - 2 * label
+        loss = np.logaddexp(0, sign * ((weights.take(features) * levels).sum() + bias))
+        slope = round(-sign * balance[label] * np.expm1(-loss) / _GRID) * _GRID
+        np.add.at(sums, features, slope * levels)
+        sums[-2] += slope
+        sums[-1] += round(balance[label] * loss / _GRID) * _GRID
+    yield sums
+
+
+def _quasi_newton_step(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The gradient over the curvature that earlier steps, each with its change of the gradient, have shown."""
+    if not history:
+        return gradient / max(1.0, np.linalg.norm(gradient))
+    step, shares = gradient.copy(), []
+    for moved, turned in reversed(history):
+        shares.append(moved @ step / (moved @ turned))
+        step -= shares[-1] * turned
+    moved, turned = history[-1]
+    step *= moved @ turned / (turned @ turned)
+    for moved, turned in history:
+        step += (shares.pop() - turned @ step / (moved @ turned)) * moved
+    return step
+
+
+def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int) -> np.ndarray:
+    """Where a strictly convex `objective`, which gives its value and gradient, is least; by L-BFGS."""
+    point, history = np.zeros(size), deque(maxlen=_REMEMBERED_STEPS)
+    loss, gradient = objective(point)
+    losses = deque([np.inf], maxlen=_REMEMBERED_STEPS)
+    while losses[0] - loss >= _LEAST_GAIN:
+        step = _quasi_newton_step(gradient, history)
+        while gradient @ step > _GRID:
+            next_loss, next_gradient = objective(point - step)
+            if next_loss <= loss - 1e-4 * (gradient @ step):
+                break
             step /= 2
-        weights -= step
-        if gradient @ step < 1e-3:
+        else:
             break
-    return weights.astype(float)
+        history.append((step.astype(np.float32), (gradient - next_gradient).astype(np.float32)))
+        losses.append(loss)
+        point, loss, gradient = point - step, next_loss, next_gradient
+    return point
+
+
+def _fit_logistic(sample: DataFrame, scales: np.ndarray, penalty: float) -> np.ndarray:
+    """The weights per level, bias last, of a class-balanced L2 logistic regression on levels times `scales`."""
+    sizes = dict(sample.groupBy("label").count().collect())
+    balance = {label: sum(sizes.values()) / 2 / size for label, size in sizes.items()}
+    penalties, scales = np.append(np.full(len(scales), penalty), _BIAS_PENALTY), np.append(scales, 1.0)
+    rows = sample.repartition(core_count(sample.sparkSession)).rdd.map(tuple).persist(StorageLevel.DISK_ONLY)
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        errors = rows.mapPartitions(partial(_errors, weights=weights * scales, balance=balance))
+        sums = errors.treeReduce(operator.add, depth=1 if rows.getNumPartitions() <= 8 else 3)
+        return sums[-1] + penalties @ weights**2 / 2, sums[:-1] * scales + penalties * weights
+
+    try:
+        return _minimize(objective, len(scales)) * scales if sizes else np.zeros(len(scales))
+    finally:
+        rows.unpersist()
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_features: int = 1024, max_fit_rows: int = 10_000, penalty: float = 10.0
+    docs: DataFrame, labels: DataFrame, *, max_fit_rows: int = 10_000, penalty: float = 10.0
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1; other and null labels are ignored.
 
-    Counts, ratios and the choice of up to `max_features` n-grams cover all of them. Copies of a text with the same
-    label count once, or the harmless n-grams of one much-copied text would take the place of all others. Only the
+    Counts and ratios cover all of them, and every n-gram whose counts differ beyond chance gets a weight, so those of
+    a group of similar texts displace no others. Copies of a text with the same label count once. Only the
     regression is fitted on a repeatable sample of at most `max_fit_rows`, drawn per class so that a rare one is not
     missed. Where no n-gram tells the classes apart, as without labels or with one class, every text scores the
     smoothed share of toxic labels.
@@ -166,13 +226,12 @@ def train_toxicity(
         )
         is_ngram = F.col("bucket") < _EVERY_TEXT
         benign, toxic = tallies.where(~is_ngram).select("benign_once", "toxic_once").first() or (0, 0)
-        buckets, ratios = _telling_ngrams(tallies.where(is_ngram), (benign, toxic), max_features)
+        buckets, ratios = _telling_ngrams(tallies.where(is_ngram), (benign, toxic))
         if not len(buckets):
             return ToxicityModel(buckets, np.zeros(0), float(np.log((toxic + 1) / (benign + 2))))
-        levels, targets = _sample(labelled, buckets, _sampled_share((benign, toxic), max_fit_rows), max_fit_rows)
-    scales = ratios / _LEVELS_PER_DOUBLING
-    weights = _fit_logistic(levels * scales, targets, penalty)
-    return ToxicityModel(buckets, weights[:-1] * scales, float(weights[-1]))
+        sample = _sample(labelled, buckets, _sampled_share((benign, toxic), max_fit_rows), max_fit_rows, scratch)
+        weights = _fit_logistic(sample, ratios / _LEVELS_PER_DOUBLING, penalty)
+    return ToxicityModel(buckets, weights[:-1], float(weights[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -187,7 +246,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         find = _level_finder(model.buckets)
-        return pa.array(_logistic(np.array([model.weights @ find(text) for text in each_text(texts)]) + model.bias))
+        sums = [(model.weights.take(features) * levels).sum() for features, levels in map(find, each_text(texts))]
+        return pa.array(_logistic(np.array(sums) + model.bias))
 
     corpus = Corpus(docs)
     # Marked so that Spark does not run the function a second time for a filter on its result.
