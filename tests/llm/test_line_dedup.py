@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpora import documents, in_corpus_order, ordered, prose, results, split_words, with_odd_rows
 from tests.support import physical_plan
+from txnrisk.llm import line_dedup
 from txnrisk.llm.line_dedup import dedupe_lines, drop_repeated_lines
 
 COLUMNS = ("doc_id", "text", "n_lines", "removed_lines")
@@ -58,6 +59,19 @@ def test_other_bounds_equal_brute_force(spark, max_edits, min_chars):
     assert results(found, *COLUMNS) == brute_force(spark, rows, max_edits, min_chars)
 
 
+@pytest.mark.parametrize(("max_edits", "either_join"), [(2, "salted"), (3, "broadcast")], indirect=["either_join"])
+def test_long_lines_match_at_wider_bounds_without_their_variants(spark, monkeypatch, max_edits, either_join):
+    def of_short_cores(cores, edits, variants=line_dedup._variants):
+        assert cores.where("length(core) > 64").isEmpty()
+        return variants(cores, edits)
+
+    monkeypatch.setattr(line_dedup, "_variants", of_short_cores)
+    rng = random.Random(3)
+    crowd = "\n".join("no" + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(80))
+    rows = with_odd_rows([*edited_lines(3, [1, 2, 3, 4, 7, 16, 33, 65, 162, 609, 2000]), (20, crowd)])
+    assert results(dedupe_lines(documents(spark, rows), max_edits), *COLUMNS) == brute_force(spark, rows, max_edits)
+
+
 def test_very_long_lines_and_a_crowd_of_variants(spark):
     line, run = prose(1, 40_000), "a" * 100_000
     crowd = [(10 + number, f"posted by user {chr(0x4E00 + number)} yesterday") for number in range(2000)]

@@ -2,9 +2,12 @@
 
 Two lines within k edits of each other become equal when at most k characters are deleted from each (Bocek, Hunt and
 Stiller, 2007). So lines emit those variants as hashed keys, equal keys are joined, and the edit distance is checked.
-Everything runs as built-in Spark expressions.
+Beyond one edit variants are many, so lines are first matched by the one of k + 1 stretches that k edits leave intact
+(Li, Deng, Wang and Feng, 2011). Everything runs as built-in Spark expressions.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,6 +113,67 @@ def _fetch(corpus: Corpus, places: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def _intact_stretches(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The hash of each `stretch` that a line may have in common with a near line of `measure` characters.
+
+    A line has `max_edits` + 1 stretches of its own, marked `is_own`. In a near line, some stretch number i is intact,
+    with at most i edits before it and `max_edits` - i after it, which bounds how far it has shifted.
+    """
+    length, measure, number, shift = map(F.col, ("length", "measure", "number", "shift"))
+    start, end = (F.floor(measure.cast("long") * edge / (max_edits + 1)) + shift for edge in (number, number + 1))
+    growth, edits_after = length - measure, max_edits - number
+    shifts = F.sequence(F.greatest(-number, growth - edits_after), F.least(number, growth + edits_after))
+    return (
+        lines.withColumn("length", F.length("core"))
+        .withColumn("measure", F.explode(F.sequence(F.greatest(length - max_edits, F.lit(1)), length + max_edits)))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
+        .withColumn("shift", F.explode(shifts))
+        .where((start >= 0) & (end <= length))
+        .withColumn("stretch", F.xxhash64(measure, number, F.substr("core", start + 1, end - start)))
+        .select("place", "measure", "stretch", ((growth == 0) & (shift == 0)).alias("is_own"))
+    )
+
+
+def _shared_stretches(stretches: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
+    """The rows of the stretches that one line owns and a later one has, with the place of their `first` owner.
+
+    A stretch `is_crowded` if it has more owners than each of them has variants.
+    """
+    variants = F.pow(F.max("measure"), max_edits) / float(math.factorial(max_edits))
+    groups = stretches.groupBy("stretch").agg(
+        F.min(F.when(F.col("is_own"), F.col("place"))).alias("first"),
+        F.max("place").alias("last"),
+        (F.count_if("is_own") > variants).alias("is_crowded"),
+    )
+    shared = scratch.save(groups.where(F.col("first") < F.col("last")).drop("last"))
+    return scratch.save(look_up(stretches.drop("measure"), shared, ["stretch"]))
+
+
+def _near_pairs(pairs: DataFrame, lines: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
+    """The `place` of each pair whose `other` place is earlier and has a line within `max_edits`."""
+    candidates = scratch.save(pairs.where(F.col("other") < F.col("place")).select("place", "other").distinct())
+    others = lines.select(F.col("place").alias("other"), F.col("core").alias("other_core"))
+    both = look_up(look_up(candidates, lines, ["place"]), others, ["other"])
+    return both.where(F.levenshtein("core", "other_core", max_edits) >= 0).select("place")
+
+
+def _neighbours_by_stretches(corpus: Corpus, distinct: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
+    """The `place` of each of the `distinct` lines that is within `max_edits` of an earlier one.
+
+    A line meets the first owner of each of its stretches, which settles a crowd of near copies. Only if none is near
+    does it meet the other owners. Where those are a crowd, variants find the same matches with less work.
+    """
+    shared = _shared_stretches(scratch.save(_intact_stretches(distinct, max_edits)), max_edits, scratch)
+    lines = scratch.save(_fetch(corpus, shared, scratch))
+    settled = scratch.save(_near_pairs(shared.withColumnRenamed("first", "other"), lines, max_edits, scratch))
+    uncrowded = shared.where(~F.col("is_crowded"))
+    unsettled = look_up(uncrowded.select("stretch", "place"), settled, ["place"], "left_anti")
+    owners = scratch.save(uncrowded.where("is_own").select("stretch", F.col("place").alias("other")))
+    paired = _near_pairs(look_up(unsettled, owners, ["stretch"]), lines, max_edits, scratch)
+    crowd = look_up(lines, scratch.save(shared.where("is_crowded").select("place").distinct()), ["place"], "left_semi")
+    return settled.union(paired).union(_later_neighbours(crowd, max_edits, scratch))
+
+
 def _repeated_places(corpus: Corpus, max_edits: int, min_chars: int, scratch: Scratch) -> DataFrame:
     """The `place` of every line to remove. Only hashes are shuffled for lines that resemble no other."""
     hashed = _whole_lines(corpus, min_chars).withColumns(
@@ -127,9 +191,10 @@ def _repeated_places(corpus: Corpus, max_edits: int, min_chars: int, scratch: Sc
         suspects = scratch.save(_in_shared_context(firsts, scratch).select("place", "context"))
         fetched = _halves(scratch.save(_fetch(corpus, suspects, scratch)))
         cores = _narrowed(scratch.save(look_up(fetched, suspects, ["place", "context"], "left_semi")), scratch)
-    else:
-        cores = _whole_lines(corpus, min_chars).groupBy("context", "core").agg(F.min("place").alias("place"))
-    return copies.union(_later_neighbours(cores, max_edits, scratch))
+        return copies.union(_later_neighbours(cores, max_edits, scratch))
+    copies = scratch.save(copies.distinct())
+    distinct = look_up(_whole_lines(corpus, min_chars), copies, ["place"], "left_anti")
+    return copies.union(_neighbours_by_stretches(corpus, distinct, max_edits, scratch))
 
 
 def _without_repeats(corpus: Corpus, max_edits: int, min_chars: int) -> DataFrame:
@@ -158,7 +223,8 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> Dat
     every line becomes empty. Rows that repeat both id and text count as one document and do not remove each other.
 
     For one edit, lines of any length first drop every stretch in which no other line can differ from them alone,
-    so the work is linear in the text. For more, a line of n characters has about n^`max_edits` variants.
+    so the work is linear in the text. For more, only lines that share one of `max_edits` + 1 stretches are compared:
+    in pairs, or by the about n^`max_edits` variants of a line of n characters where those are fewer.
 
     A null id comes last, and different texts under one id are ordered by their hash. An empty table gives no rows, and
     other columns pass through unless a result takes their name.
