@@ -1,4 +1,4 @@
-"""Fitting class-balanced models with MLlib, and saving and loading them."""
+"""Fitting class-balanced forests, and saving and loading them."""
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -9,12 +9,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk import folders
 from txnrisk.functions.features import MODEL_INPUTS, TYPE_CODES, bounded, model_inputs
 from txnrisk.functions.numbers import finite, or_zero
+from txnrisk.model.growing import grow_forest
 from txnrisk.model.sampling import balanced_class_weights, class_sizes
 from txnrisk.model.scoring import ForestModel
 from txnrisk.schemas import FOREST_NODE, MONEY_COLUMNS
@@ -22,31 +23,30 @@ from txnrisk.session import cached, core_count
 from txnrisk.settings import ForestSettings
 from txnrisk.sinks.snapshots import Snapshots
 
+# MLlib caches a draw and a node for every row and tree, and reads them at every level: 2.7 KB a row for 200 trees.
+_MOST_MLLIB_ROWS = 100_000
 _SMALL_TASK_ROWS = 2_000
-_LARGE_TASK_ROWS = 500_000
 _FITS_AT_ONCE = 3
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def _bounded_inputs(inputs: Sequence[str], type_codes: Mapping[str, int]) -> Column:
+    return F.array(*map(bounded, model_inputs(inputs, type_codes).values()))
+
+
 def _with_vector(rows: DataFrame, inputs: Sequence[str], type_codes: Mapping[str, int]) -> DataFrame:
-    values = map(bounded, model_inputs(inputs, type_codes).values())
-    return rows.withColumn("features", array_to_vector(F.array(*values)))
+    return rows.withColumn("features", array_to_vector(_bounded_inputs(inputs, type_codes)))
 
 
-def _training_set(rows: DataFrame, id_column: str) -> DataFrame:
+def _training_set(rows: DataFrame, id_column: str, sizes: tuple[int, int]) -> DataFrame:
     """Labelled rows with a balancing `weight`, spread over the cluster in a repeatable order.
 
     MLlib draws its bootstrap samples by position, so a partition that is rebuilt after the loss of an executor
     must come back in the same order. Similar transfers lie together, because they update the same tree nodes.
     """
-    sizes = class_sizes(rows)
-    total = sum(sizes)
-    if not total:
-        raise ValueError("there are no labelled rows to train on")
-    to_fill_cores = min(core_count(rows.sparkSession), math.ceil(total / _SMALL_TASK_ROWS))
-    tasks = max(to_fill_cores, math.ceil(total / _LARGE_TASK_ROWS))
+    tasks = min(core_count(rows.sparkSession), math.ceil(sum(sizes) / _SMALL_TASK_ROWS))
     magnitudes = (F.ceil(F.log1p(finite(name)) / width) for width in (100, 2) for name in MONEY_COLUMNS)
     spread = balanced_class_weights(rows, sizes).repartition(tasks, id_column)
     return spread.sortWithinPartitions("type", *magnitudes, id_column)
@@ -54,15 +54,21 @@ def _training_set(rows: DataFrame, id_column: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class FittedForest:
-    """A forest fresh from training, with the inputs and type codes that it must always be served with."""
+    """A forest fresh from training, with the inputs and type codes that it must always be served with.
+
+    Its `trees` are MLlib's model, or a table with the columns of `FOREST_NODE`.
+    """
 
-    mllib_model: RandomForestClassificationModel
+    trees: RandomForestClassificationModel | DataFrame
     inputs: Sequence[str]
     type_codes: Mapping[str, int]
 
     def score(self, transfers: DataFrame) -> DataFrame:
-        """Add `fraud_score` through MLlib. A saved and loaded model gives the same scores faster."""
-        scored = self.mllib_model.transform(_with_vector(transfers, self.inputs, self.type_codes))
+        """Add `fraud_score`. A saved and loaded model gives the same scores."""
+        if isinstance(self.trees, DataFrame):
+            model = ForestModel.from_nodes(self.trees, self.inputs, self.type_codes)
+            return transfers.withColumn("fraud_score", model.fraud_score())
+        scored = self.trees.transform(_with_vector(transfers, self.inputs, self.type_codes))
         fraud = or_zero(F.get(vector_to_array(F.col("probability")), 1))
         return scored.select(*transfers.columns, fraud.alias("fraud_score"))
 
@@ -74,7 +80,16 @@ def train_forest(
     inputs: Sequence[str] = MODEL_INPUTS,
     type_codes: Mapping[str, int] = TYPE_CODES,
 ) -> FittedForest:
-    """Fit a class-balanced forest: bootstrap samples, Gini impurity, the square root of the inputs per split."""
+    """Fit a class-balanced forest: bootstrap samples, Gini impurity, the square root of the inputs per split.
+
+    MLlib fits small tables. `grow_forest` fits larger ones by the same rules, with random draws of its own.
+    """
+    sizes = class_sizes(rows)
+    if not any(sizes):
+        raise ValueError("there are no labelled rows to train on")
+    if sum(sizes) > _MOST_MLLIB_ROWS:
+        examples = rows.select(id_column, _bounded_inputs(inputs, type_codes), F.col("isfraud").cast("int"))
+        return FittedForest(grow_forest(examples.toDF("id", "inputs", "isfraud"), sizes, settings), inputs, type_codes)
     classifier = RandomForestClassifier(
         labelCol="isfraud",
         weightCol="weight",
@@ -87,7 +102,7 @@ def train_forest(
         featureSubsetStrategy="sqrt",
         cacheNodeIds=True,
     )
-    vectors = _with_vector(_training_set(rows, id_column), inputs, type_codes)
+    vectors = _with_vector(_training_set(rows, id_column, sizes), inputs, type_codes)
     with cached(vectors.select("features", "isfraud", "weight")) as examples:
         model = classifier.fit(examples)
     # Each output column would cost another walk through every tree.
@@ -120,7 +135,10 @@ def _publish_model(
 
 def save_model(spark: SparkSession, fitted: FittedForest, path: str) -> None:
     """Make this forest the current model at `path`. A job that loads it meanwhile gets the earlier one whole."""
-    writer = fitted.mllib_model.write().session(spark)
+    if isinstance(fitted.trees, DataFrame):
+        import_model(fitted.trees, path, fitted.inputs, fitted.type_codes)
+        return
+    writer = fitted.trees.write().session(spark)
     _publish_model(spark, path, lambda folder: writer.save(f"{folder}/mllib"), fitted.inputs, fitted.type_codes)
 
 
