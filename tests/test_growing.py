@@ -136,3 +136,26 @@ def test_tuning_on_a_large_history_tests_every_row(spark, tmp_path, no_state_per
     candidates = [(50, 4), (50, 8), (200, 12)]
     assert_rows(trials, [(trees, depth, 160_000, 3_200, 1.0, 1.0, depth == 4) for trees, depth in candidates])
     assert load_model(spark, f"{tmp_path}/out/model").base_score == pytest.approx(0.5, abs=0.01)
+
+
+def write_events(spark, count, folder):
+    """A hundredth of the events lie in batch 5, the others in batch 1."""
+    envelope = {
+        "msg_offset": F.col("id"),
+        "batch_no": F.when(F.col("step") == 100, 5).otherwise(1),
+        "event_id": F.concat(F.lit("e"), "id"),
+        "nameorig": F.concat(F.lit("C"), "id"),
+        "timestamp_ms": F.col("id"),
+    }
+    transfers(spark, count).withColumns(envelope).write.parquet(f"{folder}/txn_events.parquet")
+    return str(folder)
+
+
+def assert_told_apart(scored, legit, frauds, score="fraud_score"):
+    assert_rows(scored.groupBy("isfraud", F.col(score) > 0.5).count(), [(0, False, legit), (1, True, frauds)])
+
+
+def test_a_model_with_velocity_learns_from_many_events(spark, tmp_path, no_state_per_row_and_tree):
+    scored = training.train_with_velocity(spark, write_events(spark, 110_000, tmp_path), f"{tmp_path}/out")
+    assert_told_apart(scored, 1078, 22)
+    assert load_model(spark, f"{tmp_path}/out/model").inputs[-2:] == ("count_30s", "count_60s")
