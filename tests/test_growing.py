@@ -6,7 +6,7 @@ from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassi
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, assert_rows, assert_same
+from tests.support import INF, NAN, assert_rows, assert_same, frame
 from txnrisk.model import growing
 from txnrisk.model.sampling import balanced_class_weights, class_sizes
 from txnrisk.model.scoring import ForestModel
@@ -159,3 +159,10 @@ def test_a_model_with_velocity_learns_from_many_events(spark, tmp_path, no_state
     scored = training.train_with_velocity(spark, write_events(spark, 110_000, tmp_path), f"{tmp_path}/out")
     assert_told_apart(scored, 1078, 22)
     assert load_model(spark, f"{tmp_path}/out/model").inputs[-2:] == ("count_30s", "count_60s")
+
+
+def test_a_candidate_from_a_large_history_is_promoted(spark, tmp_path, no_state_per_row_and_tree):
+    undecided = frame(spark, "forest_nodes", [(0, "live", 0, 0, -1, 0.0, -1, -1, 1.0, 1.0)])
+    undecided.write.parquet(f"{write_events(spark, 10_000, tmp_path)}/forest_nodes.parquet")
+    scored = training.retrain_and_promote(spark, write_history(spark, 100_000, tmp_path))
+    assert_told_apart(scored.where("promoted AND served_score = candidate_score"), 98, 2, "served_score")
