@@ -166,3 +166,9 @@ def test_a_candidate_from_a_large_history_is_promoted(spark, tmp_path, no_state_
     undecided.write.parquet(f"{write_events(spark, 10_000, tmp_path)}/forest_nodes.parquet")
     scored = training.retrain_and_promote(spark, write_history(spark, 100_000, tmp_path))
     assert_told_apart(scored.where("promoted AND served_score = candidate_score"), 98, 2, "served_score")
+
+
+def test_a_backtest_of_a_large_history_learns_from_all_earlier_rows(spark, tmp_path, no_state_per_row_and_tree):
+    scored = training.walk_forward_backtest(spark, write_history(spark, 440_000, tmp_path))
+    assert_rows(scored.select("period_no", "train_rows").distinct(), [(2, 110_000), (3, 220_000), (4, 330_000)])
+    assert_told_apart(scored, 323_400, 6_600)
