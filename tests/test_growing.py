@@ -12,6 +12,7 @@ from txnrisk.model.sampling import balanced_class_weights, class_sizes
 from txnrisk.model.scoring import ForestModel
 from txnrisk.model.training import load_model, save_model, train_forest
 from txnrisk.plans import training
+from txnrisk.schemas import LABELLED_TRANSFER, wire_name
 from txnrisk.settings import ForestSettings
 
 
@@ -172,3 +173,9 @@ def test_a_backtest_of_a_large_history_learns_from_all_earlier_rows(spark, tmp_p
     scored = training.walk_forward_backtest(spark, write_history(spark, 440_000, tmp_path))
     assert_rows(scored.select("period_no", "train_rows").distinct(), [(2, 110_000), (3, 220_000), (4, 330_000)])
     assert_told_apart(scored, 323_400, 6_600)
+
+
+def test_training_from_a_large_csv_scores_every_record(spark, tmp_path, no_state_per_row_and_tree):
+    rows = transfers(spark, 130_000).withColumns({"nameorig": F.lit("C1"), "namedest": F.lit("C2")})
+    rows.select(*map(wire_name, LABELLED_TRANSFER.names)).write.csv(f"{tmp_path}/csv", header=True)
+    assert_told_apart(training.train_fraud_model(spark, str(tmp_path), csv=f"{tmp_path}/csv"), 127_400, 2_600)
