@@ -175,6 +175,11 @@ def test_a_backtest_of_a_large_history_learns_from_all_earlier_rows(spark, tmp_p
     assert_told_apart(scored, 323_400, 6_600)
 
 
+def test_a_stream_serves_the_forest_of_a_large_history(spark, tmp_path, no_state_per_row_and_tree):
+    write_events(spark, 1000, tmp_path)
+    assert_told_apart(training.train_and_serve(spark, write_history(spark, 130_000, tmp_path)), 980, 20)
+
+
 def test_training_from_a_large_csv_scores_every_record(spark, tmp_path, no_state_per_row_and_tree):
     rows = transfers(spark, 130_000).withColumns({"nameorig": F.lit("C1"), "namedest": F.lit("C2")})
     rows.select(*map(wire_name, LABELLED_TRANSFER.names)).write.csv(f"{tmp_path}/csv", header=True)
