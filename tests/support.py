@@ -10,7 +10,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,6 +61,16 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def tallied(rows: DataFrame, tally: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to `tally` whenever it is read."""
+
+    def note_row() -> bool:
+        tally.add(1)
+        return True
+
+    return rows.where(F.udf(note_row, "boolean").asNondeterministic()())
+
+
 def _in_utc(result: DataFrame | pa.Table) -> pa.Table:
     table = result if isinstance(result, pa.Table) else result.toArrow()
     kinds = (pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)

@@ -6,7 +6,8 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import T0, assert_rows, assert_same, frame, records
+from tests.support import T0, assert_rows, assert_same, frame, records, tallied
+from txnrisk import folders
 from txnrisk.operators.history import parse_history, valid_records
 from txnrisk.operators.messages import parse_transactions
 from txnrisk.plans.history import publish_history
@@ -16,6 +17,7 @@ from txnrisk.sinks.history import HistoryStore
 from txnrisk.sources.csv_files import read_csv_lines, read_transactions_csv
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.topics import FolderTopic, open_topic
+from txnrisk.streaming import publishing
 from txnrisk.streaming.publishing import Pace, Publisher, publish_transactions, replay_transactions
 
 HEADER = "step,type,amount,nameOrig,oldbalanceOrg,newbalanceOrig,nameDest,oldbalanceDest,newbalanceDest,isFraud"
@@ -137,6 +139,36 @@ def test_paced_batches_are_bounded_in_order_and_resume(spark, tmp_path):
     assert_rows(resumed.batch_sizes(), [(1, 0, 3), (1, 1, 3), (1, 2, 1), (2, 0, 2)])
 
 
+def test_parsing_reads_the_lines_once_for_headers_and_once_for_records(spark):
+    read = spark.sparkContext.accumulator(0)
+    assert len(parse_history(tallied(steps(spark, "a.csv", range(9)), read)).collect()) == 9
+    assert read.value == 2 * 10
+
+
+def test_paced_publishing_reads_a_record_at_most_five_times_and_a_rerun_not_at_all(spark, tmp_path, monkeypatch):
+    store, topic = HistoryStore(spark, f"{tmp_path}/history"), FolderTopic(f"{tmp_path}/topic")
+    store.load(steps(spark, "a.csv", range(40)))
+    read, scan = spark.sparkContext.accumulator(0), folders.read_tables
+    monkeypatch.setattr(folders, "read_tables", lambda *source: tallied(scan(*source), read))
+    for batches, scans in ((4, 5), (0, 0)):
+        read.value = 0
+        assert len(publish_transactions(Publisher(spark, str(tmp_path), topic), store, Pace())) == batches
+        assert read.value <= scans * 40
+
+
+def test_batches_sent_by_many_tasks_stay_in_order_despite_odd_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publishing, "_LARGE_TASK_ROWS", 3)
+    store, topic = HistoryStore(spark, f"{tmp_path}/history"), FolderTopic(f"{tmp_path}/topic")
+    store.load(steps(spark, "empty.csv", []))
+    last = steps(spark, "b.csv", [*range(9, 12), "broken", *range(12, 20)])
+    odd = last.where("line_no = 2").union(steps(spark, None, [99])).union(csv_lines(spark, "c.csv", [HEADER, None, ""]))
+    store.load(last.union(odd).union(steps(spark, "a.csv", range(9))))
+    publish_transactions(Publisher(spark, str(tmp_path), topic), store, Pace(1000, 0, 13))
+    sent = parse_transactions(topic.read(spark)).orderBy("msg_offset").select("timestamp_ms", "step")
+    assert list(map(tuple, sent.collect())) == list(enumerate(sorted([*range(20), 9])))
+    assert len(topic.read(spark).inputFiles()) == 5 + 3
+
+
 def test_kafka_is_sent_a_failed_publication_again_but_not_a_finished_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "save", save := MagicMock(side_effect=[OSError("no broker"), None]))
     store = HistoryStore(spark, f"{tmp_path}/history")

@@ -11,6 +11,7 @@ from txnrisk.functions.csv_cells import are_numbers_or_empty, is_integer, split_
 from txnrisk.functions.numbers import or_zero
 from txnrisk.operators.joins import look_up
 from txnrisk.schemas import LABELLED_TRANSFER, MONEY_COLUMNS, wire_name
+from txnrisk.scratch import materialize
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
 
@@ -62,7 +63,7 @@ def parse_history(lines: DataFrame) -> DataFrame:
         return F.when(is_ok & (cell != ""), cell.try_cast(field.dataType)).alias(field.name)
 
     return (
-        _records(lines, _headers(lines).withColumn("places", places))
+        _records(lines, materialize(_headers(lines).withColumn("places", places)))
         .withColumns(cells)
         .withColumn("status", F.explode(F.array(_status())))
         .select(*LINE_COLUMNS, "status", *map(typed, LABELLED_TRANSFER))

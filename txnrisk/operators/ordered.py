@@ -69,16 +69,17 @@ def _with_slice(rows: DataFrame, key: Column, cuts: Column, cut_count: int) -> D
     return searched.drop("_key")
 
 
-def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Slices:
+def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str], most_rows: int | None = None) -> Slices:
     """Cut the large groups so that no (group, slice) holds more than about `2 / count` of all rows.
 
     The `order` columns must be numbers without nulls. Cuts come from a sample of bounded size and are fixed
     in the plan as literals: they affect only the balance of the work, and a recomputed task slices alike.
+    `most_rows` is the number of rows or a close upper bound on it; without it, a scan counts them.
     """
     group = F.xxhash64(*by) if by else F.lit(0)
     key = F.struct(group.alias("_group"), *order)
     keys = rows.select(group.alias("_group"), *order)
-    row_count = rows.count()
+    row_count = rows.count() if most_rows is None else most_rows
     # Groups spread a few rows well enough, but a table without groups is cut however small it is.
     count = max(_slice_count(rows.sparkSession, row_count), 1 if by else _FEWEST_SLICES)
     cuts = _cuts_in_large_groups(keys, row_count, count) if row_count and count >= _FEWEST_SLICES else []
@@ -131,13 +132,16 @@ def _window(frame: Frame, by: Sequence[str], order: Sequence[str]) -> WindowSpec
     return group.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+def running(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], most_rows: int | None = None, **columns: Running
+) -> DataFrame:
     """Add running aggregates within the groups `by` (null is a key), along the numeric `order` columns.
 
     Rows that tie on `order` share a slice, so end it with a tie-breaker where ties can be many. `rows` is
     shuffled once but scanned several times, so pass a table scan or a materialized or cached DataFrame.
+    Knowing `most_rows`, as for `cut_into_slices`, saves one of the scans.
     """
-    slices = cut_into_slices(rows, by, order)
+    slices = cut_into_slices(rows, by, order, most_rows)
     scanned = slices.rows.withColumns(
         {
             name: aggregate(value).over(_window(frame, [*by, SLICE], order))
@@ -171,8 +175,10 @@ def running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **columns:
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), most_rows: int | None = None
+) -> DataFrame:
     """Add each row's zero-based `position` in its group, and the group's size as `group_rows`."""
     one = F.lit(1)
-    counted = running(rows, by, order, position=before(F.sum, one), group_rows=overall(F.sum, one))
+    counted = running(rows, by, order, most_rows, position=before(F.sum, one), group_rows=overall(F.sum, one))
     return counted.withColumn("position", or_zero("position"))

@@ -4,6 +4,7 @@ import math
 import time
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from txnrisk.operators.joins import look_up
 from txnrisk.operators.messages import encode_transactions
 from txnrisk.operators.ordered import number_rows
 from txnrisk.scratch import materialize
+from txnrisk.session import core_count
 from txnrisk.settings import REPLAY_ROWS_PER_SECOND
 from txnrisk.sinks.history import HistoryStore
 from txnrisk.sinks.tables import BatchTable
@@ -28,6 +30,8 @@ from txnrisk.streaming.job import StreamJob
 # 2025-01-01T00:00:00Z
 REPLAY_START_MS = 1_735_689_600_000
 _DEFAULT_BATCHES = 4
+# How many messages are worth a task and a file of their own, and the most that one task sorts.
+_SMALL_TASK_ROWS, _LARGE_TASK_ROWS = 20_000, 100_000
 
 
 @dataclass(frozen=True)
@@ -55,10 +59,31 @@ class Pace:
         return whole_quotient(position, self.batch_rows).cast("int")
 
 
-def _in_file_order(records: DataFrame) -> DataFrame:
-    names = records.select("file_name").distinct().orderBy("file_name")
-    numbered = materialize(names.withColumn("file_no", F.monotonically_increasing_id()))
-    return number_rows(look_up(records, numbered, ["file_name"]), ["file_no", "line_no"])
+@dataclass
+class _Load:
+    """The valid records of one load of a history store."""
+
+    number: int
+    records: DataFrame
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """Each file's `count` of records, and a `file_no` that rises with its name."""
+        sizes = self.records.groupBy("file_name").count().orderBy("file_name")
+        return materialize(sizes.withColumn("file_no", F.monotonically_increasing_id()))
+
+
+def _in_file_order(load: _Load, rows: int) -> DataFrame:
+    placed = look_up(load.records, load.files.drop("count"), ["file_name"])
+    return number_rows(placed, ["file_no", "line_no"], most_rows=rows)
+
+
+def _in_position_order(batch: DataFrame, first: int, rows: int) -> DataFrame:
+    """Sort `rows` positions that run on from `first`. `orderBy` would scan them once more to find their ranges."""
+    to_fill_cores = min(core_count(batch.sparkSession), math.ceil(rows / _SMALL_TASK_ROWS))
+    tasks = max(to_fill_cores, math.ceil(rows / _LARGE_TASK_ROWS))
+    task = whole_quotient(F.col("position") - first, math.ceil(rows / tasks)).cast("int")
+    return batch.repartitionById(tasks, task).sortWithinPartitions("position")
 
 
 class Publisher:
@@ -75,11 +100,12 @@ class Publisher:
         self._event_id = stable_uuid(self._identity, F.col("line_id")) if event_id is None else event_id
         folders.make_folder(spark, f"{folder}/batches")
 
-    def _plan(self, records: DataFrame, load: int, pace: Pace | None, not_before_ms: float) -> dict:
+    def _plan(self, load: _Load, pace: Pace | None, not_before_ms: float) -> dict:
         """How a load goes out, as decided when it was first tried."""
-        path = f"{self._folder}/plans/load-{load}.json"
+        path = f"{self._folder}/plans/load-{load.number}.json"
         if not folders.exists(self._spark, path):
-            plan = {"rows": records.count(), "pace": None, "end_ms": time.time_ns() // 1_000_000}
+            rows = load.files.select(or_zero(F.sum("count"))).first()[0] if pace else load.records.count()
+            plan = {"rows": rows, "pace": None, "end_ms": time.time_ns() // 1_000_000}
             if pace:
                 pace = replace(pace.for_rows(plan["rows"]), start_ms=max(pace.start_ms, not_before_ms))
                 end_ms = pace.start_ms + math.ceil(plan["rows"] * SECOND_MS / pace.rows_per_second)
@@ -87,16 +113,18 @@ class Publisher:
             folders.write_json(self._spark, path, plan)
         return folders.read_json(self._spark, path)
 
-    def _events(self, records: DataFrame, load: int, plan: dict, batch_no: int) -> DataFrame:
+    def _events(self, load: _Load, plan: dict, batch_no: int) -> DataFrame:
         if not plan["pace"]:
-            return to_events(records, self._event_id, F.lit(plan["end_ms"]))
-        staged, pace, position = f"{self._folder}/staged/load-{load}", Pace(**plan["pace"]), F.col("position")
+            return to_events(load.records, self._event_id, F.lit(plan["end_ms"]))
+        staged, pace, position = f"{self._folder}/staged/load-{load.number}", Pace(**plan["pace"]), F.col("position")
         if not folders.exists(self._spark, staged):
-            numbered = _in_file_order(records).withColumn("batch_no", pace.batch_no(position))
+            numbered = _in_file_order(load, plan["rows"]).withColumn("batch_no", pace.batch_no(position))
             folders.commit_table(numbered, staged, "batch_no")
-        schema = StructType(list(records.schema)).add("position", "long")
-        batch = folders.read_tables(self._spark, schema, [f"{staged}/batch_no={batch_no}"]).orderBy(position)
-        return to_events(batch, self._event_id, pace.timestamp_ms(position))
+        schema = StructType(list(load.records.schema)).add("position", "long")
+        batch = folders.read_tables(self._spark, schema, [f"{staged}/batch_no={batch_no}"])
+        first = batch_no * pace.batch_rows
+        ordered = _in_position_order(batch, first, min(pace.batch_rows, plan["rows"] - first))
+        return to_events(ordered, self._event_id, pace.timestamp_ms(position))
 
     def batches(self, history: HistoryStore, pace: Pace | None = None) -> Iterator[str]:
         """Publish what is not yet published, pausing after each batch to give its name.
@@ -105,15 +133,15 @@ class Publisher:
         and line, in bounded batches and with spaced event times that follow those of earlier loads.
         """
         plan = {"end_ms": -math.inf}
-        for load in history.loads():
-            records = history.valid(load)
-            plan = self._plan(records, load, pace, plan["end_ms"])
+        for number in history.loads():
+            load = _Load(number, history.valid(number))
+            plan = self._plan(load, pace, plan["end_ms"])
             size = plan["pace"]["batch_rows"] if plan["pace"] else max(1, plan["rows"])
             for batch_no, first in enumerate(range(0, plan["rows"], size)):
-                name = f"{self._identity}-{load}-{batch_no}"
+                name = f"{self._identity}-{number}-{batch_no}"
                 if not folders.exists(self._spark, record := f"{self._folder}/batches/{name}.json"):
-                    self._topic.publish(encode_transactions(self._events(records, load, plan, batch_no)), name)
-                    finished = {"load": load, "batch_no": batch_no, "messages": min(size, plan["rows"] - first)}
+                    self._topic.publish(encode_transactions(self._events(load, plan, batch_no)), name)
+                    finished = {"load": number, "batch_no": batch_no, "messages": min(size, plan["rows"] - first)}
                     folders.write_json(self._spark, record, finished)
                     yield name
 
