transfer_then_cash_out_stream: shuffle fewer helper rows

Symptom: Every batch shuffled and sorted each new event twice, and looked up three periods for each leg.
Evidence: A batch of 140,703 events sent 276,527 rows into deduplication, half of them only saying that an id is new, and 177,375 keys into the lookup.
Fix: first_arrivals marks the redelivered ids instead of the new ones. A cash-out looks only one period back and a transfer only one ahead.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 775 -> 790 s, shuffle 2.00 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 3.03 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 147 -> 143 MB; at 6 GB of input CPU 3434 -> 2603 s, shuffle 11.94 -> 10.32 GB, spill 0.00 -> 0.00 GB, read 18.26 -> 18.21 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 386 -> 336 MB; with hot keys, at 1 GB of input CPU 994 -> 768 s, shuffle 2.07 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.32 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 147 -> 143 MB.

@@ -74,14 +74,15 @@ def start_cash_out_watch(job: StreamJob, events: DataFrame, within_ms: int = CAS
     """Keep in `cash_outs` each cash-out that follows a transfer into its account, whichever arrives first.
 
     A transfer that arrives later but lies closer to a cash-out replaces its earlier match. A batch meets only the
-    stored legs of its own accounts in the same or an adjoining period of `within_ms`.
+    stored legs of its own accounts in two periods of `within_ms`: a cash-out's own and the one before, and a
+    transfer's own and the one after.
     """
     unique = first_arrivals(events, "type", "nameorig", "namedest", "amount", "timestamp_ms", "msg_offset")
     legs = unique.transform(lambda batch: money_legs(batch).withColumn("period", floor_to("timestamp_ms", within_ms)))
     history = job.keyed_table("legs", ["account", "period", "event_id"], legs.schema, period="period")
     matches = job.keyed_table("cash_outs", ["cash_out_id"], StructType.fromDDL(_CASH_OUT))
-    period = F.col("period")
-    adjoining = F.explode(F.array(period - within_ms, period, period + within_ms)).alias("period")
+    period, step = F.col("period"), F.when(F.col("is_cash_out") == 1, -within_ms).otherwise(within_ms)
+    adjoining = F.explode(F.array(period, period + step)).alias("period")
 
     def match_batch(batch: DataFrame, batch_id: int) -> None:
         nearby = history.read(before=batch_id, matching=batch.select("account", adjoining))
