@@ -1,9 +1,10 @@
 """The per-account watches move no more data than they need, and stay exact on odd rows. All events are made up."""
 
-from tests.support import assert_rows, assert_same, frame, run_sql, write_tables
+from tests.support import INF, NAN, assert_rows, assert_same, frame, physical_plan, run_sql, write_tables
 from txnrisk.operators.accounts import CASH_OUT_WITHIN_MS
 from txnrisk.plans import accounts, accounts_sql
 from txnrisk.plans.common import replay_through
+from txnrisk.session import session_options
 from txnrisk.sinks.tables import KeyedTable
 from txnrisk.streaming.accounts import start_cash_out_watch
 from txnrisk.streaming.intake import first_arrivals
@@ -68,3 +69,39 @@ def test_cash_outs_match_across_periods_and_batches_despite_nulls_and_repeats(sp
     pairs = [("in time", "early"), ("waiting", "late"), ("settled", "closer")]
     assert_rows(found.select("cash_out_id", "transfer_id"), pairs)
     assert_same(found, run_sql(accounts_sql.TRANSFER_THEN_CASH_OUT_STREAM, folder))
+
+
+def test_looking_up_senders_shuffles_each_side_once(spark, tmp_path):
+    batches = [[("a", 1), (None, 2), ("", 3), ("b", 4)], [("a", None), (None, 5)]]
+    changes = [frame(spark, "nameorig string, sent_count long", rows) for rows in batches]
+    table = KeyedTable(spark, str(tmp_path), ["nameorig"], changes[0].schema)
+    for no, rows in enumerate(changes):
+        table.merge(rows, no)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.read(matching=frame(spark, "nameorig string", zip(["a", "a", None, None, "unknown"])))
+        assert [physical_plan(found).count(step) for step in ("Exchange ", "Sort ")] == [2, 2]
+        assert_rows(found, [("a", None), (None, 5)])
+
+
+def test_spikes_count_each_batch_once_and_stay_exact_despite_nulls_and_repeats(spark, tmp_path, monkeypatch):
+    def sent(sender, *amounts):
+        return [{"event_id": "same", "nameorig": sender, "amount": amount} for amount in amounts]
+
+    batches = [
+        sent("A", 1.0, 1.0) + sent(None, 1.0, 1.0, 1.0) + sent("", 1.0),
+        sent("A", None, NAN, INF, 0.0, -1.0),
+        sent("A", 4.0, 9.0) + sent(None, 9.0) + sent("", 1.0, 1.0),
+        sent("A", 18.0, 37.0) + sent("", 3.0),
+    ]
+    frames = type(spark.range(0))
+    counted, count = [], frames.count
+
+    def noting_count(rows):
+        counted.append(count(rows))
+        return counted[-1]
+
+    monkeypatch.setattr(frames, "count", noting_count)
+    found = accounts.amount_spike_stream(spark, write_tables(tmp_path, txn_events=log_rows(*batches)))
+    assert counted == [3, 0, 4, 3]
+    expected = [("A", 9.0, 3, 4.0, 2.0), ("A", 37.0, 5, 18.0, 6.6), ("", 3.0, 3, 1.0, 1.0)]
+    assert_rows(found.drop("msg_offset", "event_id"), expected)

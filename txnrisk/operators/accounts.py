@@ -108,17 +108,18 @@ def spending_records(entries: DataFrame) -> DataFrame:
 
 
 def amount_spikes(
-    entries: DataFrame, factor: float = SPIKE_FACTOR, min_history: int = SPIKE_MIN_HISTORY
+    entries: DataFrame, factor: float = SPIKE_FACTOR, min_history: int = SPIKE_MIN_HISTORY, most_rows: int | None = None
 ) -> DataFrame:
     """Spending entries above `factor` times their sender's greatest before them, in order of arrival.
 
-    A row without a `msg_offset` is a sender's record from before all the entries.
+    A row without a `msg_offset` is a sender's record from before all the entries. `most_rows` is as for `running`.
     """
     offset = F.col("msg_offset")
     scanned = running(
         entries.withColumns({"is_new": offset.isNotNull().cast("int"), "arrival": F.coalesce(offset, F.lit(0))}),
         ["nameorig"],
         ["is_new", "arrival"],
+        most_rows,
         earlier_count=before(F.sum, "sent_count"),
         earlier_max=before(F.max, "sent_max"),
         earlier_amount=before(F.sum, "sent_amount"),

@@ -156,6 +156,15 @@ class KeyedTable(_StreamTable):
         values = (F.max_by(name, "_batch").alias(name) for name in versions.columns if name not in self.keys)
         return versions.groupBy(*self.keys).agg(*values)
 
+    def _latest_of(self, versions: DataFrame, keys: DataFrame) -> DataFrame:
+        """The latest rows of some whole keys.
+
+        A key has few versions, so one partitioning can serve all three steps. As a struct, null matches null.
+        """
+        key = F.struct(*self.keys)
+        found = versions.join(keys.select(key.alias("_wanted")).distinct(), key == F.col("_wanted"), "left_semi")
+        return found.groupBy(key).agg(F.max_by(F.struct(*self.schema.names), "_batch").alias("row")).select("row.*")
+
     def _cell(self, cells: int, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self._period, F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets))), F.lit(cells))
 
@@ -190,7 +199,9 @@ class KeyedTable(_StreamTable):
         if matching is None:
             versions = self._versions(paths)
         else:
-            wanted = matching.distinct().select(F.struct("*").alias("_wanted"))
             candidates = self._versions([cell for path in paths for cell in self._holding(path, matching)])
+            if matching.columns == self.keys:
+                return self._latest_of(candidates, matching)
+            wanted = matching.distinct().select(F.struct("*").alias("_wanted"))
             versions = candidates.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
         return self._latest(versions).select(*self.schema.names)

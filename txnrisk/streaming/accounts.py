@@ -60,13 +60,14 @@ def start_spike_watch(job: StreamJob, events: DataFrame) -> BatchTable:
     records = job.keyed_table("spending", ["nameorig"], spending_records(entries).schema)
     spikes = job.table("spikes", StructType.fromDDL(_SPIKE))
 
-    def check_batch(batch: DataFrame, batch_id: int) -> None:
+    def check_batch(batch: DataFrame, batch_id: int, size: int) -> None:
         earlier = records.read(before=batch_id, matching=batch.select("nameorig"))
         with cached(batch.unionByName(earlier, allowMissingColumns=True)) as known:
             records.merge(spending_records(known), batch_id)
-            spikes.append(amount_spikes(known), batch_id)
+            # Each entry brings along at most one earlier record.
+            spikes.append(amount_spikes(known, most_rows=2 * size), batch_id)
 
-    job.process("spikes", entries, check_batch)
+    job.process("spikes", entries, check_batch, with_size=True)
     return spikes
 
 

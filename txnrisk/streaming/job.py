@@ -22,6 +22,8 @@ from txnrisk.streaming.batches import Batches, Stream
 Sink = Callable[[DataFrame, int], bool]
 # Does anything with one batch and its number. After a crash it may be given its last batch again.
 Handler = Callable[[DataFrame, int], object]
+# A handler that is also told how many rows the batch has.
+SizedHandler = Callable[[DataFrame, int, int], object]
 
 # The session setting that gives streams another number of partitions than the session's own.
 STREAM_PARTITIONS_SETTING = "spark.txnrisk.streamPartitions"
@@ -139,14 +141,18 @@ class StreamJob:
         tagged = (batches.stream.select(F.struct("*").alias(output)) for output, (batches, _) in outputs.items())
         self.write(name, reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged), write_all)
 
-    def process(self, name: str, stream: Stream, handle: Handler) -> None:
-        """Call `handle` with every batch that has rows. The batch is cached and may be used many times."""
+    def process(self, name: str, stream: Stream, handle: Handler | SizedHandler, with_size: bool = False) -> None:
+        """Call `handle` with every batch that has rows. The batch is cached and may be used many times.
+
+        With `with_size`, `handle` is a `SizedHandler`, and need not count the batch again.
+        """
 
         def process_batch(batch: DataFrame, batch_id: int) -> bool:
             with _kept(batch) as rows:
-                if rows.count():
+                if size := rows.count():
+                    arguments = (rows, batch_id, size) if with_size else (rows, batch_id)
                     with session_options(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                        handle(rows, batch_id)
+                        handle(*arguments)
             return True
 
         self.write(name, stream, process_batch)
